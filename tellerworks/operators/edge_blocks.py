@@ -1,0 +1,81 @@
+"""The part of the network analysis that runs inside a task, on one block of edges of bounded size.
+
+Each function is a combiner: it draws every conclusion that its block alone allows, which saves whole
+rounds of shuffles. The rounds in `networks` join the blocks' conclusions and are right for any blocking.
+"""
+
+import sys
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Ship these functions with the task, so that executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def in_blocks(combine: Callable[[pa.Table], pa.RecordBatch], block_size: int, batches: Batches) -> Batches:
+    """Apply `combine` to a partition, about `block_size` edges at a time."""
+    pending, size = [], 0
+    for batch in batches:
+        pending.append(batch)
+        size += batch.num_rows
+        if size >= block_size:
+            yield combine(pa.Table.from_batches(pending))
+            pending, size = [], 0
+    if size:
+        yield combine(pa.Table.from_batches(pending))
+
+
+def _both(block: pa.Table, first: str, second: str) -> np.ndarray:
+    return np.concatenate([block[first].to_numpy(), block[second].to_numpy()])
+
+
+def local_roots(block: pa.Table) -> pa.RecordBatch:
+    """For each node of the edges `a`-`b`, the `root`: the node with the lowest lot that the block links it to."""
+    nodes, first_use, ends = np.unique(_both(block, "a", "b"), return_index=True, return_inverse=True)
+    by_lot = np.argsort(_both(block, "a_lot", "b_lot")[first_use], kind="stable")
+    nodes, ends = nodes[by_lot], np.argsort(by_lot)[ends].reshape(2, -1)
+
+    root = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, shortcut := root[root]):
+            root = shortcut
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.record_batch({"node": nodes, "root": nodes[root]})
+
+
+def local_reach(block: pa.Table) -> pa.RecordBatch:
+    """Carry the `hops` and `source` of the labelled payers along the block's edges as far as they lead.
+
+    Returns the fewest hops, and for those the lowest source, of every account reached.
+    """
+    accounts, ends = np.unique(_both(block, "payer", "payee"), return_inverse=True)
+    payers, payees = ends.reshape(2, -1)
+    is_labelled = block["hops"].is_valid()
+    sources, source_rank = np.unique(block["source"].filter(is_labelled).to_numpy(), return_inverse=True)
+
+    # One integer orders labels by hops first and source second.
+    hop, unreached = max(len(sources), 1), np.iinfo(np.int64).max
+    best = np.full(len(accounts), unreached)
+    known_hops = block["hops"].filter(is_labelled).to_numpy().astype(np.int64)
+    best[payers[is_labelled.to_numpy()]] = known_hops * hop + source_rank
+
+    by_payer = np.argsort(payers, kind="stable")
+    first_edge = np.searchsorted(payers[by_payer], np.arange(len(accounts) + 1))
+    frontier = np.flatnonzero(best != unreached)
+    while frontier.size:
+        degree = first_edge[frontier + 1] - first_edge[frontier]
+        edges = by_payer[np.repeat(first_edge[frontier + 1] - degree.cumsum(), degree) + np.arange(degree.sum())]
+        offered, targets = best[payers[edges]] + hop, payees[edges]
+        frontier = np.unique(targets[offered < best[targets]])
+        np.minimum.at(best, targets, offered)
+
+    reached = best != unreached
+    hops, source_rank = np.divmod(best[reached], hop)
+    return pa.record_batch({"account": accounts[reached], "hops": hops.astype(np.int32), "source": sources[source_rank]})
