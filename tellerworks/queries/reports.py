@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerworks.analysis import VIEWS
 from tellerworks.jobs.load import load_inbox
 from tellerworks.jobs.publish import run_reports
 from tellerworks.jobs.trends import refresh_trends
@@ -80,13 +79,6 @@ def portfolio_cash_flow(spark: SparkSession, folder: str) -> DataFrame:
     return cash_flow.portfolio_cash_flow(Tables.in_folder(spark, folder).transactions)
 
 
-def register_views(spark: SparkSession, folder: str) -> DataFrame:
-    """Open the eleven views to SQL, and count the rows and customers in each."""
-    analyse(spark, folder).register_views()
-    sizes = "SELECT '{0}' AS view_name, count(*) AS row_count, count(DISTINCT customer_id) AS customers FROM {0}"
-    return spark.sql(" UNION ALL ".join(sizes.format(name) for name in VIEWS))
-
-
 def double_entry_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the postings under each reference form a balanced pair."""
     return audit.reconcile_references(Tables.in_folder(spark, folder).transactions)
