@@ -105,6 +105,10 @@ class Store:
         self._require_commit()
         self._marks[name] = value
 
+    def new_folder(self, name: str) -> str:
+        """An unused path for one write of `name`."""
+        return f"{self.root}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from existing Parquet files, without copying or ever changing them."""
         self._require_commit()
@@ -158,7 +162,7 @@ class Store:
 
     def _write(self, name: str, rows: DataFrame, part: Column | None) -> _Listing:
         self._require_commit()
-        folder = f"{self.root}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+        folder = self.new_folder(name)
         schema = rows.schema.toNullable()
         if part is None:
             rows.write.parquet(folder)
