@@ -13,7 +13,7 @@ def moment(value: datetime) -> Column:
 
 def interval_sql(length: timedelta) -> str:
     """An interval literal in SQL, exact to the microsecond."""
-    return f"INTERVAL '{length // timedelta(seconds=1)}.{length.microseconds:06d}' SECOND"
+    return f"INTERVAL '{length.days} {length - timedelta(days=length.days)}' DAY TO SECOND"
 
 
 def interval(length: timedelta) -> Column:

@@ -1,7 +1,7 @@
 """Exact arithmetic and text for money.
 
 Spark rounds a decimal quotient to a fixed scale, so rounding it again can land on the wrong side of a
-half. The functions here divide with remainders instead and round once, halves away from zero.
+half. The functions here check a quotient by multiplying back, and round halves away from zero.
 """
 
 import math
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 TOTAL = "decimal(20,2)"
 
-_LIMB = 10**15
+_LIMB = 10**9
 
 
 def total(amount: Column | str, where: Column | None = None) -> Column:
@@ -23,15 +23,13 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0)).cast(TOTAL)
 
 
-def _whole_quotient(numerator: Column, denominator: Column) -> Column:
-    return F.try_divide(numerator - F.try_mod(numerator, denominator), denominator).cast("decimal(30,0)")
-
-
 def ratio(numerator: Column, denominator: Column, places: int, times: int = 1) -> Column:
     """`times * numerator / denominator` to `places` decimals; null when the denominator is 0."""
-    guarded = places + 1
-    digits = _whole_quotient(numerator.cast("decimal(24,2)") * (times * 10**guarded), denominator)
-    return (digits * F.lit(Decimal(1).scaleb(-guarded))).cast(f"decimal(20,{places})")
+    result_type, unit = f"decimal(20,{places})", Decimal(1).scaleb(-places)
+    dividend = (numerator * F.lit(Decimal(times))).cast("decimal(26,2)")
+    quotient = F.try_divide(dividend, denominator).cast(result_type)
+    went_too_far = (F.abs(quotient) - F.lit(unit / 2)) * F.abs(denominator) > F.abs(dividend)
+    return (quotient - F.when(went_too_far, F.signum(quotient).cast("int") * F.lit(unit)).otherwise(0)).cast(result_type)
 
 
 def percent(part: Column, whole: Column, places: int) -> Column:
@@ -51,32 +49,33 @@ def ratio_sort_key(numerator: Column, denominator: Column) -> list[Column]:
     They are the whole part and 45 decimals by long division. Two different ratios of 20-digit numbers
     always differ within the first 40.
     """
-    limbs = [_whole_quotient(numerator, denominator)]
+    limbs = [F.try_divide(numerator, denominator).cast("decimal(21,0)")]
     for _ in range(3):
-        numerator = F.try_mod(numerator, denominator).cast(TOTAL) * F.lit(Decimal(_LIMB))
-        limbs.append(F.call_function("div", numerator, F.nullif(denominator, F.lit(0))))
+        numerator = (numerator - limbs[-1] * denominator).cast(TOTAL) * F.lit(Decimal(10**15))
+        limbs.append(F.try_divide(numerator, denominator).cast("decimal(16,0)"))
     return limbs
 
 
 def fraction_limbs(factors: Sequence[Fraction]) -> list[list[int]]:
-    """Each positive factor as its whole part and groups of 15 decimals, for `times_fraction`.
+    """Each positive factor as its whole part and groups of nine decimals, for `times_fraction`.
 
     The last digit is rounded up, and lies so far out that no product with an amount below 10^13 can be
     moved across a half cent.
     """
-    depth = 1 + math.ceil(math.log(2 * max(factor.denominator for factor in factors), _LIMB))
+    depth = 2 + math.ceil(math.log(max(factor.denominator for factor in factors), _LIMB))
     expansions = [math.ceil(factor * _LIMB**depth) for factor in factors]
     return [[digits // _LIMB**place % _LIMB for place in range(depth, -1, -1)] for digits in expansions]
 
 
 def times_fraction(amount: Column, limbs: Sequence[Column]) -> Column:
-    """A positive amount times a factor from `fraction_limbs`, exactly, rounded once to cents."""
-    half_cents = (amount * 200).cast("decimal(16,0)")
+    """A positive amount times a factor from `fraction_limbs`: long multiplication, rounded once to cents."""
+    half_cents = (amount * 200).cast("bigint")
+    high, low = F.call_function("div", half_cents, F.lit(_LIMB)), half_cents % _LIMB
     whole, *decimals = limbs
     carry = F.lit(0)
     for limb in reversed(decimals):
-        carry = F.call_function("div", half_cents * limb + carry, F.lit(_LIMB))
-    return ((half_cents * whole + carry).cast("decimal(24,0)") * F.lit(Decimal("0.005"))).cast(TOTAL)
+        carry = high * limb + F.call_function("div", low * limb + carry, F.lit(_LIMB))
+    return (amount * whole + carry * F.lit(Decimal("0.005"))).cast(TOTAL)
 
 
 def dollars(amount: Column, commas: bool = False) -> Column:

@@ -14,7 +14,8 @@ _END_MARK = "end of payload"
 
 # Steps over whole strings up to the next member whose value is a bare numeral with a fraction or exponent.
 _FRACTIONAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_BARE_NUMERAL = rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+{_FRACTIONAL}))*+:\s*+)({_FRACTIONAL})'
+_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
+_BARE_NUMERAL = rf'\G((?:{_STRING}|(?>[^":]+)|:(?!\s*+{_FRACTIONAL}))*+:\s*+)({_FRACTIONAL})'
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"

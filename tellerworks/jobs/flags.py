@@ -1,6 +1,6 @@
 """Keeping the stored flag table current. It is filed by rule, so one rule can be replaced on its own."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -28,19 +28,19 @@ def _with_unused_ids(store: Store, rows: DataFrame) -> DataFrame:
     return number_rows(rows, flags.FLAG_KEY, "flag_id", start=highest + 1).rows
 
 
-def store_flags(store: Store, ledger: Tables, as_of: datetime, rules: Iterable[fraud.Rule] = fraud.RULES) -> DataFrame:
+def store_flags(store: Store, ledger: Tables, as_of: datetime, rules: Sequence[fraud.Rule] = fraud.RULES) -> DataFrame:
     """Run the rules and store their hits in place of all earlier flags. Returns the stored table."""
     hits = fraud.apply_rules(ledger.transactions, ledger.accounts, rules)
     with store.commit():
         return store.replace(FLAGS, flags.new_flags(hits, as_of, _next_run(store)), F.col("flag_type"))
 
 
-def replace_rule_flags(store: Store, ledger: Tables, as_of: datetime, flag_type: str, rule: fraud.Rule) -> DataFrame:
-    """Replace the flags of one type by the hits of `rule`, even if it finds none. Returns the stored table."""
-    hits = fraud.apply_rules(ledger.transactions, ledger.accounts, [rule]).where(F.col("flag_type") == flag_type)
+def replace_rule_flags(store: Store, ledger: Tables, as_of: datetime, rule: fraud.Rule) -> DataFrame:
+    """Replace the flags of the type of `rule` by its hits, even if it finds none. Returns the stored table."""
+    hits = fraud.apply_rules(ledger.transactions, ledger.accounts, [rule])
     with store.commit():
         fresh = _with_unused_ids(store, flags.new_flags(hits, as_of, _next_run(store)))
-        store.replace(FLAGS, fresh, F.col("flag_type"), parts=[flag_type])
+        store.replace(FLAGS, fresh, F.col("flag_type"), parts=[rule.flag_type])
     return store.read(FLAGS)
 
 

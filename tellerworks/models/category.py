@@ -17,6 +17,7 @@ from tellerworks.errors import MissingTableError
 from tellerworks.functions.dates import moment
 from tellerworks.models.splits import IS_TRAINING, split_by
 from tellerworks.plans.joins import with_presence
+from tellerworks.plans.sizes import over_all_cores
 from tellerworks.sources.store import Store
 
 WORD_SLOTS = 2**14
@@ -33,7 +34,7 @@ array_union(
 def category_examples(transactions: DataFrame, categories: DataFrame, test_from: datetime) -> DataFrame:
     """One example per transaction, labelled with its category if that exists."""
     checked = with_presence(transactions, categories, "category_id", "is_known", spread_by="transaction_id")
-    return checked.withColumn("label", F.expr("if(is_known, category_id, NULL)")).select(
+    return over_all_cores(checked).withColumn("label", F.expr("if(is_known, category_id, NULL)")).select(
         "transaction_id", split_by(F.col("txn_date") < moment(test_from)), "label", F.expr(_TERMS)
     )
 

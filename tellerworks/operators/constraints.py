@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tellerworks.functions.payloads import conversion_sql, members
 from tellerworks.plans.frames import union_all, with_costly_column
 from tellerworks.plans.joins import lookup
+from tellerworks.plans.sizes import over_all_cores
 from tellerworks.schema import FRAUD_REVIEWS, LEDGER_TABLES, LOAD_TIME, TRADES, Field, Table
 from tellerworks.sources.tables import Tables
 
@@ -21,7 +22,7 @@ NOT_NULL, TYPE, ALLOWED, LENGTH = "NOT_NULL", "TYPE", "ALLOWED", "LENGTH"
 
 def with_members(records: DataFrame) -> DataFrame:
     """Add `members`: the payload as a map, or null if it is not a JSON object."""
-    return with_costly_column(records, "members", members(F.col("payload")))
+    return with_costly_column(over_all_cores(records), "members", members(F.col("payload")))
 
 
 def _default_text(field: Field, as_of: datetime) -> str:

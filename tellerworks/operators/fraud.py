@@ -1,209 +1,242 @@
-"""The five fraud rules.
+"""The five fraud rules. A rule is a small value that holds its thresholds; history is always per account.
 
-Each rule turns transactions into hits; `apply_rules` then keeps the hits on known accounts and names
-their owners. History is per account, yet no rule ever sorts or gathers an account's transactions. Each
-first reduces them with a map-side aggregate, decides on that, and looks the outcome up from the rows.
+The three rules that judge a transaction against its account's timeline share one pass over it. The other
+two need only an aggregate, of the foreign rows or of account months.
 """
 
-from collections.abc import Callable, Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from decimal import Decimal
+from functools import reduce
+from operator import or_
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerworks.functions.dates import interval, interval_sql, time_cell, whole_days
+from tellerworks.functions.dates import interval, whole_days
 from tellerworks.functions.labels import message
 from tellerworks.functions.money import dollars, percent, ratio
 from tellerworks.operators.cash_flow import COMPLETED, COMPLETED_DEBIT, account_months, owners
+from tellerworks.operators.timelines import Timeline, active_spans, timelines
 from tellerworks.plans.frames import union_all
 from tellerworks.plans.joins import lookup
 from tellerworks.schema import HOME_COUNTRY
 
-# Flag types and how severe each is.
-LARGE = "LARGE_TRANSACTION"
-VELOCITY = "VELOCITY_FRAUD"
-FOREIGN = "FOREIGN_TRANSACTION"
-DRAIN = "SPENDING_EXCEEDS_INCOME"
-DORMANT = "DORMANT_ACCOUNT_ACTIVITY"
-SEVERITY = {LARGE: "HIGH", VELOCITY: "CRITICAL", FOREIGN: "MEDIUM", DRAIN: "HIGH", DORMANT: "MEDIUM"}
-
-# Default thresholds.
-LARGE_MULTIPLE = 3
-BURST_REACH = timedelta(minutes=10)
-BURST_OTHERS = 2
-DRAIN_RATIO = 1.5
-DORMANT_AFTER = timedelta(days=60)
-
-INSTANT = ["account_id", "txn_date"]
-
-Rule = Callable[[DataFrame], DataFrame]
-
-# A burst is counted inside a time cell this many reaches wide, so about one instant in six is also copied
-# to a neighbouring cell.
-_REACHES_PER_CELL = 12
-
-
-def _hits(rows: DataFrame, flag_type: str, description: Column, month: Column | None = None) -> DataFrame:
-    return rows.select(
-        "transaction_id",
-        "account_id",
-        F.lit(flag_type).alias("flag_type"),
-        F.lit(SEVERITY[flag_type]).alias("severity"),
-        description.alias("description"),
-        F.lit(month).cast("string").alias("flag_month"),
-    )
+_ROW = ["transaction_id", "account_id", "txn_date"]
 
 
 def _exact(number: float) -> Column:
     return F.lit(Decimal(str(number)))
 
 
-def large_debits(transactions: DataFrame, multiple: float = LARGE_MULTIPLE, with_credits: bool = False) -> DataFrame:
-    """Completed debits above `multiple` times the account's mean completed debit, themselves included.
+class Rule(ABC):
+    """A fraud rule. Subclass `TimelineRule` or `AggregateRule` to add one."""
+
+    flag_type: ClassVar[str]
+    severity: ClassVar[str]
+
+    def flag(self, description: Column, month: Column | None = None) -> Column:
+        """What a hit of this rule says."""
+        return F.struct(
+            F.lit(self.flag_type).alias("flag_type"),
+            F.lit(month).cast("string").alias("flag_month"),
+            F.lit(self.severity).alias("severity"),
+            description.alias("description"),
+        )
+
+
+class TimelineRule(Rule):
+    """A rule that judges each transaction by its account's other transactions."""
+
+    @property
+    @abstractmethod
+    def reads(self) -> str:
+        """A SQL condition that every row relevant to the rule meets. The timeline may hold further rows."""
+
+    @abstractmethod
+    def judge(self, timeline: Timeline) -> tuple[Column, Column]:
+        """Whether a row of the timeline is a hit, and the description if so."""
+
+
+class AggregateRule(Rule):
+    """A rule that finds its hits from an aggregate of its own."""
+
+    @abstractmethod
+    def hits(self, transactions: DataFrame) -> DataFrame:
+        """The `transaction_id`, `account_id`, `txn_date` and `flag` of each hit."""
+
+
+@dataclass(frozen=True)
+class LargeDebit(TimelineRule):
+    """A completed debit above `multiple` times the account's mean completed debit, itself included.
 
     With `with_credits` the mean covers all completed postings instead.
     """
-    amount, amounts, postings = F.col("amount"), F.col("amounts"), F.col("postings")
-    is_large = amount * postings > amounts * _exact(multiple)
-    baselines = (
-        transactions.where(COMPLETED if with_credits else COMPLETED_DEBIT)
-        .groupBy("account_id")
-        .agg(F.sum(amount).alias("amounts"), F.count("*").alias("postings"), F.max(amount).alias("amount"))
-        .where(is_large)
-        .drop("amount")
-    )
-    debits = transactions.where(COMPLETED_DEBIT).select("transaction_id", "account_id", "amount")
-    wording = (
-        "Transaction of {amount} is more than {multiple}x the account average of {mean}"
-        if with_credits
-        else "Debit of {amount} exceeds {multiple}x account avg ({mean})"
-    )
-    description = message(wording, amount=dollars(amount), multiple=multiple, mean=dollars(ratio(amounts, postings, 2)))
-    large = lookup(debits, baselines, "account_id", spread_by="transaction_id").where(is_large)
-    return _hits(large, LARGE, description)
 
+    flag_type = "LARGE_TRANSACTION"
+    severity = "HIGH"
 
-def in_bursts(transactions: DataFrame, reach: timedelta = BURST_REACH, others: int = BURST_OTHERS) -> DataFrame:
-    """The dated transactions of any status with `others` other completed ones within `reach`, either way.
+    multiple: float = 3
+    with_credits: bool = False
+
+    @property
+    def reads(self) -> str:
+        return COMPLETED if self.with_credits else COMPLETED_DEBIT
+
+    def judge(self, timeline: Timeline) -> tuple[Column, Column]:
+        amount, in_baseline = F.col("amount"), F.expr(self.reads)
+        amounts, postings = timeline.totals(F.sum(F.when(in_baseline, amount)), F.count(F.when(in_baseline, 1)))
+        wording = (
+            "Transaction of {amount} is more than {multiple}x the account average of {mean}"
+            if self.with_credits
+            else "Debit of {amount} exceeds {multiple}x account avg ({mean})"
+        )
+        return (
+            F.expr(COMPLETED_DEBIT) & (amount * postings > amounts * _exact(self.multiple)),
+            message(wording, amount=dollars(amount), multiple=self.multiple, mean=dollars(ratio(amounts, postings, 2))),
+        )
 
-    Tied rows collapse to one instant first. Instants are then counted per account and time cell, those near
-    a cell's edge in the neighbouring cell too, so a task's share is bounded by the clock and not by the
-    account's traffic. The count is a difference of two running sums, which stays linear in a dense burst.
-    """
-    dated = transactions.where("txn_date IS NOT NULL").selectExpr(
-        "transaction_id", *INSTANT, f"if({COMPLETED}, 1, 0) AS completed"
-    )
-    time, width = F.col("txn_date"), reach * _REACHES_PER_CELL
-    cells = F.sequence(time_cell(time - interval(reach), width), time_cell(time + interval(reach), width))
-
-    def completed_until(bound: str) -> Column:
-        frame = f"ORDER BY txn_date RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}"
-        return F.expr(f"zeroifnull(sum(completed) OVER (PARTITION BY account_id, cell {frame}))")
-
-    too_early = completed_until(f"{interval_sql(reach + timedelta(microseconds=1))} PRECEDING")
-    crowded = (
-        dated.groupBy(INSTANT)
-        .agg(F.sum("completed").alias("completed"))
-        .withColumn("cell", F.explode(cells))
-        .withColumn("nearby", completed_until(f"{interval_sql(reach)} FOLLOWING") - too_early)
-        .where((F.col("nearby") >= others) & (F.col("cell") == time_cell(time, width)))
-        .select(*INSTANT, "nearby")
-    )
-    return lookup(dated, crowded, INSTANT, spread_by="transaction_id").where(f"nearby - completed >= {others}")
 
+@dataclass(frozen=True)
+class RapidBurst(TimelineRule):
+    """A dated transaction of any status with `others` other completed ones within `reach`, bounds included."""
 
-def rapid_bursts(transactions: DataFrame, reach: timedelta = BURST_REACH, others: int = BURST_OTHERS) -> DataFrame:
-    """Transactions that sit in a rapid burst on their account. See `in_bursts`."""
-    description = F.lit(f"Multiple rapid transactions detected within {reach / timedelta(minutes=1):g} minutes")
-    return _hits(in_bursts(transactions, reach, others), VELOCITY, description)
+    flag_type = "VELOCITY_FRAUD"
+    severity = "CRITICAL"
+    reads = "txn_date IS NOT NULL"
 
+    reach: timedelta = timedelta(minutes=10)
+    others: int = 2
 
-def _abroad(transactions: DataFrame, home: str) -> DataFrame:
-    return transactions.where(COMPLETED).where(F.col("merchant_country") != home)
+    def judge(self, timeline: Timeline) -> tuple[Column, Column]:
+        description = f"Multiple rapid transactions detected within {self.reach / timedelta(minutes=1):g} minutes"
+        return timeline.has_nearby(self.others, self.reach), F.lit(description)
 
 
-def _first_visits(abroad: DataFrame) -> DataFrame:
-    return abroad.groupBy("account_id", "merchant_country").agg(F.min("txn_date").alias("txn_date"))
+@dataclass(frozen=True)
+class DormantWakeup(TimelineRule):
+    """A completed transaction that ends a silence longer than `quiet`. All rows tied at its end are hits."""
 
+    flag_type = "DORMANT_ACCOUNT_ACTIVITY"
+    severity = "MEDIUM"
+    reads = f"{COMPLETED} AND txn_date IS NOT NULL"
 
-def new_countries(transactions: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
-    """An account's first completed transactions in each foreign country, ties included.
+    quiet: timedelta = timedelta(days=60)
+
+    def judge(self, timeline: Timeline) -> tuple[Column, Column]:
+        silence = timeline.silence(self.quiet)
+        days = whole_days(silence + interval(timedelta(hours=12)))
+        return silence.isNotNull(), message("Transaction after {days} days of inactivity", days=days)
+
+
+@dataclass(frozen=True)
+class NewCountry(AggregateRule):
+    """An account's first completed transaction in each foreign country. All rows tied for first are hits.
 
     An undated one cannot be shown to follow another, so it is always a hit.
     """
-    abroad = _abroad(transactions, home).select("transaction_id", *INSTANT, "merchant_country")
-    firsts = _first_visits(abroad).withColumn("is_first", F.lit(True))
-    marked = lookup(abroad, firsts, [*INSTANT, "merchant_country"], "left", spread_by="transaction_id")
-    description = message("Transaction from unusual country: {country}", country=F.col("merchant_country"))
-    return _hits(marked.where("is_first OR txn_date IS NULL"), FOREIGN, description)
-
-
-def is_drained(income: Column, expenses: Column, drain_ratio: float = DRAIN_RATIO) -> Column:
-    """Whether a month with some income paid out more than `drain_ratio` times as much."""
-    return (income > 0) & (expenses > income * _exact(drain_ratio))
-
-
-def drained_months(transactions: DataFrame, drain_ratio: float = DRAIN_RATIO) -> DataFrame:
-    """Months in which an account was drained. These hits name a month instead of a transaction."""
-    month, income, expenses = F.col("month"), F.col("income"), F.col("expenses")
-    description = message(
-        "Month {month}: Debits ({debits}) exceeded credits ({credits}) by {excess}%",
-        month=month,
-        debits=dollars(expenses),
-        credits=dollars(income),
-        excess=percent(expenses - income, income, 1),
-    )
-    drained = account_months(transactions.where(COMPLETED)).where(is_drained(income, expenses, drain_ratio))
-    return _hits(drained.withColumn("transaction_id", F.lit(None).cast("bigint")), DRAIN, description, month)
 
+    flag_type = "FOREIGN_TRANSACTION"
+    severity = "MEDIUM"
 
-def _active_spans(completed: DataFrame, quiet: timedelta) -> DataFrame:
-    """An account's first and last activity in each stretch of length `quiet`. No longer gap fits inside one."""
-    return completed.groupBy("account_id", time_cell(F.col("txn_date"), quiet).alias("cell")).agg(
-        F.min("txn_date").alias("first_seen"), F.max("txn_date").alias("last_seen")
-    )
+    home: str = HOME_COUNTRY
 
+    def abroad(self, transactions: DataFrame) -> DataFrame:
+        """The completed transactions in a country other than `home`, compared exactly."""
+        return transactions.where(COMPLETED).where(F.col("merchant_country") != self.home)
 
-def dormant_wakeups(transactions: DataFrame, quiet: timedelta = DORMANT_AFTER) -> DataFrame:
-    """Completed transactions that end a silence longer than `quiet` on their account, ties included."""
-    completed = transactions.where(f"{COMPLETED} AND txn_date IS NOT NULL").select("transaction_id", *INSTANT)
-    woke, silence = F.col("first_seen"), F.col("silence")
-    fell_silent = F.lag("last_seen").over(Window.partitionBy("account_id").orderBy("cell"))
-    wakeups = (
-        _active_spans(completed, quiet)
-        .select("account_id", woke.alias("txn_date"), (woke - fell_silent).alias("silence"))
-        .where(silence > interval(quiet))
-    )
-    days = whole_days(silence + interval(timedelta(hours=12)))
-    description = message("Transaction after {days} days of inactivity", days=days)
-    return _hits(lookup(completed, wakeups, INSTANT, spread_by="transaction_id"), DORMANT, description)
+    def first_visits(self, transactions: DataFrame) -> DataFrame:
+        """The earliest `txn_date` of each account in each foreign country."""
+        visits = self.abroad(transactions).groupBy("account_id", "merchant_country")
+        return visits.agg(F.min("txn_date").alias("txn_date"))
 
+    def hits(self, transactions: DataFrame) -> DataFrame:
+        firsts = self.first_visits(transactions)
+        marked = lookup(
+            self.abroad(transactions), firsts.selectExpr("*", "true AS is_first"), firsts.columns, "left", spread_by=_ROW[0]
+        )
+        description = message("Transaction from unusual country: {country}", country=F.col("merchant_country"))
+        return marked.where("is_first OR txn_date IS NULL").select(*_ROW, self.flag(description).alias("flag"))
 
-def history_landmarks(
-    transactions: DataFrame, home: str = HOME_COUNTRY, quiet: timedelta = DORMANT_AFTER
-) -> DataFrame:
-    """The rows that can matter to `new_countries` or `dormant_wakeups`, whatever else arrives later.
 
-    They are the first visits to a country and the two ends of each active span. Both rules give the same
-    hits on the landmarks of any number of batches as on the batches themselves.
+@dataclass(frozen=True)
+class AccountDrain(AggregateRule):
+    """A month with some income in which the account paid out more than `ratio` times as much.
+
+    These hits name a month instead of a transaction.
     """
-    completed = transactions.where(COMPLETED).select("transaction_id", *INSTANT, "merchant_country", "status")
-    span_ends = _active_spans(completed, quiet).selectExpr(
-        "account_id", "explode(array(first_seen, last_seen)) AS txn_date"
-    )
-    instants = span_ends.union(_first_visits(_abroad(completed, home)).select(INSTANT)).distinct()
-    dated = lookup(completed, instants, INSTANT, "left_semi", spread_by="transaction_id")
-    return dated.unionByName(_abroad(completed, home).where("txn_date IS NULL"))
 
+    flag_type = "SPENDING_EXCEEDS_INCOME"
+    severity = "HIGH"
+
+    ratio: float = 1.5
+
+    def is_drained(self) -> Column:
+        """Whether a row of `account_months` is a hit."""
+        return F.expr("income > 0") & (F.col("expenses") > F.col("income") * _exact(self.ratio))
+
+    def hits(self, transactions: DataFrame) -> DataFrame:
+        month, income, expenses = F.col("month"), F.col("income"), F.col("expenses")
+        description = message(
+            "Month {month}: Debits ({debits}) exceeded credits ({credits}) by {excess}%",
+            month=month,
+            debits=dollars(expenses),
+            credits=dollars(income),
+            excess=percent(expenses - income, income, 1),
+        )
+        drained = account_months(transactions.where(COMPLETED)).where(self.is_drained())
+        return drained.select(
+            F.expr("bigint(NULL) AS transaction_id"),
+            "account_id",
+            F.expr("CAST(NULL AS timestamp_ntz) AS txn_date"),
+            self.flag(description, month).alias("flag"),
+        )
+
+
+RULES = (LargeDebit(), RapidBurst(), NewCountry(), AccountDrain(), DormantWakeup())
+
+
+def _timeline_hits(
+    transactions: DataFrame, rules: Sequence[TimelineRule], skewed_like: DataFrame | None
+) -> Iterator[DataFrame]:
+    relevant = transactions.where(" OR ".join(f"({rule.reads})" for rule in rules))
+    for timeline in timelines(relevant, skewed_like):
+        judged = [(rule, *rule.judge(timeline)) for rule in rules]
+        flags = F.array(*(F.when(is_hit, rule.flag(description)) for rule, is_hit, description in judged))
+        flagged = timeline.rows.where(reduce(or_, (is_hit for _, is_hit, _ in judged)))
+        yield flagged.select(*_ROW, F.explode(flags).alias("flag")).where("flag IS NOT NULL")
+
+
+def find_hits(transactions: DataFrame, rules: Sequence[Rule] = RULES, skewed_like: DataFrame | None = None) -> DataFrame:
+    """One row per hit of each rule. Busy accounts are sampled from `skewed_like` where that is cheaper to read."""
+    found = [rule.hits(transactions) for rule in rules if isinstance(rule, AggregateRule)]
+    if on_timeline := [rule for rule in rules if isinstance(rule, TimelineRule)]:
+        found.extend(_timeline_hits(transactions, on_timeline, skewed_like))
+    return union_all(found).select(*_ROW, "flag.*")
+
+
+def apply_rules(
+    transactions: DataFrame, accounts: DataFrame, rules: Sequence[Rule] = RULES, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """The hits on known accounts, each with the account's customer."""
+    hits = find_hits(transactions, rules, skewed_like)
+    sample = transactions if skewed_like is None else skewed_like
+    return lookup(hits, owners(accounts), "account_id", spread_by="transaction_id", skewed_like=sample).select(
+        "transaction_id", "account_id", "customer_id", "flag_type", "flag_month", "severity", "description"
+    )
 
-RULES: tuple[Rule, ...] = (large_debits, rapid_bursts, new_countries, drained_months, dormant_wakeups)
 
+def history_landmarks(transactions: DataFrame, new_country: NewCountry, wakeup: DormantWakeup) -> DataFrame:
+    """The rows that can matter to the two rules, whatever else arrives later.
 
-def apply_rules(transactions: DataFrame, accounts: DataFrame, rules: Iterable[Rule] = RULES) -> DataFrame:
-    """One row per hit of each rule on a known account, with the account's customer."""
-    hits = union_all(rule(transactions) for rule in rules)
-    owned = lookup(hits, owners(accounts), "account_id", spread_by="transaction_id", skewed_like=transactions)
-    return owned.select(
-        "transaction_id", "account_id", "customer_id", "flag_type", "flag_month", "severity", "description"
-    )
+    They are the first visits to a country and the two ends of each active span. Both rules give the same
+    hits on the landmarks of any number of batches as on the batches themselves.
+    """
+    completed = transactions.where(COMPLETED).select(*_ROW, "merchant_country", "status")
+    ends = active_spans(completed, wakeup.quiet).selectExpr("account_id", "explode(array(first_seen, last_seen)) txn_date")
+    instants = ends.union(new_country.first_visits(completed).select(ends.columns)).distinct()
+    dated = lookup(completed, instants, instants.columns, "left_semi", spread_by="transaction_id")
+    return dated.unionByName(new_country.abroad(completed).where("txn_date IS NULL"))

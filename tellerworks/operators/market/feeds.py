@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tellerworks.functions.payloads import ISO_INSTANT, conversion_sql, is_object, members, unpack
 from tellerworks.plans.frames import with_costly_column
+from tellerworks.plans.sizes import over_all_cores
 
 PRICE = "decimal(18,6)"
 
@@ -59,6 +60,10 @@ class Parsed:
         return self.items.where("reason IS NOT NULL").select(*_RESPONSE, "item_number", "reason").distinct()
 
 
+def _of_feed(responses: DataFrame, feed: str) -> DataFrame:
+    return over_all_cores(responses.where(f"feed = '{feed}'"))
+
+
 def _open(responses: DataFrame, feed: str, path: list[str], shape: str) -> DataFrame:
     """A feed's responses with the `body` found under the member names of `path`, or a `reason` why not."""
     envelope = shape
@@ -73,7 +78,7 @@ def _open(responses: DataFrame, feed: str, path: list[str], shape: str) -> DataF
         "CASE WHEN opened IS NULL THEN 'the payload is not a JSON object'"
         f" WHEN opened.body IS NULL THEN 'the payload holds no {path[-1]}' END"
     )
-    of_feed = with_costly_column(responses.where(f"feed = '{feed}'"), "opened", opened)
+    of_feed = with_costly_column(_of_feed(responses, feed), "opened", opened)
     return of_feed.selectExpr(*_RESPONSE, "int(NULL) AS item_number", "opened.body", f"{reason} AS reason")
 
 
@@ -139,7 +144,7 @@ def crypto_history(responses: DataFrame, points: int = 30) -> Parsed:
 
 def company_overview(responses: DataFrame, blurb_length: int = 120) -> Parsed:
     """Company facts from each response that names a symbol. The description is cut to a short blurb."""
-    read = with_costly_column(responses.where("feed = 'overview'"), "members", members(F.col("payload")))
+    read = with_costly_column(_of_feed(responses, "overview"), "members", members(F.col("payload")))
     facts = {name: f"coalesce(members['{member}'], '{fill}')" for name, (member, fill) in OVERVIEW_MEMBERS.items()}
     facts["description"] = f"left({facts['description']}, {blurb_length})"
     reason = (

@@ -132,10 +132,10 @@ def positions(priced: DataFrame, prices: DataFrame) -> DataFrame:
             total(F.expr("if(side = 'BUY', amount, -amount)")).alias("net_invested"),
         )
     )
-    # Valuing whole and fractional units apart keeps every digit that can affect the cents within 38.
-    whole = "CAST(net_quantity - net_quantity % 1 AS decimal(22,0)) * price"
-    fraction = "CAST(net_quantity % 1 AS decimal(6,6)) * price"
-    value = f"CAST({whole} + CAST({fraction} - {fraction} % 0.000001 AS decimal(18,6)) AS decimal(28,2))"
+    # Valuing whole and fractional units apart keeps all twelve decimals within a decimal's 38 digits.
+    whole = "CAST(net_quantity AS decimal(22,0))"
+    exact = f"CAST({whole} * price AS decimal(37,12)) + CAST(net_quantity - {whole} AS decimal(7,6)) * price"
+    value = f"CAST({exact} AS decimal(28,2))"
     return (
         lookup(held, prices.select("symbol", "price"), "symbol", spread_by="account_id")
         .selectExpr(*held.columns, f"{value} AS market_value")

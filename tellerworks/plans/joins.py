@@ -1,16 +1,19 @@
 """Many-to-one joins that hold up when one key owns a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerworks.plans.frames import literal_rows
+from tellerworks.plans.reuse import materialize
+from tellerworks.plans.sizes import fits_broadcast
 
 SAMPLE_FRACTION = 0.01
 ROWS_PER_SALT = 10_000
-# A key outside the busiest 10,000 holds under a ten-thousandth of the rows, and needs no salt.
-MAX_SALTED_KEYS = 10_000
+# A key outside the busiest 10,000 holds under a ten-thousandth of the rows, and needs no special care.
+MAX_BUSY_KEYS = 10_000
 
 
 def lookup(
@@ -21,6 +24,7 @@ def lookup(
     *,
     spread_by: str,
     skewed_like: DataFrame | None = None,
+    measure: bool = False,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key, as an inner, left, semi or anti join.
 
@@ -28,16 +32,22 @@ def lookup(
     null included, are spread over several tasks by the hash of `spread_by`, and only those keys' table
     rows are repeated. Busy keys are found from a sample of `rows`, or of `skewed_like` where that is
     cheaper to read. The sample decides where rows are joined, never which.
+
+    With `measure`, a table that is computed from much data but likely small is written out to learn its size.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if measure and not fits_broadcast(table):
+        table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    busy = _busy_keys(rows if skewed_like is None else skewed_like, keys)
+    busy = busy_keys(rows if skewed_like is None else skewed_like, F.xxhash64(*keys), ROWS_PER_SALT)
     if not busy:
         return rows.join(table, keys, how)
 
-    salts = F.broadcast(literal_rows(rows.sparkSession, busy, "_key_hash bigint, _salts int"))
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    needed = [(key_hash, min(size // ROWS_PER_SALT + 1, most_salts)) for key_hash, size in busy.items()]
+    salts = F.broadcast(literal_rows(rows.sparkSession, needed, "_key_hash bigint, _salts int"))
     is_busy = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)) == F.col("_key_hash")
     ways = F.coalesce("_salts", F.lit(1)).cast("bigint")
     spread = rows.join(salts, is_busy, "left").select(*rows.columns, F.pmod(F.xxhash64(spread_by), ways).alias("_salt"))
@@ -56,27 +66,8 @@ def with_presence(
     return marked.select(*rows.columns, F.isnotnull(name).alias(name))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether everything that `table` is computed from is within the session's broadcast threshold.
-
-    The inputs' sizes are facts, whereas Spark's estimate for the result of a join is their product.
-    """
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(index).computeStats().sizeInBytes())) for index in range(inputs.size()))
-    return size <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _busy_keys(rows: DataFrame, keys: list[str]) -> list[tuple[int, int]]:
-    """The hash of each key that is too busy for one task, with the number of salts it needs."""
-    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.ceil(F.count("*") / (SAMPLE_FRACTION * ROWS_PER_SALT))
-    busiest = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .groupBy("key_hash")
-        .agg(salts.alias("salts"))
-        .where("salts > 1")
-        .orderBy(F.desc("salts"))
-        .take(MAX_SALTED_KEYS)
-    )
-    return [(key.key_hash, min(key.salts, most_salts)) for key in busiest]
+def busy_keys(rows: DataFrame, key: Column, more_rows_than: int) -> dict[Any, int]:
+    """The values of `key` that a sample shows to have `more_rows_than` some number, with their estimated rows."""
+    estimate = F.round(F.count("*") / SAMPLE_FRACTION).cast("bigint")
+    sampled = rows.select(key.alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").agg(estimate.alias("rows"))
+    return dict(sampled.where(F.col("rows") > more_rows_than).orderBy(F.desc("rows")).take(MAX_BUSY_KEYS))

@@ -1,7 +1,5 @@
 """Fraud and risk queries."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerworks.jobs.flags import store_flags
@@ -21,32 +19,32 @@ def _hits(spark: SparkSession, folder: str, rule: fraud.Rule, *extra: str) -> Da
 
 def fraud_large(spark: SparkSession, folder: str) -> DataFrame:
     """Debits above three times their account's mean debit."""
-    return _hits(spark, folder, fraud.large_debits)
+    return _hits(spark, folder, fraud.LargeDebit())
 
 
 def fraud_large_all_types(spark: SparkSession, folder: str) -> DataFrame:
     """Debits above three times their account's mean posting, credits included."""
-    return _hits(spark, folder, partial(fraud.large_debits, with_credits=True))
+    return _hits(spark, folder, fraud.LargeDebit(with_credits=True))
 
 
 def fraud_velocity(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions with at least two other completed ones on their account within ten minutes."""
-    return _hits(spark, folder, fraud.rapid_bursts)
+    return _hits(spark, folder, fraud.RapidBurst())
 
 
 def fraud_foreign(spark: SparkSession, folder: str) -> DataFrame:
     """An account's first completed transactions in each foreign country."""
-    return _hits(spark, folder, fraud.new_countries)
+    return _hits(spark, folder, fraud.NewCountry())
 
 
 def fraud_drain(spark: SparkSession, folder: str) -> DataFrame:
     """Months in which an account paid out over one and a half times what it took in."""
-    return _hits(spark, folder, fraud.drained_months, "flag_month")
+    return _hits(spark, folder, fraud.AccountDrain(), "flag_month")
 
 
 def fraud_dormant(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions that wake an account after more than 60 quiet days."""
-    return _hits(spark, folder, fraud.dormant_wakeups)
+    return _hits(spark, folder, fraud.DormantWakeup())
 
 
 def fraud_flags(spark: SparkSession, folder: str) -> DataFrame:

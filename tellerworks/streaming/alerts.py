@@ -20,23 +20,26 @@ ALERT_EVENTS = "history_alert_events"
 LANDMARKS = "history_landmarks"
 ACCOUNT_MONTHS = "account_months"
 
+_BURST = fraud.RapidBurst()
+_HISTORY_RULES = (fraud.NewCountry(), fraud.DormantWakeup())
 _ALERT_KEY = ["transaction_id", "flag_type"]
 _ALERT_DETAILS = ["account_id", "customer_id", "severity", "description"]
 
 
 def _raise_velocity_alerts(store: Store, accounts: DataFrame, batch: DataFrame) -> None:
-    dated = batch.where("txn_date IS NOT NULL").select("transaction_id", *fraud.INSTANT, "status")
+    dated = batch.where("txn_date IS NOT NULL").select("transaction_id", "account_id", "txn_date", "status")
     arrived = store.append(VELOCITY_HISTORY, dated, ledger_month())
 
     # A new row can alert rows one reach away, and their own neighbours lie one reach further.
-    time, span = F.col("txn_date"), 2 * fraud.BURST_REACH
+    time, span = F.col("txn_date"), 2 * _BURST.reach
     ends = arrived.select("account_id", F.explode(F.array(time - interval(span), time + interval(span))).alias("end"))
     months = {month for (month,) in ends.select(month_text("end")).distinct().collect()}
     cells = ends.select("account_id", time_cell(F.col("end"), 2 * span).alias("cell")).distinct()
     history = store.read(VELOCITY_HISTORY, months).withColumn("cell", time_cell(time, 2 * span))
     nearby = lookup(history, cells, ["account_id", "cell"], "left_semi", spread_by="transaction_id")
 
-    alerts = lookup(fraud.in_bursts(nearby), owners(accounts), "account_id", spread_by="transaction_id", skewed_like=arrived)
+    hits = fraud.find_hits(nearby, [_BURST], skewed_like=history)
+    alerts = lookup(hits, owners(accounts), "account_id", spread_by="transaction_id", skewed_like=arrived)
     if VELOCITY_ALERTS in store:
         alerts = alerts.join(store.read(VELOCITY_ALERTS), "transaction_id", "left_anti")
     store.append(VELOCITY_ALERTS, alerts.select("transaction_id", "account_id", "customer_id", "txn_date"))
@@ -67,13 +70,13 @@ def standing_history_alerts(store: Store) -> DataFrame:
 
 
 def _revise_history_alerts(store: Store, accounts: DataFrame, batch: DataFrame) -> None:
-    arrived = store.append(LANDMARKS, fraud.history_landmarks(batch))
+    arrived = store.append(LANDMARKS, fraud.history_landmarks(batch, *_HISTORY_RULES))
     touched = arrived.select("account_id").distinct()
 
     def of_touched_accounts(name: str) -> DataFrame:
         return lookup(store.read(name), touched, "account_id", "left_semi", spread_by="transaction_id")
 
-    due = fraud.apply_rules(of_touched_accounts(LANDMARKS), accounts, (fraud.new_countries, fraud.dormant_wakeups))
+    due = fraud.apply_rules(of_touched_accounts(LANDMARKS), accounts, _HISTORY_RULES, store.read(LANDMARKS))
     held = _standing(of_touched_accounts(ALERT_EVENTS)) if ALERT_EVENTS in store else due.limit(0)
     compared = due.select(*_ALERT_KEY, F.struct(*_ALERT_DETAILS).alias("due")).join(
         held.select(*_ALERT_KEY, F.struct(*_ALERT_DETAILS).alias("held")), _ALERT_KEY, "full"
@@ -110,7 +113,6 @@ def start_account_drain(
     """
 
     def apply(changed: DataFrame) -> None:
-        income, expenses = F.col("income"), F.col("expenses")
         totals = (
             owners(accounts)
             .join(checkpoint(changed), "account_id")
@@ -119,9 +121,9 @@ def start_account_drain(
                 "month",
                 "customer_id",
                 "txn_count",
-                income.alias("credits"),
-                expenses.alias("debits"),
-                fraud.is_drained(income, expenses).alias("is_drain"),
+                F.col("income").alias("credits"),
+                F.col("expenses").alias("debits"),
+                fraud.AccountDrain().is_drained().alias("is_drain"),
             )
         )
         upsert(store, ACCOUNT_MONTHS, totals, ("account_id", "month"), "month")
