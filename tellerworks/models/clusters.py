@@ -36,7 +36,8 @@ def customer_clusters(segments: DataFrame, clusters: int = CLUSTERS) -> DataFram
     figures = checkpoint(
         segments.selectExpr("customer_id", "segment", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
     )
-    if figures.isEmpty():
+    clusters = figures.select(*FEATURES).distinct().limit(clusters).count()
+    if clusters < 2:
         return figures.selectExpr("customer_id", "segment", "0 AS cluster_id", "0D AS distance")
 
     points = _standardized(figures).withColumn("features", array_to_vector(F.array(*FEATURES)))
