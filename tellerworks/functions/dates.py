@@ -31,14 +31,14 @@ def month_text(time: Column | str) -> Column:
     return F.substring_index(F.to_date(time).cast("string"), "-", 2)
 
 
-def epoch_seconds(time: Column) -> Column:
-    """Whole seconds since the start of 1970."""
-    return (time - moment(datetime(1970, 1, 1))).cast("bigint")
+def since_epoch(time: Column) -> Column:
+    """The interval from the start of 1970."""
+    return time - moment(datetime(1970, 1, 1))
 
 
 def time_cell(time: Column, width: timedelta) -> Column:
     """The number of the stretch of `width` that holds `time`. Later times never get a lower number."""
-    return F.floor(epoch_seconds(time) / width.total_seconds())
+    return F.floor(since_epoch(time).cast("bigint") / width.total_seconds())
 
 
 def whole_days(elapsed: Column) -> Column:

@@ -44,14 +44,14 @@ def learn_habits(debits: DataFrame) -> DataFrame:
 
 
 def _with_amount_surprise(debits: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Compare each log amount with the account's other debits, under a Student's t that allows for short records."""
+    """How far a log amount lies above the account's others, under a Student's t that allows for short records."""
     sizes = debits.groupBy("account_id").agg(
         F.expr("count(*) - 1 AS others"), F.avg("size").alias("mean"), F.expr("count(*) * var_pop(size) AS squares")
     )
     own_square = "zeroifnull(try_divide(pow(size - mean, 2) * (others + 1), others))"
     surprise = f"(others + {_PRIOR_DEBITS}) / 2 * log1p({own_square} / (squares - {own_square} + {_PRIOR_DEBITS}))"
     compared = lookup(debits, sizes.join(owners(accounts), "account_id"), "account_id", spread_by="transaction_id")
-    return compared.withColumn("amount_surprise", F.expr(f"round({surprise}, 4)"))
+    return compared.withColumn("amount_surprise", F.expr(f"if(size > mean, round({surprise}, 4), 0)"))
 
 
 def spending_anomalies(transactions: DataFrame, accounts: DataFrame, flags: DataFrame) -> DataFrame:

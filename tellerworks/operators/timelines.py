@@ -7,12 +7,12 @@ same answers, so the sample only decides where the work is done.
 """
 
 from abc import ABC, abstractmethod
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerworks.functions.dates import interval, interval_sql, moment, time_cell
+from tellerworks.functions.dates import interval, interval_sql, since_epoch, time_cell
 from tellerworks.operators.cash_flow import COMPLETED
 from tellerworks.plans.frames import with_costly_column
 from tellerworks.plans.joins import busy_keys, lookup
@@ -29,7 +29,8 @@ class Timeline(ABC):
     """
 
     def __init__(self, transactions: DataFrame):
-        self.rows = transactions.withColumn("is_activity", F.expr(f"({COMPLETED} AND txn_date IS NOT NULL) IS TRUE"))
+        self._plain = transactions.withColumn("is_activity", F.expr(f"({COMPLETED} AND txn_date IS NOT NULL) IS TRUE"))
+        self.rows = self._plain
 
     def _fresh_name(self) -> str:
         return f"_fact_{len(self.rows.columns)}"
@@ -50,11 +51,13 @@ class Timeline(ABC):
 class _OrdinaryTimeline(Timeline):
     def __init__(self, transactions: DataFrame):
         # Frames are far cheaper to move along an interval than along a zoneless timestamp.
-        super().__init__(transactions.withColumn("_clock", F.col("txn_date") - moment(datetime(1970, 1, 1))))
+        super().__init__(transactions.withColumn("_clock", since_epoch(F.col("txn_date"))))
+        self._facts: dict[str, Column] = {}
 
     def _add(self, fact: Column) -> Column:
-        name = self._fresh_name()
-        self.rows = self.rows.withColumn(name, fact)
+        # All facts go into one projection, which Spark evaluates in one pass over the sorted rows.
+        self._facts[name := self._fresh_name()] = fact
+        self.rows = self._plain.withColumns(self._facts)
         return F.col(name)
 
     @staticmethod
@@ -82,7 +85,6 @@ class _OrdinaryTimeline(Timeline):
 class _BusyTimeline(Timeline):
     def __init__(self, transactions: DataFrame):
         super().__init__(transactions)
-        self._plain = self.rows
         self._activity = self.rows.where("is_activity")
 
     def _look_up(self, facts: DataFrame, key: list[str]) -> None:
@@ -106,9 +108,8 @@ class _BusyTimeline(Timeline):
         # to it. So a few witnesses per cell decide the matter, and Spark picks those before it shuffles.
         name = self._fresh_name()
         time, cell = F.col("txn_date"), time_cell(F.col("txn_date"), reach)
-        latest_first = moment(datetime(1970, 1, 1)) - time
         sided = self._activity.select("account_id", time, cell.alias("cell"), F.explode(F.lit([-1, 1])).alias("side"))
-        closeness = F.when(F.col("side") > 0, latest_first).otherwise(-latest_first)
+        closeness = F.when(F.col("side") > 0, -since_epoch(time)).otherwise(since_epoch(time))
         witnesses = (
             sided.withColumn("place", F.row_number().over(Window.partitionBy("account_id", "cell", "side").orderBy(closeness)))
             .where(F.col("place") <= others + 1)

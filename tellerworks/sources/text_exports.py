@@ -16,6 +16,7 @@ _DIALECTS = {
     "csv": {
         "header": True,
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
