@@ -24,6 +24,10 @@ def _last_id_mark(table: Table) -> str:
     return f"last id of {table.name}"
 
 
+def _rebuilt_mark(table: Table) -> str:
+    return f"rebuild of {table.name}"
+
+
 def attach_tables(store: Store, folder: str, tables: Iterable[Table] = LEDGER_TABLES) -> None:
     """Start the `tables` that the store lacks from an input folder, in place. The input files are never changed."""
 
@@ -44,10 +48,6 @@ def write_table(store: Store, table: Table, rows: DataFrame) -> DataFrame:
         return store.replace(table.name, rows.select(table.columns), ledger_month() if table is TRANSACTIONS else None)
 
 
-def _rebuilt_mark(table: Table) -> str:
-    return f"rebuild of {table.name}"
-
-
 def last_rebuild(store: Store, table: Table) -> int:
     """The store version in which `table` was last written anew. Since then, rows have only been added."""
     return store.mark(_rebuilt_mark(table)) or 0
@@ -94,18 +94,17 @@ def insert_or_ignore(store: Store, table: Table, rows: DataFrame, order: str) ->
 
 def ensure_categories(store: Store, wanted: Sequence[tuple[str, str]]) -> dict[str, int]:
     """Get or create a few categories, given as name and type. Returns their ids; a stored one is never changed."""
-
-    def stored_ids() -> dict[str, int]:
-        named = store.read(CATEGORIES.name).where(F.col("category_name").isin([name for name, _ in wanted]))
-        return dict(named.select("category_name", "category_id").collect())
-
-    ids = stored_ids()
-    missing = [(position, name, kind) for position, (name, kind) in enumerate(wanted) if name not in ids]
-    if not missing:
-        return ids
-    requests = literal_rows(store.spark, missing, "position int, category_name string, category_type string")
-    insert_or_ignore(store, CATEGORIES, requests, "position")
-    return stored_ids()
+    named = store.read(CATEGORIES.name).where(F.col("category_name").isin([name for name, _ in wanted]))
+    ids = dict(named.select("category_name", "category_id").collect())
+    created = []
+    with store.commit():
+        for name, category_type in wanted:
+            if name not in ids:
+                [ids[name]] = claim_ids(store, CATEGORIES, 1)
+                created.append((ids[name], name, category_type))
+        if created:
+            store.append(CATEGORIES.name, literal_rows(store.spark, created, CATEGORIES.ddl).coalesce(1))
+    return ids
 
 
 def upsert(store: Store, name: str, rows: DataFrame, key: Sequence[str], part: str) -> None:

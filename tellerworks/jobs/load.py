@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tellerworks.jobs.ledger import with_new_ids
 from tellerworks.operators import admission
 from tellerworks.plans.frames import union_all
+from tellerworks.plans.joins import not_yet_in
 from tellerworks.plans.ordering import Numbered
 from tellerworks.plans.reuse import checkpoint, for_each, materialize
 from tellerworks.schema import INBOX, LEDGER_TABLES, Table
@@ -43,7 +44,7 @@ def load_inbox(store: Store, inbox: DataFrame, as_of: datetime, only: Sequence[T
     stored = store.tables()
     records = inbox.drop("received_at").distinct()
     if OUTCOMES in store:
-        records = records.join(store.read(OUTCOMES), "record_id", "left_anti")
+        records = not_yet_in(records, store.read(OUTCOMES), "record_id", offered=inbox)
     target = F.col("target_table")
 
     def admit(table: Table) -> tuple[Numbered, DataFrame]:

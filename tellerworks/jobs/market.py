@@ -6,6 +6,7 @@ posted twice; a skipped trade is tried again by the next run that is offered it.
 
 from collections.abc import Collection, Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,12 @@ from pyspark.sql import functions as F
 from tellerworks.errors import LedgerError
 from tellerworks.functions.labels import first_match
 from tellerworks.jobs.ledger import claim_ids, ensure_categories, ledger_month, with_new_ids
+from tellerworks.operators.constraints import fill_defaults
 from tellerworks.operators.market import notes
 from tellerworks.operators.market import trades as trading
 from tellerworks.operators.market.prices import Market
 from tellerworks.plans.frames import literal_rows
-from tellerworks.plans.joins import lookup
+from tellerworks.plans.joins import lookup, not_yet_in
 from tellerworks.plans.ordering import top
 from tellerworks.plans.reuse import checkpoint, concurrently, materialize
 from tellerworks.schema import ASSET_CLASSES, CRYPTO, INSTRUMENTS, MARKET_RESPONSES, RUN_LOG, STOCK, TRADES, TRANSACTIONS
@@ -53,7 +55,7 @@ class Noted(NamedTuple):
 def set_aside(store: Store, name: str, rows: DataFrame, key: str) -> None:
     """Add rejects to the table `name`, unless their `key` is in it already."""
     with store.commit():
-        store.append(name, rows.join(store.read(name), key, "left_anti") if name in store else rows)
+        store.append(name, not_yet_in(rows, store.read(name), key) if name in store else rows)
 
 
 def fill_notes(store: Store, prices: DataFrame, as_of: datetime, kinds: tuple[str, ...] = notes.NOTE_KINDS) -> Noted:
@@ -69,11 +71,14 @@ def fill_notes(store: Store, prices: DataFrame, as_of: datetime, kinds: tuple[st
     return Noted(notes.write_notes(due.withColumn("symbol", F.col("note.symbol")), kinds), sum(per_month.values()))
 
 
-def prepare_postings(store: Store, trades: DataFrame, market: Market) -> DataFrame:
-    """The postings, with their `category_id`, of the trades not posted before. The rest are set aside."""
+def prepare_postings(store: Store, trades: DataFrame, market: Market) -> tuple[DataFrame, DataFrame]:
+    """Of the trades not posted before: the postings with their `category_id`, and the trades to set aside.
+
+    The categories that the postings need are created if they are missing.
+    """
     ledger = store.tables()
     if POSTED_TRADES in store:
-        trades = trades.join(store.read(POSTED_TRADES), "trade_id", "left_anti")
+        trades = not_yet_in(trades, store.read(POSTED_TRADES), "trade_id")
     eligible = trading.eligible_accounts(ledger.accounts, ledger.customers)
     with store.commit():
         priced, category_ids = concurrently(
@@ -81,9 +86,21 @@ def prepare_postings(store: Store, trades: DataFrame, market: Market) -> DataFra
             lambda: checkpoint(trading.price_trades(trades, market, eligible)),
             lambda: ensure_categories(store, trading.trade_categories(market.asset_classes)),
         )
-        set_aside(store, SKIPPED_TRADES, trading.skipped_trades(priced), "trade_id")
     category_id = first_match(*((F.col("category_name") == name, id_) for name, id_ in category_ids.items()))
-    return trading.postings(priced).withColumn("category_id", category_id.cast("bigint"))
+    return trading.postings(priced).withColumn("category_id", category_id.cast("long")), trading.skipped_trades(priced)
+
+
+def _new_ledger_rows(store: Store, trades: DataFrame, market: Market, as_of: datetime) -> DataFrame:
+    """The postings of `trades` as complete ledger rows, already noted so that they are written only once."""
+    postings, skipped = prepare_postings(store, trades, market)
+    complete = fill_defaults(postings, TRANSACTIONS, as_of)
+    noted = notes.write_notes(notes.propose_notes(complete, market.prices, as_of, row_id="trade_id"))
+    numbered, _ = concurrently(
+        store.spark,
+        lambda: with_new_ids(store, TRANSACTIONS, noted, "trade_id"),
+        lambda: set_aside(store, SKIPPED_TRADES, skipped, "trade_id"),
+    )
+    return numbered.rows
 
 
 def log_stages(store: Store, stages: Sequence[Stage], as_of: datetime) -> None:
@@ -129,11 +146,7 @@ def ingest_market(
     if trading.eligible_accounts(ledger.accounts, ledger.customers).isEmpty():
         raise LedgerError("No account is eligible for trades.")
 
-    def new_postings() -> DataFrame:
-        blank = dict.fromkeys(("reference_id", "market_notes"), F.lit(None).cast("string"))
-        numbered = with_new_ids(store, TRANSACTIONS, prepare_postings(store, trades, market), "trade_id").rows
-        return checkpoint(notes.write_notes(notes.propose_notes(numbered.withColumns(blank), market.prices, as_of)))
-
+    new_postings = partial(_new_ledger_rows, store, trades, market, as_of)
     with store.commit():
         store.add_column(TRANSACTIONS.name, "market_notes", "string")
         if prices_are_new:

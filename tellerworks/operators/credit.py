@@ -209,6 +209,11 @@ def recent_activity(
     )
 
 
+def grade(score: Column) -> Column:
+    """The grade that a credit score earns."""
+    return band(score, GRADES, otherwise="POOR")
+
+
 def _scores(
     customers: DataFrame,
     accounts: DataFrame,
@@ -245,7 +250,7 @@ def _scores(
         .select(*customer, "full_name", "email", *factors)
         .withColumn("composite_score", (weighted.cast("decimal(5,0)") / 100).cast("decimal(5,2)"))
         .withColumn("credit_score", points.cast("int") + LOWEST_SCORE)
-        .withColumn("credit_grade", band(F.col("credit_score"), GRADES, otherwise="POOR"))
+        .withColumn("credit_grade", grade(F.col("credit_score")))
     )
 
 

@@ -1,7 +1,7 @@
 """The part of the network analysis that runs inside a task, on one block of edges of bounded size.
 
 Each function is a combiner: it draws every conclusion that its block alone allows, which saves whole
-rounds of shuffles. The rounds in `networks` join the blocks' conclusions and are right for any blocking.
+iterations. The loops in `networks` join the blocks' conclusions and are right for any blocking.
 """
 
 import sys

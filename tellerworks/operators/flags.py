@@ -35,8 +35,8 @@ def verdicts(reviews: DataFrame) -> DataFrame:
 def _with_verdicts(flags: DataFrame, reviews: DataFrame) -> DataFrame:
     # Month flags have no transaction. A stand-in key that matches nothing keeps them from meeting in one task.
     spread = F.expr("if(transaction_id IS NULL, xxhash64(account_id, flag_month), 0)")
-    judged = verdicts(reviews).withColumn("_spread", F.expr("bigint(transaction_id IS NULL)"))
-    return flags.withColumn("_spread", spread).join(judged, ["transaction_id", "_spread"], "left")
+    decided = verdicts(reviews).withColumn("_spread", F.expr("bigint(transaction_id IS NULL)"))
+    return flags.withColumn("_spread", spread).join(decided, ["transaction_id", "_spread"], "left")
 
 
 def apply_verdicts(flags: DataFrame, reviews: DataFrame) -> DataFrame:

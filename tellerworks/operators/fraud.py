@@ -1,6 +1,6 @@
 """The five fraud rules. A rule is a small value that holds its thresholds; history is always per account.
 
-The three rules that judge a transaction against its account's timeline share one pass over it. The other
+The three rules that set a transaction against its account's timeline share one pass over it. The other
 two need only an aggregate, of the foreign rows or of account months.
 """
 
@@ -49,7 +49,7 @@ class Rule(ABC):
 
 
 class TimelineRule(Rule):
-    """A rule that judges each transaction by its account's other transactions."""
+    """A rule that compares each transaction with its account's other transactions."""
 
     @property
     @abstractmethod
@@ -57,7 +57,7 @@ class TimelineRule(Rule):
         """A SQL condition that every row relevant to the rule meets. The timeline may hold further rows."""
 
     @abstractmethod
-    def judge(self, timeline: Timeline) -> tuple[Column, Column]:
+    def assess(self, timeline: Timeline) -> tuple[Column, Column]:
         """Whether a row of the timeline is a hit, and the description if so."""
 
 
@@ -86,7 +86,7 @@ class LargeDebit(TimelineRule):
     def reads(self) -> str:
         return COMPLETED if self.with_credits else COMPLETED_DEBIT
 
-    def judge(self, timeline: Timeline) -> tuple[Column, Column]:
+    def assess(self, timeline: Timeline) -> tuple[Column, Column]:
         amount, in_baseline = F.col("amount"), F.expr(self.reads)
         amounts, postings = timeline.totals(F.sum(F.when(in_baseline, amount)), F.count(F.when(in_baseline, 1)))
         wording = (
@@ -111,7 +111,7 @@ class RapidBurst(TimelineRule):
     reach: timedelta = timedelta(minutes=10)
     others: int = 2
 
-    def judge(self, timeline: Timeline) -> tuple[Column, Column]:
+    def assess(self, timeline: Timeline) -> tuple[Column, Column]:
         description = f"Multiple rapid transactions detected within {self.reach / timedelta(minutes=1):g} minutes"
         return timeline.has_nearby(self.others, self.reach), F.lit(description)
 
@@ -126,7 +126,7 @@ class DormantWakeup(TimelineRule):
 
     quiet: timedelta = timedelta(days=60)
 
-    def judge(self, timeline: Timeline) -> tuple[Column, Column]:
+    def assess(self, timeline: Timeline) -> tuple[Column, Column]:
         silence = timeline.silence(self.quiet)
         days = whole_days(silence + interval(timedelta(hours=12)))
         return silence.isNotNull(), message("Transaction after {days} days of inactivity", days=days)
@@ -204,9 +204,9 @@ def _timeline_hits(
 ) -> Iterator[DataFrame]:
     relevant = transactions.where(" OR ".join(f"({rule.reads})" for rule in rules))
     for timeline in timelines(relevant, skewed_like):
-        judged = [(rule, *rule.judge(timeline)) for rule in rules]
-        flags = F.array(*(F.when(is_hit, rule.flag(description)) for rule, is_hit, description in judged))
-        flagged = timeline.rows.where(reduce(or_, (is_hit for _, is_hit, _ in judged)))
+        assessed = [(rule, *rule.assess(timeline)) for rule in rules]
+        flags = F.array(*(F.when(is_hit, rule.flag(description)) for rule, is_hit, description in assessed))
+        flagged = timeline.rows.where(reduce(or_, (is_hit for _, is_hit, _ in assessed)))
         yield flagged.select(*_ROW, F.explode(flags).alias("flag")).where("flag IS NOT NULL")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerworks.functions.payloads import ISO_INSTANT, conversion_sql, is_object, members, unpack
-from tellerworks.plans.frames import with_costly_column
+from tellerworks.plans.frames import union_all, with_costly_column
 from tellerworks.plans.sizes import over_all_cores
 
 PRICE = "decimal(18,6)"
@@ -153,3 +153,21 @@ def company_overview(responses: DataFrame, blurb_length: int = 120) -> Parsed:
     )
     items = read.selectExpr("*", "int(NULL) AS item_number", f"{reason} AS reason")
     return Parsed(items, ("response_id", "symbol", "fetched_at", *(f"{sql} AS {name}" for name, sql in facts.items())))
+
+
+def feed_health(responses: DataFrame) -> DataFrame:
+    """Per feed and symbol: how many distinct responses landed, how many gave nothing usable, and the latest of each."""
+    parsers = (stock_quotes, intraday_bars, company_overview, crypto_spot, crypto_history)
+    response = ["feed", "symbol", "response_id", "fetched_at"]
+    return (
+        union_all(parse(responses).items.select(*response, "reason") for parse in parsers)
+        .groupBy(response)
+        .agg(F.expr("bool_or(reason IS NULL) AS is_usable"))
+        .groupBy("feed", "symbol")
+        .agg(
+            F.count("*").alias("responses"),
+            F.expr("count_if(NOT is_usable) AS unusable"),
+            F.max("fetched_at").alias("last_fetched_at"),
+            F.expr("max(fetched_at) FILTER (WHERE is_usable) AS last_usable_at"),
+        )
+    )

@@ -53,6 +53,7 @@ def propose_notes(
     as_of: datetime,
     move_pct: float = VOLATILE_MOVE_PCT,
     large_debit: int = LARGE_DEBIT,
+    row_id: str = "transaction_id",
 ) -> DataFrame:
     """Add `note`, a struct of `kind`, `symbol` and `text`, for each transaction without a note that is due one.
 
@@ -67,7 +68,7 @@ def propose_notes(
     )
     note = F.when(F.isnull("market_notes"), F.coalesce("_note", volatility_note))
     return (
-        lookup(transactions, _merchant_notes(prices), "merchant_name", "left", spread_by="transaction_id")
+        lookup(transactions, _merchant_notes(prices), "merchant_name", "left", spread_by=row_id)
         .withColumn("_warning", F.when(is_exposed, warning))
         .select(*transactions.columns, note.alias("note"))
     )

@@ -1,8 +1,8 @@
 """The network that transfers form between accounts: its rings, and how far fraud can have travelled in it.
 
-Both jobs go in rounds of joins and aggregates until nothing changes, with no limit on chain length or on
+Both jobs iterate over joins and aggregates until nothing changes, with no limit on chain length or on
 an account's partners. Edges are spread over tasks regardless of their ends, so a hub with millions of
-partners is ordinary work. Every round is written to the shared folder, which keeps plans short.
+partners is ordinary work. Every step is written to the shared folder, which keeps plans short.
 """
 
 import math
@@ -33,28 +33,28 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str) -
 def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
     """Each `node` of the undirected edges `a`-`b` with a `leader` that only its component has.
 
-    This is randomised contraction: every round draws new lots, merges each node into its neighbour with the
+    This is randomised contraction: every step draws new lots, merges each node into its neighbour with the
     lowest lot, and goes on with the edges between the merged nodes. A constant share of the nodes is
-    expected to go each round, so even a long chain needs only logarithmically many.
+    expected to go each step, so even a long chain needs only logarithmically many.
     """
-    rounds: list[DataFrame] = []
+    levels: list[DataFrame] = []
     while blocks := _blocks(edges, block_size):
-        draw = F.lit(len(rounds))
+        draw = F.lit(len(levels))
         drawn = edges.select("a", "b", F.xxhash64("a", draw).alias("a_lot"), F.xxhash64("b", draw).alias("b_lot"))
         stars = materialize(
             drawn.repartition(blocks).mapInArrow(partial(in_blocks, local_roots, block_size), "node long, root long")
         )
         leaders = stars.groupBy("node").agg(F.min_by("root", F.xxhash64("root", draw)).alias("leader"))
         if blocks == 1:
-            rounds.append(leaders)
+            levels.append(leaders)
             break
-        rounds.append(leaders := materialize(leaders))
+        levels.append(leaders := materialize(leaders))
         merged = _relabel(stars, "root", leaders, spread_by="node").join(leaders, "node").where("leader != root")
         edges = materialize(merged.selectExpr("least(leader, root) AS a", "greatest(leader, root) AS b").distinct())
 
-    labels = rounds.pop() if rounds else edges.selectExpr("a AS node", "b AS leader")
-    while rounds:
-        labels = materialize(_relabel(rounds.pop(), "leader", labels, spread_by="node"))
+    labels = levels.pop() if levels else edges.selectExpr("a AS node", "b AS leader")
+    while levels:
+        labels = materialize(_relabel(levels.pop(), "leader", labels, spread_by="node"))
     return labels
 
 
@@ -77,7 +77,7 @@ def exposure_hops(transfers: DataFrame, sources: DataFrame, block_size: int = ED
     """Every account that money can have reached from the `account_id`s in `sources`.
 
     `hops` is the fewest transfers needed and `source_account_id` the lowest source that needs no more. Each
-    round passes the newly improved labels on by at least one transfer, and drops the edges into accounts
+    step passes the newly improved labels on by at least one transfer, and drops the edges into accounts
     whose label can no longer improve.
     """
     edges = materialize(transfers.select("payer", "payee").distinct())

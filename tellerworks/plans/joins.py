@@ -66,6 +66,17 @@ def with_presence(
     return marked.select(*rows.columns, F.isnotnull(name).alias(name))
 
 
+def not_yet_in(rows: DataFrame, journal: DataFrame, key: str, offered: DataFrame | None = None) -> DataFrame:
+    """The rows whose `key` the journal does not hold. A small batch never shuffles a large journal.
+
+    `offered` may name a cheaper frame that holds at least the keys of `rows`.
+    """
+    seen, keys = journal.select(key), (rows if offered is None else offered).select(key)
+    if not fits_broadcast(seen) and fits_broadcast(keys):
+        seen = seen.join(F.broadcast(keys), key, "left_semi")
+    return rows.join(seen, key, "left_anti").select(rows.columns)
+
+
 def busy_keys(rows: DataFrame, key: Column, more_rows_than: int) -> dict[Any, int]:
     """The values of `key` that a sample shows to have `more_rows_than` some number, with their estimated rows."""
     estimate = F.round(F.count("*") / SAMPLE_FRACTION).cast("bigint")

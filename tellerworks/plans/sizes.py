@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-_SMALL_BYTES_PER_CORE = 16 * 2**20
+_SMALL_BYTES_PER_CORE = 4 * 2**20
+_TASK_BYTES = 64 * 2**20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -19,7 +20,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return input_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def over_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly per-row work. A large one has enough splits already."""
+def over_all_cores(rows: DataFrame, *together: str) -> DataFrame:
+    """Deal a small input out to all cores before costly per-row work. A large one has enough splits already.
+
+    Rows that agree in the columns `together` go to the same task, which is only done if one task could take all.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if input_bytes(rows) < cores * _SMALL_BYTES_PER_CORE else rows
+    size = input_bytes(rows)
+    if size >= cores * _SMALL_BYTES_PER_CORE or (together and size >= _TASK_BYTES):
+        return rows
+    return rows.repartition(cores, *together)

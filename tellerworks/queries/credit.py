@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerworks.operators import credit
+from tellerworks.operators import credit, lending
 from tellerworks.queries.context import AS_OF, analyse
 from tellerworks.sources.tables import Tables
 
@@ -47,3 +47,13 @@ def credit_score_backfill(spark: SparkSession, folder: str, as_of: datetime = AS
     next_month = as_of.year * 12 + as_of.month
     dates = [date(month // 12, month % 12 + 1, 1) for month in range(next_month - 11, next_month + 1)]
     return credit.credit_score_history(Tables.in_folder(spark, folder), dates)
+
+
+def grade_migration(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How customers moved between credit grades from each month end to the next."""
+    return lending.grade_migration(credit_score_backfill(spark, folder, as_of))
+
+
+def arrears_aging(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The accounts that are behind on instalments, with how much and for how long."""
+    return lending.arrears_aging(Tables.in_folder(spark, folder).loan_payments, as_of)

@@ -121,3 +121,22 @@ SELECT customer_id, score_date, credit_score, credit_grade,
        credit_score - lag(credit_score) OVER (PARTITION BY customer_id ORDER BY score_date) AS score_change
 FROM ({stacked(*map(_scores_on, _SCORE_DATES))})
 """
+
+GRADE_MIGRATION = f"""
+WITH history AS MATERIALIZED ({CREDIT_SCORE_BACKFILL}), moves AS (
+    SELECT later.score_date, earlier.credit_grade AS from_grade, later.credit_grade AS to_grade, count(*) AS customers
+    FROM history earlier JOIN history later USING (customer_id)
+    WHERE later.score_date = earlier.score_date + INTERVAL 1 MONTH GROUP BY ALL
+)
+SELECT *, {rounded("100 * customers", "sum(customers) OVER starters", 1)}::DECIMAL(4,1) AS pct_of_from_grade
+FROM moves WINDOW starters AS (PARTITION BY score_date, from_grade)
+"""
+
+ARREARS_AGING = f"""
+SELECT account_id, count(*) AS instalments, sum(amount_due - coalesce(amount_paid, 0))::DECIMAL(20,2) AS arrears,
+       max(({AS_OF})::DATE - due_date)::INT AS days_past_due,
+       ['1-29', '30-59', '60-89', '90+'][1 + least(days_past_due // 30, 3)] AS bucket
+FROM loan_payments
+WHERE due_date < ({AS_OF})::DATE AND coalesce(status, '') <> 'PAID' AND amount_due > coalesce(amount_paid, 0)
+GROUP BY account_id
+"""

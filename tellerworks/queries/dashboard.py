@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerworks.analysis import VIEWS
 from tellerworks.jobs.publish import run_dashboard
-from tellerworks.operators import cash_flow, dashboard, savings
+from tellerworks.operators import cash_flow, dashboard, lending, savings
+from tellerworks.plans.reuse import checkpoint
 from tellerworks.queries.context import AS_OF, analyse
 from tellerworks.session import scratch_folder
 from tellerworks.sources.tables import Tables
@@ -85,3 +86,10 @@ def register_views(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts and control totals of the seven dashboard datasets, once published."""
     return run_dashboard(spark, folder, scratch_folder(spark, "dashboard"), AS_OF)
+
+
+def decision_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """For each customer not approved outright, the points they lack and their weakest factor."""
+    analysis = analyse(spark, folder)
+    analysis.scores = checkpoint(analysis.scores)
+    return lending.decision_reasons(analysis.scores, analysis.decisions)

@@ -95,7 +95,7 @@ FROM ({credit_sql.CREDIT_SCORES}) JOIN ({FRAUD_SUMMARY}) USING (customer_id, ful
 """
 
 VERDICTS = """
-SELECT DISTINCT ON (transaction_id) transaction_id, account_id AS judged_account, is_confirmed_fraud AS verdict
+SELECT DISTINCT ON (transaction_id) transaction_id, account_id AS reviewed_account, is_confirmed_fraud AS verdict
 FROM fraud_reviews JOIN ledger_transactions USING (transaction_id)
 WHERE is_confirmed_fraud IS NOT NULL ORDER BY review_id DESC
 """
@@ -130,7 +130,7 @@ FROM members JOIN (
 FRAUD_EXPOSURE_HOPS = f"""
 WITH RECURSIVE transfers AS ({_TRANSFERS}),
 reach(account_id, hops, source_account_id) USING KEY (account_id) AS (
-    SELECT DISTINCT judged_account, 0, judged_account FROM ({VERDICTS}) WHERE verdict
+    SELECT DISTINCT reviewed_account, 0, reviewed_account FROM ({VERDICTS}) WHERE verdict
     UNION ALL
     SELECT payee, min(hops) + 1, min(source_account_id) FROM reach JOIN transfers ON payer = account_id
     WHERE payee NOT IN (SELECT account_id FROM recurring.reach) GROUP BY payee

@@ -46,6 +46,11 @@ def company_overview(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.company_overview(Tables.in_folder(spark, folder).market_responses).usable
 
 
+def feed_health(spark: SparkSession, folder: str) -> DataFrame:
+    """How reliable and how fresh each price feed is for each symbol."""
+    return feeds.feed_health(Tables.in_folder(spark, folder).market_responses)
+
+
 def market_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The latest price of every watched stock and coin."""
     feed = Tables.in_folder(spark, folder)
@@ -62,7 +67,10 @@ def _postings(spark: SparkSession, folder: str, asset_class: str) -> DataFrame:
     feed = Tables.in_folder(spark, folder)
     store = fresh_store(spark, folder, (CUSTOMERS, ACCOUNTS, CATEGORIES))
     market = prices.Market(feed.market_responses, feed.instruments, [asset_class])
-    return job.prepare_postings(store, feed.trades, market).drop("asset_class", "category_id")
+    with store.commit():
+        postings, skipped = job.prepare_postings(store, feed.trades, market)
+        job.set_aside(store, job.SKIPPED_TRADES, skipped, "trade_id")
+    return postings.drop("asset_class", "category_id")
 
 
 def post_stock_trades(spark: SparkSession, folder: str) -> DataFrame:

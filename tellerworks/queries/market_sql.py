@@ -182,3 +182,17 @@ SELECT (SELECT coalesce(max(log_id), 0) FROM api_run_log) + step, {AS_OF}, stage
 RECENT_RUNS = """
 SELECT (row_number() OVER (ORDER BY -log_id))::INT AS place, * EXCLUDE (notes) FROM api_run_log QUALIFY place <= 5
 """
+
+_USABLE = stacked(
+    *(
+        f"SELECT response_id FROM ({rows})"
+        for rows in (STOCK_QUOTES, INTRADAY_BARS, COMPANY_OVERVIEW, CRYPTO_SPOT, CRYPTO_HISTORY)
+    )
+)
+
+FEED_HEALTH = f"""
+SELECT feed, symbol, count(*) AS responses, count(*) FILTER (NOT is_usable) AS unusable,
+       max(fetched_at) AS last_fetched_at, max(fetched_at) FILTER (is_usable) AS last_usable_at
+FROM (SELECT DISTINCT *, response_id IN ({_USABLE}) AS is_usable FROM market_responses)
+WHERE feed IN ('quote', 'intraday', 'overview', 'spot', 'history') GROUP BY ALL
+"""

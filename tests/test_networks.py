@@ -1,4 +1,4 @@
-"""Transfer networks against plain search, with blocks so small that the rounds do the work."""
+"""Transfer networks against plain search, with blocks so small that the iterations do the work."""
 
 import random
 from decimal import Decimal
