@@ -68,7 +68,9 @@ class Analysis:
     def profiles(self) -> DataFrame:
         """One wide record per customer. Every part has one row per customer, so no figure is multiplied."""
         overspent = cash_flow.overspend_months(self.customer_months, self.ledger.customers)
-        profiles = self.decisions.select("customer_id", "full_name", "credit_score", "fraud_risk_level", "loan_decision")
+        profiles = self.decisions.select(
+            "customer_id", "full_name", "credit_score", "fraud_risk_level", "loan_decision"
+        )
         for part in (
             self.segments.select("customer_id", "segment", "recommended_action", "savings_rate_pct"),
             reports.balance_sheets(self.ledger.accounts).select("customer_id", "net_worth"),

@@ -13,13 +13,14 @@ from tellerworks.errors import LedgerError
 from tellerworks.jobs import exports, flags, ledger, load, market, migrate, models, publish, refresh, risk, trends
 from tellerworks.session import build_session
 from tellerworks.sources.store import Store, open_ledger
-from tellerworks.sources.tables import Tables, has_table
+from tellerworks.sources.tables import Tables
 from tellerworks.sources.text_exports import FORMATS
 from tellerworks.streaming import alerts, ingest
 from tellerworks.streaming.runner import read_landing
 
 Arguments = argparse.Namespace
 Job = Callable[[SparkSession, Arguments], DataFrame | None]
+TimedRun = Callable[[SparkSession, str, str, datetime], DataFrame]
 
 _FOLDERS = {
     "input": "folder with one <table>.parquet per table",
@@ -41,8 +42,20 @@ def _as_of(args: Arguments) -> datetime:
 
 
 def _attach(spark: SparkSession, args: Arguments) -> None:
-    optional = [table for table in (schema.RUN_LOG, schema.FRAUD_REVIEWS) if has_table(spark, args.input, table)]
-    ledger.attach_tables(Store(spark, args.store), args.input, [*schema.LEDGER_TABLES, *optional])
+    ledger.attach_ledger(Store(spark, args.store), args.input)
+
+
+def _migrate(spark: SparkSession, args: Arguments) -> DataFrame:
+    outcomes = migrate.run_migration(spark, args.input, args.output)
+    return outcomes.groupBy("source_table", "outcome").count().orderBy("source_table", "outcome")
+
+
+def _trends(spark: SparkSession, args: Arguments) -> DataFrame:
+    return trends.refresh_trends(Store(spark, args.store)).groupBy("action").count()
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    ledger.compact(Store(spark, args.store))
 
 
 def _market(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -66,7 +79,8 @@ def _model(spark: SparkSession, args: Arguments) -> DataFrame:
     store = Store(spark, args.store)
     run = models.score if args.reuse else models.train
     with store.commit():
-        return store.replace(f"{args.name}_scores", run(store, args.name, open_ledger(spark, args.ledger), _as_of(args)))
+        scores = run(store, args.name, open_ledger(spark, args.ledger), _as_of(args))
+        return store.replace(f"{args.name}_scores", scores)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -112,15 +126,22 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(job=job)
         return sub
 
+    def timed_run(name: str, purpose: str, source: str, target: str, run: TimedRun) -> None:
+        def job(spark: SparkSession, args: Arguments) -> DataFrame:
+            return run(spark, getattr(args, source), getattr(args, target), _as_of(args))
+
+        command(name, purpose, f"{source} {target}", job)
+
+    timed_run("risk", "flag fraud, score customers and decide loans", "input", "output", risk.run_risk)
+    timed_run("load", "load an inbox into the ledger", "inbox", "store", load.run_load)
+    timed_run("reports", "publish the analyst reports", "ledger", "output", publish.run_reports)
+    timed_run("dashboard", "publish the dashboard datasets", "ledger", "output", publish.run_dashboard)
+    timed_run("refresh", "run the load, market, risk and dashboard stages", "input", "output", refresh.run_refresh)
+
     command("attach", "start a store from an input folder, without copying", "input store", _attach)
-    command("risk", "flag fraud, score and decide loans", "input output", lambda s, a: risk.run_risk(s, a.input, a.output, _as_of(a)))
-    command("load", "load an inbox into the ledger", "inbox store", lambda s, a: load.run_load(s, a.inbox, a.store, _as_of(a)))
-    command("migrate", "migrate a legacy export", "input output", lambda s, a: migrate.run_migration(s, a.input, a.output))
-    command("reports", "publish the analyst reports", "ledger output", lambda s, a: publish.run_reports(s, a.ledger, a.output, _as_of(a)))
-    command("dashboard", "publish the dashboard datasets", "ledger output", lambda s, a: publish.run_dashboard(s, a.ledger, a.output, _as_of(a)))
-    command("refresh", "load, market run, risk run and dashboard", "input output", lambda s, a: refresh.run_refresh(s, a.input, a.output, _as_of(a)))
-    command("trends", "update the stored monthly trends", "store", lambda s, a: trends.refresh_trends(Store(s, a.store)))
-    command("compact", "file appended transactions by month", "store", lambda s, a: ledger.compact_ledger(Store(s, a.store)))
+    command("migrate", "migrate a legacy export", "input output", _migrate)
+    command("trends", "update the stored monthly trends", "store", _trends)
+    command("compact", "merge the small folders that appends leave", "store", _compact)
     command("merge-flags", "record reviews and rerun the fraud rules, keeping verdicts", "input store", _merge_flags)
 
     modes = command("market", "post trades and add market notes", "input store", _market).add_mutually_exclusive_group()

@@ -29,7 +29,8 @@ def ratio(numerator: Column, denominator: Column, places: int, times: int = 1) -
     dividend = (numerator * F.lit(Decimal(times))).cast("decimal(26,2)")
     quotient = F.try_divide(dividend, denominator).cast(result_type)
     went_too_far = (F.abs(quotient) - F.lit(unit / 2)) * F.abs(denominator) > F.abs(dividend)
-    return (quotient - F.when(went_too_far, F.signum(quotient).cast("int") * F.lit(unit)).otherwise(0)).cast(result_type)
+    step_back = F.when(went_too_far, F.signum(quotient).cast("int") * F.lit(unit)).otherwise(0)
+    return (quotient - step_back).cast(result_type)
 
 
 def percent(part: Column, whole: Column, places: int) -> Column:

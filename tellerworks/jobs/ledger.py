@@ -10,9 +10,9 @@ from tellerworks.operators import admission
 from tellerworks.plans.frames import literal_rows, union_all, with_null_safe_key
 from tellerworks.plans.ordering import Numbered, number_rows
 from tellerworks.plans.reuse import for_each
-from tellerworks.schema import CATEGORIES, LEDGER_TABLES, TRANSACTIONS, Table
+from tellerworks.schema import CATEGORIES, LEDGER_TABLES, RUN_LOG, TRANSACTIONS, Table
 from tellerworks.sources.store import Store, part_label
-from tellerworks.sources.tables import Tables, check_table, read_table, table_path
+from tellerworks.sources.tables import Tables, check_table, has_table, read_table, table_path
 
 
 def ledger_month() -> Column:
@@ -28,7 +28,7 @@ def _rebuilt_mark(table: Table) -> str:
     return f"rebuild of {table.name}"
 
 
-def attach_tables(store: Store, folder: str, tables: Iterable[Table] = LEDGER_TABLES) -> None:
+def attach_tables(store: Store, folder: str, tables: Iterable[Table]) -> None:
     """Start the `tables` that the store lacks from an input folder, in place. The input files are never changed."""
 
     def attach(table: Table) -> None:
@@ -40,6 +40,12 @@ def attach_tables(store: Store, folder: str, tables: Iterable[Table] = LEDGER_TA
         for_each(store.spark, attach, [table for table in tables if table.name not in store])
 
 
+def attach_ledger(store: Store, folder: str) -> None:
+    """Attach the five ledger tables, and the run log if the input folder has one."""
+    log = [RUN_LOG] if has_table(store.spark, folder, RUN_LOG) else []
+    attach_tables(store, folder, [*LEDGER_TABLES, *log])
+
+
 def write_table(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     """Store `rows` as the whole of a ledger table, in place of any earlier one."""
     with store.commit():
@@ -124,11 +130,15 @@ def upsert(store: Store, name: str, rows: DataFrame, key: Sequence[str], part: s
         store.replace(name, rows.hint("rebalance", part), F.col(part), touched)
 
 
-def compact_ledger(store: Store) -> None:
-    """File the transactions of past appends under their months, so that small folders do not pile up."""
-    loose = store.read(TRANSACTIONS.name, parts=())
+def compact(store: Store) -> None:
+    """Merge the small folders that appends leave, part by part. Appended transactions join their months."""
     with store.commit():
-        store.replace(TRANSACTIONS.name, loose.repartitionByRange("txn_date", TRANSACTIONS.key), ledger_month(), ())
+        for name in store.names():
+            if name == TRANSACTIONS.name and None in store.parts(name):
+                store.replace(name, store.read(name, parts=()), ledger_month(), parts=())
+            for label in [label for label, folders in store.parts(name).items() if folders > 1]:
+                part, parts = (None, ()) if label is None else (F.lit(label), [label])
+                store.replace(name, store.read(name, parts).hint("rebalance"), part, parts)
 
 
 def table_counts(before: Tables, after: Tables, tables: Iterable[Table] = LEDGER_TABLES) -> DataFrame:

@@ -6,6 +6,7 @@ has an outcome is never looked at again, which makes redeliveries, reruns and re
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,6 @@ from tellerworks.jobs.ledger import with_new_ids
 from tellerworks.operators import admission
 from tellerworks.plans.frames import union_all
 from tellerworks.plans.joins import not_yet_in
-from tellerworks.plans.ordering import Numbered
 from tellerworks.plans.reuse import checkpoint, for_each, materialize
 from tellerworks.schema import INBOX, LEDGER_TABLES, Table
 from tellerworks.sources.store import Store
@@ -24,6 +24,25 @@ OUTCOMES = "load_outcomes"
 QUARANTINE = "load_quarantine"
 INSERTED = "INSERTED"
 
+_OUTCOME = ["record_id", "target_table", "outcome"]
+
+
+class _Admitted(NamedTuple):
+    """One table's records: the accepted ones with their new ids, how many those are, and the rejected ones."""
+
+    table: Table
+    accepted: DataFrame
+    total: int
+    rejected: DataFrame
+
+    @property
+    def new_rows(self) -> DataFrame:
+        return self.accepted.select(self.table.columns)
+
+    @property
+    def outcomes(self) -> DataFrame:
+        return self.accepted.withColumn("outcome", F.lit(INSERTED)).selectExpr(*_OUTCOME, f"{self.table.key} AS new_id")
+
 
 def _screen(records: DataFrame, table: Table, stored: Tables, as_of: datetime) -> DataFrame:
     rows = admission.read_inbox_records(records, table, as_of)
@@ -40,34 +59,25 @@ def load_inbox(store: Store, inbox: DataFrame, as_of: datetime, only: Sequence[T
     References are checked against the ledger as it was before the load. With `only`, records for any
     other target are left for a later load.
     """
-    tables = LEDGER_TABLES if only is None else only
     stored = store.tables()
     records = inbox.drop("received_at").distinct()
     if OUTCOMES in store:
         records = not_yet_in(records, store.read(OUTCOMES), "record_id", offered=inbox)
-    target = F.col("target_table")
 
-    def admit(table: Table) -> tuple[Numbered, DataFrame]:
-        screened = _screen(records.where(target == table.name), table, stored, as_of)
-        accepted = with_new_ids(store, table, screened.where(admission.PASSED), "record_id")
-        return accepted, screened.where("outcome IS NOT NULL")
+    def admit(table: Table) -> _Admitted:
+        screened = _screen(records.where(F.col("target_table") == table.name), table, stored, as_of)
+        accepted, count = with_new_ids(store, table, screened.where(admission.PASSED), "record_id")
+        return _Admitted(table, accepted, count, screened.where("outcome IS NOT NULL"))
 
     with store.commit():
-        accepted, rejected = map(list, zip(*for_each(store.spark, admit, tables), strict=True))
+        admitted = for_each(store.spark, admit, LEDGER_TABLES if only is None else only)
+        rejected = [target.rejected for target in admitted]
         if only is None:
             rejected.append(admission.reject_unknown_tables(records, "target_table"))
-        quarantine = union_all(r.select("record_id", "target_table", "outcome", "reason", "payload") for r in rejected)
-        outcomes = [
-            added.rows.selectExpr("record_id", "target_table", f"'{INSERTED}' AS outcome", f"{table.key} AS new_id")
-            for table, added in zip(tables, accepted, strict=True)
-        ]
-        store.append_all(
-            {
-                **{t.name: added.rows.select(t.columns) for t, added in zip(tables, accepted, strict=True) if added.total},
-                QUARANTINE: quarantine,
-                OUTCOMES: union_all([*outcomes, quarantine.drop("reason", "payload")]),
-            }
-        )
+        quarantine = union_all(rows.select(*_OUTCOME, "reason", "payload") for rows in rejected)
+        outcomes = union_all([*(target.outcomes for target in admitted), quarantine.select(_OUTCOME)])
+        new_rows = {target.table.name: target.new_rows for target in admitted if target.total}
+        store.append_all({**new_rows, QUARANTINE: quarantine, OUTCOMES: outcomes})
     return store.read(OUTCOMES)
 
 

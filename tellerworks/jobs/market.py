@@ -23,7 +23,7 @@ from tellerworks.plans.frames import literal_rows
 from tellerworks.plans.joins import lookup, not_yet_in
 from tellerworks.plans.ordering import top
 from tellerworks.plans.reuse import checkpoint, concurrently, materialize
-from tellerworks.schema import ASSET_CLASSES, CRYPTO, INSTRUMENTS, MARKET_RESPONSES, RUN_LOG, STOCK, TRADES, TRANSACTIONS
+from tellerworks.schema import ASSET_CLASSES, CRYPTO, MARKET_TABLES, RUN_LOG, STOCK, TRANSACTIONS
 from tellerworks.sources.store import Store, part_label
 from tellerworks.sources.tables import Tables
 
@@ -130,7 +130,8 @@ def _stages(market: Market, posted: DataFrame, noted_before: int) -> list[Stage]
         for name in market.asset_classes
     ]
     if any(symbols[name] is not None for name in ASSET_CLASSES):
-        stages.append(Stage(ENRICHMENT_STAGE, 0, noted_before + counts.noted, f"Volatile: {symbols.volatile or 'none'}"))
+        noted = noted_before + counts.noted
+        stages.append(Stage(ENRICHMENT_STAGE, 0, noted, f"Volatile: {symbols.volatile or 'none'}"))
     return stages
 
 
@@ -190,5 +191,5 @@ def run_market(
     asset_classes: Collection[str] = ASSET_CLASSES,
 ) -> DataFrame:
     """Apply the responses and trades in `market_folder` to the store at `ledger_folder`."""
-    feed = Tables.checked(spark, market_folder, (MARKET_RESPONSES, INSTRUMENTS, TRADES))
+    feed = Tables.checked(spark, market_folder, MARKET_TABLES)
     return ingest_market(Store(spark, ledger_folder), feed.trades, priced_market(feed, asset_classes), as_of)

@@ -13,7 +13,16 @@ from tellerworks.jobs.ledger import write_table
 from tellerworks.operators import admission
 from tellerworks.plans.frames import union_all
 from tellerworks.plans.reuse import concurrently, for_each, materialize
-from tellerworks.schema import ACCOUNTS, CATEGORIES, CUSTOMERS, LEDGER_TABLES, LEGACY_ROWS, LOAN_PAYMENTS, TRANSACTIONS, Table
+from tellerworks.schema import (
+    ACCOUNTS,
+    CATEGORIES,
+    CUSTOMERS,
+    LEDGER_TABLES,
+    LEGACY_ROWS,
+    LOAN_PAYMENTS,
+    TRANSACTIONS,
+    Table,
+)
 from tellerworks.sources.store import Store
 from tellerworks.sources.tables import Tables
 

@@ -44,7 +44,8 @@ def _late_payment(tables: Tables, as_of: datetime) -> DataFrame:
 
 
 def _churn(tables: Tables, as_of: datetime) -> DataFrame:
-    cutoffs = {split: _midnight(as_of, periods * CHURN_DAYS).date() for periods, split in enumerate((SCORE, TEST, TRAIN))}
+    today, period = as_of.date(), timedelta(days=CHURN_DAYS)
+    cutoffs = {TRAIN: today - 2 * period, TEST: today - period, SCORE: today}
     return churn_examples(tables.customers, tables.accounts, tables.transactions, cutoffs)
 
 

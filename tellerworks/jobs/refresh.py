@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerworks.analysis import Analysis
 from tellerworks.jobs import load, market, publish, risk
-from tellerworks.jobs.ledger import attach_tables
+from tellerworks.jobs.ledger import attach_ledger
 from tellerworks.operators.risk import decision_changes
 from tellerworks.plans.reuse import concurrently
-from tellerworks.schema import INBOX, INSTRUMENTS, LEDGER_TABLES, MARKET_RESPONSES, RUN_LOG, TRADES
+from tellerworks.schema import INBOX, MARKET_TABLES
 from tellerworks.sources.store import Store
-from tellerworks.sources.tables import Tables, has_table
+from tellerworks.sources.tables import Tables
 
 EARLIER_DECISIONS = "loan_decisions_before_refresh"
 
@@ -24,9 +24,9 @@ def run_refresh(spark: SparkSession, input_folder: str, output_folder: str, as_o
     Each stage is published together with a note that it is done for `as_of`, so calling this again with the
     same `as_of` resumes after the last finished stage.
     """
-    feed = Tables.checked(spark, input_folder, (INBOX, MARKET_RESPONSES, INSTRUMENTS, TRADES))
+    feed = Tables.checked(spark, input_folder, (INBOX, *MARKET_TABLES))
     store = Store(spark, output_folder)
-    attach_tables(store, input_folder, [*LEDGER_TABLES, *([RUN_LOG] if has_table(spark, input_folder, RUN_LOG) else [])])
+    attach_ledger(store, input_folder)
 
     def load_stage() -> None:
         earlier = Analysis(store.tables(), as_of)

@@ -28,8 +28,10 @@ def _added_flows(ledger: Tables, covered: dict[str, int], latest: dict[str, int]
     owner_keys = (ACCOUNTS.key, CUSTOMERS.key)
     if any(latest[key] != covered[key] for key in owner_keys):
         # A new account or customer can take an id that older rows already referred to.
-        adopted = ledger.accounts.where(" OR ".join(f"{key} BETWEEN {covered[key] + 1} AND {latest[key]}" for key in owner_keys))
-        flows = flows.unionByName(customer_months(ledger.transactions.where(~is_new), adopted))
+        has_new_id = " OR ".join(f"{key} BETWEEN {covered[key] + 1} AND {latest[key]}" for key in owner_keys)
+        flows = flows.unionByName(
+            customer_months(ledger.transactions.where(~is_new), ledger.accounts.where(has_new_id))
+        )
     return flows
 
 

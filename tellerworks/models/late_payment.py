@@ -31,7 +31,8 @@ def late_payment_examples(
 
     The borrower is the account's owner, or the account itself where that is unknown.
     """
-    card_debts = accounts.where("account_type = 'CREDIT'").groupBy("customer_id").agg(F.expr("sum(abs(balance)) card_debt"))
+    cards = accounts.where("account_type = 'CREDIT'")
+    card_debts = cards.groupBy("customer_id").agg(F.sum(F.abs("balance")).alias("card_debt"))
     standing = customers.select("customer_id", "credit_limit").join(card_debts, "customer_id")
     holders = lookup(owners(accounts), standing, "customer_id", "left", spread_by="account_id")
     rows = lookup(loan_payments, holders, "account_id", "left", spread_by="payment_id").selectExpr(
@@ -44,7 +45,11 @@ def late_payment_examples(
     earlier = by_due_date.rowsBetween(Window.unboundedPreceding, -1)
     records = (
         rows.groupBy("borrower", "due_date")
-        .agg(F.count("label").alias("settled"), F.count_if("label").alias("problems"), F.max("days_late").alias("delay"))
+        .agg(
+            F.count("label").alias("settled"),
+            F.count_if("label").alias("problems"),
+            F.max("days_late").alias("delay"),
+        )
         .select(
             "borrower",
             "due_date",

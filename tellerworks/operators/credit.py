@@ -179,9 +179,13 @@ def credit_mix(accounts: DataFrame) -> DataFrame:
     )
 
 
-def _since(transactions: DataFrame, day: date, days: int) -> DataFrame:
-    start = datetime.combine(day - timedelta(days=days), time.min)
-    return transactions.where(COMPLETED).where(F.col("txn_date") >= moment(start))
+def _since(transactions: DataFrame, first_day: date) -> DataFrame:
+    return transactions.where(COMPLETED).where(F.col("txn_date") >= moment(datetime.combine(first_day, time.min)))
+
+
+def _recent(ledger: Tables, day: date) -> DataFrame:
+    first_day = day - timedelta(days=ACTIVITY_DAYS)
+    return _since(ledger.transactions_covering(first_day), first_day)
 
 
 def _activity_score() -> Column:
@@ -194,7 +198,7 @@ def recent_activity(
     accounts: DataFrame, transactions: DataFrame, as_of: datetime, days: int = ACTIVITY_DAYS
 ) -> DataFrame:
     """Score each account holder's spending against income from midnight `days` ago, future dates included."""
-    per_account = _since(transactions, as_of.date(), days).groupBy("account_id").agg(*flow_totals())
+    per_account = _since(transactions, as_of.date() - timedelta(days=days)).groupBy("account_id").agg(*flow_totals())
     return (
         accounts.join(per_account, "account_id", "left")
         .groupBy("customer_id")
@@ -256,7 +260,7 @@ def _scores(
 
 def credit_scores(ledger: Tables, as_of: datetime) -> DataFrame:
     """Every customer's five factors, their weighted composite, a score from 300 to 850 and its grade."""
-    recent = _since(ledger.transactions, as_of.date(), ACTIVITY_DAYS)
+    recent = _recent(ledger, as_of.date())
     return _scores(ledger.customers, ledger.accounts, ledger.loan_payments, recent, moment(as_of))
 
 
@@ -276,7 +280,7 @@ def credit_score_history(ledger: Tables, score_dates: Sequence[date]) -> DataFra
         seen(ledger.accounts, "opened_date IS NULL OR opened_date < score_date"),
         seen(ledger.loan_payments, "due_date < score_date"),
         seen(
-            _since(ledger.transactions, min(score_dates), ACTIVITY_DAYS).withColumn("day", F.to_date("txn_date")),
+            _recent(ledger, min(score_dates)).withColumn("day", F.to_date("txn_date")),
             f"datediff(score_date, day) BETWEEN 1 AND {ACTIVITY_DAYS}",
         ),
         F.col("score_date").cast("timestamp_ntz"),

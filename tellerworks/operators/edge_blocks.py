@@ -78,4 +78,5 @@ def local_reach(block: pa.Table) -> pa.RecordBatch:
 
     reached = best != unreached
     hops, source_rank = np.divmod(best[reached], hop)
-    return pa.record_batch({"account": accounts[reached], "hops": hops.astype(np.int32), "source": sources[source_rank]})
+    labels = {"account": accounts[reached], "hops": hops.astype(np.int32), "source": sources[source_rank]}
+    return pa.record_batch(labels)

@@ -15,8 +15,8 @@ KEPT, NEW, WITHDRAWN = "KEPT", "NEW", "WITHDRAWN"
 
 
 def new_flags(hits: DataFrame, as_of: datetime, run_number: int) -> DataFrame:
-    """Hits as unreviewed flags. The ids are unique but only settle once the rows are written."""
-    return hits.select(
+    """Hits as unreviewed flags under unique ids. The local sort makes a retried task hand out the same ones."""
+    return hits.sortWithinPartitions(*FLAG_KEY).select(
         F.monotonically_increasing_id().alias("flag_id"),
         "*",
         moment(as_of).alias("flagged_at"),
@@ -78,7 +78,11 @@ def rule_precision(flags: DataFrame, transactions: DataFrame, reviews: DataFrame
     return (
         _with_verdicts(flags, reviews)
         .groupBy("flag_type")
-        .agg(F.count("*").alias("flags"), F.count("verdict").alias("reviewed"), F.count_if("verdict").alias("confirmed"))
+        .agg(
+            F.count("*").alias("flags"),
+            F.count("verdict").alias("reviewed"),
+            F.count_if("verdict").alias("confirmed"),
+        )
         .withColumn("rule_precision", F.try_divide("confirmed", "reviewed"))
         .withColumn("rule_recall", F.try_divide("confirmed", all_fraud))
     )

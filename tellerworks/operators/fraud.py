@@ -154,10 +154,9 @@ class NewCountry(AggregateRule):
         return visits.agg(F.min("txn_date").alias("txn_date"))
 
     def hits(self, transactions: DataFrame) -> DataFrame:
-        firsts = self.first_visits(transactions)
-        marked = lookup(
-            self.abroad(transactions), firsts.selectExpr("*", "true AS is_first"), firsts.columns, "left", spread_by=_ROW[0]
-        )
+        visit = ["account_id", "merchant_country", "txn_date"]
+        firsts = self.first_visits(transactions).withColumn("is_first", F.lit(True))
+        marked = lookup(self.abroad(transactions), firsts, visit, "left", spread_by="transaction_id")
         description = message("Transaction from unusual country: {country}", country=F.col("merchant_country"))
         return marked.where("is_first OR txn_date IS NULL").select(*_ROW, self.flag(description).alias("flag"))
 
@@ -210,7 +209,9 @@ def _timeline_hits(
         yield flagged.select(*_ROW, F.explode(flags).alias("flag")).where("flag IS NOT NULL")
 
 
-def find_hits(transactions: DataFrame, rules: Sequence[Rule] = RULES, skewed_like: DataFrame | None = None) -> DataFrame:
+def find_hits(
+    transactions: DataFrame, rules: Sequence[Rule] = RULES, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """One row per hit of each rule. Busy accounts are sampled from `skewed_like` where that is cheaper to read."""
     found = [rule.hits(transactions) for rule in rules if isinstance(rule, AggregateRule)]
     if on_timeline := [rule for rule in rules if isinstance(rule, TimelineRule)]:
@@ -236,7 +237,8 @@ def history_landmarks(transactions: DataFrame, new_country: NewCountry, wakeup:
     hits on the landmarks of any number of batches as on the batches themselves.
     """
     completed = transactions.where(COMPLETED).select(*_ROW, "merchant_country", "status")
-    ends = active_spans(completed, wakeup.quiet).selectExpr("account_id", "explode(array(first_seen, last_seen)) txn_date")
+    spans = active_spans(completed, wakeup.quiet)
+    ends = spans.selectExpr("account_id", "explode(array(first_seen, last_seen)) AS txn_date")
     instants = ends.union(new_country.first_visits(completed).select(ends.columns)).distinct()
     dated = lookup(completed, instants, instants.columns, "left_semi", spread_by="transaction_id")
     return dated.unionByName(new_country.abroad(completed).where("txn_date IS NULL"))

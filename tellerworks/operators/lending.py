@@ -19,7 +19,11 @@ def decision_reasons(scores: DataFrame, decisions: DataFrame) -> DataFrame:
     Of two factors that cost the same, the one with the greater weight is named.
     """
     losses = (
-        F.expr(f"struct((100 - {factor.column}) * {factor.weight} AS lost, {-place} AS place, '{factor.label}' AS label)")
+        F.struct(
+            ((100 - F.col(factor.column)) * factor.weight).alias("lost"),
+            F.lit(-place).alias("precedence"),
+            F.lit(factor.label).alias("label"),
+        )
         for place, factor in enumerate(FACTORS)
     )
     weakest = scores.select("customer_id", F.greatest(*losses).alias("weakest"))

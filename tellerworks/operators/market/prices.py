@@ -91,12 +91,8 @@ def market_snapshot(prices: DataFrame) -> DataFrame:
     )
 
 
-def with_historic_price(trades: DataFrame, history: DataFrame) -> DataFrame:
-    """Add `historic_price`: the coin's last point at or before `trade_time`, as most recently revised.
-
-    This is an as-of join made into an equi-join. Each coin and hour gets its own points plus the price
-    carried in from earlier hours, so trades are never sorted and a dominant coin spreads over its hours.
-    """
+def _price_hours(history: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per coin and hour that has a point or is `wanted`: its `_points`, and the point `_carried` in from before."""
     revision = F.expr("struct(fetched_at, response_id, -point_number)")
     points = history.groupBy("coin", "price_time").agg(F.max_by("price", revision).alias("price"))
     priced_hours = points.select(
@@ -104,16 +100,24 @@ def with_historic_price(trades: DataFrame, history: DataFrame) -> DataFrame:
         time_cell(F.col("price_time"), _HISTORY_CELL).alias("_hour"),
         F.struct("price_time", "price").alias("point"),
     )
-    timed = trades.withColumn("_hour", time_cell(F.col("trade_time"), _HISTORY_CELL))
-    traded_hours = timed.select("symbol", "_hour").dropna().distinct()
-
     earlier = Window.partitionBy("symbol").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = (
-        union_all([priced_hours, traded_hours])
+    return (
+        union_all([priced_hours, wanted.select("symbol", "_hour").dropna().distinct()])
         .groupBy("symbol", "_hour")
         .agg(F.collect_list("point").alias("_points"))
         .withColumn("_carried", F.max(F.array_max("_points")).over(earlier))
+        .where("_carried IS NOT NULL OR size(_points) > 0")
     )
+
+
+def with_historic_price(trades: DataFrame, history: DataFrame) -> DataFrame:
+    """Add `historic_price`: the symbol's last point at or before `trade_time`, as most recently revised.
+
+    This is an as-of join made into an equi-join on coin and hour. Trades are never sorted, and what they
+    are joined to grows with the calendar, not with the number of trades or responses.
+    """
+    timed = trades.withColumn("_hour", time_cell(F.col("trade_time"), _HISTORY_CELL))
+    hours = _price_hours(history, timed)
     in_force = F.expr("coalesce(array_max(filter(_points, point -> point.price_time <= trade_time)), _carried).price")
-    matched = lookup(timed, hours, ["symbol", "_hour"], "left", spread_by="trade_id")
+    matched = lookup(timed, hours, ["symbol", "_hour"], "left", spread_by="trade_id", measure=True)
     return matched.select(*trades.columns, in_force.alias("historic_price"))

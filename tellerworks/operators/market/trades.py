@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tellerworks.functions.labels import first_match, message
 from tellerworks.functions.money import dollars, total
 from tellerworks.operators.market.prices import Market, with_historic_price
-from tellerworks.plans.frames import union_all
 from tellerworks.plans.joins import lookup, with_presence
 from tellerworks.schema import ASSET_CLASSES, CRYPTO, HOME_COUNTRY, STOCK, TRADES
 
@@ -51,19 +50,17 @@ def price_trades(trades: DataFrame, market: Market, eligible: DataFrame) -> Data
     A stock trade is worth its fill price, or else the latest quote. A coin trade is worth the price in force
     when it happened, or else the latest spot price. Trades in a class that `market` ignores are left out.
     """
-    listed = market.instruments.join(market.prices.select("symbol", "price"), "symbol", "left").drop("list_order")
-    quoted = lookup(trades.distinct(), listed, "symbol", "left", spread_by="trade_id", skewed_like=trades)
-
-    plain = "asset_class IS NULL" + (f" OR asset_class = '{STOCK}'" if STOCK in market.asset_classes else "")
-    valued = [quoted.where(plain).selectExpr("*", "coalesce(fill_price, price) AS unit_price", "price AS shown_price")]
+    unit_price, shown_price = F.coalesce("fill_price", "price"), F.col("price")
+    valued = trades.distinct()
     if CRYPTO in market.asset_classes:
-        coin_trades = with_historic_price(quoted.where(f"asset_class = '{CRYPTO}'"), market.history)
-        in_force = F.coalesce("historic_price", "price")
-        valued.append(coin_trades.withColumns({"unit_price": in_force, "shown_price": in_force}))
-
-    checked = with_presence(
-        union_all(valued), eligible, "account_id", "is_eligible", spread_by="trade_id", skewed_like=trades
-    )
+        valued = with_historic_price(valued, market.history)
+        in_force = F.when(F.col("asset_class") == CRYPTO, F.coalesce("historic_price", "price"))
+        unit_price, shown_price = in_force.otherwise(unit_price), in_force.otherwise(shown_price)
+
+    listed = market.instruments.join(market.prices.select("symbol", "price"), "symbol", "left")
+    quoted = lookup(valued, listed, "symbol", "left", spread_by="trade_id", skewed_like=trades, measure=True)
+    in_scope = quoted.where(F.isnull("asset_class") | F.col("asset_class").isin(market.asset_classes))
+    checked = with_presence(in_scope, eligible, "account_id", "is_eligible", spread_by="trade_id", skewed_like=trades)
     skip_reason = first_match(
         (F.expr("NOT is_eligible"), "the account is not eligible"),
         (F.expr("(side IN ('BUY', 'SELL')) IS NOT TRUE"), "the side is neither BUY nor SELL"),
@@ -72,7 +69,8 @@ def price_trades(trades: DataFrame, market: Market, eligible: DataFrame) -> Data
         (F.isnull("price"), "the instrument has no price"),
         (F.isnull("amount"), "the amount is too large for the ledger"),
     )
-    return checked.withColumn("amount", F.expr("try_cast(quantity * unit_price AS decimal(12,2))")).select(
+    amount = (F.col("quantity") * unit_price).try_cast("decimal(12,2)")
+    return checked.withColumns({"amount": amount, "shown_price": shown_price}).select(
         *TRADES.columns, "asset_class", "merchant_name", "shown_price", "amount", skip_reason.alias("skip_reason")
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tellerworks.functions.money import total
 from tellerworks.operators.edge_blocks import in_blocks, local_reach, local_roots
 from tellerworks.plans.joins import lookup
-from tellerworks.plans.reuse import materialize
+from tellerworks.plans.reuse import for_each, materialize
 
 EDGES_PER_BLOCK = 1_000_000
 
@@ -80,8 +80,10 @@ def exposure_hops(transfers: DataFrame, sources: DataFrame, block_size: int = ED
     step passes the newly improved labels on by at least one transfer, and drops the edges into accounts
     whose label can no longer improve.
     """
-    edges = materialize(transfers.select("payer", "payee").distinct())
-    reached = sources.selectExpr("account_id AS account", "0 AS hops", "account_id AS source", "true AS is_new").distinct()
+    edges = transfers.select("payer", "payee").distinct()
+    starts = sources.select("account_id").distinct()
+    reached = starts.selectExpr("account_id AS account", "0 AS hops", "account_id AS source", "true AS is_new")
+    edges, reached = for_each(starts.sparkSession, materialize, (edges, reached))
     settled_hops = 0
     while blocks := _blocks(edges, block_size):
         frontier = reached.where("is_new").selectExpr("account AS payer", "hops", "source")

@@ -29,7 +29,9 @@ class Timeline(ABC):
     """
 
     def __init__(self, transactions: DataFrame):
-        self._plain = transactions.withColumn("is_activity", F.expr(f"({COMPLETED} AND txn_date IS NOT NULL) IS TRUE"))
+        is_activity = F.expr(f"({COMPLETED} AND txn_date IS NOT NULL) IS TRUE")
+        # Arithmetic is far cheaper on an interval than on a zoneless timestamp.
+        self._plain = transactions.withColumns({"is_activity": is_activity, "_clock": since_epoch(F.col("txn_date"))})
         self.rows = self._plain
 
     def _fresh_name(self) -> str:
@@ -50,8 +52,7 @@ class Timeline(ABC):
 
 class _OrdinaryTimeline(Timeline):
     def __init__(self, transactions: DataFrame):
-        # Frames are far cheaper to move along an interval than along a zoneless timestamp.
-        super().__init__(transactions.withColumn("_clock", since_epoch(F.col("txn_date"))))
+        super().__init__(transactions)
         self._facts: dict[str, Column] = {}
 
     def _add(self, fact: Column) -> Column:
@@ -99,30 +100,40 @@ class _BusyTimeline(Timeline):
     def silence(self, longer_than: timedelta) -> Column:
         name = self._fresh_name()
         gap = F.col("first_seen") - F.lag("last_seen").over(Window.partitionBy("account_id").orderBy("cell"))
-        gaps = active_spans(self._activity, longer_than).select("account_id", F.expr("first_seen txn_date"), gap.alias(name))
+        spans = active_spans(self._activity, longer_than)
+        gaps = spans.select("account_id", F.col("first_seen").alias("txn_date"), gap.alias(name))
         self._look_up(gaps.where(F.col(name) > interval(longer_than)), ["account_id", "txn_date"])
         return F.when(F.col("is_activity"), F.col(name))
 
     def has_nearby(self, others: int, reach: timedelta) -> Column:
-        # In cells one reach wide, all of a row's own cell is near, and of the two adjacent cells the rows closest
-        # to it. So a few witnesses per cell decide the matter, and Spark picks those before it shuffles.
-        name = self._fresh_name()
-        time, cell = F.col("txn_date"), time_cell(F.col("txn_date"), reach)
-        sided = self._activity.select("account_id", time, cell.alias("cell"), F.explode(F.lit([-1, 1])).alias("side"))
-        closeness = F.when(F.col("side") > 0, -since_epoch(time)).otherwise(since_epoch(time))
-        witnesses = (
-            sided.withColumn("place", F.row_number().over(Window.partitionBy("account_id", "cell", "side").orderBy(closeness)))
-            .where(F.col("place") <= others + 1)
-            .selectExpr("account_id", "txn_date", f"explode(if(side > 0, array(cell + 1), array(cell - 1, cell))) {name}_cell")
-            .groupBy("account_id", f"{name}_cell")
-            .agg(F.collect_list("txn_date").alias(name))
-        )
-        self.rows = self.rows.withColumn(f"{name}_cell", cell)
-        self._look_up(witnesses, ["account_id", f"{name}_cell"])
-        near = F.filter(name, lambda witness: F.abs(witness - time) <= interval(reach))
-        self.rows = with_costly_column(self.rows, name, F.array_size(near))
+        name, clock = self._fresh_name(), F.col("_clock")
+        self.rows = self.rows.withColumn("_cell", time_cell(F.col("txn_date"), reach))
+        self._look_up(self._witnesses(others + 1, reach), ["account_id", "_cell"])
+        near = F.filter("_witnesses", lambda witness: F.abs(witness - clock) <= interval(reach))
+        self.rows = with_costly_column(self.rows, name, F.array_size(near)).drop("_cell", "_witnesses")
         return F.col(name) - F.expr("int(is_activity)") >= others
 
+    def _witnesses(self, enough: int, reach: timedelta) -> DataFrame:
+        """For each time cell one `reach` wide, the few times that show whether a row in it has `enough` nearby.
+
+        All of a row's own cell is near it, and of the two adjacent cells the rows closest to it. So it takes
+        only the first rows of the cell and of the next, and the last rows of the one before. Spark picks the
+        top rows of a window on the map side, so even a flood within one cell is never shuffled.
+        """
+        ends = self._activity.withColumn("_cell", time_cell(F.col("txn_date"), reach)).withColumn(
+            "from_start", F.explode(F.lit([True, False]))
+        )
+        distance = F.expr("if(from_start, _clock, -_clock)")
+        inward = Window.partitionBy("account_id", "_cell", "from_start").orderBy(distance)
+        served_cells = F.expr("if(from_start, array(_cell - 1, _cell), array(_cell + 1))")
+        return (
+            ends.withColumn("place", F.row_number().over(inward))
+            .where(F.col("place") <= enough)
+            .withColumn("_cell", F.explode(served_cells))
+            .groupBy("account_id", "_cell")
+            .agg(F.collect_list("_clock").alias("_witnesses"))
+        )
+
 
 def active_spans(activity: DataFrame, length: timedelta) -> DataFrame:
     """An account's first and last activity in each `cell` of time of some `length`. No longer gap fits inside one."""

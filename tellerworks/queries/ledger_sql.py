@@ -38,7 +38,8 @@ def _record_rule(field: Field) -> str:
 APPLY_DEFAULTS = stacked(
     *(
         f"""SELECT record_id, target_table, '{field.name}' AS column_name,
-                   CASE WHEN NOT json_exists(doc, '{field.name}') THEN 'DEFAULT' WHEN {_value(field)} NOT NULL THEN 'GIVEN'
+                   CASE WHEN NOT json_exists(doc, '{field.name}') THEN 'DEFAULT'
+                        WHEN {_value(field)} NOT NULL THEN 'GIVEN'
                         WHEN {_given(field)} NOT NULL THEN 'BAD' ELSE 'EXPLICIT_NULL' END AS origin,
                    ({_value_or_default(field)})::VARCHAR AS final_value
             FROM {_RECORDS} WHERE target_table = '{table.name}' AND doc NOT NULL"""
@@ -88,10 +89,14 @@ def _any(conditions: list[str]) -> str:
     return " OR ".join(conditions) or "false"
 
 
+def _dangles(value: str, field: Field, parents: str) -> str:
+    return f"{value} NOT NULL AND {value} NOT IN (SELECT {field.name} FROM {parents})"
+
+
 def _loaded(table: Table) -> str:
     """The inbox records for `table` with typed columns, outcome and new id."""
     fields = table.fields[1:]
-    orphan = [f"r.{f.name} NOT NULL AND r.{f.name} NOT IN (SELECT {f.name} FROM {f.parent.name})" for f in table.references]
+    orphan = [_dangles(f"r.{field.name}", field, field.parent.name) for field in table.references]
     duplicate = [
         f"r.{name} IN (SELECT {name} FROM {table.name})"
         f" OR record_id > min(record_id) OVER (PARTITION BY flaw, r.{name})"
@@ -116,7 +121,10 @@ def _inserted(table: Table, *extra: str) -> str:
 
 
 LEDGER_LOAD = stacked(
-    *(f"SELECT record_id, target_table, outcome, {table.key} AS new_id FROM ({_loaded(table)})" for table in LEDGER_TABLES),
+    *(
+        f"SELECT record_id, target_table, outcome, {table.key} AS new_id FROM ({_loaded(table)})"
+        for table in LEDGER_TABLES
+    ),
     f"SELECT record_id, target_table, 'UNREADABLE' AS outcome FROM {_RECORDS} WHERE target_table NOT IN {_TABLE_NAMES}",
 )
 
@@ -157,10 +165,11 @@ def _migrated(table: Table) -> str:
     rules = (_broken_rule(field, _given(field), _value(field)) for field in table.fields)
     too_long = [f"length({_given(field)}) > {field.max_length}" for field in table.fields if field.max_length]
     orphan = [
-        f"{_value(f)} NOT NULL AND {_value(f)} NOT IN (SELECT {f.name} FROM old_{f.parent.name} WHERE outcome = 'MIGRATED')"
-        for f in table.references
+        _dangles(_value(field), field, f"old_{field.parent.name} WHERE outcome = 'MIGRATED'")
+        for field in table.references
     ]
-    duplicate = [f"line_id > min(line_id) OVER (PARTITION BY flaw, {name})" for name in (table.key, *table.unique_columns)]
+    unique = (table.key, *table.unique_columns)
+    duplicate = [f"line_id > min(line_id) OVER (PARTITION BY flaw, {name})" for name in unique]
     return f"""old_{table.name} AS (
     SELECT *, coalesce(flaw, if({_any(duplicate)}, 'DUPLICATE', 'MIGRATED')) AS outcome
     FROM (SELECT line_id, source_table, {", ".join(f"{_value(field)} AS {field.name}" for field in table.fields)},

@@ -86,7 +86,7 @@ def post_crypto_trades(spark: SparkSession, folder: str) -> DataFrame:
 def trade_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's stock and coin holdings at the latest prices."""
     tables = Tables.in_folder(spark, folder)
-    market = prices.Market(tables.market_responses, tables.instruments)
+    market = job.priced_market(tables)
     priced = trades.price_trades(tables.trades, market, trades.eligible_accounts(tables.accounts, tables.customers))
     return trades.positions(priced, market.prices)
 

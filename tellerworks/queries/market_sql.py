@@ -4,7 +4,8 @@ from tellerworks.queries.sql_terms import AS_OF, converted, dollars, json_object
 
 
 def _responses(feed: str) -> str:
-    return f"(SELECT *, {json_object('payload')} AS doc FROM (SELECT DISTINCT * FROM market_responses WHERE feed = '{feed}'))"
+    distinct = f"SELECT DISTINCT * FROM market_responses WHERE feed = '{feed}'"
+    return f"(SELECT *, {json_object('payload')} AS doc FROM ({distinct}))"
 
 
 def _text(document: str, *path: str) -> str:
@@ -60,7 +61,8 @@ FROM (SELECT *, unnest(points) AS point, generate_subscripts(points, 1) AS place
 
 COMPANY_OVERVIEW = f"""
 SELECT response_id, symbol, fetched_at, coalesce({_text("doc", "Sector")}, 'Technology') AS sector,
-       coalesce({_text("doc", "Industry")}, '') AS industry, coalesce({_text("doc", "Description")}, '')[:120] AS description,
+       coalesce({_text("doc", "Industry")}, '') AS industry,
+       coalesce({_text("doc", "Description")}, '')[:120] AS description,
        coalesce({_text("doc", "MarketCapitalization")}, 'N/A') AS market_cap,
        coalesce({_text("doc", "PERatio")}, 'N/A') AS pe_ratio
 FROM {_responses("overview")} WHERE {_text("doc", "Symbol")} IS NOT NULL
@@ -120,15 +122,15 @@ TRADE_POSTINGS = stacked(POST_STOCK_TRADES, POST_CRYPTO_TRADES)
 
 TRADE_POSITIONS = f"""
 SELECT account_id, symbol, asset_class, count(*) AS trades, sum(direction * quantity)::DECIMAL(28,6) AS net_quantity,
-       sum(direction * amount)::DECIMAL(20,2) AS net_invested, round(net_quantity * price, 2)::DECIMAL(28,2) AS market_value,
+       sum(direction * amount)::DECIMAL(20,2) AS net_invested,
+       round(net_quantity * price, 2)::DECIMAL(28,2) AS market_value,
        (market_value - net_invested)::DECIMAL(28,2) AS gain
 FROM (SELECT *, if(side = 'BUY', 1, -1) AS direction FROM ({_VALUED_TRADES}))
 GROUP BY account_id, symbol, asset_class, price
 """
 
-_VOLATILE = f"""
-SELECT string_agg(symbol, ', ' ORDER BY list_order, symbol) FROM ({LATEST_PRICES}) WHERE abs(change_pct) > 1.5
-"""
+_SYMBOLS = "string_agg(symbol, ', ' ORDER BY list_order, symbol)"
+_VOLATILE = f"SELECT {_SYMBOLS} FROM ({LATEST_PRICES}) WHERE abs(change_pct) > 1.5"
 
 
 def _with_notes(rows: str) -> str:
@@ -164,7 +166,7 @@ MARKET_INGEST = stacked(
 
 
 def _posting_stage(step: int, name: str, asset_class: str, postings: str) -> str:
-    priced = f"SELECT string_agg(symbol, ', ' ORDER BY list_order, symbol) FROM prices WHERE asset_class = '{asset_class}'"
+    priced = f"SELECT {_SYMBOLS} FROM prices WHERE asset_class = '{asset_class}'"
     return f"SELECT {step}, '{name}', count(*), 0, 'Priced: ' || coalesce(({priced}), 'none') FROM ({postings})"
 
 

@@ -193,4 +193,5 @@ RUN_LOG = _table(
     Field("notes"),
 )
 
-INPUT_TABLES = (*LEDGER_TABLES, INBOX, LEGACY_ROWS, MARKET_RESPONSES, INSTRUMENTS, TRADES, FRAUD_REVIEWS, RUN_LOG)
+MARKET_TABLES = (MARKET_RESPONSES, INSTRUMENTS, TRADES)
+INPUT_TABLES = (*LEDGER_TABLES, INBOX, LEGACY_ROWS, *MARKET_TABLES, FRAUD_REVIEWS, RUN_LOG)

@@ -8,8 +8,10 @@ Nothing is ever overwritten or deleted. One job at a time may write to a store.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -21,7 +23,7 @@ from tellerworks.errors import ConcurrentWriteError, MissingTableError, SchemaEr
 from tellerworks.plans.frames import literal_rows
 from tellerworks.plans.reuse import for_each
 from tellerworks.plans.sizes import over_all_cores
-from tellerworks.schema import LEDGER_TABLES
+from tellerworks.schema import LEDGER_TABLES, TRANSACTIONS
 from tellerworks.sources.files import Files
 from tellerworks.sources.tables import Tables
 
@@ -70,6 +72,10 @@ class Store:
         """The Parquet folders that make up a table, for readers outside this library."""
         return list(self._listing(self._listings, name).folders)
 
+    def parts(self, name: str) -> Counter[str | None]:
+        """The number of folders in each part of a table. None stands for the folders that are not filed."""
+        return Counter(self._listing(self._listings, name).folders.values())
+
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
         """A table, or with `parts` only its folders that can hold rows of those parts."""
         return self._scan(self._listing(self._listings, name), parts)
@@ -77,7 +83,13 @@ class Store:
     def tables(self) -> Tables:
         """The bank's tables as they are now, unaffected by later changes."""
         listings = dict(self._listings)
-        return Tables(lambda table: self._scan(self._listing(listings, table.name)))
+
+        def months_from(day: date) -> DataFrame:
+            ledger = self._listing(listings, TRANSACTIONS.name)
+            months = {label for label in ledger.folders.values() if label}
+            return self._scan(ledger, {month for month in months if not "0" <= month < f"{day:%Y-%m}"})
+
+        return Tables(lambda table: self._scan(self._listing(listings, table.name)), months_from)
 
     def mark(self, name: str) -> Any:
         """A note of progress that was published together with the data it describes."""
@@ -174,7 +186,8 @@ class Store:
 
     def _publish(self) -> None:
         tables = {
-            name: {"schema": schema.jsonValue(), "folders": folders} for name, (schema, folders) in self._listings.items()
+            name: {"schema": schema.jsonValue(), "folders": folders}
+            for name, (schema, folders) in self._listings.items()
         }
         state = json.dumps({"tables": tables, "marks": self._marks})
         if not self._files.create_text(self._commit_path(self.version + 1), state):

@@ -1,6 +1,7 @@
 """Input tables, read under their declared schemas."""
 
 from collections.abc import Callable, Iterable, Mapping
+from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,12 +71,17 @@ class Tables:
     fraud_reviews = _frame_of(schema.FRAUD_REVIEWS)
     run_log = _frame_of(schema.RUN_LOG)
 
-    def __init__(self, read: Callable[[Table], DataFrame]):
+    def __init__(self, read: Callable[[Table], DataFrame], months_from: Callable[[date], DataFrame] | None = None):
         self._read = cache(read)
+        self._months_from = months_from
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._read(table)
 
+    def transactions_covering(self, first_day: date) -> DataFrame:
+        """At least the transactions from `first_day` on. Where they are filed by month, earlier ones are not read."""
+        return self._months_from(first_day) if self._months_from else self.transactions
+
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Tables":
         """The tables kept as `<folder>/<name>.parquet`."""

@@ -25,9 +25,8 @@ def start_ledger_load(inbox: DataFrame, store: Store, clock: Clock, every: str |
 
     Records for the other tables are left to the batch load, where their order decides who gets a unique value.
     """
-    return runner.start(
-        inbox, store, "ledger_load", lambda batch: load_inbox(store, batch, clock(), (TRANSACTIONS, LOAN_PAYMENTS)), every
-    )
+    targets = (TRANSACTIONS, LOAN_PAYMENTS)
+    return runner.start(inbox, store, "ledger_load", lambda batch: load_inbox(store, batch, clock(), targets), every)
 
 
 def start_market_ingest(

@@ -98,14 +98,23 @@ def _response(rng: random.Random) -> dict:
     feed, symbols, document = rng.choice(
         [
             ("quote", (*_STOCKS[:3], "XXX"), {"Global Quote": rng.choice([quote] * 6 + [{}, "busy"])}),
-            ("spot", (*_COINS[:2], "AAA", "NEW"), {"data": {"amount": price(), "currency": rng.choice(["USD", "", None])}}),
+            (
+                "spot",
+                (*_COINS[:2], "AAA", "NEW"),
+                {"data": {"amount": price(), "currency": rng.choice(["USD", "", None])}},
+            ),
             ("intraday", _STOCKS, {"Time Series (60min)": bars}),
             ("history", ("XXX", "ZZZ"), {"data": {"prices": points}}),
             ("overview", _STOCKS, {"Symbol": rng.choice(["A", None]), "Description": "😀" * 130, "PERatio": None}),
         ]
     )
     fetched_at = rng.choice(["2026-06-29", "2026-06-30"])
-    return {"feed": feed, "symbol": rng.choice(symbols), "fetched_at": fetched_at, "payload": _sometimes_broken(rng, document)}
+    return {
+        "feed": feed,
+        "symbol": rng.choice(symbols),
+        "fetched_at": fetched_at,
+        "payload": _sometimes_broken(rng, document),
+    }
 
 
 def _redelivered(rng: random.Random, key: str, rows: list[dict]) -> list[dict]:
@@ -119,13 +128,21 @@ def write_awkward_bank(folder: Path, seed: int = 1) -> str:
     flags = [True, True, True, False, None]
     transactions = awkward_transactions(rng, 1200)
     targets = [*schema.LEDGER_TABLES * 4, schema.TRADES]
-    references = {"customer_id": [None, *range(1, 45)], "account_id": [None, *range(1, 86)], "category_id": [None, 1, 2, 99]}
+    references = {
+        "customer_id": [None, *range(1, 45)], "account_id": [None, *range(1, 86)], "category_id": [None, 1, 2, 99]
+    }
     opened = [None, "2019-06-30", "2019-07-01", "2021-06-30", "2023-07-01", "2025-06-30", "2025-09-07", "2027-01-01"]
     tables = {
         "customers": [
             {"email": str(position), **row}
             for position, row in enumerate(
-                _rows(rng, 40, full_name=["Ann", " Ann", 'Ø, "Jr"'], credit_limit=[None, 0, -100, 1000, 3000], is_active=flags)
+                _rows(
+                    rng,
+                    40,
+                    full_name=["Ann", " Ann", 'Ø, "Jr"'],
+                    credit_limit=[None, 0, -100, 1000, 3000],
+                    is_active=flags,
+                )
             )
         ],
         "accounts": [{}]
@@ -138,8 +155,12 @@ def write_awkward_bank(folder: Path, seed: int = 1) -> str:
             opened_date=opened,
             is_active=flags,
         ),
-        "categories": [{}, {"category_name": "é"}, {"category_type": "INCOME", "category_name": "Crypto"}, {"category_name": "7"}],
-        "ledger_transactions": transactions + rng.choices(transactions[:20], k=30) + [{"merchant_name": "Shared", "market_notes": ""}],
+        "categories": [
+            {}, {"category_name": "é"}, {"category_type": "INCOME", "category_name": "Crypto"}, {"category_name": "7"}
+        ],
+        "ledger_transactions": transactions + rng.choices(transactions[:20], k=30) + [
+            {"merchant_name": "Shared", "market_notes": ""}
+        ],
         "loan_payments": _rows(
             rng,
             90,
@@ -160,7 +181,11 @@ def write_awkward_bank(folder: Path, seed: int = 1) -> str:
         "legacy_rows": [{"source_table": t.name, "payload": _payload(rng, t)} for t in rng.choices(targets, k=300)],
         "market_responses": _redelivered(rng, "response_id", [_response(rng) for _ in range(200)]),
         "instruments": [
-            {"symbol": symbol, "asset_class": "STOCK" if symbol in _STOCKS else "CRYPTO", "list_order": rng.randrange(3)}
+            {
+                "symbol": symbol,
+                "asset_class": "STOCK" if symbol in _STOCKS else "CRYPTO",
+                "list_order": rng.randrange(3),
+            }
             | ({"merchant_name": "Shared"} if symbol in ("BBB", "CCC", "YYY") else {})
             for symbol in _STOCKS + _COINS
         ],
@@ -178,7 +203,9 @@ def write_awkward_bank(folder: Path, seed: int = 1) -> str:
                 fill_price=[None, None, "0", "10.005"],
             ),
         ),
-        "fraud_reviews": _rows(rng, 60, transaction_id=[None, 9999, *range(1, 40)], is_confirmed_fraud=[True, False, False, None]),
+        "fraud_reviews": _rows(
+            rng, 60, transaction_id=[None, 9999, *range(1, 40)], is_confirmed_fraud=[True, False, False, None]
+        ),
         "api_run_log": [{"log_id": 4}, {"log_id": 9, "data_source": "Stocks"}],
     }
     return write_folder(folder, tables)

@@ -19,7 +19,9 @@ AS_OF = datetime(2026, 6, 30, 18)
 # What a row holds unless a test says otherwise. `{}` stands for its id. All names are made up.
 _USUAL = {
     "customers": {"full_name": "Customer {}", "email": "c{}@bank.example", "credit_limit": 5000, "is_active": True},
-    "accounts": {"customer_id": 1, "account_type": "CHECKING", "account_number": "N{}", "balance": 0, "is_active": True},
+    "accounts": {
+        "customer_id": 1, "account_type": "CHECKING", "account_number": "N{}", "balance": 0, "is_active": True
+    },
     "categories": {"category_name": "Category {}", "category_type": "EXPENSE"},
     "ledger_transactions": {
         "account_id": 1,

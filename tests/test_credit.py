@@ -7,7 +7,7 @@ import pytest
 
 from tellerworks.analysis import Analysis
 from tellerworks.operators import credit, reports
-from tests.rows import AS_OF, bank, by_key, values
+from tests.rows import AS_OF, bag, bank, by_key, fill, values
 
 # Each account's owner, type, balance and opening day, then its 2024 postings: credits positive, debits negative.
 WORKED_ACCOUNTS = [
@@ -24,7 +24,9 @@ WORKED_ACCOUNTS = [
     (4, "SAVINGS", "85000", "2019-09-01", ""),
     (5, "CHECKING", "320", "2023-02-14", "02-14 2200, 02-16 -900, 02-18 -85, 03-14 2200, 03-20 -75"),
 ]
-WORKED_INSTALMENTS = [("PAID", 850, 0), ("PAID", 850, 0), ("PAID", 850, 3), ("PAID", 850, 5), ("PARTIAL", 500, 0), ("OVERDUE", 0, 15)]
+WORKED_INSTALMENTS = [
+    ("PAID", 850, 0), ("PAID", 850, 0), ("PAID", 850, 3), ("PAID", 850, 5), ("PARTIAL", 500, 0), ("OVERDUE", 0, 15)
+]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +37,12 @@ def worked(spark) -> Analysis:
         for day, amount in (posting.split() for posting in postings.split(", ") if posting):
             direction = "DEBIT" if amount.startswith("-") else "CREDIT"
             transactions.append(
-                {"account_id": account_id, "txn_date": f"2024-{day}", "amount": amount.lstrip("-"), "txn_type": direction}
+                {
+                    "account_id": account_id,
+                    "txn_date": f"2024-{day}",
+                    "amount": amount.lstrip("-"),
+                    "txn_type": direction,
+                }
             )
     ledger = bank(
         spark,
@@ -51,14 +58,18 @@ def worked(spark) -> Analysis:
 
 
 def test_decisions_of_the_worked_bank(worked):
-    assert by_key(worked.decisions, "customer_id", "credit_score", "credit_grade", "fraud_risk_level", "loan_decision") == {
+    assert by_key(
+        worked.decisions, "customer_id", "credit_score", "credit_grade", "fraud_risk_level", "loan_decision"
+    ) == {
         1: (755, "EXCELLENT", "MEDIUM RISK", "APPROVED"),
         2: (678, "GOOD", "CLEAN", "APPROVED"),
         3: (743, "GOOD", "CLEAN", "APPROVED"),
         4: (755, "EXCELLENT", "CLEAN", "APPROVED"),
         5: (732, "GOOD", "CLEAN", "APPROVED"),
     }
-    assert by_key(worked.scores, "customer_id", *(factor.column for factor in credit.FACTORS))[2] == (50, 85, 85, 80, 50)
+    assert by_key(worked.scores, "customer_id", *(factor.column for factor in credit.FACTORS))[2] == (
+        50, 85, 85, 80, 50
+    )
 
 
 def test_reports_of_the_worked_bank(worked):
@@ -75,11 +86,15 @@ def one_account_each(count: int) -> list[dict]:
 
 
 def test_penalties_stack_and_stop_at_zero(spark):
-    payments = [{"account_id": account, "days_late": late} for account, late in enumerate((29, 30, 59, 60, None), start=1)]
+    payments = [
+        {"account_id": account, "days_late": late} for account, late in enumerate((29, 30, 59, 60, None), start=1)
+    ]
     payments += [{"account_id": 6, "status": "OVERDUE", "days_late": 60}] * 2
     ledger = bank(spark, accounts=one_account_each(7), loan_payments=payments)
     history = credit.payment_history(ledger.accounts, ledger.loan_payments).orderBy("customer_id")
-    assert values(history, "payment_score", "on_time_payments") == [(95, 1), (85, 1), (85, 1), (70, 1), (100, 1), (0, 0), (100, 0)]
+    assert values(history, "payment_score", "on_time_payments") == [
+        (95, 1), (85, 1), (85, 1), (70, 1), (100, 1), (0, 0), (100, 0)
+    ]
 
 
 def test_utilization_is_banded_before_rounding(spark):
@@ -110,3 +125,12 @@ def test_history_sees_only_what_had_happened(spark):
     )
     history = credit.credit_score_history(ledger, [date(2026, month, 1) for month in (2, 3, 4)]).orderBy("score_date")
     assert values(history, "credit_score", "score_change") == [(693, None), (695, 2), (722, 27)]
+
+
+def test_scoring_a_stored_ledger_skips_its_older_months(spark, store):
+    times = ("2026-03-31", "2026-04-01", "2027-01-01", None)
+    ledger = bank(spark, [{"txn_date": time} for time in times], customers=[{}], accounts=[{}])
+    fill(store, ledger)
+    scores = credit.credit_scores(store.tables(), AS_OF)
+    assert not any("part=2026-03" in path for path in scores.inputFiles())
+    assert bag(scores) == bag(credit.credit_scores(ledger, AS_OF))

@@ -61,12 +61,16 @@ def test_a_month_is_drained_only_beyond_the_ratio_and_with_income(spark):
     for month, (income, expenses) in enumerate([(100, 150), (100, "150.01"), (0, 500)], start=1):
         day = f"2026-0{month}-01"
         rows += [{"txn_date": day, "amount": income, "txn_type": "CREDIT"}, {"txn_date": day, "amount": expenses}]
-    assert hits(spark, AccountDrain(), rows) == {None: "Month 2026-02: Debits ($150.01) exceeded credits ($100.00) by 50.0%"}
+    assert hits(spark, AccountDrain(), rows) == {
+        None: "Month 2026-02: Debits ($150.01) exceeded credits ($100.00) by 50.0%"
+    }
 
 
 def test_timeline_rules_with_other_thresholds_match_brute_force(spark, either_path):
     rows = records(TRANSACTIONS, awkward_transactions(random.Random(8), 900))
-    large, burst, wakeup = LargeDebit(2, with_credits=True), RapidBurst(timedelta(minutes=5), 7), DormantWakeup(timedelta(days=4))
+    large = LargeDebit(2, with_credits=True)
+    burst = RapidBurst(timedelta(minutes=5), 7)
+    wakeup = DormantWakeup(timedelta(days=4))
     expected = set()
     for row in rows:
         done = [r for r in rows if r["account_id"] == row["account_id"] and r["status"] == "COMPLETED"]

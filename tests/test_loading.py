@@ -33,7 +33,9 @@ def test_every_record_is_loaded_or_quarantined_exactly_once(spark, store, monkey
     load.load_inbox(restarted, inbox, AS_OF)
     load.load_inbox(restarted, frame(spark, INBOX, [*records, posting(1)]), AS_OF, only=[TRANSACTIONS])
 
-    assert by_key(load.with_record_ids(restarted, TRANSACTIONS, "left"), "transaction_id", "record_id") == {70: None, 71: 2, 72: 9, 73: 1}
+    assert by_key(load.with_record_ids(restarted, TRANSACTIONS, "left"), "transaction_id", "record_id") == {
+        70: None, 71: 2, 72: 9, 73: 1
+    }
     assert by_key(restarted.read(load.QUARANTINE), "record_id", "outcome", "reason", "payload") == {
         3: ("INVALID", "amount: TYPE; status: ALLOWED", records[3]["payload"]),
         4: ("ORPHAN", "account_id: not in accounts", records[4]["payload"]),
@@ -54,7 +56,9 @@ def test_typed_rows_get_defaults_and_the_first_valid_one_wins(spark, store):
 
 def test_violations_in_stored_rows(spark):
     accounts = frame(spark, ACCOUNTS, [{}, {"account_type": "checking", "customer_id": None}])
-    assert set(values(row_violations(accounts, ACCOUNTS))) == {(2, "customer_id", "NOT_NULL"), (2, "account_type", "ALLOWED")}
+    assert set(values(row_violations(accounts, ACCOUNTS))) == {
+        (2, "customer_id", "NOT_NULL"), (2, "account_type", "ALLOWED")
+    }
 
 
 def test_a_stored_category_keeps_its_id_and_type(spark, store):
@@ -93,8 +97,10 @@ def test_refreshed_trends_equal_a_full_rebuild(spark, store):
     # The new account takes id 2, which a stored transaction already refers to.
     account = {"record_id": 2, "target_table": "accounts", "customer_id": 2}
     account["payload"] = '{"account_type": "LOAN", "account_number": "L"}'
-    load.load_inbox(store, frame(spark, INBOX, [posting(1, txn_date="2026-02-01"), account]), AS_OF, [ACCOUNTS, TRANSACTIONS])
-    ledger.compact_ledger(store)
+    load.load_inbox(
+        store, frame(spark, INBOX, [posting(1, txn_date="2026-02-01"), account]), AS_OF, [ACCOUNTS, TRANSACTIONS]
+    )
+    ledger.compact(store)
     assert by_key(trends.refresh_trends(store), "month", "action") == {
         "2026-01": "UNCHANGED",
         "2026-02": "INSERTED",
@@ -104,4 +110,5 @@ def test_refreshed_trends_equal_a_full_rebuild(spark, store):
     }
     assert set(values(trends.refresh_trends(Store(spark, store.root)), "action")) == {"UNCHANGED"}
     assert bag(store.read(trends.TRENDS)) == bag(Analysis(store.tables(), AS_OF).trends)
-    assert all("part=" in folder for folder in store.folders(TRANSACTIONS.name))
+    assert store.parts(TRANSACTIONS.name) == dict.fromkeys(("2026-01", "2026-02", "2026-03", "2026-04", "none"), 1)
+    assert store.parts(ACCOUNTS.name) == {None: 1}

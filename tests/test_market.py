@@ -40,7 +40,9 @@ def run(store, tables, **mode):
 
 
 def test_unusable_quotes_are_set_aside_with_reasons(spark):
-    broken = [{**quote("ABC", "1"), "payload": payload} for payload in ('{"Global Quote": {}}', '{"Note": "busy"}', '{"G')]
+    broken = [
+        {**quote("ABC", "1"), "payload": payload} for payload in ('{"Global Quote": {}}', '{"Note": "busy"}', '{"G')
+    ]
     parsed = feeds.stock_quotes(frame(spark, MARKET_RESPONSES, [*broken, quote("ABC", "1", "n/a"), quote("ABC", "-0")]))
     assert values(parsed.usable, "response_id", "price") == [(5, 0)]
     assert by_key(parsed.rejects, "response_id", "reason") == {
@@ -73,7 +75,9 @@ def test_a_position_is_rounded_only_once(spark):
 def test_notes_follow_their_precedence_and_spare_untouched_months(spark, store):
     today = {"txn_date": "2026-06-30 23:00", "amount": "500.01"}
     rows = [{**today, "merchant_name": name} for name in ("ABC Inc", "XYZ Inc", "abc inc")]
-    rows += [{**today, "amount": 500}, {**today, "merchant_name": "ABC Inc", "market_notes": ""}, {"txn_date": "2026-01-01"}]
+    rows += [
+        {**today, "amount": 500}, {**today, "merchant_name": "ABC Inc", "market_notes": ""}, {"txn_date": "2026-01-01"}
+    ]
     tables = trading_bank(spark, [quote("ABC", "1250", "1.5"), quote("DEF", "1", "-1.51"), spot("1250")], [], rows)
     fill(store, tables)
     [january] = [folder for folder in store.folders("ledger_transactions") if folder.endswith("2026-01")]

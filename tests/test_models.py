@@ -32,7 +32,9 @@ def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
 
 
 @pytest.mark.parametrize(
-    ("name", "at_least"), [("fraud_model", 0.85), ("late_payment_model", 0.75), ("churn_model", 0.85), ("category_model", 0.9)]
+    ("name", "at_least"), [
+        ("fraud_model", 0.85), ("late_payment_model", 0.75), ("churn_model", 0.85), ("category_model", 0.9)
+    ]
 )
 def test_a_kept_model_predicts_the_held_out_period(spark, store, sample, name, at_least):
     scored = models.train(store, name, sample, AS_OF)
@@ -44,8 +46,13 @@ def test_a_kept_model_predicts_the_held_out_period(spark, store, sample, name, a
 
 
 def test_later_verdicts_change_no_fraud_probability(store, sample):
-    later = values(sample.transactions.where("(txn_date < '2026-04-01') IS NOT TRUE").join(sample.fraud_reviews, "transaction_id"), "review_id")
-    flipped = altered(sample, "fraud_reviews", is_confirmed_fraud=f"is_confirmed_fraud != (review_id IN {tuple(later)})")
+    later = values(
+        sample.transactions.where("(txn_date < '2026-04-01') IS NOT TRUE").join(sample.fraud_reviews, "transaction_id"),
+        "review_id",
+    )
+    flipped = altered(
+        sample, "fraud_reviews", is_confirmed_fraud=f"is_confirmed_fraud != (review_id IN {tuple(later)})"
+    )
     first, second = (models.train(store, "fraud_model", tables, AS_OF) for tables in (sample, flipped))
     assert bag(first, "transaction_id", "fraud_probability") == bag(second, "transaction_id", "fraud_probability")
 
@@ -53,8 +60,18 @@ def test_later_verdicts_change_no_fraud_probability(store, sample):
 @pytest.mark.parametrize(
     ("name", "table", "change", "unaffected"),
     [
-        ("late_payment_model", "loan_payments", {"status": "if(due_date >= '2025-10-07', 'OVERDUE', status)"}, "due_date <= '2025-10-07'"),
-        ("churn_model", "ledger_transactions", {"status": "if(txn_date >= '2026-01-01', 'FAILED', status)"}, "split = 'TRAIN'"),
+        (
+            "late_payment_model",
+            "loan_payments",
+            {"status": "if(due_date >= '2025-10-07', 'OVERDUE', status)"},
+            "due_date <= '2025-10-07'",
+        ),
+        (
+            "churn_model",
+            "ledger_transactions",
+            {"status": "if(txn_date >= '2026-01-01', 'FAILED', status)"},
+            "split = 'TRAIN'",
+        ),
         ("category_model", "ledger_transactions", {"category_id": "1L"}, "true"),
     ],
 )
@@ -72,7 +89,9 @@ def test_inputs_never_include_the_outcome(sample, name, table, change, unaffecte
 
 @pytest.mark.parametrize("name", models.TASKS)
 def test_odd_rows_get_a_prediction(spark, store, awkward_bank, name):
-    predictions = values(models.train(store, name, Tables.in_folder(spark, awkward_bank), AS_OF), models.TASKS[name].prediction)
+    predictions = values(
+        models.train(store, name, Tables.in_folder(spark, awkward_bank), AS_OF), models.TASKS[name].prediction
+    )
     assert all(value in (1, 2, 3, 4) if name == "category_model" else 0 <= value <= 1 for value in predictions)
 
 
@@ -107,7 +126,10 @@ def test_a_break_with_each_habit_outranks_the_routine(spark):
     rows[3]["txn_date"] -= timedelta(hours=10)
     rows[4]["merchant_country"] = "FR"
     wanderer = [{**row, "account_id": 2, "merchant_name": f"Shop {number}"} for number, row in enumerate(rows[5:])]
-    analysis = Analysis(bank(spark, [*rows, *wanderer, {"txn_date": None, "amount": 0, "merchant_country": None}], accounts=[{}, {}]), AS_OF)
+    analysis = Analysis(
+        bank(spark, [*rows, *wanderer, {"txn_date": None, "amount": 0, "merchant_country": None}], accounts=[{}, {}]),
+        AS_OF,
+    )
 
     ranked = spending_anomalies(analysis.ledger.transactions, analysis.ledger.accounts, analysis.flags)
     found = values(ranked.orderBy("anomaly_rank"), "transaction_id", "main_reason", "anomaly_rank")

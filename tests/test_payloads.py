@@ -27,7 +27,9 @@ def python_reads_object(text: str) -> bool:
 def test_only_one_well_formed_object_is_readable(spark):
     sound = '{"a": -1.50e2, "b": "x\\": 2.5, \\u00e9\\\\", "c": {"d": [true, null, {"e": 0.1}]}, "f": 10}'
     rng = random.Random(11)
-    payloads = ["", "null", "[]", "{}", " {}\n", "{}{}", "{},{}", "{}]", "{} x", "{'a': 1}", '{"a": NaN}', '{"a": 01.5}']
+    payloads = [
+        "", "null", "[]", "{}", " {}\n", "{}{}", "{},{}", "{}]", "{} x", "{'a': 1}", '{"a": NaN}', '{"a": 01.5}'
+    ]
     for _ in range(4000):
         damaged = sound
         for _ in range(rng.randint(1, 3)):
@@ -60,7 +62,9 @@ CONVERSIONS = {
     ),
     "int": ({"-7": -7, "+7": 7, "2147483647": 2**31 - 1}, ["2147483648", "2.0", "1e2", "7 "]),
     "boolean": ({"true": True, "1": True, "false": False, "0": False}, ["TRUE", "yes", "1.0", ""]),
-    "date": ({"2024-02-29": date(2024, 2, 29)}, ["2025-02-29", "2024-2-9", "2024", "0000-01-01", "2024-02-29 00:00:00"]),
+    "date": (
+        {"2024-02-29": date(2024, 2, 29)}, ["2025-02-29", "2024-2-9", "2024", "0000-01-01", "2024-02-29 00:00:00"]
+    ),
     "timestamp_ntz": (
         {"2025-09-07": datetime(2025, 9, 7), "2025-09-07 00:30:00": datetime(2025, 9, 7, 0, 30)},
         ["2025-09-07 24:00:00", "2025-09-07 23:59:60", "2025-09-07T00:30:00", "2025-09-07 00:30"],

@@ -54,7 +54,9 @@ def test_numbering_has_no_gaps_across_slices(spark, as_if_large, size):
 def test_ties_share_a_rank_across_slices(spark, as_if_large):
     rng = random.Random(2)
     scores = [rng.choice([None, 5, rng.randrange(12)]) for _ in range(600)]
-    ranked = rank_descending(literal_rows(spark, enumerate(scores), "id int, score int"), [F.col("score")], "id", "rank")
+    ranked = rank_descending(
+        literal_rows(spark, enumerate(scores), "id int, score int"), [F.col("score")], "id", "rank"
+    )
     known = [score for score in scores if score is not None]
     expected = [1 + sum(score is None or other > score for other in known) for score in scores]
     assert by_key(ranked, "id", "rank") == dict(enumerate(expected))
@@ -86,7 +88,9 @@ def test_a_cluster_must_name_its_shared_folder(spark, settings, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "query", [credit.credit_score_backfill, dashboard.portfolio_kpis, market.trade_positions, reports.savings_projection]
+    "query", [
+        credit.credit_score_backfill, dashboard.portfolio_kpis, market.trade_positions, reports.savings_projection
+    ]
 )
 def test_plans_have_no_cross_joins_and_no_python(spark, awkward_bank, query):
     assert not re.search("CartesianProduct|NestedLoop|Python|InPandas", final_plan(query(spark, awkward_bank)))
@@ -94,9 +98,13 @@ def test_plans_have_no_cross_joins_and_no_python(spark, awkward_bank, query):
 
 def test_scoring_reads_only_what_it_needs_of_the_transactions(spark, settings, awkward_bank):
     settings("spark.sql.maxMetadataStringLength", "1000")
-    [scan] = [line for line in final_plan(credit.credit_scores(spark, awkward_bank)).splitlines() if "ledger_tr" in line]
+    [scan] = [
+        line for line in final_plan(credit.credit_scores(spark, awkward_bank)).splitlines() if "ledger_tr" in line
+    ]
     assert "EqualTo(status,COMPLETED)" in scan
-    assert re.findall(r"(\w+):", scan.partition("struct<")[2]) == ["account_id", "txn_date", "amount", "txn_type", "status"]
+    assert re.findall(r"(\w+):", scan.partition("struct<")[2]) == [
+        "account_id", "txn_date", "amount", "txn_type", "status"
+    ]
 
 
 def test_the_timeline_rules_share_one_shuffle_and_one_window(spark, awkward_bank):

@@ -34,7 +34,9 @@ def test_segments_at_their_boundaries(spark):
 def test_a_month_of_failed_rows_is_a_month_of_zeros(spark):
     rows = [{"txn_date": None}, {"txn_date": "2026-01-31", "status": "FAILED"}, {"txn_date": "2026-04-01", "amount": 7}]
     trends = Analysis(bank(spark, rows, customers=[{}], accounts=[{}]), AS_OF).trends
-    assert by_key(trends, "month", "txn_count", "savings_mom_change") == {None: (1, None), "2026-01": (0, 10), "2026-04": (1, -7)}
+    assert by_key(trends, "month", "txn_count", "savings_mom_change") == {
+        None: (1, None), "2026-01": (0, 10), "2026-04": (1, -7)
+    }
 
 
 @pytest.mark.parametrize("query", [dashboard.customer_cash_flow, dashboard.savings_curves, dashboard.factor_profile])

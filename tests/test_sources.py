@@ -55,7 +55,9 @@ def test_upsert_rewrites_only_the_parts_it_touches(spark, store):
     apply((1, "2026-01", 10), (1, None, 20), (2, None, 30), (1, "a b/c", 40))
     untouched = [folder for folder in store.folders("totals") if folder.endswith("2026-01")]
     apply((1, None, 21), (2, "a b/c", 50))
-    assert set(bag(store.read("totals"))) == {(1, "2026-01", 10), (1, None, 21), (2, None, 30), (1, "a b/c", 40), (2, "a b/c", 50)}
+    assert set(bag(store.read("totals"))) == {
+        (1, "2026-01", 10), (1, None, 21), (2, None, 30), (1, "a b/c", 40), (2, "a b/c", 50)
+    }
     assert len(untouched) == 1 and untouched[0] in store.folders("totals")
 
 

@@ -55,7 +55,9 @@ def in_two_batches(spark, deliver):
 def test_velocity_alerts_equal_the_batch_rule(in_two_batches):
     store, ledger = in_two_batches(alerts.start_velocity_alerts)
     expected = fraud.apply_rules(ledger.transactions, ledger.accounts, [fraud.RapidBurst()])
-    assert bag(store.read(alerts.VELOCITY_ALERTS), "transaction_id", "customer_id") == bag(expected, "transaction_id", "customer_id")
+    assert bag(store.read(alerts.VELOCITY_ALERTS), "transaction_id", "customer_id") == bag(
+        expected, "transaction_id", "customer_id"
+    )
 
 
 def test_history_alerts_are_corrected_and_withdrawn_by_late_rows(in_two_batches):
@@ -90,8 +92,12 @@ def test_trades_are_posted_once_at_the_prices_landed_so_far(spark, store, delive
     orders = [{"symbol": "ABC"}, {"symbol": "ABC", "trade_time": None}]
     later = [{**quote("ABC", "3"), "response_id": 2}, {**quote("DEF", "4"), "response_id": 3}]
     for responses, batch in (([quote("ABC", "2")], orders[:1]), (later, orders)):
-        frame(spark, MARKET_RESPONSES, responses).write.mode("append").parquet(str(tmp_path / "market_responses.parquet"))
-        store = deliver(TRADES, batch, lambda s, fresh: ingest.start_market_ingest(s, str(tmp_path), fresh, lambda: AS_OF))
+        frame(spark, MARKET_RESPONSES, responses).write.mode("append").parquet(
+            str(tmp_path / "market_responses.parquet")
+        )
+        store = deliver(
+            TRADES, batch, lambda s, fresh: ingest.start_market_ingest(s, str(tmp_path), fresh, lambda: AS_OF)
+        )
     assert by_key(market.posted_trades(store), "trade_id", "transaction_id", "amount") == {1: (2, 2), 2: (3, 3)}
     assert by_key(store.tables().transactions, "transaction_id", "market_notes")[1] == "DEF live: $4.00 (↓0.00% today)"
     assert store.tables().run_log.count() == 6
@@ -102,6 +108,8 @@ def test_an_older_or_broken_response_never_replaces_a_price(spark, deliver):
     newest = quote("ABC", "5")
     late = [newest, {**quote("ABC", "4"), "fetched_at": "2026-06-01"}, quote("ABC", "n/a"), quote("DEF", "7")]
     for batch in ([newest], late):
-        store = deliver(MARKET_RESPONSES, batch, lambda stream, fresh: ingest.start_latest_prices(stream, instruments, fresh))
+        store = deliver(
+            MARKET_RESPONSES, batch, lambda stream, fresh: ingest.start_latest_prices(stream, instruments, fresh)
+        )
     assert by_key(store.read(ingest.LATEST_PRICES), "symbol", "price", "response_id") == {"ABC": (5, 1), "DEF": (7, 4)}
     assert values(store.read(market.REJECTED_RESPONSES), "response_id") == [3]
