@@ -1,6 +1,7 @@
 """Calendar expressions over zoneless timestamps. None depends on the session's time zone."""
 
-from datetime import datetime, timedelta
+from collections.abc import Collection, Iterable
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,6 +32,16 @@ def month_text(time: Column | str) -> Column:
     return F.substring_index(F.to_date(time).cast("string"), "-", 2)
 
 
+def day_list_sql(days: Iterable[date]) -> str:
+    """Dates as a comma-separated list of SQL literals, in order."""
+    return ", ".join(f"DATE '{day}'" for day in sorted(set(days)))
+
+
+def is_any_day(column: str, days: Collection[date]) -> Column:
+    """Whether a date column holds one of `days`."""
+    return F.expr(f"{column} IN ({day_list_sql(days)})") if days else F.lit(False)
+
+
 def since_epoch(time: Column) -> Column:
     """The interval from the start of 1970."""
     return time - moment(datetime(1970, 1, 1))

@@ -49,7 +49,7 @@ def members(payload: Column) -> Column:
     as_written = F.from_json(payload, _MEMBERS, _STRICT)
     return F.transform_values(
         _whole_object(_quote_numerals(payload)),
-        lambda name, text: F.when(F.left(text, F.lit(1)).isin("{", "["), as_written[name]).otherwise(text),
+        lambda name, text: F.when(text.startswith("{") | text.startswith("["), as_written[name]).otherwise(text),
     )
 
 

@@ -44,9 +44,9 @@ class _Admitted(NamedTuple):
         return self.accepted.withColumn("outcome", F.lit(INSERTED)).selectExpr(*_OUTCOME, f"{self.table.key} AS new_id")
 
 
-def _screen(records: DataFrame, table: Table, stored: Tables, as_of: datetime) -> DataFrame:
+def _screen(records: DataFrame, inbox: DataFrame, table: Table, stored: Tables, as_of: datetime) -> DataFrame:
     rows = admission.read_inbox_records(records, table, as_of)
-    rows = admission.reject_orphans(rows, table, stored, "record_id", skewed_like=records)
+    rows = admission.reject_orphans(rows, table, stored, "record_id", drawn_from=inbox)
     if table.unique_columns:
         rows = admission.reject_taken(materialize(rows), stored[table], table.unique_columns, "record_id")
         rows = admission.reject_repeats(rows, table.unique_columns, "record_id")
@@ -62,10 +62,10 @@ def load_inbox(store: Store, inbox: DataFrame, as_of: datetime, only: Sequence[T
     stored = store.tables()
     records = inbox.drop("received_at").distinct()
     if OUTCOMES in store:
-        records = not_yet_in(records, store.read(OUTCOMES), "record_id", offered=inbox)
+        records = not_yet_in(records, store.read(OUTCOMES), "record_id", drawn_from=inbox)
 
     def admit(table: Table) -> _Admitted:
-        screened = _screen(records.where(F.col("target_table") == table.name), table, stored, as_of)
+        screened = _screen(records.where(F.col("target_table") == table.name), inbox, table, stored, as_of)
         accepted, count = with_new_ids(store, table, screened.where(admission.PASSED), "record_id")
         return _Admitted(table, accepted, count, screened.where("outcome IS NOT NULL"))
 

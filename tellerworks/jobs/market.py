@@ -77,13 +77,12 @@ def prepare_postings(store: Store, trades: DataFrame, market: Market) -> tuple[D
     The categories that the postings need are created if they are missing.
     """
     ledger = store.tables()
-    if POSTED_TRADES in store:
-        trades = not_yet_in(trades, store.read(POSTED_TRADES), "trade_id")
+    posted = store.read(POSTED_TRADES) if POSTED_TRADES in store else None
     eligible = trading.eligible_accounts(ledger.accounts, ledger.customers)
     with store.commit():
         priced, category_ids = concurrently(
             store.spark,
-            lambda: checkpoint(trading.price_trades(trades, market, eligible)),
+            lambda: checkpoint(trading.price_trades(trades, market, eligible, posted)),
             lambda: ensure_categories(store, trading.trade_categories(market.asset_classes)),
         )
     category_id = first_match(*((F.col("category_name") == name, id_) for name, id_ in category_ids.items()))

@@ -5,6 +5,8 @@ with it. The tables, the quarantine and the outcomes replace any earlier ones in
 if every line is accounted for.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ MIGRATED = "MIGRATED"
 _GENERATIONS = ((CUSTOMERS, CATEGORIES), (ACCOUNTS,), (TRANSACTIONS, LOAN_PAYMENTS))
 # The amount by which each table is reconciled with the old system.
 _MONEY = {CUSTOMERS: "credit_limit", ACCOUNTS: "balance", TRANSACTIONS: "amount", LOAN_PAYMENTS: "amount_due"}
+_TEXT_TIMES = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM-dd HH:mm:ss")
 
 
 def _decide(export: DataFrame) -> dict[Table, DataFrame]:
@@ -96,6 +99,15 @@ def migrate_export(store: Store, export: DataFrame) -> DataFrame:
     return store.read(OUTCOMES)
 
 
+def as_export(loose_tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Loosely typed tables by name, for instance read from the old database over JDBC, as export lines."""
+    lines = union_all(
+        rows.select(F.lit(name).alias("source_table"), F.to_json(F.struct("*"), _TEXT_TIMES).alias("payload"))
+        for name, rows in loose_tables.items()
+    )
+    return materialize(lines.select(F.monotonically_increasing_id().alias("line_id"), "*"))
+
+
 def run_migration(spark: SparkSession, source_folder: str, target_folder: str) -> DataFrame:
     """Migrate the export in `source_folder` to the store at `target_folder`."""
     return migrate_export(Store(spark, target_folder), Tables.checked(spark, source_folder, [LEGACY_ROWS]).legacy_rows)

@@ -70,7 +70,7 @@ def spending_anomalies(transactions: DataFrame, accounts: DataFrame, flags: Data
         learnt = habits.where(f"habit = '{habit}'").selectExpr(
             "account_id", f"value AS {habit}", f"round(surprise, 4) AS {habit}_surprise"
         )
-        scored = lookup(scored, learnt, ["account_id", habit], "left", spread_by="transaction_id", skewed_like=debits)
+        scored = lookup(scored, learnt, ["account_id", habit], "left", spread_by="transaction_id", drawn_from=debits)
 
     surprises = {reason: f"{reason}_surprise" for reason in ("amount", *HABITS)}
     reasons = ", ".join(f"struct({column} AS surprise, '{reason}' AS reason)" for reason, column in surprises.items())

@@ -45,6 +45,6 @@ def fraud_examples(transactions: DataFrame, accounts: DataFrame, reviews: DataFr
 
     labelled = rows.join(verdicts(reviews).withColumnRenamed("verdict", "label"), "transaction_id", "left")
     for context, key in ((profiles, ["account_id"]), (busy_hours, ["account_id", "hour"])):
-        labelled = lookup(labelled, context, key, "left", spread_by="transaction_id", skewed_like=rows)
+        labelled = lookup(labelled, context, key, "left", spread_by="transaction_id", drawn_from=rows)
     split = split_by(F.col("txn_date") < moment(test_from))
     return labelled.select("transaction_id", split, "label", features(FEATURES))

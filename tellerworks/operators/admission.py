@@ -80,13 +80,13 @@ def reject_unknown_tables(rows: DataFrame, table_column: str) -> DataFrame:
 
 
 def reject_orphans(
-    rows: DataFrame, table: Table, parents: Tables, row_id: str, skewed_like: DataFrame | None = None
+    rows: DataFrame, table: Table, parents: Tables, row_id: str, drawn_from: DataFrame | None = None
 ) -> DataFrame:
     """Reject the rows with a non-null reference that `parents` does not hold."""
-    sample = rows if skewed_like is None else skewed_like
+    sample = rows if drawn_from is None else drawn_from
     for field in table.references:
         parent = parents[field.parent]
-        checked = with_presence(rows, parent, field.name, "_has_parent", spread_by=row_id, skewed_like=sample)
+        checked = with_presence(rows, parent, field.name, "_has_parent", spread_by=row_id, drawn_from=sample)
         is_orphan = f"{field.name} IS NOT NULL AND NOT _has_parent"
         rows = _reject(checked, is_orphan, ORPHAN, f"{field.name}: not in {field.parent.name}").drop("_has_parent")
     return rows
@@ -105,9 +105,9 @@ def reject_repeats(rows: DataFrame, columns: list[str], row_id: str) -> DataFram
 
     This reads `rows` once more per column, so materialize them first if they are costly.
     """
-    passed = rows.where(PASSED)
+    offered, passed = rows, rows.where(PASSED)
     for name in columns:
         firsts = passed.groupBy(name).agg(F.min(row_id).alias("_first"), F.count("*").alias("_holders"))
-        checked = lookup(rows, firsts.where("_holders > 1"), name, "left", spread_by=row_id, skewed_like=passed)
+        checked = lookup(rows, firsts.where("_holders > 1"), name, "left", spread_by=row_id, drawn_from=offered)
         rows = _reject(checked, f"{row_id} > _first", DUPLICATE, f"{name}: repeats an earlier row").select(rows.columns)
     return rows

@@ -155,6 +155,8 @@ def broken_references(
 
     def orphans(table: Table, field: Field) -> DataFrame:
         rows = tables[table].select(table.key, field.name).dropna()
+        if table.redelivered:
+            rows = rows.distinct()
         parents = tables[field.parent].select(field.name)
         return lookup(rows, parents, field.name, "left_anti", spread_by=table.key).selectExpr(
             f"'{table.name}' AS table_name",
@@ -163,4 +165,4 @@ def broken_references(
             f"{field.name} AS missing_id",
         )
 
-    return union_all(orphans(table, field) for table in referring for field in table.references).distinct()
+    return union_all(orphans(table, field) for table in referring for field in table.references)

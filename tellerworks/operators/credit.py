@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerworks.functions.dates import moment
+from tellerworks.functions.dates import day_list_sql, moment
 from tellerworks.functions.labels import band, first_match, labels_present
 from tellerworks.functions.money import TOTAL, percent, percent_at_most, ratio
 from tellerworks.operators.cash_flow import COMPLETED, flow_totals, summed_flows
@@ -270,7 +270,7 @@ def credit_score_history(ledger: Tables, score_dates: Sequence[date]) -> DataFra
     A date sees only the accounts opened, instalments due and transactions made before it; balances and
     statuses are as stored. All dates are scored in one pass over each table.
     """
-    dates = F.explode(F.expr("array({})".format(", ".join(f"DATE '{day}'" for day in sorted(set(score_dates))))))
+    dates = F.expr(f"explode(array({day_list_sql(score_dates)}))")
 
     def seen(rows: DataFrame, condition: str) -> DataFrame:
         return rows.withColumn("score_date", dates).where(condition)

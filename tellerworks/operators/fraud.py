@@ -199,10 +199,10 @@ RULES = (LargeDebit(), RapidBurst(), NewCountry(), AccountDrain(), DormantWakeup
 
 
 def _timeline_hits(
-    transactions: DataFrame, rules: Sequence[TimelineRule], skewed_like: DataFrame | None
+    transactions: DataFrame, rules: Sequence[TimelineRule], drawn_from: DataFrame | None
 ) -> Iterator[DataFrame]:
     relevant = transactions.where(" OR ".join(f"({rule.reads})" for rule in rules))
-    for timeline in timelines(relevant, skewed_like):
+    for timeline in timelines(relevant, transactions if drawn_from is None else drawn_from):
         assessed = [(rule, *rule.assess(timeline)) for rule in rules]
         flags = F.array(*(F.when(is_hit, rule.flag(description)) for rule, is_hit, description in assessed))
         flagged = timeline.rows.where(reduce(or_, (is_hit for _, is_hit, _ in assessed)))
@@ -210,22 +210,22 @@ def _timeline_hits(
 
 
 def find_hits(
-    transactions: DataFrame, rules: Sequence[Rule] = RULES, skewed_like: DataFrame | None = None
+    transactions: DataFrame, rules: Sequence[Rule] = RULES, drawn_from: DataFrame | None = None
 ) -> DataFrame:
-    """One row per hit of each rule. Busy accounts are sampled from `skewed_like` where that is cheaper to read."""
+    """One row per hit of each rule. `drawn_from` may name a superset of the rows that is cheaper to sample."""
     found = [rule.hits(transactions) for rule in rules if isinstance(rule, AggregateRule)]
     if on_timeline := [rule for rule in rules if isinstance(rule, TimelineRule)]:
-        found.extend(_timeline_hits(transactions, on_timeline, skewed_like))
+        found.extend(_timeline_hits(transactions, on_timeline, drawn_from))
     return union_all(found).select(*_ROW, "flag.*")
 
 
 def apply_rules(
-    transactions: DataFrame, accounts: DataFrame, rules: Sequence[Rule] = RULES, skewed_like: DataFrame | None = None
+    transactions: DataFrame, accounts: DataFrame, rules: Sequence[Rule] = RULES, drawn_from: DataFrame | None = None
 ) -> DataFrame:
     """The hits on known accounts, each with the account's customer."""
-    hits = find_hits(transactions, rules, skewed_like)
-    sample = transactions if skewed_like is None else skewed_like
-    return lookup(hits, owners(accounts), "account_id", spread_by="transaction_id", skewed_like=sample).select(
+    hits = find_hits(transactions, rules, drawn_from)
+    sample = transactions if drawn_from is None else drawn_from
+    return lookup(hits, owners(accounts), "account_id", spread_by="transaction_id", drawn_from=sample).select(
         "transaction_id", "account_id", "customer_id", "flag_type", "flag_month", "severity", "description"
     )
 

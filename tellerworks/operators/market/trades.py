@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tellerworks.functions.labels import first_match, message
 from tellerworks.functions.money import dollars, total
 from tellerworks.operators.market.prices import Market, with_historic_price
-from tellerworks.plans.joins import lookup, with_presence
+from tellerworks.plans.joins import lookup, not_yet_in, with_presence
 from tellerworks.schema import ASSET_CLASSES, CRYPTO, HOME_COUNTRY, STOCK, TRADES
 
 
@@ -44,23 +44,26 @@ def eligible_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:
     return owned.select("account_id", "customer_id", "account_type", "balance")
 
 
-def price_trades(trades: DataFrame, market: Market, eligible: DataFrame) -> DataFrame:
+def price_trades(trades: DataFrame, market: Market, eligible: DataFrame, posted: DataFrame | None = None) -> DataFrame:
     """Each distinct trade with its `amount` and `shown_price`, or the `skip_reason` why it cannot be posted.
 
     A stock trade is worth its fill price, or else the latest quote. A coin trade is worth the price in force
-    when it happened, or else the latest spot price. Trades in a class that `market` ignores are left out.
+    when it happened, or else the latest spot price. Trades in a class that `market` ignores are left out,
+    and so are those whose id is in `posted`.
     """
     unit_price, shown_price = F.coalesce("fill_price", "price"), F.col("price")
     valued = trades.distinct()
+    if posted is not None:
+        valued = not_yet_in(valued, posted, "trade_id", drawn_from=trades)
     if CRYPTO in market.asset_classes:
         valued = with_historic_price(valued, market.history)
         in_force = F.when(F.col("asset_class") == CRYPTO, F.coalesce("historic_price", "price"))
         unit_price, shown_price = in_force.otherwise(unit_price), in_force.otherwise(shown_price)
 
     listed = market.instruments.join(market.prices.select("symbol", "price"), "symbol", "left")
-    quoted = lookup(valued, listed, "symbol", "left", spread_by="trade_id", skewed_like=trades, measure=True)
+    quoted = lookup(valued, listed, "symbol", "left", spread_by="trade_id", drawn_from=trades, measure=True)
     in_scope = quoted.where(F.isnull("asset_class") | F.col("asset_class").isin(market.asset_classes))
-    checked = with_presence(in_scope, eligible, "account_id", "is_eligible", spread_by="trade_id", skewed_like=trades)
+    checked = with_presence(in_scope, eligible, "account_id", "is_eligible", spread_by="trade_id", drawn_from=trades)
     skip_reason = first_match(
         (F.expr("NOT is_eligible"), "the account is not eligible"),
         (F.expr("(side IN ('BUY', 'SELL')) IS NOT TRUE"), "the side is neither BUY nor SELL"),

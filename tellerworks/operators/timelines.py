@@ -142,10 +142,10 @@ def active_spans(activity: DataFrame, length: timedelta) -> DataFrame:
     )
 
 
-def timelines(transactions: DataFrame, skewed_like: DataFrame | None = None) -> list[Timeline]:
+def timelines(transactions: DataFrame, drawn_from: DataFrame | None = None) -> list[Timeline]:
     """Split transactions into those of ordinary accounts and, if there are any, those of very busy ones."""
     account = F.col("account_id")
-    busy = list(busy_keys(transactions if skewed_like is None else skewed_like, account, BUSY_ACCOUNT_ROWS))
+    busy = list(busy_keys(transactions if drawn_from is None else drawn_from, account, BUSY_ACCOUNT_ROWS))
     if not busy:
         return [_OrdinaryTimeline(transactions)]
     is_busy = F.expr(f"account_id IN ({', '.join(map(str, busy))})")

@@ -1,6 +1,6 @@
 """Many-to-one joins that hold up when one key owns a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -23,62 +23,68 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: str,
-    skewed_like: DataFrame | None = None,
+    drawn_from: DataFrame | None = None,
     measure: bool = False,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key, as an inner, left, semi or anti join.
 
-    A table within the session's broadcast threshold is broadcast. Beyond it, the rows of each busy key,
-    null included, are spread over several tasks by the hash of `spread_by`, and only those keys' table
-    rows are repeated. Busy keys are found from a sample of `rows`, or of `skewed_like` where that is
-    cheaper to read. The sample decides where rows are joined, never which.
+    The result is that of a plain join. Sizes only decide how it is computed:
 
-    With `measure`, a table that is computed from much data but likely small is written out to learn its size.
+    - A table within the session's broadcast threshold is broadcast. With `measure`, one that is computed
+      from much data but likely small is written out first, to learn its true size.
+    - If instead the rows are few, as in a micro-batch, only the table rows with their keys are broadcast.
+    - Otherwise both are shuffled, and the rows of each busy key, null included, are spread over several
+      tasks by the hash of `spread_by`.
+
+    `drawn_from` may name a frame that is cheaper to read than `rows` and holds all of their keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    source = rows if drawn_from is None else drawn_from
     if measure and not fits_broadcast(table):
         table = materialize(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    if fits_broadcast(source):
+        wanted = table.join(F.broadcast(source.select(keys)), keys, "left_semi")
+        return rows.join(F.broadcast(wanted), keys, how)
+    busy = busy_keys(source, F.xxhash64(*keys), ROWS_PER_SALT)
+    return _salted_join(rows, table, keys, how, spread_by, busy) if busy else rows.join(table, keys, how)
 
-    busy = busy_keys(rows if skewed_like is None else skewed_like, F.xxhash64(*keys), ROWS_PER_SALT)
-    if not busy:
-        return rows.join(table, keys, how)
 
-    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str, busy: Mapping[int, int]
+) -> DataFrame:
+    """Join on the keys and a salt. Only the table rows of the `busy` key hashes are repeated, once per salt."""
+    spark = rows.sparkSession
+    most_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     needed = [(key_hash, min(size // ROWS_PER_SALT + 1, most_salts)) for key_hash, size in busy.items()]
-    salts = F.broadcast(literal_rows(rows.sparkSession, needed, "_key_hash bigint, _salts int"))
+    salts = F.broadcast(literal_rows(spark, needed, "_key_hash bigint, _salts bigint"))
+
     is_busy = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)) == F.col("_key_hash")
-    ways = F.coalesce("_salts", F.lit(1)).cast("bigint")
-    spread = rows.join(salts, is_busy, "left").select(*rows.columns, F.pmod(F.xxhash64(spread_by), ways).alias("_salt"))
-    repeated = table.join(salts, is_busy, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("_salt")
-    )
+    ways = F.coalesce("_salts", F.lit(1))
+    one_salt, every_salt = F.pmod(F.xxhash64(spread_by), ways), F.explode(F.sequence(F.lit(0), ways - 1))
+    spread = rows.join(salts, is_busy, "left").select(*rows.columns, one_salt.alias("_salt"))
+    repeated = table.join(salts, is_busy, "left").select(*table.columns, every_salt.alias("_salt"))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def busy_keys(rows: DataFrame, key: Column, more_rows_than: int) -> dict[Any, int]:
+    """The values of `key` that a sample shows to have `more_rows_than` some number, with their estimated rows."""
+    estimate = F.round(F.count("*") / SAMPLE_FRACTION).cast("bigint")
+    sampled = rows.select(key.alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").agg(estimate.alias("rows"))
+    return dict(sampled.where(F.col("rows") > more_rows_than).orderBy(F.desc("rows")).take(MAX_BUSY_KEYS))
+
+
 def with_presence(
-    rows: DataFrame, table: DataFrame, on: str, name: str, *, spread_by: str, skewed_like: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, on: str, name: str, *, spread_by: str, drawn_from: DataFrame | None = None
 ) -> DataFrame:
     """Add the boolean `name`: whether a row's `on` occurs in `table`, where it is unique. See `lookup`."""
     keys = table.select(on, F.lit(True).alias(name))
-    marked = lookup(rows, keys, on, "left", spread_by=spread_by, skewed_like=skewed_like)
+    marked = lookup(rows, keys, on, "left", spread_by=spread_by, drawn_from=drawn_from)
     return marked.select(*rows.columns, F.isnotnull(name).alias(name))
 
 
-def not_yet_in(rows: DataFrame, journal: DataFrame, key: str, offered: DataFrame | None = None) -> DataFrame:
-    """The rows whose `key` the journal does not hold. A small batch never shuffles a large journal.
-
-    `offered` may name a cheaper frame that holds at least the keys of `rows`.
-    """
-    seen, keys = journal.select(key), (rows if offered is None else offered).select(key)
-    if not fits_broadcast(seen) and fits_broadcast(keys):
-        seen = seen.join(F.broadcast(keys), key, "left_semi")
-    return rows.join(seen, key, "left_anti").select(rows.columns)
-
-
-def busy_keys(rows: DataFrame, key: Column, more_rows_than: int) -> dict[Any, int]:
-    """The values of `key` that a sample shows to have `more_rows_than` some number, with their estimated rows."""
-    estimate = F.round(F.count("*") / SAMPLE_FRACTION).cast("bigint")
-    sampled = rows.select(key.alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").agg(estimate.alias("rows"))
-    return dict(sampled.where(F.col("rows") > more_rows_than).orderBy(F.desc("rows")).take(MAX_BUSY_KEYS))
+def not_yet_in(rows: DataFrame, journal: DataFrame, row_id: str, drawn_from: DataFrame | None = None) -> DataFrame:
+    """The rows whose id the journal does not hold. See `lookup`."""
+    new = lookup(rows, journal.select(row_id), row_id, "left_anti", spread_by=row_id, drawn_from=drawn_from)
+    return new.select(rows.columns)

@@ -8,7 +8,11 @@ LOAD_TIME = "load time"
 
 @dataclass(frozen=True)
 class Field:
-    """One column. `default` is written as text; `max_length` only binds a migration."""
+    """One column.
+
+    A `required` one is never null, and input files can do without one that `may_be_absent`. `default` is
+    written as text. `max_length` only binds a migration.
+    """
 
     name: str
     type: str = "string"
@@ -18,14 +22,16 @@ class Field:
     default: str | None = None
     max_length: int | None = None
     parent: "Table | None" = None
+    may_be_absent: bool = False
 
 
 @dataclass(frozen=True)
 class Table:
-    """A named table whose first field is its id."""
+    """A named table whose first field is its id. Only a feed that is `redelivered` can hold a row twice."""
 
     name: str
     fields: tuple[Field, ...]
+    redelivered: bool = False
 
     @property
     def key(self) -> str:
@@ -50,8 +56,8 @@ class Table:
         return [field.name for field in self.fields if field.unique]
 
 
-def _table(name: str, key: str, *fields: Field) -> Table:
-    return Table(name, (Field(key, "bigint", required=True), *fields))
+def _table(name: str, key: str, *fields: Field, redelivered: bool = False) -> Table:
+    return Table(name, (Field(key, "bigint", required=True), *fields), redelivered)
 
 
 def _reference(parent: Table, required: bool = False) -> Field:
@@ -71,8 +77,8 @@ CUSTOMERS = _table(
     "customer_id",
     Field("full_name", required=True, max_length=100),
     Field("email", required=True, unique=True, max_length=150),
-    Field("phone", max_length=20),
-    Field("date_of_birth", "date"),
+    Field("phone", max_length=20, may_be_absent=True),
+    Field("date_of_birth", "date", may_be_absent=True),
     Field("joined_date", "date", default=LOAD_TIME),
     Field("credit_limit", "decimal(12,2)", default="5000.00"),
     Field("is_active", "boolean", default="true"),
@@ -85,7 +91,7 @@ ACCOUNTS = _table(
     Field("account_type", required=True, allowed=ACCOUNT_TYPES),
     Field("account_number", required=True, unique=True, max_length=30),
     Field("balance", "decimal(15,2)", default="0.00"),
-    Field("currency", default="USD", max_length=3),
+    Field("currency", default="USD", max_length=3, may_be_absent=True),
     Field("opened_date", "date", default=LOAD_TIME),
     Field("is_active", "boolean", default="true"),
 )
@@ -112,7 +118,7 @@ TRANSACTIONS = _table(
     Field("merchant_country", default=HOME_COUNTRY, max_length=2),
     Field("channel", allowed=CHANNELS),
     Field("status", allowed=TRANSACTION_STATUSES, default="COMPLETED"),
-    Field("market_notes"),
+    Field("market_notes", may_be_absent=True),
 )
 
 LOAN_PAYMENTS = _table(
@@ -141,6 +147,7 @@ INBOX = _table(
     _reference(ACCOUNTS),
     _reference(CATEGORIES),
     Field("payload"),
+    redelivered=True,
 )
 
 LEGACY_ROWS = _table("legacy_rows", "line_id", Field("source_table", required=True), Field("payload"))
@@ -152,6 +159,7 @@ MARKET_RESPONSES = _table(
     Field("symbol", required=True),
     Field("fetched_at", "timestamp_ntz", required=True),
     Field("payload"),
+    redelivered=True,
 )
 
 INSTRUMENTS = Table(
@@ -173,6 +181,7 @@ TRADES = _table(
     Field("quantity", "decimal(18,6)"),
     Field("trade_time", "timestamp_ntz"),
     Field("fill_price", "decimal(18,6)"),
+    redelivered=True,
 )
 
 FRAUD_REVIEWS = _table(

@@ -35,10 +35,10 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 
 def check_table(spark: SparkSession, path: str, table: Table) -> None:
-    """Stop unless the files hold every required column, and each column under its declared type."""
+    """Stop unless the files hold every column that jobs need, and each under its declared type."""
     _require(spark, path, table)
     found = dict(spark.read.parquet(path).dtypes)
-    missing = [field.name for field in table.fields if field.required and field.name not in found]
+    missing = [field.name for field in table.fields if not field.may_be_absent and field.name not in found]
     if missing:
         raise SchemaError(f"Table {table.name} at {path} lacks required columns: {', '.join(missing)}.")
     for field in table.fields:

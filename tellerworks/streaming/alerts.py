@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerworks.functions.dates import interval, month_text, time_cell
+from tellerworks.functions.dates import interval, is_any_day, time_cell
 from tellerworks.functions.labels import first_match
 from tellerworks.jobs.ledger import ledger_month, upsert
 from tellerworks.operators import fraud
@@ -22,27 +22,41 @@ ACCOUNT_MONTHS = "account_months"
 
 _BURST = fraud.RapidBurst()
 _HISTORY_RULES = (fraud.NewCountry(), fraud.DormantWakeup())
+_VELOCITY_ALERT = ["transaction_id", "account_id", "customer_id", "txn_date"]
 _ALERT_KEY = ["transaction_id", "flag_type"]
 _ALERT_DETAILS = ["account_id", "customer_id", "severity", "description"]
 
 
 def _raise_velocity_alerts(store: Store, accounts: DataFrame, batch: DataFrame) -> None:
-    dated = batch.where("txn_date IS NOT NULL").select("transaction_id", "account_id", "txn_date", "status")
-    arrived = store.append(VELOCITY_HISTORY, dated, ledger_month())
+    time = F.col("txn_date")
+    dated = batch.where(time.isNotNull()).select("transaction_id", "account_id", time, "status")
+    # Parquet can skip row groups by a date, but not by a zoneless timestamp.
+    arrived = store.append(VELOCITY_HISTORY, dated.withColumn("day", F.to_date(time)), ledger_month())
 
     # A new row can alert rows one reach away, and their own neighbours lie one reach further.
-    time, span = F.col("txn_date"), 2 * _BURST.reach
-    ends = arrived.select("account_id", F.explode(F.array(time - interval(span), time + interval(span))).alias("end"))
-    months = {month for (month,) in ends.select(month_text("end")).distinct().collect()}
-    cells = ends.select("account_id", time_cell(F.col("end"), 2 * span).alias("cell")).distinct()
-    history = store.read(VELOCITY_HISTORY, months).withColumn("cell", time_cell(time, 2 * span))
-    nearby = lookup(history, cells, ["account_id", "cell"], "left_semi", spread_by="transaction_id")
-
-    hits = fraud.find_hits(nearby, [_BURST], skewed_like=history)
-    alerts = lookup(hits, owners(accounts), "account_id", spread_by="transaction_id", skewed_like=arrived)
+    span = 2 * _BURST.reach
+    ends = arrived.withColumn("txn_date", F.explode(F.array(time - interval(span), time + interval(span))))
+    month_of_day = dict(ends.select(F.to_date(time), ledger_month()).distinct().collect())
+    cell = time_cell(time, 2 * span)
+    cells = ends.select("account_id", cell.alias("cell")).distinct()
+
+    def on_those_days(name: str) -> DataFrame:
+        return store.read(name, set(month_of_day.values())).where(is_any_day("day", month_of_day))
+
+    def near_the_batch(name: str) -> DataFrame:
+        rows = on_those_days(name).withColumn("cell", cell)
+        return lookup(rows, cells, cells.columns, "left_semi", spread_by="transaction_id")
+
+    hits = fraud.find_hits(near_the_batch(VELOCITY_HISTORY), [_BURST], drawn_from=on_those_days(VELOCITY_HISTORY))
     if VELOCITY_ALERTS in store:
-        alerts = alerts.join(store.read(VELOCITY_ALERTS), "transaction_id", "left_anti")
-    store.append(VELOCITY_ALERTS, alerts.select("transaction_id", "account_id", "customer_id", "txn_date"))
+        hits = hits.join(near_the_batch(VELOCITY_ALERTS), "transaction_id", "left_anti")
+    alerts = lookup(hits, owners(accounts), "account_id", spread_by="transaction_id", drawn_from=arrived)
+    store.append(VELOCITY_ALERTS, alerts.select(*_VELOCITY_ALERT, F.to_date(time).alias("day")))
+
+
+def velocity_alerts(store: Store) -> DataFrame:
+    """The velocity alerts raised so far."""
+    return store.read(VELOCITY_ALERTS).select(*_VELOCITY_ALERT)
 
 
 def start_velocity_alerts(
@@ -51,7 +65,7 @@ def start_velocity_alerts(
     """Add each transaction that sits in a rapid burst to `velocity_alerts`, once.
 
     A further row can only complete a burst, never undo one. So each batch runs the rule on just the stored
-    rows near its own, read from just the months they lie in, and adds the hits that are new.
+    rows near its own, read from just the days they lie in, and adds the hits that are new.
     """
     return runner.start(
         transactions, store, VELOCITY_ALERTS, lambda batch: _raise_velocity_alerts(store, accounts, batch), every

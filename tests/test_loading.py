@@ -89,6 +89,13 @@ def test_rejections_pass_down_to_children_and_a_rerun_duplicates_nothing(spark,
     assert by_key(store.read(migrate.QUARANTINE), "line_id", "reason")[5] == "full_name: LENGTH"
 
 
+def test_loosely_typed_tables_migrate_to_strict_types(spark, store):
+    layout = "customer_id int, full_name string, email string, joined_date string, credit_limit double, is_active int"
+    loose = literal_rows(spark, [(1, "A", "a", "2024-02-29", 0.1 + 0.9, 0), (2, "B", "b", "soon", 1.0, 1)], layout)
+    migrate.migrate_export(store, migrate.as_export({"customers": loose}))
+    assert values(store.read("customers")) == [(1, "A", "a", None, None, date(2024, 2, 29), 1, False)]
+
+
 def test_refreshed_trends_equal_a_full_rebuild(spark, store):
     rows = [{"txn_date": f"2026-0{month}-10"} for month in (1, 3, 4)] + [{"account_id": 2, "txn_date": None}]
     fill(store, bank(spark, rows, customers=[{}, {}], accounts=[{}]))

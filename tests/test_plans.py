@@ -43,6 +43,15 @@ def test_only_a_table_within_the_threshold_is_broadcast(spark, settings):
     assert "Broadcast" not in final_plan(lookup(rows, spark.range(4000), "id", spread_by="id"))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_few_rows_never_shuffle_a_large_table(spark, settings, how):
+    settings("spark.sql.autoBroadcastJoinThreshold", "1000")
+    rows, table = spark.range(-5, 5).selectExpr("nullif(id div 2, 1) AS id"), spark.range(4000)
+    joined = lookup(rows, table, "id", how, spread_by="id")
+    assert "hashpartitioning" not in final_plan(joined)
+    assert bag(joined) == bag(rows.join(table, "id", how))
+
+
 @pytest.mark.parametrize("size", [0, 1, 500])
 def test_numbering_has_no_gaps_across_slices(spark, as_if_large, size):
     keys = random.Random(size).sample(range(-(10**15), 10**15), size)

@@ -81,8 +81,8 @@ def test_input_tables_are_checked_against_their_schemas(spark, tmp_path):
     accounts = frame(spark, ACCOUNTS, [{}])
     with pytest.raises(MissingTableError, match="accounts"):
         check_table(spark, str(tmp_path / "nothing"), ACCOUNTS)
-    with pytest.raises(SchemaError, match="account_type"):
-        check_table(spark, written("short", accounts.drop("account_type")), ACCOUNTS)
+    with pytest.raises(SchemaError, match="account_type, balance"):
+        check_table(spark, written("short", accounts.drop("account_type", "balance")), ACCOUNTS)
     with pytest.raises(SchemaError, match="balance is double"):
         check_table(spark, written("loose", accounts.withColumn("balance", F.lit(0.5))), ACCOUNTS)
     check_table(spark, path := written("lean", accounts.drop("currency")), ACCOUNTS)

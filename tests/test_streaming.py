@@ -55,7 +55,7 @@ def in_two_batches(spark, deliver):
 def test_velocity_alerts_equal_the_batch_rule(in_two_batches):
     store, ledger = in_two_batches(alerts.start_velocity_alerts)
     expected = fraud.apply_rules(ledger.transactions, ledger.accounts, [fraud.RapidBurst()])
-    assert bag(store.read(alerts.VELOCITY_ALERTS), "transaction_id", "customer_id") == bag(
+    assert bag(alerts.velocity_alerts(store), "transaction_id", "customer_id") == bag(
         expected, "transaction_id", "customer_id"
     )
 
