@@ -66,8 +66,8 @@ def _market(spark: SparkSession, args: Arguments) -> DataFrame:
 def _merge_flags(spark: SparkSession, args: Arguments) -> DataFrame:
     store = Store(spark, args.store)
     with store.commit():
-        flags.record_verdicts(store, Tables.in_folder(spark, args.input).fraud_reviews)
         merged = flags.merge_flags(store, store.tables(), _as_of(args))
+        flags.record_verdicts(store, Tables.in_folder(spark, args.input).fraud_reviews)
     return merged.groupBy("flag_type", "action").count().orderBy("flag_type", "action")
 
 
@@ -76,10 +76,12 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 
 def _model(spark: SparkSession, args: Arguments) -> DataFrame:
-    store = Store(spark, args.store)
+    store, tables = Store(spark, args.store), open_ledger(spark, args.ledger)
+    if args.input:
+        tables = tables.replacing(schema.FRAUD_REVIEWS, Tables.in_folder(spark, args.input).fraud_reviews)
     run = models.score if args.reuse else models.train
     with store.commit():
-        scores = run(store, args.name, open_ledger(spark, args.ledger), _as_of(args))
+        scores = run(store, args.name, tables, _as_of(args))
         return store.replace(f"{args.name}_scores", scores)
 
 
@@ -153,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
 
     model = command("model", "fit and keep a model, and store its scores", "ledger store", _model)
     model.add_argument("name", choices=models.TASKS)
+    model.add_argument("--input", help="the folder with fraud_reviews, if the ledger is a store")
     model.add_argument("--reuse", action="store_true", help="score with the kept model instead of fitting")
 
     command("sql", "query the tables and views", "ledger", _sql).add_argument("statement")

@@ -5,21 +5,28 @@ from pyspark.sql import SparkSession
 from tellerworks.errors import LedgerError
 from tellerworks.plans.reuse import for_each
 from tellerworks.schema import LEDGER_TABLES, Table
+from tellerworks.sources.files import Files
 from tellerworks.sources.tables import Tables
 from tellerworks.sources.text_exports import read_export, write_export
 
 
+def _path(folder: str, table: Table, file_format: str) -> str:
+    return f"{folder}/{table.name}.{file_format}"
+
+
 def open_export(spark: SparkSession, folder: str, file_format: str) -> Tables:
     """The ledger that `export_ledger` wrote to `folder`, under its declared schemas."""
-    return Tables(lambda table: read_export(spark, f"{folder}/{table.name}.{file_format}", table, file_format))
+    return Tables(lambda table: read_export(spark, _path(folder, table, file_format), table, file_format))
 
 
 def export_ledger(spark: SparkSession, ledger: Tables, folder: str, file_format: str) -> Tables:
-    """Write the five tables to a new folder as `csv` or `json`, and stop unless each reads back with all its rows."""
+    """Write the five tables as `csv` or `json`, and stop unless each reads back with all its rows."""
+    if any(Files(spark, folder).exists(_path(folder, table, file_format)) for table in LEDGER_TABLES):
+        raise LedgerError(f"{folder} already holds a {file_format} export; choose another folder.")
     exported = open_export(spark, folder, file_format)
 
     def export(table: Table) -> None:
-        write_export(ledger[table], f"{folder}/{table.name}.{file_format}", file_format)
+        write_export(ledger[table], _path(folder, table, file_format), file_format)
         expected, found = ledger[table].count(), exported[table].count()
         if found != expected:
             raise LedgerError(f"The {file_format} export of {table.name} has {found} rows instead of {expected}.")

@@ -55,6 +55,8 @@ def merge_flags(store: Store, ledger: Tables, as_of: datetime) -> DataFrame:
 
     Flags that still hold keep their id, time and verdict; those that no longer hold leave the table.
     """
+    if FLAGS not in store:
+        return store_flags(store, ledger, as_of).withColumn("action", F.lit(flags.NEW))
     hits = fraud.apply_rules(ledger.transactions, ledger.accounts)
     action = F.col("action")
     with store.commit():

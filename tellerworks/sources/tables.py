@@ -78,6 +78,10 @@ class Tables:
     def __getitem__(self, table: Table) -> DataFrame:
         return self._read(table)
 
+    def replacing(self, table: Table, rows: DataFrame) -> "Tables":
+        """The same tables, with `rows` in the place of one."""
+        return Tables(lambda wanted: rows if wanted is table else self[wanted])
+
     def transactions_covering(self, first_day: date) -> DataFrame:
         """At least the transactions from `first_day` on. Where they are filed by month, earlier ones are not read."""
         return self._months_from(first_day) if self._months_from else self.transactions
