@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-_SMALL_BYTES_PER_CORE = 4 * 2**20
-_TASK_BYTES = 64 * 2**20
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -20,13 +19,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return input_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def over_all_cores(rows: DataFrame, *together: str) -> DataFrame:
-    """Deal a small input out to all cores before costly per-row work. A large one has enough splits already.
+def is_small(rows: DataFrame) -> bool:
+    """Whether the inputs of `rows` are too small for Spark to split them over all cores."""
+    return input_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
 
-    Rows that agree in the columns `together` go to the same task, which is only done if one task could take all.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = input_bytes(rows)
-    if size >= cores * _SMALL_BYTES_PER_CORE or (together and size >= _TASK_BYTES):
-        return rows
-    return rows.repartition(cores, *together)
+
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores before costly per-row work. A large one has enough splits already."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows

@@ -118,9 +118,13 @@ WHERE finding = 'BALANCED' AND paid.txn_type = 'DEBIT' AND received.txn_type = '
 TRANSFER_RINGS = f"""
 WITH RECURSIVE transfers AS ({_TRANSFERS}),
 links AS (SELECT payer AS here, payee AS there FROM transfers UNION SELECT payee, payer FROM transfers),
-reach(account_id, partner) AS (
-    SELECT here, here FROM links UNION SELECT account_id, there FROM reach JOIN links ON here = partner
-), members AS (SELECT account_id, min(partner) AS ring_id, count(*) AS ring_accounts FROM reach GROUP BY ALL)
+labels(account_id, ring_id) USING KEY (account_id) AS (
+    SELECT DISTINCT here, here FROM links
+    UNION ALL
+    SELECT there, min(changed.ring_id)
+    FROM labels changed JOIN links ON here = changed.account_id JOIN recurring.labels held ON there = held.account_id
+    WHERE changed.ring_id < held.ring_id GROUP BY there
+), members AS (SELECT *, count(*) OVER (PARTITION BY ring_id) AS ring_accounts FROM labels)
 FROM members JOIN (
     SELECT ring_id, sum(amount)::DECIMAL(20,2) AS ring_amount
     FROM transfers JOIN members ON account_id = payer GROUP BY ALL

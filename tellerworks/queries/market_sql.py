@@ -91,11 +91,13 @@ WHERE is_active AND list_contains(['CHECKING', 'SAVINGS'], account_type)
 """
 
 _VALUED_TRADES = f"""
-WITH history AS MATERIALIZED ({CRYPTO_HISTORY}), offered AS (
-    SELECT *, coalesce((
-        SELECT h.price FROM history h WHERE asset_class = 'CRYPTO' AND h.coin = t.symbol AND price_time <= trade_time
-        ORDER BY price_time DESC, h.fetched_at DESC, h.response_id DESC, point_number LIMIT 1), t.price) AS shown
-    FROM (FROM (SELECT DISTINCT * FROM trades) JOIN ({LATEST_PRICES}) USING (symbol)) t
+WITH history AS (
+    SELECT DISTINCT ON (coin, price_time) coin, price_time, price AS past_price FROM ({CRYPTO_HISTORY})
+    ORDER BY fetched_at DESC, response_id DESC, point_number
+), offered AS (
+    SELECT *, if(asset_class = 'CRYPTO', coalesce(past_price, price), price) AS shown
+    FROM (SELECT DISTINCT * FROM trades) JOIN ({LATEST_PRICES}) USING (symbol)
+    ASOF LEFT JOIN history ON history.coin = symbol AND trade_time >= price_time
     SEMI JOIN ({ELIGIBLE_ACCOUNTS}) USING (account_id)
     WHERE side IN ('BUY', 'SELL') AND quantity > 0
 )

@@ -22,7 +22,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from tellerworks.errors import ConcurrentWriteError, MissingTableError, SchemaError
 from tellerworks.plans.frames import literal_rows
 from tellerworks.plans.reuse import for_each
-from tellerworks.plans.sizes import over_all_cores
+from tellerworks.plans.sizes import is_small
 from tellerworks.schema import LEDGER_TABLES, TRANSACTIONS
 from tellerworks.sources.files import Files
 from tellerworks.sources.tables import Tables
@@ -180,7 +180,8 @@ class Store:
         if part is None:
             rows.write.parquet(folder)
             return _Listing(schema, {folder: None})
-        over_all_cores(rows.withColumn(_PART, part_label(part)), _PART).write.partitionBy(_PART).parquet(folder)
+        labelled = rows.withColumn(_PART, part_label(part))
+        (labelled.hint("rebalance", _PART) if is_small(rows) else labelled).write.partitionBy(_PART).parquet(folder)
         children = [child for child in self._files.names(folder) if child.startswith(f"{_PART}=")]
         return _Listing(schema, {f"{folder}/{child}": unquote(child.partition("=")[2]) for child in sorted(children)})
 
