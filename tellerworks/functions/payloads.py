@@ -60,7 +60,12 @@ def is_object(payload: Column) -> Column:
 
 def unpack(payload: Column, shape: str) -> Column:
     """Read well-formed JSON into `shape`, a type whose leaves are strings. Parts of another shape are null."""
-    return F.from_json(_quote_numerals(payload), shape, _STRICT)
+    return unpack_part(_quote_numerals(payload), shape)
+
+
+def unpack_part(part: Column, shape: str) -> Column:
+    """Read further into a nested value that `unpack` left as text."""
+    return F.from_json(part, shape, _STRICT)
 
 
 def _matches(text: str, form: str) -> str:

@@ -6,7 +6,6 @@ posted twice; a skipped trade is tried again by the next run that is offered it.
 
 from collections.abc import Collection, Sequence
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from tellerworks.operators.market.prices import Market
 from tellerworks.plans.frames import literal_rows
 from tellerworks.plans.joins import lookup, not_yet_in
 from tellerworks.plans.ordering import top
-from tellerworks.plans.reuse import checkpoint, concurrently, materialize
+from tellerworks.plans.reuse import checkpoint, concurrently
 from tellerworks.schema import ASSET_CLASSES, CRYPTO, MARKET_TABLES, RUN_LOG, STOCK, TRANSACTIONS
 from tellerworks.sources.store import Store, part_label
 from tellerworks.sources.tables import Tables
@@ -134,37 +133,32 @@ def _stages(market: Market, posted: DataFrame, noted_before: int) -> list[Stage]
     return stages
 
 
-def ingest_market(
-    store: Store, trades: DataFrame, market: Market, as_of: datetime, prices_are_new: bool = True
+def post_trades(
+    store: Store, trades: DataFrame, market: Market, as_of: datetime, note_stored_rows: bool = True
 ) -> DataFrame:
-    """Post `trades`, note old and new rows, and log the run. Returns the ledger rows added or changed.
+    """Post `trades` with their notes, note the stored rows, and log the run. Returns the rows added or changed.
 
     They are led by an `origin`, TRADE or LEDGER, and the trade's or transaction's id as `source_id`.
-    Without `prices_are_new`, the stored rows and the responses are taken to have been dealt with already.
     """
     spark, ledger = store.spark, store.tables()
     if trading.eligible_accounts(ledger.accounts, ledger.customers).isEmpty():
         raise LedgerError("No account is eligible for trades.")
 
-    new_postings = partial(_new_ledger_rows, store, trades, market, as_of)
     with store.commit():
-        store.add_column(TRANSACTIONS.name, "market_notes", "string")
-        if prices_are_new:
-            posted, noted, _ = concurrently(
-                spark,
-                new_postings,
-                lambda: fill_notes(store, market.prices, as_of),
-                lambda: set_aside(store, REJECTED_RESPONSES, market.rejects(), "response_id"),
-            )
-        else:
-            posted, noted = new_postings(), Noted(store.read(TRANSACTIONS.name).limit(0), 0)
+        posted, noted = concurrently(
+            spark,
+            lambda: _new_ledger_rows(store, trades, market, as_of),
+            lambda: fill_notes(store, market.prices, as_of) if note_stored_rows else None,
+        )
         concurrently(
             spark,
             lambda: store.append(TRANSACTIONS.name, posted.select(TRANSACTIONS.columns)),
             lambda: store.append(POSTED_TRADES, posted.select("trade_id", "transaction_id")),
-            lambda: log_stages(store, _stages(market, posted, noted.total), as_of),
+            lambda: log_stages(store, _stages(market, posted, noted.total if noted else 0), as_of),
         )
     added = posted.selectExpr("'TRADE' AS origin", "trade_id AS source_id", *TRANSACTIONS.columns)
+    if not noted:
+        return added
     return added.union(noted.rows.selectExpr("'LEDGER'", "transaction_id", *TRANSACTIONS.columns))
 
 
@@ -175,11 +169,18 @@ def posted_trades(store: Store) -> DataFrame:
     return lookup(rows, ledger.categories.drop("category_type"), "category_id", spread_by="transaction_id")
 
 
-def priced_market(feed: Tables, asset_classes: Collection[str] = ASSET_CLASSES) -> Market:
-    """The market of `feed`, with the latest prices worked out once for all the steps that use them."""
-    market = Market(feed.market_responses, feed.instruments, asset_classes)
-    market.prices = materialize(market.prices)
-    return market
+def ingest_market(
+    store: Store, feed: Tables, as_of: datetime, asset_classes: Collection[str] = ASSET_CLASSES
+) -> DataFrame:
+    """One market run over the responses and trades of `feed`. See `post_trades` for the result."""
+    market = Market(feed.market_responses, feed.instruments, asset_classes).compute()
+    with store.commit():
+        changed, _ = concurrently(
+            store.spark,
+            lambda: post_trades(store, feed.trades, market, as_of),
+            lambda: set_aside(store, REJECTED_RESPONSES, market.rejects(), "response_id"),
+        )
+    return changed
 
 
 def run_market(
@@ -191,4 +192,4 @@ def run_market(
 ) -> DataFrame:
     """Apply the responses and trades in `market_folder` to the store at `ledger_folder`."""
     feed = Tables.checked(spark, market_folder, MARKET_TABLES)
-    return ingest_market(Store(spark, ledger_folder), feed.trades, priced_market(feed, asset_classes), as_of)
+    return ingest_market(Store(spark, ledger_folder), feed, as_of, asset_classes)

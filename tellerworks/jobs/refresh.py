@@ -38,7 +38,7 @@ def run_refresh(spark: SparkSession, input_folder: str, output_folder: str, as_o
 
     stages: dict[str, Callable[[], object]] = {
         "load": load_stage,
-        "market": lambda: market.ingest_market(store, feed.trades, market.priced_market(feed), as_of),
+        "market": lambda: market.ingest_market(store, feed, as_of),
         "risk": lambda: risk.decide_loans(store, store.tables(), as_of),
         "dashboard": lambda: publish.publish(store, risk.stored_analysis(store, as_of), publish.DASHBOARD),
     }

@@ -5,13 +5,14 @@ parsed where they are read, and redeliveries are dropped afterwards from the muc
 """
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerworks.functions.payloads import ISO_INSTANT, conversion_sql, is_object, members, unpack
+from tellerworks.functions.payloads import ISO_INSTANT, conversion_sql, is_object, members, unpack, unpack_part
 from tellerworks.plans.frames import union_all, with_costly_column
+from tellerworks.plans.reuse import checkpoint
 from tellerworks.plans.sizes import over_all_cores
 
 PRICE = "decimal(18,6)"
@@ -39,15 +40,24 @@ _RESPONSE = ("response_id", "feed", "symbol", "fetched_at", "payload")
 
 @dataclass(frozen=True)
 class Parsed:
-    """A feed's responses, or the items in them, each with typed values or the `reason` it has none."""
+    """A feed's responses, or the items in them, each with typed `values` or the `reason` it has none.
+
+    `heading` lists, as SQL, the columns that identify a usable item.
+    """
 
     items: DataFrame
-    columns: tuple[str, ...]
+    heading: tuple[str, ...]
+    values: tuple[str, ...]
+
+    def computed(self) -> "Parsed":
+        """Parse now, so that taking both the usable items and the rejects does not parse twice."""
+        slim = self.items.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
+        return replace(self, items=checkpoint(slim.select(*_RESPONSE, "item_number", "reason", *self.values)))
 
     @property
     def deliveries(self) -> DataFrame:
         """The usable items, redeliveries included. Enough for an aggregate that ignores repeats."""
-        return self.items.where("reason IS NULL").selectExpr(*self.columns)
+        return self.items.where("reason IS NULL").selectExpr(*self.heading, *self.values)
 
     @property
     def usable(self) -> DataFrame:
@@ -112,34 +122,34 @@ def stock_quotes(responses: DataFrame) -> Parsed:
     values = {name: conversion_sql(text[name], "bigint" if name == "volume" else PRICE) for name in text}
     quotes = _convert(_open(responses, "quote", ["Global Quote"], _strings(QUOTE_MEMBERS.values())), values)
     figures = ("price", "price_change", "change_pct", "volume", "prev_close")
-    return Parsed(quotes, ("response_id", "symbol", "fetched_at", *figures))
+    return Parsed(quotes, ("response_id", "symbol", "fetched_at"), figures)
 
 
 def crypto_spot(responses: DataFrame) -> Parsed:
     """One spot price per response, with the currency as given."""
     opened = _open(responses, "spot", ["data"], _strings(["amount", "currency"]))
     prices = _convert(opened, {"price": conversion_sql("body.amount", PRICE), "currency": "body.currency"})
-    return Parsed(prices, ("response_id", "symbol AS coin", "fetched_at", "price", "currency"))
+    return Parsed(prices, ("response_id", "symbol AS coin", "fetched_at"), ("price", "currency"))
 
 
 def intraday_bars(responses: DataFrame, interval: str = "60min", bars: int = 20) -> Parsed:
     """The first `bars` bars of each response in document order. A malformed bar keeps its number."""
     opened = _open(responses, "intraday", [f"Time Series ({interval})"], "map<string,string>")
     items = _leading_items(opened, "map_entries(body)", bars).withColumn("payload", F.col("item.value"))
-    read = with_costly_column(items, "bar", unpack(F.col("payload"), _strings(BAR_MEMBERS.values())))
+    read = with_costly_column(items, "bar", unpack_part(F.col("payload"), _strings(BAR_MEMBERS.values())))
     prices = {name: conversion_sql(f"bar.`{member}`", PRICE) for name, member in BAR_MEMBERS.items()}
     typed = _convert(read, {"bar_time": conversion_sql("item.key", "timestamp_ntz"), **prices})
-    return Parsed(typed, ("response_id", "symbol", "item_number AS bar_number", "bar_time", *prices))
+    return Parsed(typed, ("response_id", "symbol", "item_number AS bar_number"), ("bar_time", *prices))
 
 
 def crypto_history(responses: DataFrame, points: int = 30) -> Parsed:
     """The first `points` price points of each response in array order. A malformed point keeps its number."""
     opened = _open(responses, "history", ["data", "prices"], "array<string>")
     items = _leading_items(opened, "body", points).withColumn("payload", F.col("item"))
-    read = with_costly_column(items, "point", unpack(F.col("payload"), _strings(["time", "price"])))
+    read = with_costly_column(items, "point", unpack_part(F.col("payload"), _strings(["time", "price"])))
     values = {"price_time": conversion_sql("point.time", ISO_INSTANT), "price": conversion_sql("point.price", PRICE)}
-    columns = ("response_id", "symbol AS coin", "fetched_at", "item_number AS point_number", *values)
-    return Parsed(_convert(read, values), columns)
+    heading = ("response_id", "symbol AS coin", "fetched_at", "item_number AS point_number")
+    return Parsed(_convert(read, values), heading, tuple(values))
 
 
 def company_overview(responses: DataFrame, blurb_length: int = 120) -> Parsed:
@@ -151,8 +161,9 @@ def company_overview(responses: DataFrame, blurb_length: int = 120) -> Parsed:
         "CASE WHEN members IS NULL THEN 'the payload is not a JSON object'"
         " WHEN members['Symbol'] IS NULL THEN 'the payload holds no Symbol' END"
     )
-    items = read.selectExpr("*", "int(NULL) AS item_number", f"{reason} AS reason")
-    return Parsed(items, ("response_id", "symbol", "fetched_at", *(f"{sql} AS {name}" for name, sql in facts.items())))
+    values = (f"{sql} AS {name}" for name, sql in facts.items())
+    items = read.selectExpr(*_RESPONSE, "int(NULL) AS item_number", f"{reason} AS reason", *values)
+    return Parsed(items, ("response_id", "symbol", "fetched_at"), tuple(facts))
 
 
 def feed_health(responses: DataFrame) -> DataFrame:

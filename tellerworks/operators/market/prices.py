@@ -11,6 +11,7 @@ from tellerworks.functions.dates import time_cell
 from tellerworks.operators.market import feeds
 from tellerworks.plans.frames import union_all
 from tellerworks.plans.joins import lookup
+from tellerworks.plans.reuse import for_each, materialize
 from tellerworks.schema import ASSET_CLASSES, CRYPTO, STOCK
 
 _INSTRUMENT = ["symbol", "asset_class"]
@@ -18,6 +19,9 @@ _INSTRUMENT = ["symbol", "asset_class"]
 _TICK = ["fetched_at", "response_id", "price", "price_change", "change_pct"]
 TICK_COLUMNS = [*_INSTRUMENT, *_TICK]
 
+_LIVE_FEEDS = {STOCK: feeds.stock_quotes, CRYPTO: feeds.crypto_spot}
+_HISTORY = "history"
+
 # History is exact to the second, so a cell of this width never holds more than 3,600 points.
 _HISTORY_CELL = timedelta(hours=1)
 
@@ -25,33 +29,38 @@ _HISTORY_CELL = timedelta(hours=1)
 class Market:
     """What the landed `responses` say about the `instruments` of some asset classes.
 
-    The attributes are lazy. Assign a materialized copy to one that several jobs will read.
+    Everything is lazy until `compute` is called.
     """
 
     def __init__(self, responses: DataFrame, instruments: DataFrame, asset_classes: Collection[str] = ASSET_CLASSES):
         if not asset_classes or not set(asset_classes) <= set(ASSET_CLASSES):
             raise ValueError(f"Choose one or both of {ASSET_CLASSES}, not {asset_classes}.")
-        self.responses = responses
         self.instruments = instruments
         self.asset_classes = [name for name in ASSET_CLASSES if name in asset_classes]
-
-    @cached_property
-    def _live_feeds(self) -> dict[str, feeds.Parsed]:
-        parsers = {STOCK: feeds.stock_quotes, CRYPTO: feeds.crypto_spot}
-        return {name: parsers[name](self.responses) for name in self.asset_classes}
-
-    @cached_property
-    def _history_feed(self) -> feeds.Parsed:
-        return feeds.crypto_history(self.responses)
-
-    @cached_property
+        self._feeds = {name: _LIVE_FEEDS[name](responses) for name in self.asset_classes}
+        self._feeds[_HISTORY] = feeds.crypto_history(responses.where(F.lit(CRYPTO in asset_classes)))
+
+    def compute(self, earlier: "Market | None" = None) -> "Market":
+        """Parse the responses and settle the prices now, once for all the steps that will use them.
+
+        With `earlier`, the responses add to what that market already knew.
+        """
+        spark = self.instruments.sparkSession
+        self._feeds = dict(zip(self._feeds, for_each(spark, feeds.Parsed.computed, self._feeds.values()), strict=True))
+        if earlier is not None:
+            self.prices = latest_prices(self.ticks.union(earlier.prices.select(TICK_COLUMNS)), self.instruments)
+            self.history = _latest_revisions(self.history.union(earlier.history))
+        self.prices, self.history = for_each(spark, materialize, (self.prices, self.history))
+        return self
+
+    @property
     def ticks(self) -> DataFrame:
         """Every usable stock quote and coin spot price, in one shape."""
         no_move = F.lit(None).cast(feeds.PRICE)
         lacking = {STOCK: {}, CRYPTO: {"symbol": F.col("coin"), "price_change": no_move, "change_pct": no_move}}
         return union_all(
-            feed.deliveries.withColumns({"asset_class": F.lit(name), **lacking[name]}).select(TICK_COLUMNS)
-            for name, feed in self._live_feeds.items()
+            self._feeds[name].deliveries.withColumns({"asset_class": F.lit(name), **lacking[name]}).select(TICK_COLUMNS)
+            for name in self.asset_classes
         )
 
     @cached_property
@@ -61,15 +70,18 @@ class Market:
 
     @cached_property
     def history(self) -> DataFrame:
-        """The coins' historic price points."""
-        return self._history_feed.deliveries
+        """One price for each coin and time in the histories, as most recently revised."""
+        return _latest_revisions(self._feeds[_HISTORY].deliveries)
 
     def rejects(self, with_history: bool = True) -> DataFrame:
         """The unusable responses and points of the feeds in use, with reasons."""
-        parsed = list(self._live_feeds.values())
-        if with_history and CRYPTO in self.asset_classes:
-            parsed.append(self._history_feed)
-        return union_all(feed.rejects for feed in parsed)
+        return union_all(feed.rejects for name, feed in self._feeds.items() if with_history or name != _HISTORY)
+
+
+def _latest_revisions(points: DataFrame) -> DataFrame:
+    revision = F.expr("struct(fetched_at, response_id, -point_number AS earliness, point_number, price)")
+    latest = points.groupBy("coin", "price_time").agg(F.max(revision).alias("latest"))
+    return latest.select("coin", "price_time", "latest.*").drop("earliness")
 
 
 def latest_prices(ticks: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -93,9 +105,7 @@ def market_snapshot(prices: DataFrame) -> DataFrame:
 
 def _price_hours(history: DataFrame, wanted: DataFrame) -> DataFrame:
     """Per coin and hour that has a point or is `wanted`: its `_points`, and the point `_carried` in from before."""
-    revision = F.expr("struct(fetched_at, response_id, -point_number)")
-    points = history.groupBy("coin", "price_time").agg(F.max_by("price", revision).alias("price"))
-    priced_hours = points.select(
+    priced_hours = history.select(
         F.col("coin").alias("symbol"),
         time_cell(F.col("price_time"), _HISTORY_CELL).alias("_hour"),
         F.struct("price_time", "price").alias("point"),
@@ -111,7 +121,7 @@ def _price_hours(history: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def with_historic_price(trades: DataFrame, history: DataFrame) -> DataFrame:
-    """Add `historic_price`: the symbol's last point at or before `trade_time`, as most recently revised.
+    """Add `historic_price`: the symbol's last point at or before `trade_time` in a market's `history`.
 
     This is an as-of join made into an equi-join on coin and hour. Trades are never sorted, and what they
     are joined to grows with the calendar, not with the number of trades or responses.

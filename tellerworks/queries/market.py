@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerworks.jobs import market as job
 from tellerworks.operators.market import feeds, notes, prices, trades
+from tellerworks.plans.reuse import materialize
 from tellerworks.queries.context import AS_OF, fresh_store
 from tellerworks.schema import ACCOUNTS, CATEGORIES, CRYPTO, CUSTOMERS, RUN_LOG, STOCK, TRANSACTIONS
 from tellerworks.sources.store import Store
@@ -16,7 +17,7 @@ MARKET_RUN_TABLES = (CUSTOMERS, ACCOUNTS, CATEGORIES, TRANSACTIONS, RUN_LOG)
 
 
 def _usable(spark: SparkSession, folder: str, parse: Callable[[DataFrame], feeds.Parsed]) -> DataFrame:
-    parsed = parse(Tables.in_folder(spark, folder).market_responses)
+    parsed = parse(Tables.in_folder(spark, folder).market_responses).computed()
     job.set_aside(fresh_store(spark, folder), job.REJECTED_RESPONSES, parsed.rejects, "response_id")
     return parsed.usable
 
@@ -83,16 +84,22 @@ def post_crypto_trades(spark: SparkSession, folder: str) -> DataFrame:
     return _postings(spark, folder, CRYPTO)
 
 
+def _priced(feed: Tables) -> prices.Market:
+    market = prices.Market(feed.market_responses, feed.instruments)
+    market.prices = materialize(market.prices)
+    return market
+
+
 def trade_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's stock and coin holdings at the latest prices."""
     tables = Tables.in_folder(spark, folder)
-    market = job.priced_market(tables)
+    market = _priced(tables)
     priced = trades.price_trades(tables.trades, market, trades.eligible_accounts(tables.accounts, tables.customers))
     return trades.positions(priced, market.prices)
 
 
 def _noted(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    market = job.priced_market(Tables.in_folder(spark, folder))
+    market = _priced(Tables.in_folder(spark, folder))
     return job.fill_notes(fresh_store(spark, folder, [TRANSACTIONS]), market.prices, AS_OF, (kind,)).rows
 
 

@@ -2,14 +2,17 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerworks.jobs.load import load_inbox
-from tellerworks.jobs.market import REJECTED_RESPONSES, ingest_market, priced_market, set_aside
+from tellerworks.jobs.market import REJECTED_RESPONSES, post_trades, set_aside
+from tellerworks.operators.market import notes
 from tellerworks.operators.market.prices import TICK_COLUMNS, Market, latest_prices
-from tellerworks.plans.reuse import concurrently, materialize
+from tellerworks.plans.reuse import concurrently
 from tellerworks.schema import LOAN_PAYMENTS, TRANSACTIONS
 from tellerworks.sources.store import Store
 from tellerworks.sources.tables import Tables
@@ -29,28 +32,46 @@ def start_ledger_load(inbox: DataFrame, store: Store, clock: Clock, every: str |
     return runner.start(inbox, store, "ledger_load", lambda batch: load_inbox(store, batch, clock(), targets), every)
 
 
+class _TradePoster:
+    """Posts batches of trades, remembering between them what it has learnt from the landed responses."""
+
+    def __init__(self, store: Store, market_folder: str, clock: Clock):
+        self._store, self._market_folder, self._clock = store, market_folder, clock
+        self._market: Market | None = None
+        self._files_read: set[str] = set()
+        self._noted_for: tuple | None = None
+
+    def __call__(self, trades: DataFrame) -> None:
+        as_of, market = self._clock(), self._current_market()
+        # A stored row can only become due a note through a newly priced instrument, a volatile stock or a new day.
+        priced, volatile = market.prices.agg(notes.symbol_list(F.lit(True)), F.bool_or(notes.is_volatile())).first()
+        grounds = priced, volatile, as_of.date()
+        post_trades(self._store, trades, market, as_of, note_stored_rows=grounds != self._noted_for)
+        self._noted_for = grounds
+
+    def _current_market(self) -> Market:
+        spark = self._store.spark
+        feed = Tables.in_folder(spark, self._market_folder)
+        landed = set(feed.market_responses.inputFiles()) - self._files_read
+        if landed or self._market is None:
+            responses = feed.market_responses
+            if self._files_read:
+                responses = spark.read.schema(responses.schema).parquet(*map(unquote, landed))
+            self._market = Market(responses, feed.instruments).compute(self._market)
+            set_aside(self._store, REJECTED_RESPONSES, self._market.rejects(), "response_id")
+            self._files_read |= landed
+        return self._market
+
+
 def start_market_ingest(
     trades: DataFrame, market_folder: str, store: Store, clock: Clock, every: str | None = None
 ) -> StreamingQuery:
     """Post arriving trades at the prices landed in `market_folder` so far, logging each batch.
 
-    Responses are parsed and stored transactions annotated again only when files have landed or the day has
-    turned, so the cost of most batches does not depend on the size of the ledger.
+    Each file of responses is parsed once, and the stored transactions are searched for missing notes only
+    when some can have become due. So the cost of most batches does not depend on the size of the ledger.
     """
-    market, priced_for = None, None
-
-    def apply(batch: DataFrame) -> None:
-        nonlocal market, priced_for
-        as_of, feed = clock(), Tables.in_folder(store.spark, market_folder)
-        landed = as_of.date(), {*feed.market_responses.inputFiles(), *feed.instruments.inputFiles()}
-        prices_are_new = landed != priced_for
-        if prices_are_new:
-            market = priced_market(feed)
-            market.history = materialize(market.history)
-        ingest_market(store, batch, market, as_of, prices_are_new)
-        priced_for = landed
-
-    return runner.start(trades, store, "market_ingest", apply, every)
+    return runner.start(trades, store, "market_ingest", _TradePoster(store, market_folder, clock), every)
 
 
 def start_latest_prices(

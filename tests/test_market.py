@@ -36,7 +36,7 @@ def trading_bank(spark, responses, orders=(), transactions=()):
 
 
 def run(store, tables, **mode):
-    return job.ingest_market(store, tables.trades, job.priced_market(tables, **mode), AS_OF)
+    return job.ingest_market(store, tables, AS_OF, **mode)
 
 
 def test_unusable_quotes_are_set_aside_with_reasons(spark):
@@ -82,7 +82,7 @@ def test_notes_follow_their_precedence_and_spare_untouched_months(spark, store):
     fill(store, tables)
     [january] = [folder for folder in store.folders("ledger_transactions") if folder.endswith("2026-01")]
 
-    prices = job.priced_market(tables).prices
+    prices = Market(tables.market_responses, tables.instruments).compute().prices
     assert [job.fill_notes(store, prices, AS_OF).total for _ in range(2)] == [3, 0]
     assert values(store.tables().transactions.orderBy("transaction_id"), "market_notes") == [
         "ABC live: $1250.00 (↑1.50% today)",

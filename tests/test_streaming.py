@@ -15,7 +15,7 @@ from tellerworks.streaming.runner import read_landing
 from tests.awkward import awkward_transactions
 from tests.rows import AS_OF, bag, bank, by_key, fill, frame, records, values
 from tests.test_loading import posting
-from tests.test_market import quote, trading_bank
+from tests.test_market import history, quote, spot, trading_bank
 
 
 @pytest.fixture
@@ -103,6 +103,31 @@ def test_trades_are_posted_once_at_the_prices_landed_so_far(spark, store, delive
     assert store.tables().run_log.count() == 6
 
 
+def test_a_running_stream_adds_new_responses_to_those_it_has_read(spark, store, tmp_path):
+    tables = trading_bank(spark, [], transactions=[{"merchant_name": "DEF Inc"}])
+    fill(store, tables)
+    folder, landing = tmp_path / "market data", tmp_path / "trades"
+    tables.instruments.write.parquet(str(folder / "instruments.parquet"))
+
+    def land(responses, orders):
+        frame(spark, MARKET_RESPONSES, responses).write.mode("append").parquet(str(folder / "market_responses.parquet"))
+        frame(spark, TRADES, orders).coalesce(1).write.mode("append").parquet(str(landing))
+
+    land([quote("ABC", "2"), spot("9"), history(("01T00:00:00", "5"), ("10T00:00:00", "6"))], [{"symbol": "ABC"}])
+    stream = read_landing(spark, str(landing), TRADES)
+    query = ingest.start_market_ingest(stream, str(folder), store, lambda: AS_OF, every="0 seconds")
+    try:
+        query.processAllAvailable()
+        later = [{**quote("DEF", "4"), "response_id": 4}, {**history(("10T00:00:00", "7")), "response_id": 5}]
+        orders = [{"symbol": symbol} for symbol in ("ABC", "ABC", "DEF", "XYZ")]
+        land(later, [*orders, {"symbol": "XYZ", "trade_time": "2026-06-02"}])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert by_key(market.posted_trades(store), "trade_id", "amount") == {1: 2, 2: 2, 3: 4, 4: 7, 5: 5}
+    assert store.tables().transactions.where("market_notes IS NULL").isEmpty()
+
+
 def test_an_older_or_broken_response_never_replaces_a_price(spark, deliver):
     instruments = trading_bank(spark, []).instruments
     newest = quote("ABC", "5")
