@@ -19,6 +19,7 @@ from tellerworks.functions.dates import day_list_sql, moment
 from tellerworks.functions.labels import band, first_match, labels_present
 from tellerworks.functions.money import TOTAL, percent, percent_at_most, ratio
 from tellerworks.operators.cash_flow import COMPLETED, flow_totals, summed_flows
+from tellerworks.plans.sizes import over_all_cores
 from tellerworks.schema import ACCOUNT_TYPES
 from tellerworks.sources.tables import Tables
 
@@ -273,7 +274,7 @@ def credit_score_history(ledger: Tables, score_dates: Sequence[date]) -> DataFra
     dates = F.expr(f"explode(array({day_list_sql(score_dates)}))")
 
     def seen(rows: DataFrame, condition: str) -> DataFrame:
-        return rows.withColumn("score_date", dates).where(condition)
+        return over_all_cores(rows).withColumn("score_date", dates).where(condition)
 
     scores = _scores(
         seen(ledger.customers, "true"),

@@ -158,8 +158,10 @@ def write_awkward_bank(folder: Path, seed: int = 1) -> str:
         "categories": [
             {}, {"category_name": "é"}, {"category_type": "INCOME", "category_name": "Crypto"}, {"category_name": "7"}
         ],
-        "ledger_transactions": transactions + rng.choices(transactions[:20], k=30) + [
-            {"merchant_name": "Shared", "market_notes": ""}
+        "ledger_transactions": [
+            *transactions,
+            *rng.choices(transactions[:20], k=30),
+            {"merchant_name": "Shared", "market_notes": ""},
         ],
         "loan_payments": _rows(
             rng,

@@ -11,14 +11,10 @@ from tellerworks.operators.constraints import fill_defaults, row_violations
 from tellerworks.plans.frames import literal_rows
 from tellerworks.schema import ACCOUNTS, CATEGORIES, CUSTOMERS, INBOX, LEDGER_TABLES, TRANSACTIONS
 from tellerworks.sources.store import Store
+from tests.feeds import posting
 from tests.rows import AS_OF, bag, bank, by_key, fill, frame, values
 
 
-def posting(record_id: int, account_id: int = 1, **members) -> dict:
-    payload = json.dumps({"amount": 5, "txn_type": "DEBIT", **members})
-    return {"record_id": record_id, "target_table": TRANSACTIONS.name, "account_id": account_id, "payload": payload}
-
-
 def test_every_record_is_loaded_or_quarantined_exactly_once(spark, store, monkeypatch):
     fill(store, bank(spark, [{"transaction_id": 70}], accounts=[{}]))
     # The cut-off payload is made up for the test.

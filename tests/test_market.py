@@ -1,6 +1,5 @@
 """Pricing trades, writing notes and the market run. All symbols and responses are made up for the tests."""
 
-import json
 from decimal import Decimal
 
 import pytest
@@ -10,30 +9,9 @@ from tellerworks.jobs import market as job
 from tellerworks.operators.market import feeds, trades
 from tellerworks.operators.market.prices import Market
 from tellerworks.schema import CRYPTO, MARKET_RESPONSES
+from tests.feeds import history, quote, spot, trading_bank
 from tests.rows import AS_OF, bag, bank, by_key, fill, frame, values
 
-INSTRUMENTS = [{"symbol": "ABC"}, {"symbol": "DEF"}, {"symbol": "XYZ", "asset_class": "CRYPTO"}]
-
-
-def quote(symbol: str, price: str, change_pct: str = "0") -> dict:
-    figures = {"05. price": price, "06. volume": "1", "08. previous close": "1", "09. change": "0"}
-    payload = {"Global Quote": {**figures, "10. change percent": f"{change_pct}%"}}
-    return {"feed": "quote", "symbol": symbol, "payload": json.dumps(payload)}
-
-
-def spot(price: str) -> dict:
-    return {"feed": "spot", "symbol": "XYZ", "payload": json.dumps({"data": {"amount": price, "currency": "USD"}})}
-
-
-def history(*points: tuple[str, str]) -> dict:
-    prices = [{"time": f"2026-06-{time}Z", "price": price} for time, price in points]
-    return {"feed": "history", "symbol": "XYZ", "payload": json.dumps({"data": {"prices": prices}})}
-
-
-def trading_bank(spark, responses, orders=(), transactions=()):
-    rows = {"instruments": INSTRUMENTS, "market_responses": responses, "trades": orders}
-    return bank(spark, transactions, customers=[{}], accounts=[{}], **rows)
-
 
 def run(store, tables, **mode):
     return job.ingest_market(store, tables, AS_OF, **mode)

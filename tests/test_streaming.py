@@ -13,9 +13,8 @@ from tellerworks.sources.store import Store
 from tellerworks.streaming import alerts, ingest
 from tellerworks.streaming.runner import read_landing
 from tests.awkward import awkward_transactions
+from tests.feeds import history, posting, quote, spot, trading_bank
 from tests.rows import AS_OF, bag, bank, by_key, fill, frame, records, values
-from tests.test_loading import posting
-from tests.test_market import history, quote, spot, trading_bank
 
 
 @pytest.fixture
