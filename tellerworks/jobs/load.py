@@ -50,7 +50,7 @@ def _screen(records: DataFrame, inbox: DataFrame, table: Table, stored: Tables,
     if table.unique_columns:
         rows = admission.reject_taken(materialize(rows), stored[table], table.unique_columns, "record_id")
         rows = admission.reject_repeats(rows, table.unique_columns, "record_id")
-    return checkpoint(rows.withColumn("payload", F.expr(f"if({admission.PASSED}, NULL, payload)")))
+    return checkpoint(admission.without_passed_payloads(rows))
 
 
 def load_inbox(store: Store, inbox: DataFrame, as_of: datetime, only: Sequence[Table] | None = None) -> DataFrame:

@@ -50,7 +50,8 @@ def _decide(export: DataFrame) -> dict[Table, DataFrame]:
 
     def decide(table: Table) -> None:
         rows = admission.reject_orphans(lines[table], table, migrated, "line_id")
-        lines[table] = materialize(admission.reject_repeats(rows, [table.key, *table.unique_columns], "line_id"))
+        rows = admission.reject_repeats(rows, [table.key, *table.unique_columns], "line_id")
+        lines[table] = materialize(admission.without_passed_payloads(rows))
 
     for generation in _GENERATIONS:
         for_each(spark, decide, generation)

@@ -64,6 +64,11 @@ def read_typed_rows(rows: DataFrame, table: Table) -> DataFrame:
     return _first_verdict(rows.selectExpr("*", "true AS is_readable", f"{violations} AS violations"))
 
 
+def without_passed_payloads(rows: DataFrame) -> DataFrame:
+    """Keep the payload only where it is still needed, for the quarantine."""
+    return rows.withColumn("payload", F.expr(f"if({PASSED}, NULL, payload)"))
+
+
 def _reject(rows: DataFrame, condition: str, outcome: str, reason: str) -> DataFrame:
     return rows.withColumns(
         {

@@ -10,7 +10,7 @@ from tellerworks.errors import LedgerError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# These only tune speed and housekeeping: results are the same in any session.
+# These only tune speed, memory and housekeeping: results are the same in any session.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

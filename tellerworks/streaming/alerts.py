@@ -10,7 +10,7 @@ from tellerworks.jobs.ledger import ledger_month, upsert
 from tellerworks.operators import fraud
 from tellerworks.operators.cash_flow import COMPLETED, account_months, owners
 from tellerworks.plans.joins import lookup
-from tellerworks.plans.reuse import checkpoint
+from tellerworks.plans.reuse import materialize
 from tellerworks.sources.store import Store
 from tellerworks.streaming import runner
 
@@ -125,21 +125,21 @@ def start_account_drain(
 
     Spark's state store holds the totals and hands over only those that a batch changed.
     """
+    totals = (
+        account_months(transactions.where(COMPLETED))
+        .join(owners(accounts), "account_id")
+        .select(
+            "account_id",
+            "month",
+            "customer_id",
+            "txn_count",
+            F.col("income").alias("credits"),
+            F.col("expenses").alias("debits"),
+            fraud.AccountDrain().is_drained().alias("is_drain"),
+        )
+    )
 
     def apply(changed: DataFrame) -> None:
-        totals = (
-            owners(accounts)
-            .join(checkpoint(changed), "account_id")
-            .select(
-                "account_id",
-                "month",
-                "customer_id",
-                "txn_count",
-                F.col("income").alias("credits"),
-                F.col("expenses").alias("debits"),
-                fraud.AccountDrain().is_drained().alias("is_drain"),
-            )
-        )
-        upsert(store, ACCOUNT_MONTHS, totals, ("account_id", "month"), "month")
+        upsert(store, ACCOUNT_MONTHS, materialize(changed), ("account_id", "month"), "month")
 
-    return runner.start(account_months(transactions.where(COMPLETED)), store, ACCOUNT_MONTHS, apply, every, "update")
+    return runner.start(totals, store, ACCOUNT_MONTHS, apply, every, output_mode="update")

@@ -109,7 +109,7 @@ def test_a_rule_that_now_finds_nothing_loses_its_flags(spark, store):
 
 def test_merging_keeps_verdicts_and_is_repeatable(spark, store):
     earlier = after(1, 5000, merchant_country="FR") + after(1, 9000, merchant_country="DE")
-    flags.store_flags(store, bank(spark, earlier, accounts=[{}]), START)
+    assert values(flags.merge_flags(store, bank(spark, earlier, accounts=[{}]), START), "action") == ["NEW", "NEW"]
     reviews = [{"transaction_id": 2, "is_confirmed_fraud": verdict} for verdict in (False, True, None)]
     later = bank(spark, earlier + after(1, 0, merchant_country="FR"), accounts=[{}], fraud_reviews=reviews)
     flags.record_verdicts(store, later.fraud_reviews)

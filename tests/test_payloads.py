@@ -54,6 +54,10 @@ def test_members_keep_what_was_written(spark):
     }
 
 
+def test_a_repeated_name_does_not_fail_the_job(spark):
+    assert values(texts(spark, ['{"a": 1.5, "a": 2}']).select(members(F.col("text"))["a"])) in (["1.5"], ["2"])
+
+
 CONVERSIONS = {
     "decimal(4,2)": (
         {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), "+2e1": 20, "99.994": Decimal("99.99")}

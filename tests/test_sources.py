@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tellerworks.errors import ConcurrentWriteError, MissingTableError, SchemaError
+from tellerworks.errors import ConcurrentWriteError, LedgerError, MissingTableError, SchemaError
 from tellerworks.jobs.exports import export_ledger
 from tellerworks.jobs.ledger import upsert
 from tellerworks.plans.frames import literal_rows
 from tellerworks.schema import ACCOUNTS, LEDGER_TABLES
 from tellerworks.sources.store import Store
-from tellerworks.sources.tables import check_table, read_table
+from tellerworks.sources.tables import Tables, check_table, read_table
 from tellerworks.sources.text_exports import FORMATS
 from tests.awkward import awkward_times
 from tests.rows import bag, bank, frame, values
@@ -89,6 +89,14 @@ def test_input_tables_are_checked_against_their_schemas(spark, tmp_path):
     assert values(read_table(spark, path, ACCOUNTS), "currency") == [None]
 
 
+def test_tables_can_be_given_as_frames(spark):
+    accounts = frame(spark, ACCOUNTS, [{}])
+    tables = Tables.of({"accounts": accounts})
+    assert tables.accounts is accounts
+    with pytest.raises(MissingTableError, match="customers"):
+        tables.customers.count()
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_every_value_survives_a_text_export(spark, tmp_path: Path, file_format):
     rng = random.Random(6)
@@ -107,3 +115,5 @@ def test_every_value_survives_a_text_export(spark, tmp_path: Path, file_format):
     exported = export_ledger(spark, ledger, str(tmp_path / "export"), file_format)
     for table in LEDGER_TABLES:
         assert list(bag(ledger[table]) - bag(exported[table]))[:3] == []
+    with pytest.raises(LedgerError, match="already holds"):
+        export_ledger(spark, ledger, str(tmp_path / "export"), file_format)
