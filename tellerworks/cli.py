@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
@@ -171,6 +172,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and print the head of its result. Returns the exit status."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tellerworks").setLevel(logging.INFO)
     try:
         result = args.job(build_session(), args)
     except LedgerError as error:

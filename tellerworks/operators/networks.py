@@ -17,6 +17,7 @@ from tellerworks.plans.joins import lookup
 from tellerworks.plans.reuse import for_each, materialize
 
 EDGES_PER_BLOCK = 1_000_000
+STEPS_PER_REGROUPING = 6
 
 
 def _blocks(edges: DataFrame, block_size: int) -> int:
@@ -73,35 +74,54 @@ def transfer_rings(transfers: DataFrame, block_size: int = EDGES_PER_BLOCK) -> D
     return in_rings.selectExpr("node AS account_id", "ring_id", "ring_accounts", "ring_amount")
 
 
+def _regrouped(edges: DataFrame, frontier: DataFrame, block_size: int) -> DataFrame:
+    """The edges that are still linked to the `frontier`, with their component as their `group`."""
+    members = connected_components(edges.selectExpr("payer AS a", "payee AS b"), block_size)
+    groups = members.selectExpr("node AS payer", "leader AS group")
+    live = groups.join(frontier, "payer", "left_semi").select("group").distinct()
+    live_groups = lookup(groups, live, "group", "left_semi", spread_by="payer")
+    return lookup(edges.drop("group"), live_groups, "payer", spread_by="payee")
+
+
+def _frontier(reached: DataFrame) -> DataFrame:
+    return reached.where("is_new").selectExpr("account AS payer", "hops", "source")
+
+
+def _advance(reached: DataFrame, edges: DataFrame, blocks: int, block_size: int) -> DataFrame:
+    """Pass the new labels on by at least one transfer. A label is new again only where it is strictly better."""
+    offers = (
+        lookup(edges, _frontier(reached), "payer", "left", spread_by="payee")
+        .repartitionByRange(blocks, "group", "payer", "payee")
+        .mapInArrow(partial(in_blocks, local_reach, 2 * block_size), "account long, hops int, source long")
+    )
+    return (
+        reached.withColumn("is_new", F.lit(False))
+        .unionByName(offers.withColumn("is_new", F.lit(True)))
+        .groupBy("account")
+        .agg(F.min(F.struct("hops", "source", "is_new")).alias("best"))
+        .select("account", "best.*")
+    )
+
+
 def exposure_hops(transfers: DataFrame, sources: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
     """Every account that money can have reached from the `account_id`s in `sources`.
 
     `hops` is the fewest transfers needed and `source_account_id` the lowest source that needs no more. Each
-    step passes the newly improved labels on by at least one transfer, and drops the edges into accounts
-    whose label can no longer improve.
+    step drops the edges into accounts whose label can no longer improve. What outlasts the first few steps
+    is mostly long chains; these are then gathered into blocks by component, where one step finishes them.
     """
-    edges = transfers.select("payer", "payee").distinct()
+    edges = transfers.select("payer", "payee").distinct().withColumn("group", F.lit(0))
     starts = sources.select("account_id").distinct()
     reached = starts.selectExpr("account_id AS account", "0 AS hops", "account_id AS source", "true AS is_new")
     edges, reached = for_each(starts.sparkSession, materialize, (edges, reached))
-    settled_hops = 0
+    steps = 0
     while blocks := _blocks(edges, block_size):
-        frontier = reached.where("is_new").selectExpr("account AS payer", "hops", "source")
-        offers = (
-            lookup(edges, frontier, "payer", "left", spread_by="payee")
-            .repartition(blocks)
-            .mapInArrow(partial(in_blocks, local_reach, block_size), "account long, hops int, source long")
-        )
-        reached = materialize(
-            reached.withColumn("is_new", F.lit(False))
-            .unionByName(offers.withColumn("is_new", F.lit(True)))
-            .groupBy("account")
-            .agg(F.min(F.struct("hops", "source", "is_new")).alias("best"))
-            .select("account", "best.*")
-        )
-        if blocks == 1 or reached.where("is_new").isEmpty():
+        reached = materialize(_advance(reached, edges, blocks, block_size))
+        if blocks == 1 or _frontier(reached).isEmpty():
             break
-        settled_hops += 1
-        settled = reached.where(f"hops <= {settled_hops}").selectExpr("account AS payee")
+        steps += 1
+        settled = reached.where(f"hops <= {steps}").selectExpr("account AS payee")
         edges = materialize(lookup(edges, settled, "payee", "left_anti", spread_by="payer"))
+        if steps % STEPS_PER_REGROUPING == 0:
+            edges = materialize(_regrouped(edges, _frontier(reached), block_size))
     return reached.selectExpr("account AS account_id", "hops", "source AS source_account_id")

@@ -18,9 +18,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def count(self, pattern: str) -> int:
-        """The number of paths that match a glob."""
-        return len(self._system.globStatus(self._path(pattern)) or ())
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the paths that match a glob."""
+        matches = self._system.globStatus(self._path(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def names(self, folder: str) -> list[str]:
         return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]

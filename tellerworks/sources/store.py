@@ -7,13 +7,14 @@ Nothing is ever overwritten or deleted. One job at a time may write to a store.
 """
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 from typing import Any, NamedTuple
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from tellerworks.sources.files import Files
 from tellerworks.sources.tables import Tables
 
 _PART = "part"
+_log = logging.getLogger(__name__)
 
 
 class _Listing(NamedTuple):
@@ -49,17 +51,17 @@ class Store:
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
-        self.version = self._files.count(f"{self.root}/_commits/*.json")
+        latest = self._files.last_name(f"{self.root}/_commits/*.json")
+        self.version = int(latest.removesuffix(".json")) if latest else 0
         self._listings: dict[str, _Listing] = {}
         self._marks: dict[str, Any] = {}
         self._committing = False
         if self.version:
             state = json.loads(self._files.read_text(self._commit_path(self.version)))
             self._marks = state["marks"]
-            self._listings = {
-                name: _Listing(StructType.fromJson(table["schema"]), table["folders"])
-                for name, table in state["tables"].items()
-            }
+            for name, table in state["tables"].items():
+                folders = {self._resolved(folder): label for folder, label in table["folders"].items()}
+                self._listings[name] = _Listing(StructType.fromJson(table["schema"]), folders)
 
     def __contains__(self, name: str) -> bool:
         return name in self._listings
@@ -107,6 +109,8 @@ class Store:
             yield
             if before != (self._listings, self._marks):
                 self._publish()
+                changed = [name for name in self.names() if self._listings[name] != before[0].get(name)]
+                _log.info("Published version %d of %s, changing: %s", self.version, self.root, ", ".join(changed))
         except BaseException:
             self._listings, self._marks = before
             raise
@@ -186,15 +190,19 @@ class Store:
         return _Listing(schema, {f"{folder}/{child}": unquote(child.partition("=")[2]) for child in sorted(children)})
 
     def _publish(self) -> None:
-        tables = {
-            name: {"schema": schema.jsonValue(), "folders": folders}
-            for name, (schema, folders) in self._listings.items()
-        }
+        tables = {}
+        for name, (schema, folders) in self._listings.items():
+            relative = {folder.removeprefix(f"{self.root}/"): label for folder, label in folders.items()}
+            tables[name] = {"schema": schema.jsonValue(), "folders": relative}
         state = json.dumps({"tables": tables, "marks": self._marks})
         if not self._files.create_text(self._commit_path(self.version + 1), state):
             raise ConcurrentWriteError(f"Another job changed the store at {self.root}; nothing was published.")
         self.version += 1
 
+    def _resolved(self, folder: str) -> str:
+        """A store's own folders are listed relative to it, so that it can be moved. Adopted ones are full URIs."""
+        return folder if urlsplit(folder).scheme else f"{self.root}/{folder}"
+
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"
 

@@ -10,7 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tellerworks.errors import LedgerError
 from tellerworks.schema import Table
+from tellerworks.sources.files import Files
 from tellerworks.sources.store import Store
 
 
@@ -32,7 +34,9 @@ def start(
 
     The query ends once it has caught up, unless `every` gives an interval such as `1 minute` to go on at.
     """
-    progress = f"last batch of {name}"
+    progress, saved_progress = f"last batch of {name}", f"{store.root}/_progress/{name}"
+    if store.mark(progress) is not None and not Files(store.spark, store.root).exists(saved_progress):
+        raise LedgerError(f"The stream {name} has run before, but its progress at {saved_progress} is gone.")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         applied = store.mark(progress)
@@ -44,6 +48,6 @@ def start(
             apply(batch)
             store.set_mark(progress, batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/_progress/{name}")
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", saved_progress)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.foreachBatch(apply_once).trigger(**trigger).start()

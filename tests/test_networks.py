@@ -2,9 +2,12 @@
 
 import random
 from decimal import Decimal
+from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
+from tellerworks.operators import networks
 from tellerworks.operators.networks import exposure_hops, transfer_rings
 from tellerworks.plans.frames import literal_rows
 from tests.rows import by_key
@@ -49,6 +52,16 @@ def test_hops_follow_the_money_from_the_nearest_lowest_source(spark, block_size,
     assert by_key(reached, "account_id", "hops", "source_account_id") == search(edges, sources)
 
 
+def test_a_long_scattered_chain_does_not_take_a_step_per_transfer(spark, monkeypatch):
+    accounts = random.Random(10).sample(range(5000), 1400)
+    chain, unreachable = accounts[:200], accounts[200:]
+    edges = [*pairwise(chain), *zip(unreachable[::2], unreachable[1::2], strict=True)]
+    monkeypatch.setattr(networks, "_advance", advance := Mock(wraps=networks._advance))
+    reached = exposure_hops(transfers(spark, edges), literal_rows(spark, [chain[:1]], "account_id long"), 250)
+    assert by_key(reached, "account_id", "hops", "source_account_id") == search(edges, chain[:1])
+    assert advance.call_count <= networks.STEPS_PER_REGROUPING + 1
+
+
 def test_without_transfers_only_the_sources_remain(spark):
     assert transfer_rings(transfers(spark, [])).isEmpty()
     reached = exposure_hops(transfers(spark, []), literal_rows(spark, [(4,)], "account_id long"))

@@ -1,6 +1,7 @@
 """The store, schema checks and text exports."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -39,6 +40,16 @@ def test_earlier_reads_keep_their_rows(spark, store):
     assert (sorted(values(earlier)), values(store.read("numbers"))) == ([0, 1], [5])
 
 
+def test_a_copied_store_reads_its_own_files_without_the_older_commits(spark, store, tmp_path):
+    for size in (1, 2):
+        with store.commit():
+            store.append("numbers", spark.range(size))
+    shutil.copytree(tmp_path / "store", tmp_path / "copy", ignore=shutil.ignore_patterns("*00000001.json*"))
+    copy = Store(spark, str(tmp_path / "copy"))
+    assert all(folder.startswith(copy.root) for folder in copy.folders("numbers"))
+    assert (copy.version, copy.read("numbers").count()) == (2, 3)
+
+
 def test_the_slower_of_two_writers_is_refused(spark, store):
     rival = Store(spark, store.root)
     with rival.commit():

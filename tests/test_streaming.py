@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tellerworks.errors import LedgerError
 from tellerworks.jobs import load, market
 from tellerworks.operators import fraud
 from tellerworks.operators.cash_flow import COMPLETED, account_months
@@ -75,6 +76,13 @@ def test_monthly_totals_count_every_row_once(in_two_batches):
     assert bag(totals.where("is_drain"), "account_id", "month") == bag(drained, "account_id", "flag_month")
 
 
+def test_a_stream_without_its_saved_progress_refuses_to_skip_batches(spark, store, deliver):
+    with store.commit():
+        store.set_mark("last batch of ledger_load", 3)
+    with pytest.raises(LedgerError, match="is gone"):
+        deliver(INBOX, [posting(1)], lambda stream, fresh: ingest.start_ledger_load(stream, fresh, lambda: AS_OF))
+
+
 def test_a_redelivered_record_is_loaded_once(spark, store, deliver):
     fill(store, bank(spark, accounts=[{}]))
     customer = {"record_id": 9, "target_table": "customers", "payload": "{}"}
