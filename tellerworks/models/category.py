@@ -17,7 +17,7 @@ from tellerworks.errors import MissingTableError
 from tellerworks.functions.dates import moment
 from tellerworks.models.splits import IS_TRAINING, split_by
 from tellerworks.plans.joins import with_presence
-from tellerworks.plans.sizes import over_all_cores
+from tellerworks.plans.sizes import in_few_tasks, over_all_cores
 from tellerworks.sources.store import Store
 
 WORD_SLOTS = 2**14
@@ -63,7 +63,7 @@ class CategoryModel:
             return cls(category_ids, None)
         position = F.array_position(_id_list(category_ids), F.col("label")) - 1
         learner = NaiveBayes(smoothing=0.01, probabilityCol="", rawPredictionCol="")
-        return cls(category_ids, learner.fit(_hashed(training.withColumn("label", position))))
+        return cls(category_ids, learner.fit(_hashed(in_few_tasks(training).withColumn("label", position))))
 
     def score(self, examples: DataFrame, name: str) -> DataFrame:
         """Replace the `terms` of each example by its most likely category, as the column `name`."""

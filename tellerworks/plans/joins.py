@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tellerworks.plans.frames import literal_rows
 from tellerworks.plans.reuse import materialize
-from tellerworks.plans.sizes import fits_broadcast
+from tellerworks.plans.sizes import fits_broadcast, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 ROWS_PER_SALT = 10_000
@@ -56,7 +56,7 @@ def _salted_join(
 ) -> DataFrame:
     """Join on the keys and a salt. Only the table rows of the `busy` key hashes are repeated, once per salt."""
     spark = rows.sparkSession
-    most_salts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_salts = 4 * shuffle_partitions(spark)
     needed = [(key_hash, min(size // ROWS_PER_SALT + 1, most_salts)) for key_hash, size in busy.items()]
     salts = F.broadcast(literal_rows(spark, needed, "_key_hash bigint, _salts bigint"))
 

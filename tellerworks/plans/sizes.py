@@ -1,6 +1,6 @@
 """Decisions that depend on how much data a plan reads."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
@@ -27,3 +27,18 @@ def is_small(rows: DataFrame) -> bool:
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly per-row work. A large one has enough splits already."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Read any number of splits in about one task per core, without a shuffle.
+
+    An aggregate with a large buffer, such as a sketch, emits one buffer per task. This keeps the work of
+    merging them in proportion to the cluster instead of the data.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session plans a shuffle for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
