@@ -37,9 +37,9 @@ def day_list_sql(days: Iterable[date]) -> str:
     return ", ".join(f"DATE '{day}'" for day in sorted(set(days)))
 
 
-def is_any_day(column: str, days: Collection[date]) -> Column:
-    """Whether a date column holds one of `days`."""
-    return F.expr(f"{column} IN ({day_list_sql(days)})") if days else F.lit(False)
+def day_number(time: Column | str) -> Column:
+    """Days since the start of 1970."""
+    return F.unix_date(F.to_date(time))
 
 
 def since_epoch(time: Column) -> Column:

@@ -1,6 +1,6 @@
 """Turning figures into labels: first-match ladders and messages."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from string import Formatter
 
 from pyspark.sql import Column
@@ -22,6 +22,11 @@ def band(figure: Column, floors: Iterable[tuple[float, Value]], otherwise: Value
     return first_match(*((figure >= floor, value) for floor, value in floors), otherwise=otherwise)
 
 
+def is_one_of(column: str, numbers: Collection[int]) -> Column:
+    """`isin` for a long list of integers, without a call to the JVM for each."""
+    return F.expr(f"{column} IN ({', '.join(map(str, numbers))})") if numbers else F.lit(False)
+
+
 def message(template: str, **values: Column | str | float) -> Column:
     """Fill the `{name}` slots of `template`. The message is null if any value is."""
     pieces = []

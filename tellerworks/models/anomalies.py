@@ -1,50 +1,73 @@
 """Spending that is unusual for its own account, found without labels.
 
-For each habit, a debit's surprise is minus the logarithm of the share of the account's debits that are at
-least as rare as it is. That puts all accounts on one scale: a new merchant means nothing on an account that
-rarely shops twice in one place, and a lot on one that never goes anywhere else. The surprises are added up,
-as in Fisher's method of combining tests.
+A debit gets a surprise for its amount, hour, place and merchant, each minus the logarithm of how likely the
+account was to do that. This puts all accounts on one scale: a new merchant means nothing on an account that
+rarely shops twice in one place, and a lot on one that never goes anywhere else. Where an account's record is
+short, the whole bank's habits stand in. Failed and reversed debits count too, because the attempt is the signal.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerworks.operators.cash_flow import COMPLETED_DEBIT, owners
+from tellerworks.models.fraud import HAS_TIME_OF_DAY
+from tellerworks.operators.cash_flow import owners
 from tellerworks.plans.joins import lookup
 from tellerworks.plans.ordering import number_rows
 from tellerworks.plans.reuse import checkpoint, materialize
 
-# What is compared for each habit. An unknown value is no surprise; exact midnight means an unknown hour.
+PARTS_OF_DAY = 8
+
+# What is compared for each habit. An unknown value is no surprise.
 HABITS = {
-    "hour": "if(txn_date > CAST(date(txn_date) AS timestamp_ntz), string(hour(txn_date) div 6), NULL)",
-    "place": "nullif(upper(concat_ws(', ', trim(merchant_city), trim(merchant_country))), '')",
+    "hour": f"if({HAS_TIME_OF_DAY}, string(hour(txn_date) * {PARTS_OF_DAY} div 24), NULL)",
+    "place": "upper(trim(merchant_city) || ', ' || trim(ifnull(merchant_country, '')))",
     "merchant": "upper(trim(merchant_name))",
 }
 
-# Every account starts with this many imagined debits whose log amounts have a variance of 1.
+# Every account starts with this many imagined debits of the usual spread.
 _PRIOR_DEBITS = 4
+# Log amounts are taken to vary at least this much, even in a category of fixed prices.
+_LEAST_SPREAD = 0.25
 
 
 def learn_habits(debits: DataFrame) -> DataFrame:
-    """The `surprise` of each `value` that an account has shown for each `habit`, where it is above 0."""
+    """The `surprise` of each `value` that an account has shown for each `habit`, where it is above 0.
+
+    A part of the day surprises as far as the account's other debits, smoothed toward the bank's, avoid it. A
+    place or merchant surprises if it occurs only once, and the more so the rarer new ones are on the account.
+    """
     pairs = ", ".join(f"'{habit}', {habit}" for habit in HABITS)
     shown = debits.selectExpr("account_id", f"stack({len(HABITS)}, {pairs}) AS (habit, value)").dropna()
     counts = materialize(shown.groupBy("account_id", "habit", "value").agg(F.count("*").alias("times")))
-
-    # An account with n debits has at most sqrt(2n) different counts, so this window is small for any account.
-    habit = Window.partitionBy("account_id", "habit")
-    rarity = (
-        counts.groupBy("account_id", "habit", "times")
-        .agg(F.sum("times").alias("debits"))
-        .withColumn("surprise", F.ln(F.sum("debits").over(habit) / F.sum("debits").over(habit.orderBy("times"))))
+    records = counts.groupBy("account_id", "habit").agg(F.sum("times").alias("debits"), F.count("*").alias("variety"))
+    bank_hours = (
+        counts.where("habit = 'hour'")
+        .groupBy("habit", "value")
+        .agg((F.sum("times") / F.sum(F.sum("times")).over(Window.partitionBy("habit"))).alias("bank_share"))
+    )
+    likelihood = (
+        f"CASE WHEN habit = 'hour' THEN {PARTS_OF_DAY} * (times - 1 + variety * bank_share) / (debits - 1 + variety)"
+        " WHEN times = 1 THEN variety / debits END"
+    )
+    return (
+        lookup(counts, records, ["account_id", "habit"], spread_by="value")
+        .join(F.broadcast(bank_hours), ["habit", "value"], "left")
+        .selectExpr("account_id", "habit", "value", f"-ln({likelihood}) AS surprise")
         .where("surprise > 0")
     )
-    surprises = lookup(counts, rarity, ["account_id", "habit", "times"], spread_by="value")
-    return surprises.select("account_id", "habit", "value", "surprise")
+
+
+def _with_size(debits: DataFrame) -> DataFrame:
+    """Add `size`: how many standard deviations the log amount lies above the mean of its category."""
+    norms = debits.groupBy("category").agg(
+        F.avg("log_amount").alias("norm"), F.greatest(F.stddev_pop("log_amount"), F.lit(_LEAST_SPREAD)).alias("spread")
+    )
+    compared = lookup(debits, norms, "category", spread_by="transaction_id", measure=True)
+    return compared.withColumn("size", F.expr("(log_amount - norm) / spread"))
 
 
 def _with_amount_surprise(debits: DataFrame, accounts: DataFrame) -> DataFrame:
-    """How far a log amount lies above the account's others, under a Student's t that allows for short records."""
+    """How far a `size` lies above the account's others, under a Student's t that allows for short records."""
     sizes = debits.groupBy("account_id").agg(
         F.expr("count(*) - 1 AS others"), F.avg("size").alias("mean"), F.expr("count(*) * var_pop(size) AS squares")
     )
@@ -55,17 +78,18 @@ def _with_amount_surprise(debits: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def spending_anomalies(transactions: DataFrame, accounts: DataFrame, flags: DataFrame) -> DataFrame:
-    """Every completed debit on a known account that `flags` misses, ranked from the most unusual down."""
-    debits = transactions.where(COMPLETED_DEBIT).selectExpr(
+    """Every debit on a known account that `flags` misses, ranked from the most unusual down."""
+    debits = transactions.where("txn_type = 'DEBIT'").selectExpr(
         "transaction_id",
         "account_id",
         "txn_date",
         "amount",
-        "log1p(abs(amount)) AS size",
+        "log1p(abs(amount)) AS log_amount",
+        "ifnull(string(category_id), 'none') AS category",
         *(f"{sql} AS {habit}" for habit, sql in HABITS.items()),
     )
     habits = materialize(learn_habits(debits))
-    scored = _with_amount_surprise(debits, accounts)
+    scored = _with_amount_surprise(_with_size(debits), accounts)
     for habit in HABITS:
         learnt = habits.where(f"habit = '{habit}'").selectExpr(
             "account_id", f"value AS {habit}", f"round(surprise, 4) AS {habit}_surprise"

@@ -12,11 +12,13 @@ from tellerworks.operators.flags import verdicts
 from tellerworks.plans.joins import lookup
 from tellerworks.schema import CHANNELS, HOME_COUNTRY
 
+# A time of exactly midnight means that only the day is known.
+HAS_TIME_OF_DAY = "txn_date > CAST(date(txn_date) AS timestamp_ntz)"
+
 FEATURES = {
     "is_debit": "txn_type = 'DEBIT'",
     "is_abroad": f"merchant_country != '{HOME_COUNTRY}'",
-    # A time of exactly midnight means that only the day is known.
-    "is_at_night": "hour(txn_date) < 5 AND txn_date > CAST(date(txn_date) AS timestamp_ntz)",
+    "is_at_night": f"hour(txn_date) < 5 AND {HAS_TIME_OF_DAY}",
     "was_stopped": "status IN ('FAILED', 'REVERSED')",
     "is_on_card": "account_type = 'CREDIT'",
     **{f"via_{channel.lower()}": f"channel = '{channel}'" for channel in CHANNELS},

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerworks.functions.dates import interval, interval_sql, since_epoch, time_cell
+from tellerworks.functions.labels import is_one_of
 from tellerworks.operators.cash_flow import COMPLETED
 from tellerworks.plans.frames import with_costly_column
 from tellerworks.plans.joins import busy_keys, lookup
@@ -144,9 +145,8 @@ def active_spans(activity: DataFrame, length: timedelta) -> DataFrame:
 
 def timelines(transactions: DataFrame, drawn_from: DataFrame | None = None) -> list[Timeline]:
     """Split transactions into those of ordinary accounts and, if there are any, those of very busy ones."""
-    account = F.col("account_id")
-    busy = list(busy_keys(transactions if drawn_from is None else drawn_from, account, BUSY_ACCOUNT_ROWS))
+    busy = busy_keys(transactions if drawn_from is None else drawn_from, F.col("account_id"), BUSY_ACCOUNT_ROWS)
     if not busy:
         return [_OrdinaryTimeline(transactions)]
-    is_busy = F.expr(f"account_id IN ({', '.join(map(str, busy))})")
+    is_busy = is_one_of("account_id", busy)
     return [_OrdinaryTimeline(transactions.where(~is_busy)), _BusyTimeline(transactions.where(is_busy))]

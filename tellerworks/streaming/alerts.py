@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerworks.functions.dates import interval, is_any_day, time_cell
-from tellerworks.functions.labels import first_match
+from tellerworks.functions.dates import day_number, interval, time_cell
+from tellerworks.functions.labels import first_match, is_one_of
 from tellerworks.jobs.ledger import ledger_month, upsert
 from tellerworks.operators import fraud
 from tellerworks.operators.cash_flow import COMPLETED, account_months, owners
@@ -30,18 +30,18 @@ _ALERT_DETAILS = ["account_id", "customer_id", "severity", "description"]
 def _raise_velocity_alerts(store: Store, accounts: DataFrame, batch: DataFrame) -> None:
     time = F.col("txn_date")
     dated = batch.where(time.isNotNull()).select("transaction_id", "account_id", time, "status")
-    # Parquet can skip row groups by a date, but not by a zoneless timestamp.
-    arrived = store.append(VELOCITY_HISTORY, dated.withColumn("day", F.to_date(time)), ledger_month())
+    # Parquet can skip row groups by a number, but not by a zoneless timestamp.
+    arrived = store.append(VELOCITY_HISTORY, dated.withColumn("day", day_number(time)), ledger_month())
 
     # A new row can alert rows one reach away, and their own neighbours lie one reach further.
     span = 2 * _BURST.reach
     ends = arrived.withColumn("txn_date", F.explode(F.array(time - interval(span), time + interval(span))))
-    month_of_day = dict(ends.select(F.to_date(time), ledger_month()).distinct().collect())
+    month_of_day = dict(ends.select(day_number(time), ledger_month()).distinct().collect())
     cell = time_cell(time, 2 * span)
     cells = ends.select("account_id", cell.alias("cell")).distinct()
 
     def on_those_days(name: str) -> DataFrame:
-        return store.read(name, set(month_of_day.values())).where(is_any_day("day", month_of_day))
+        return store.read(name, set(month_of_day.values())).where(is_one_of("day", month_of_day))
 
     def near_the_batch(name: str) -> DataFrame:
         rows = on_those_days(name).withColumn("cell", cell)
@@ -51,7 +51,7 @@ def _raise_velocity_alerts(store: Store, accounts: DataFrame, batch: DataFrame)
     if VELOCITY_ALERTS in store:
         hits = hits.join(near_the_batch(VELOCITY_ALERTS), "transaction_id", "left_anti")
     alerts = lookup(hits, owners(accounts), "account_id", spread_by="transaction_id", drawn_from=arrived)
-    store.append(VELOCITY_ALERTS, alerts.select(*_VELOCITY_ALERT, F.to_date(time).alias("day")))
+    store.append(VELOCITY_ALERTS, alerts.select(*_VELOCITY_ALERT, day_number(time).alias("day")))
 
 
 def velocity_alerts(store: Store) -> DataFrame:
