@@ -33,10 +33,10 @@ def verdicts(reviews: DataFrame) -> DataFrame:
 
 
 def _with_verdicts(flags: DataFrame, reviews: DataFrame) -> DataFrame:
-    # Month flags have no transaction. A stand-in key that matches nothing keeps them from meeting in one task.
-    spread = F.expr("if(transaction_id IS NULL, xxhash64(account_id, flag_month), 0)")
-    decided = verdicts(reviews).withColumn("_spread", F.expr("bigint(transaction_id IS NULL)"))
-    return flags.withColumn("_spread", spread).join(decided, ["transaction_id", "_spread"], "left")
+    # Month flags have no transaction. A salt in the key keeps them from meeting in one task.
+    flag_key = F.expr("struct(transaction_id, if(transaction_id IS NULL, xxhash64(account_id), 0) AS salt)")
+    decided = verdicts(reviews).selectExpr("struct(transaction_id, 0L AS salt) AS _key", "verdict")
+    return flags.withColumn("_key", flag_key).join(decided, "_key", "left")
 
 
 def apply_verdicts(flags: DataFrame, reviews: DataFrame) -> DataFrame:

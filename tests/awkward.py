@@ -41,7 +41,8 @@ def awkward_times() -> list:
     days = [datetime(2025, 9, 7), datetime(2025, 11, 6), datetime(2026, 1, 1), datetime(2026, 4, 1)]
     days += [datetime(2026, 4, 5), datetime(2026, 6, 1), datetime(2026, 6, 30, 18), datetime(2026, 7, 2)]
     seconds = (-600.000001, -1, 0, 0.000001, 300, 600, 600.000001, 1200, 43200, 64800)
-    return [None, None, *(day + timedelta(seconds=offset) for day in days for offset in seconds)]
+    placeholders = [None, None, datetime.min, datetime(1970, 1, 1), datetime.max]
+    return [*placeholders, *(day + timedelta(seconds=offset) for day in days for offset in seconds)]
 
 
 def awkward_transactions(rng: random.Random, count: int) -> list[dict]:
