@@ -4,7 +4,7 @@ import pytest
 
 from tellerworks.analysis import RISK_VIEWS
 from tellerworks.cli import main
-from tellerworks.jobs import load, publish, risk
+from tellerworks.jobs import flags, load, market, publish, risk
 from tellerworks.jobs.refresh import run_refresh
 from tellerworks.queries.fraud_sql import FULL_REFRESH
 from tellerworks.sources.store import Store
@@ -48,6 +48,19 @@ def test_the_risk_run_can_be_repeated_and_queried(spark, awkward_bank, tmp_path,
     assert f"|{sizes[0]['customers']} " in capsys.readouterr().out
 
 
+def test_daily_upkeep_from_the_command_line(spark, awkward_bank, tmp_path):
+    def run(command: str) -> Store:
+        assert main([*command.split(), "--store", str(tmp_path), "--as-of", AS_OF.isoformat(), "--show", "0"]) == 0
+        return Store(spark, str(tmp_path))
+
+    attached = run(f"attach --input {awkward_bank}").tables().transactions.count()
+    traded = run(f"market --input {awkward_bank} --stocks-only")
+    assert traded.tables().transactions.count() == attached + traded.read(market.POSTED_TRADES).count() > attached
+    assert not run(f"merge-flags --input {awkward_bank}").read(flags.FLAGS).where("is_reviewed").isEmpty()
+    assert "fraud_model_scores" in run(f"model fraud_model --ledger {tmp_path} --input {awkward_bank}")
+    assert bag(run("compact").tables().transactions) == bag(traded.tables().transactions)
+
+
 def test_a_missing_table_stops_the_run_with_a_clear_message(spark, tmp_path, capsys):
     assert main(["risk", "--input", str(tmp_path), "--output", str(tmp_path / "out")]) == 1
     assert "Table customers is missing" in capsys.readouterr().err
