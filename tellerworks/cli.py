@@ -38,6 +38,13 @@ _ALERT_STREAMS = {
 }
 
 
+def _zoneless(text: str) -> datetime:
+    value = datetime.fromisoformat(text)
+    if value.tzinfo:
+        raise argparse.ArgumentTypeError("ledger times have no zone; leave it out")
+    return value
+
+
 def _as_of(args: Arguments) -> datetime:
     return args.as_of or datetime.now(UTC).replace(tzinfo=None, microsecond=0)
 
@@ -124,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose)
         for folder in folders.split():
             sub.add_argument(f"--{folder}", required=True, help=_FOLDERS[folder])
-        sub.add_argument("--as-of", type=datetime.fromisoformat, help="the run's moment (default: now, in UTC)")
+        sub.add_argument("--as-of", type=_zoneless, help="the run's moment (default: now, in UTC)")
         sub.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")
         sub.set_defaults(job=job)
         return sub

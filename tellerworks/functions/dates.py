@@ -1,6 +1,6 @@
 """Calendar expressions over zoneless timestamps. None depends on the session's time zone."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 def moment(value: datetime) -> Column:
     """A zoneless timestamp literal. `F.lit` would read the value in the machine's time zone."""
-    return F.expr(f"TIMESTAMP_NTZ '{value:%Y-%m-%d %H:%M:%S.%f}'")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def interval_sql(length: timedelta) -> str:
@@ -42,14 +42,14 @@ def day_number(time: Column | str) -> Column:
     return F.unix_date(F.to_date(time))
 
 
-def since_epoch(time: Column) -> Column:
-    """The interval from the start of 1970."""
-    return time - moment(datetime(1970, 1, 1))
+def since_year_one(time: Column) -> Column:
+    """The interval from the start of the calendar. It is never negative, so cutting it always rounds down."""
+    return time - moment(datetime.min)
 
 
 def time_cell(time: Column, width: timedelta) -> Column:
     """The number of the stretch of `width` that holds `time`. Later times never get a lower number."""
-    return F.floor(since_epoch(time).cast("bigint") / width.total_seconds())
+    return F.floor(since_year_one(time).cast("bigint") / width.total_seconds())
 
 
 def whole_days(elapsed: Column) -> Column:

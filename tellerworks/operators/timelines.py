@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerworks.functions.dates import interval, interval_sql, since_epoch, time_cell
+from tellerworks.functions.dates import interval, interval_sql, since_year_one, time_cell
 from tellerworks.functions.labels import is_one_of
 from tellerworks.operators.cash_flow import COMPLETED
 from tellerworks.plans.frames import with_costly_column
@@ -32,7 +32,9 @@ class Timeline(ABC):
     def __init__(self, transactions: DataFrame):
         is_activity = F.expr(f"({COMPLETED} AND txn_date IS NOT NULL) IS TRUE")
         # Arithmetic is far cheaper on an interval than on a zoneless timestamp.
-        self._plain = transactions.withColumns({"is_activity": is_activity, "_clock": since_epoch(F.col("txn_date"))})
+        self._plain = transactions.withColumns(
+            {"is_activity": is_activity, "_clock": since_year_one(F.col("txn_date"))}
+        )
         self.rows = self._plain
 
     def _fresh_name(self) -> str:

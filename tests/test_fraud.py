@@ -42,6 +42,11 @@ def test_bursts_are_centred_on_each_row(spark, either_path):
     assert set(hits(spark, RapidBurst(), rows)) == {2, 4, 5, 6, 8, 10}
 
 
+def test_a_burst_across_the_start_of_1970_is_found(spark, either_path):
+    times = [datetime(1970, 1, 1) + timedelta(seconds=offset) for offset in (-0.9, -0.8, -0.7, 599.7, 599.8, 599.9)]
+    assert len(hits(spark, RapidBurst(), [{"txn_date": time} for time in times])) == 6
+
+
 def test_every_row_tied_after_a_long_silence_is_flagged(spark, either_path):
     sixty_days = 60 * 86400
     rows = after(1, 0, sixty_days) + after(3, 0, sixty_days + 1, sixty_days + 1) + after(3, 100, status="FAILED")
