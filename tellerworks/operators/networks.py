@@ -5,60 +5,20 @@ an account's partners. Edges are spread over tasks regardless of their ends, so
 partners is ordinary work. Every step is written to the shared folder, which keeps plans short.
 """
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerworks.functions.money import total
-from tellerworks.operators.edge_blocks import in_blocks, local_reach, local_roots
+from tellerworks.plans.components import EDGES_PER_BLOCK, block_count, connected_components
+from tellerworks.plans.edge_blocks import in_blocks, local_reach
 from tellerworks.plans.joins import lookup
 from tellerworks.plans.reuse import for_each, materialize
 
-EDGES_PER_BLOCK = 1_000_000
 STEPS_PER_REGROUPING = 6
 
 
-def _blocks(edges: DataFrame, block_size: int) -> int:
-    return math.ceil(edges.count() / block_size)
-
-
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame, spread_by: str) -> DataFrame:
-    """Replace the nodes in `column` by their leaders, where they have one."""
-    renamed = leaders.selectExpr(f"node AS {column}", "leader AS _leader")
-    matched = lookup(rows, renamed, column, "left", spread_by=spread_by)
-    return matched.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
-
-
-def connected_components(edges: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
-    """Each `node` of the undirected edges `a`-`b` with a `leader` that only its component has.
-
-    This is randomised contraction: every step draws new lots, merges each node into its neighbour with the
-    lowest lot, and goes on with the edges between the merged nodes. A constant share of the nodes is
-    expected to go each step, so even a long chain needs only logarithmically many.
-    """
-    levels: list[DataFrame] = []
-    while blocks := _blocks(edges, block_size):
-        draw = F.lit(len(levels))
-        drawn = edges.select("a", "b", F.xxhash64("a", draw).alias("a_lot"), F.xxhash64("b", draw).alias("b_lot"))
-        stars = materialize(
-            drawn.repartition(blocks).mapInArrow(partial(in_blocks, local_roots, block_size), "node long, root long")
-        )
-        leaders = stars.groupBy("node").agg(F.min_by("root", F.xxhash64("root", draw)).alias("leader"))
-        if blocks == 1:
-            levels.append(leaders)
-            break
-        levels.append(leaders := materialize(leaders))
-        merged = _relabel(stars, "root", leaders, spread_by="node").join(leaders, "node").where("leader != root")
-        edges = materialize(merged.selectExpr("least(leader, root) AS a", "greatest(leader, root) AS b").distinct())
-
-    labels = levels.pop() if levels else edges.selectExpr("a AS node", "b AS leader")
-    while levels:
-        labels = materialize(_relabel(levels.pop(), "leader", labels, spread_by="node"))
-    return labels
-
-
 def transfer_rings(transfers: DataFrame, block_size: int = EDGES_PER_BLOCK) -> DataFrame:
     """Each transferring account's ring: its lowest account id, its size and the money moved inside it."""
     ends = (F.least("payer", "payee").alias("a"), F.greatest("payer", "payee").alias("b"))
@@ -75,12 +35,14 @@ def transfer_rings(transfers: DataFrame, block_size: int = EDGES_PER_BLOCK) -> D
 
 
 def _regrouped(edges: DataFrame, frontier: DataFrame, block_size: int) -> DataFrame:
-    """The edges that are still linked to the `frontier`, with their component as their `group`."""
+    """The edges that are still linked to the `frontier`. Those of a component that fits a block share a `group`."""
     members = connected_components(edges.selectExpr("payer AS a", "payee AS b"), block_size)
     groups = members.selectExpr("node AS payer", "leader AS group")
     live = groups.join(frontier, "payer", "left_semi").select("group").distinct()
     live_groups = lookup(groups, live, "group", "left_semi", spread_by="payer")
-    return lookup(edges.drop("group"), live_groups, "payer", spread_by="payee")
+    grouped = materialize(lookup(edges.drop("group"), live_groups, "payer", spread_by="payee"))
+    sized = lookup(grouped, grouped.groupBy("group").count(), "group", spread_by="payee")
+    return sized.select("payer", "payee", F.when(F.col("count") <= block_size, F.col("group")).alias("group"))
 
 
 def _frontier(reached: DataFrame) -> DataFrame:
@@ -89,10 +51,13 @@ def _frontier(reached: DataFrame) -> DataFrame:
 
 def _advance(reached: DataFrame, edges: DataFrame, blocks: int, block_size: int) -> DataFrame:
     """Pass the new labels on by at least one transfer. A label is new again only where it is strictly better."""
+    loose_ends = (F.when(F.isnull("group"), F.col(end)) for end in ("payer", "payee"))
+    spread_labels = partial(in_blocks, local_reach, 2 * block_size, together="group")
     offers = (
         lookup(edges, _frontier(reached), "payer", "left", spread_by="payee")
-        .repartitionByRange(blocks, "group", "payer", "payee")
-        .mapInArrow(partial(in_blocks, local_reach, 2 * block_size), "account long, hops int, source long")
+        .repartitionByRange(blocks, "group", *loose_ends)
+        .sortWithinPartitions("group")
+        .mapInArrow(spread_labels, "account long, hops int, source long")
     )
     return (
         reached.withColumn("is_new", F.lit(False))
@@ -108,20 +73,20 @@ def exposure_hops(transfers: DataFrame, sources: DataFrame, block_size: int = ED
 
     `hops` is the fewest transfers needed and `source_account_id` the lowest source that needs no more. Each
     step drops the edges into accounts whose label can no longer improve. What outlasts the first few steps
-    is mostly long chains; these are then gathered into blocks by component, where one step finishes them.
+    is mostly long chains. Each component that fits a block is then kept in one, where one step settles it.
     """
-    edges = transfers.select("payer", "payee").distinct().withColumn("group", F.lit(0))
+    edges = transfers.select("payer", "payee").distinct().withColumn("group", F.lit(None).cast("long"))
     starts = sources.select("account_id").distinct()
     reached = starts.selectExpr("account_id AS account", "0 AS hops", "account_id AS source", "true AS is_new")
     edges, reached = for_each(starts.sparkSession, materialize, (edges, reached))
     steps = 0
-    while blocks := _blocks(edges, block_size):
+    while blocks := block_count(edges, block_size):
         reached = materialize(_advance(reached, edges, blocks, block_size))
-        if blocks == 1 or _frontier(reached).isEmpty():
+        if _frontier(reached).isEmpty():
             break
         steps += 1
         settled = reached.where(f"hops <= {steps}").selectExpr("account AS payee")
-        edges = materialize(lookup(edges, settled, "payee", "left_anti", spread_by="payer"))
+        edges = materialize(lookup(edges.where("group IS NULL"), settled, "payee", "left_anti", spread_by="payer"))
         if steps % STEPS_PER_REGROUPING == 0:
             edges = materialize(_regrouped(edges, _frontier(reached), block_size))
     return reached.selectExpr("account AS account_id", "hops", "source AS source_account_id")

@@ -1,7 +1,7 @@
-"""The part of the network analysis that runs inside a task, on one block of edges of bounded size.
+"""The part of graph algorithms that runs inside a task, on one block of edges of bounded size.
 
 Each function is a combiner: it draws every conclusion that its block alone allows, which saves whole
-iterations. The loops in `networks` join the blocks' conclusions and are right for any blocking.
+iterations. The loops around them join the blocks' conclusions and are right for any blocking.
 """
 
 import sys
@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Ship these functions with the task, so that executors need not have the package installed.
@@ -17,15 +18,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 
-def in_blocks(combine: Callable[[pa.Table], pa.RecordBatch], block_size: int, batches: Batches) -> Batches:
-    """Apply `combine` to a partition, about `block_size` edges at a time."""
+def in_blocks(
+    combine: Callable[[pa.Table], pa.RecordBatch], block_size: int, batches: Batches, together: str | None = None
+) -> Batches:
+    """Apply `combine` to a partition, about `block_size` edges at a time.
+
+    A run of edges with one non-null value in the column `together` is never divided.
+    """
     pending, size = [], 0
     for batch in batches:
         pending.append(batch)
         size += batch.num_rows
         if size >= block_size:
-            yield combine(pa.Table.from_batches(pending))
-            pending, size = [], 0
+            block = pa.Table.from_batches(pending)
+            size = pc.sum(pc.equal(block[together], block[together][-1]), min_count=0).as_py() if together else 0
+            pending = block.slice(len(block) - size).to_batches()
+            yield combine(block.slice(0, len(block) - size))
     if size:
         yield combine(pa.Table.from_batches(pending))
 
@@ -34,20 +42,24 @@ def _both(block: pa.Table, first: str, second: str) -> np.ndarray:
     return np.concatenate([block[first].to_numpy(), block[second].to_numpy()])
 
 
+def unite(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Add edges, as two rows of node numbers, to a forest in which each node knows the lowest of its tree."""
+    while True:
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return root
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, shortcut := root[root]):
+            root = shortcut
+
+
 def local_roots(block: pa.Table) -> pa.RecordBatch:
     """For each node of the edges `a`-`b`, the `root`: the node with the lowest lot that the block links it to."""
     nodes, first_use, ends = np.unique(_both(block, "a", "b"), return_index=True, return_inverse=True)
     by_lot = np.argsort(_both(block, "a_lot", "b_lot")[first_use], kind="stable")
     nodes, ends = nodes[by_lot], np.argsort(by_lot)[ends].reshape(2, -1)
-
-    root = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, shortcut := root[root]):
-            root = shortcut
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return pa.record_batch({"node": nodes, "root": nodes[root]})
+    return pa.record_batch({"node": nodes, "root": nodes[unite(np.arange(len(nodes)), ends)]})
 
 
 def local_reach(block: pa.Table) -> pa.RecordBatch:
