@@ -26,9 +26,13 @@ class Analysis:
     def scores(self) -> DataFrame:
         return credit.credit_scores(self.ledger, self.as_of)
 
+    @cached_property
+    def account_months(self) -> DataFrame:
+        return segments.activity_months(self.ledger.transactions)
+
     @cached_property
     def flags(self) -> DataFrame:
-        return fraud.apply_rules(self.ledger.transactions, self.ledger.accounts)
+        return fraud.apply_rules(self.ledger.transactions, self.ledger.accounts, months=self.account_months)
 
     @cached_property
     def fraud_summary(self) -> DataFrame:
@@ -40,7 +44,7 @@ class Analysis:
 
     @cached_property
     def customer_months(self) -> DataFrame:
-        return cash_flow.customer_months(self.ledger.transactions, self.ledger.accounts)
+        return cash_flow.customer_months(self.account_months, self.ledger.accounts)
 
     @cached_property
     def trends(self) -> DataFrame:
@@ -82,7 +86,7 @@ class Analysis:
 
     def _segments(self, fan_out: bool) -> DataFrame:
         ledger = self.ledger
-        return segments.customer_segments(ledger.customers, ledger.accounts, ledger.transactions, self.as_of, fan_out)
+        return segments.customer_segments(ledger.customers, ledger.accounts, self.account_months, self.as_of, fan_out)
 
     def register_views(self, names: Iterable[str] | None = None) -> None:
         """Open the named views, or all of `VIEWS`, to `spark.sql`. Earlier views of those names are replaced."""

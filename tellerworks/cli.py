@@ -9,9 +9,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerworks import schema
-from tellerworks.analysis import Analysis
 from tellerworks.errors import LedgerError
 from tellerworks.jobs import exports, flags, ledger, load, market, migrate, models, publish, refresh, risk, trends
+from tellerworks.jobs.balances import run_balance_history
+from tellerworks.jobs.compaction import compact
 from tellerworks.session import build_session
 from tellerworks.sources.store import Store, open_ledger
 from tellerworks.sources.tables import Tables
@@ -53,8 +54,21 @@ def _attach(spark: SparkSession, args: Arguments) -> None:
     ledger.attach_ledger(Store(spark, args.store), args.input)
 
 
+def _risk(spark: SparkSession, args: Arguments) -> DataFrame:
+    return risk.run_risk(spark, args.input, args.output, _as_of(args), args.rebuild)
+
+
+def _rescore(spark: SparkSession, args: Arguments) -> DataFrame:
+    return risk.run_rescore(spark, args.store, _as_of(args))
+
+
+def _check_flags(spark: SparkSession, args: Arguments) -> DataFrame:
+    store = Store(spark, args.store)
+    return flags.check_flags(store, store.tables())
+
+
 def _migrate(spark: SparkSession, args: Arguments) -> DataFrame:
-    outcomes = migrate.run_migration(spark, args.input, args.output)
+    outcomes = migrate.run_migration(spark, args.input, args.output, args.rebuild)
     return outcomes.groupBy("source_table", "outcome").count().orderBy("source_table", "outcome")
 
 
@@ -63,7 +77,7 @@ def _trends(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    ledger.compact(Store(spark, args.store))
+    compact(Store(spark, args.store))
 
 
 def _market(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -94,12 +108,12 @@ def _model(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
-    tables, store = open_ledger(spark, args.ledger), Store(spark, args.ledger)
+    analysis, store = risk.open_analysis(spark, args.ledger, _as_of(args)), Store(spark, args.ledger)
     for table in schema.LEDGER_TABLES:
-        tables[table].createOrReplaceTempView(table.name)
+        analysis.ledger[table].createOrReplaceTempView(table.name)
     for name in store.names():
         store.read(name).createOrReplaceTempView(name)
-    Analysis(tables, _as_of(args)).register_views()
+    analysis.register_views()
     return spark.sql(args.statement)
 
 
@@ -142,14 +156,21 @@ def _parser() -> argparse.ArgumentParser:
 
         command(name, purpose, f"{source} {target}", job)
 
-    timed_run("risk", "flag fraud, score customers and decide loans", "input", "output", risk.run_risk)
+    for writer in (
+        command("risk", "store a ledger, flag fraud, score customers and decide loans", "input output", _risk),
+        command("migrate", "migrate a legacy export", "input output", _migrate),
+    ):
+        writer.add_argument("--rebuild", action="store_true", help="give up the rows added to the stored ledger")
+
     timed_run("load", "load an inbox into the ledger", "inbox", "store", load.run_load)
     timed_run("reports", "publish the analyst reports", "ledger", "output", publish.run_reports)
     timed_run("dashboard", "publish the dashboard datasets", "ledger", "output", publish.run_dashboard)
+    timed_run("balances", "store twelve months of balance history", "ledger", "output", run_balance_history)
     timed_run("refresh", "run the load, market, risk and dashboard stages", "input", "output", refresh.run_refresh)
 
     command("attach", "start a store from an input folder, without copying", "input store", _attach)
-    command("migrate", "migrate a legacy export", "input output", _migrate)
+    command("rescore", "decide loans again on a stored ledger as it now stands", "store", _rescore)
+    command("check-flags", "list the stored flags that break a rule of their table", "store", _check_flags)
     command("trends", "update the stored monthly trends", "store", _trends)
     command("compact", "merge the small folders that appends leave", "store", _compact)
     command("merge-flags", "record reviews and rerun the fraud rules, keeping verdicts", "input store", _merge_flags)

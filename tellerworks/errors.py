@@ -15,3 +15,7 @@ class SchemaError(LedgerError):
 
 class ConcurrentWriteError(LedgerError):
     """Another job published to the same store first."""
+
+
+class LedgerInUseError(LedgerError):
+    """Writing the ledger anew would lose rows that were added to it since."""

@@ -22,6 +22,12 @@ def interval(length: timedelta) -> Column:
     return F.expr(interval_sql(length))
 
 
+def first_of_month(day: date, months_later: int = 0) -> date:
+    """The first day of the month that comes `months_later` than that of `day`."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months_later, 12)
+    return date(year, month + 1, 1)
+
+
 def month_start(time: Column | str) -> Column:
     """The first day of the month: a cheaper grouping key than its text."""
     return F.trunc(F.to_date(time), "month")

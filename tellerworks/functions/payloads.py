@@ -63,6 +63,14 @@ def unpack(payload: Column, shape: str) -> Column:
     return unpack_part(_quote_numerals(payload), shape)
 
 
+def with_quotes_kept_escaped(payload: Column) -> Column:
+    """The same JSON, but quotes inside strings keep their backslash when read, so no string passes for an object."""
+    escapes = {r"\\": r"\u005c", r"\u0022": r"\"", r"\"": r"\\\""}
+    for written, replacement in escapes.items():
+        payload = F.replace(payload, F.lit(written), F.lit(replacement))
+    return payload
+
+
 def unpack_part(part: Column, shape: str) -> Column:
     """Read further into a nested value that `unpack` left as text."""
     return F.from_json(part, shape, _STRICT)

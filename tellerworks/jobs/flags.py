@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerworks.operators import flags, fraud
+from tellerworks.operators.constraints import stored_violations
 from tellerworks.plans.ordering import number_rows
 from tellerworks.plans.reuse import checkpoint
+from tellerworks.schema import FRAUD_FLAGS
 from tellerworks.sources.store import Store
 from tellerworks.sources.tables import Tables
 
-FLAGS = "fraud_flags"
+FLAGS = FRAUD_FLAGS.name
 
 _RUNS = "runs of the fraud rules"
 
@@ -64,3 +66,9 @@ def merge_flags(store: Store, ledger: Tables, as_of: datetime) -> DataFrame:
         raised = _with_unused_ids(store, merged.where(action == flags.NEW))
         store.replace(FLAGS, merged.where(action == flags.KEPT).unionByName(raised).drop("action"), F.col("flag_type"))
     return merged.where(action != flags.NEW).unionByName(raised)
+
+
+def check_flags(store: Store, ledger: Tables, heading: Sequence[str] = ("flag_id",)) -> DataFrame:
+    """Every missing or disallowed value and every dangling reference in the stored flags, led by `heading`."""
+    declared = {field.name: F.col(field.name).cast(field.type) for field in FRAUD_FLAGS.fields}
+    return stored_violations(store.read(FLAGS).withColumns(declared), FRAUD_FLAGS, ledger, heading)

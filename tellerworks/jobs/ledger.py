@@ -20,6 +20,10 @@ def ledger_month() -> Column:
     return month_text("txn_date")
 
 
+def _filing(table: Table) -> Column | None:
+    return ledger_month() if table is TRANSACTIONS else None
+
+
 def _last_id_mark(table: Table) -> str:
     return f"last id of {table.name}"
 
@@ -40,10 +44,10 @@ def attach_tables(store: Store, folder: str, tables: Iterable[Table]) -> None:
         for_each(store.spark, attach, [table for table in tables if table.name not in store])
 
 
-def attach_ledger(store: Store, folder: str) -> None:
-    """Attach the five ledger tables, and the run log if the input folder has one."""
+def attach_ledger(store: Store, folder: str, tables: Iterable[Table] = LEDGER_TABLES) -> None:
+    """Attach the ledger's tables, and the run log if the input folder has one."""
     log = [RUN_LOG] if has_table(store.spark, folder, RUN_LOG) else []
-    attach_tables(store, folder, [*LEDGER_TABLES, *log])
+    attach_tables(store, folder, [*tables, *log])
 
 
 def write_table(store: Store, table: Table, rows: DataFrame) -> DataFrame:
@@ -51,7 +55,12 @@ def write_table(store: Store, table: Table, rows: DataFrame) -> DataFrame:
     with store.commit():
         store.set_mark(_last_id_mark(table), None)
         store.set_mark(_rebuilt_mark(table), store.version + 1)
-        return store.replace(table.name, rows.select(table.columns), ledger_month() if table is TRANSACTIONS else None)
+        return store.replace(table.name, rows.select(table.columns), _filing(table))
+
+
+def extend_table(store: Store, table: Table, rows: DataFrame) -> None:
+    """Add rows that have their ids already."""
+    store.append(table.name, rows.select(table.columns), _filing(table))
 
 
 def last_rebuild(store: Store, table: Table) -> int:
@@ -67,6 +76,11 @@ def last_id(store: Store, table: Table) -> int:
     return store.read(table.name).agg(F.max(table.key)).first()[0] or 0
 
 
+def has_issued_ids(store: Store, table: Table) -> bool:
+    """Whether any job has asked for new ids since `table` was last written anew."""
+    return store.mark(_last_id_mark(table)) is not None
+
+
 def claim_ids(store: Store, table: Table, count: int) -> range:
     """Reserve the next `count` ids of `table` in the current commit."""
     first = last_id(store, table) + 1
@@ -86,7 +100,7 @@ def append_rows(store: Store, table: Table, rows: DataFrame, order: str) -> Numb
     with store.commit():
         added = with_new_ids(store, table, rows, order)
         if added.total or table.name not in store:
-            store.append(table.name, added.rows.select(table.columns))
+            extend_table(store, table, added.rows)
     return added
 
 
@@ -127,18 +141,7 @@ def upsert(store: Store, name: str, rows: DataFrame, key: Sequence[str], part: s
         kept = with_null_safe_key(store.read(name, touched), key).join(replaced, "_key", "left_anti")
         rows = kept.drop("_key").unionByName(rows)
     with store.commit():
-        store.replace(name, rows.hint("rebalance", part), F.col(part), touched)
-
-
-def compact(store: Store) -> None:
-    """Merge the small folders that appends leave, part by part. Appended transactions join their months."""
-    with store.commit():
-        for name in store.names():
-            if name == TRANSACTIONS.name and None in store.parts(name):
-                store.replace(name, store.read(name, parts=()), ledger_month(), parts=())
-            for label in [label for label, folders in store.parts(name).items() if folders > 1]:
-                part, parts = (None, ()) if label is None else (F.lit(label), [label])
-                store.replace(name, store.read(name, parts).hint("rebalance"), part, parts)
+        store.replace(name, rows, F.col(part), touched)
 
 
 def table_counts(before: Tables, after: Tables, tables: Iterable[Table] = LEDGER_TABLES) -> DataFrame:

@@ -6,51 +6,39 @@ has an outcome is never looked at again, which makes redeliveries, reruns and re
 
 from collections.abc import Sequence
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerworks.jobs.ledger import with_new_ids
+from tellerworks.jobs.journals import LOAD_OUTCOMES as OUTCOMES
+from tellerworks.jobs.journals import LOAD_QUARANTINE as QUARANTINE
+from tellerworks.jobs.ledger import claim_ids, extend_table
 from tellerworks.operators import admission
 from tellerworks.plans.frames import union_all
-from tellerworks.plans.joins import not_yet_in
-from tellerworks.plans.reuse import checkpoint, for_each, materialize
+from tellerworks.plans.joins import in_id_range, not_yet_in
+from tellerworks.plans.ordering import number_rows
+from tellerworks.plans.reuse import concurrently, for_each
 from tellerworks.schema import INBOX, LEDGER_TABLES, Table
 from tellerworks.sources.store import Store
 from tellerworks.sources.tables import Tables, check_table, read_table
 
-OUTCOMES = "load_outcomes"
-QUARANTINE = "load_quarantine"
 INSERTED = "INSERTED"
 
 _OUTCOME = ["record_id", "target_table", "outcome"]
 
 
-class _Admitted(NamedTuple):
-    """One table's records: the accepted ones with their new ids, how many those are, and the rejected ones."""
-
-    table: Table
-    accepted: DataFrame
-    total: int
-    rejected: DataFrame
-
-    @property
-    def new_rows(self) -> DataFrame:
-        return self.accepted.select(self.table.columns)
-
-    @property
-    def outcomes(self) -> DataFrame:
-        return self.accepted.withColumn("outcome", F.lit(INSERTED)).selectExpr(*_OUTCOME, f"{self.table.key} AS new_id")
-
-
-def _screen(records: DataFrame, inbox: DataFrame, table: Table, stored: Tables, as_of: datetime) -> DataFrame:
-    rows = admission.read_inbox_records(records, table, as_of)
-    rows = admission.reject_orphans(rows, table, stored, "record_id", drawn_from=inbox)
-    if table.unique_columns:
-        rows = admission.reject_taken(materialize(rows), stored[table], table.unique_columns, "record_id")
-        rows = admission.reject_repeats(rows, table.unique_columns, "record_id")
-    return checkpoint(admission.without_passed_payloads(rows))
+def _admit(store: Store, stored: Tables, table: Table, records: DataFrame) -> DataFrame:
+    """Append the acceptable ones of a table's typed records. Returns all of them, with the `new_id` of those."""
+    rows = admission.reject_orphans(records, table, stored, "record_id")
+    rows = admission.reject_taken(rows, stored[table], table.unique_columns, "record_id")
+    rows = admission.reject_repeats(rows, table.unique_columns, "record_id")
+    passed = F.expr(admission.PASSED)
+    placed = number_rows(admission.without_passed_payloads(rows), [~passed, "record_id"], "place", start=0).rows
+    ids = claim_ids(store, table, placed.where(passed).count())
+    decided = placed.withColumn("new_id", F.when(passed, F.col("place") + ids.start))
+    if ids:
+        extend_table(store, table, decided.where(passed).withColumnRenamed("new_id", table.key))
+    return decided.select(*_OUTCOME, "reason", "payload", "new_id")
 
 
 def load_inbox(store: Store, inbox: DataFrame, as_of: datetime, only: Sequence[Table] | None = None) -> DataFrame:
@@ -60,31 +48,29 @@ def load_inbox(store: Store, inbox: DataFrame, as_of: datetime, only: Sequence[T
     other target are left for a later load.
     """
     stored = store.tables()
-    records = inbox.drop("received_at").distinct()
+    tables, records = LEDGER_TABLES if only is None else only, inbox.drop("received_at").distinct()
+    if only is not None:
+        records = records.where(F.col("target_table").isin([table.name for table in only]))
     if OUTCOMES in store:
         records = not_yet_in(records, store.read(OUTCOMES), "record_id", drawn_from=inbox)
-
-    def admit(table: Table) -> _Admitted:
-        screened = _screen(records.where(F.col("target_table") == table.name), inbox, table, stored, as_of)
-        accepted, count = with_new_ids(store, table, screened.where(admission.PASSED), "record_id")
-        return _Admitted(table, accepted, count, screened.where("outcome IS NOT NULL"))
+    typed, misaddressed = admission.read_inbox(records, tables, as_of)
 
     with store.commit():
-        admitted = for_each(store.spark, admit, LEDGER_TABLES if only is None else only)
-        rejected = [target.rejected for target in admitted]
-        if only is None:
-            rejected.append(admission.reject_unknown_tables(records, "target_table"))
-        quarantine = union_all(rows.select(*_OUTCOME, "reason", "payload") for rows in rejected)
-        outcomes = union_all([*(target.outcomes for target in admitted), quarantine.select(_OUTCOME)])
-        new_rows = {target.table.name: target.new_rows for target in admitted if target.total}
-        store.append_all({**new_rows, QUARANTINE: quarantine, OUTCOMES: outcomes})
+        admitted = for_each(store.spark, lambda table: _admit(store, stored, table, typed[table]), tables)
+        decided = union_all([*admitted, misaddressed])
+        concurrently(
+            store.spark,
+            lambda: store.append(QUARANTINE, decided.where("outcome IS NOT NULL").drop("new_id")),
+            lambda: store.append(OUTCOMES, decided.select(*_OUTCOME, "new_id").fillna({"outcome": INSERTED})),
+        )
     return store.read(OUTCOMES)
 
 
 def with_record_ids(store: Store, table: Table, how: str = "inner") -> DataFrame:
     """The stored rows of `table` that came from the inbox, led by their `record_id`. `left` keeps the others too."""
-    origins = store.read(OUTCOMES).where(f"target_table = '{table.name}' AND outcome = '{INSERTED}'")
-    traced = store.read(table.name).join(origins.selectExpr("record_id", f"new_id AS {table.key}"), table.key, how)
+    inserted = store.read(OUTCOMES).where(f"target_table = '{table.name}' AND outcome = '{INSERTED}'")
+    rows, origins = store.read(table.name), inserted.selectExpr("record_id", f"new_id AS {table.key}")
+    traced = (in_id_range(rows, origins, table.key) if how == "inner" else rows).join(origins, table.key, how)
     return traced.select("record_id", *table.columns)
 
 

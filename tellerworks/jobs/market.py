@@ -1,7 +1,7 @@
 """The market run: post trades to the ledger, add market notes and log each stage.
 
 Everything a run does is published in one commit. Posted trades are journalled by trade id, so none is
-posted twice; a skipped trade is tried again by the next run that is offered it.
+posted twice. A skipped trade is tried again by the next run that is offered it; posting it withdraws the skip.
 """
 
 from collections.abc import Collection, Sequence
@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 
 from tellerworks.errors import LedgerError
 from tellerworks.functions.labels import first_match
-from tellerworks.jobs.ledger import claim_ids, ensure_categories, ledger_month, with_new_ids
+from tellerworks.jobs.journals import POSTED_TRADES, SKIPPED_TRADES
+from tellerworks.jobs.ledger import claim_ids, ensure_categories, extend_table, ledger_month, with_new_ids
 from tellerworks.operators.constraints import fill_defaults
 from tellerworks.operators.market import notes
 from tellerworks.operators.market import trades as trading
 from tellerworks.operators.market.prices import Market
 from tellerworks.plans.frames import literal_rows
-from tellerworks.plans.joins import lookup, not_yet_in
+from tellerworks.plans.joins import in_id_range, lookup, not_yet_in
 from tellerworks.plans.ordering import top
 from tellerworks.plans.reuse import checkpoint, concurrently
 from tellerworks.schema import ASSET_CLASSES, CRYPTO, MARKET_TABLES, RUN_LOG, STOCK, TRANSACTIONS
-from tellerworks.sources.store import Store, part_label
+from tellerworks.sources.files import file_of_row
+from tellerworks.sources.store import Store
 from tellerworks.sources.tables import Tables
 
-POSTED_TRADES = "posted_trades"
-SKIPPED_TRADES = "skipped_trades"
 REJECTED_RESPONSES = "rejected_responses"
 
 # The run log's names for the stages.
@@ -57,17 +57,32 @@ def set_aside(store: Store, name: str, rows: DataFrame, key: str) -> None:
         store.append(name, not_yet_in(rows, store.read(name), key) if name in store else rows)
 
 
+def _withdraw_skips(store: Store, posted: DataFrame) -> None:
+    """Take the trades that are now posted out of the skipped ones, rewriting only the files that hold any."""
+    skipped = in_id_range(store.read(SKIPPED_TRADES).withColumn("file", file_of_row()), posted, "trade_id")
+    if files := [file for (file,) in skipped.join(posted, "trade_id", "left_semi").select("file").distinct().collect()]:
+        store.append(SKIPPED_TRADES, store.read_paths(SKIPPED_TRADES, files).join(posted, "trade_id", "left_anti"))
+        store.unlist(SKIPPED_TRADES, files)
+
+
 def fill_notes(store: Store, prices: DataFrame, as_of: datetime, kinds: tuple[str, ...] = notes.NOTE_KINDS) -> Noted:
-    """Write the notes that stored transactions are due, rewriting only the months that hold any."""
-    name = TRANSACTIONS.name
+    """Write the notes that stored transactions are due, rewriting only the files that hold any.
+
+    A volatility note can only fall on the day of `as_of`, so for that kind alone no other month is read.
+    """
+    name, is_due = TRANSACTIONS.name, F.col("note.kind").isin(*kinds)
     with store.commit():
         store.add_column(name, "market_notes", "string")
-        due = notes.propose_notes(store.read(name), prices, as_of).where(F.col("note.kind").isin(*kinds))
-        per_month = dict(due.groupBy(part_label(ledger_month())).count().collect())
-        if per_month:
-            proposed = notes.propose_notes(store.read(name, per_month), prices, as_of)
-            store.replace(name, notes.write_notes(proposed, kinds), ledger_month(), per_month)
-    return Noted(notes.write_notes(due.withColumn("symbol", F.col("note.symbol")), kinds), sum(per_month.values()))
+        searched, per_file = store.read(name, [f"{as_of:%Y-%m}"] if kinds == (notes.VOLATILITY,) else None), {}
+        if not searched.isLocal():
+            due = notes.propose_notes(searched.withColumn("file", file_of_row()), prices, as_of).where(is_due)
+            per_file = dict(due.groupBy("file").count().collect())
+        proposed = notes.propose_notes(store.read_paths(name, per_file), prices, as_of)
+        if per_file:
+            store.append(name, notes.write_notes(proposed, kinds), ledger_month())
+            store.unlist(name, per_file)
+    noted = notes.write_notes(proposed.where(is_due).withColumn("symbol", F.col("note.symbol")), kinds)
+    return Noted(noted, sum(per_file.values()))
 
 
 def prepare_postings(store: Store, trades: DataFrame, market: Market) -> tuple[DataFrame, DataFrame]:
@@ -90,6 +105,7 @@ def prepare_postings(store: Store, trades: DataFrame, market: Market) -> tuple[D
 
 def _new_ledger_rows(store: Store, trades: DataFrame, market: Market, as_of: datetime) -> DataFrame:
     """The postings of `trades` as complete ledger rows, already noted so that they are written only once."""
+    ledger, has_earlier_skips = store.tables(), SKIPPED_TRADES in store
     postings, skipped = prepare_postings(store, trades, market)
     complete = fill_defaults(postings, TRANSACTIONS, as_of)
     noted = notes.write_notes(notes.propose_notes(complete, market.prices, as_of, row_id="trade_id"))
@@ -98,6 +114,10 @@ def _new_ledger_rows(store: Store, trades: DataFrame, market: Market, as_of: dat
         lambda: with_new_ids(store, TRANSACTIONS, noted, "trade_id"),
         lambda: set_aside(store, SKIPPED_TRADES, skipped, "trade_id"),
     )
+    if not numbered.total and trading.eligible_accounts(ledger.accounts, ledger.customers).isEmpty():
+        raise LedgerError("No account is eligible for trades.")
+    if numbered.total and has_earlier_skips:
+        _withdraw_skips(store, numbered.rows.select("trade_id"))
     return numbered.rows
 
 
@@ -140,10 +160,7 @@ def post_trades(
 
     They are led by an `origin`, TRADE or LEDGER, and the trade's or transaction's id as `source_id`.
     """
-    spark, ledger = store.spark, store.tables()
-    if trading.eligible_accounts(ledger.accounts, ledger.customers).isEmpty():
-        raise LedgerError("No account is eligible for trades.")
-
+    spark = store.spark
     with store.commit():
         posted, noted = concurrently(
             spark,
@@ -152,7 +169,7 @@ def post_trades(
         )
         concurrently(
             spark,
-            lambda: store.append(TRANSACTIONS.name, posted.select(TRANSACTIONS.columns)),
+            lambda: extend_table(store, TRANSACTIONS, posted),
             lambda: store.append(POSTED_TRADES, posted.select("trade_id", "transaction_id")),
             lambda: log_stages(store, _stages(market, posted, noted.total if noted else 0), as_of),
         )
@@ -164,8 +181,8 @@ def post_trades(
 
 def posted_trades(store: Store) -> DataFrame:
     """The ledger rows that came from trades, with their `trade_id` and `category_name`."""
-    ledger = store.tables()
-    rows = ledger.transactions.join(store.read(POSTED_TRADES), "transaction_id")
+    ledger, journal = store.tables(), store.read(POSTED_TRADES)
+    rows = in_id_range(ledger.transactions, journal, "transaction_id").join(journal, "transaction_id")
     return lookup(rows, ledger.categories.drop("category_type"), "category_id", spread_by="transaction_id")
 
 

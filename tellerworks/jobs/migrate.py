@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerworks.errors import LedgerError
+from tellerworks.jobs.journals import start_afresh
 from tellerworks.jobs.ledger import write_table
 from tellerworks.operators import admission
 from tellerworks.plans.frames import union_all
@@ -38,24 +39,21 @@ _MONEY = {CUSTOMERS: "credit_limit", ACCOUNTS: "balance", TRANSACTIONS: "amount"
 _TEXT_TIMES = dict.fromkeys(("timestampFormat", "timestampNTZFormat"), "yyyy-MM-dd HH:mm:ss")
 
 
-def _decide(export: DataFrame) -> dict[Table, DataFrame]:
-    """Each ledger table's lines, typed and with their outcomes."""
-    spark = export.sparkSession
+def _decide(export: DataFrame) -> tuple[dict[Table, DataFrame], DataFrame]:
+    """Each ledger table's accepted lines, typed, and the quarantine. Only the rejects are written a second time."""
+    lines, unknown = admission.read_export(export)
+    accepted: dict[Table, DataFrame] = {}
+    parents = Tables(accepted.__getitem__)
 
-    def read(table: Table) -> DataFrame:
-        return materialize(admission.read_export_lines(export.where(F.col("source_table") == table.name), table))
-
-    lines = dict(zip(LEDGER_TABLES, for_each(spark, read, LEDGER_TABLES), strict=True))
-    migrated = Tables(lambda parent: lines[parent].where(admission.PASSED))
-
-    def decide(table: Table) -> None:
-        rows = admission.reject_orphans(lines[table], table, migrated, "line_id")
+    def decide(table: Table) -> DataFrame:
+        rows = admission.reject_orphans(lines[table], table, parents, "line_id")
         rows = admission.reject_repeats(rows, [table.key, *table.unique_columns], "line_id")
-        lines[table] = materialize(admission.without_passed_payloads(rows))
+        rejects = materialize(rows.where("outcome IS NOT NULL").select(unknown.columns))
+        accepted[table] = lines[table].join(rejects.select("line_id"), "line_id", "left_anti")
+        return rejects
 
-    for generation in _GENERATIONS:
-        for_each(spark, decide, generation)
-    return lines
+    rejected = [rejects for tables in _GENERATIONS for rejects in for_each(export.sparkSession, decide, tables)]
+    return accepted, union_all([*rejected, unknown]).select("line_id", "source_table", "outcome", "reason", "payload")
 
 
 def _reconcile(store: Store, export: DataFrame) -> None:
@@ -70,15 +68,19 @@ def _reconcile(store: Store, export: DataFrame) -> None:
         raise LedgerError(f"{lost.lines} lines of {lost.source_table} are unaccounted for; nothing was published.")
 
 
-def migrate_export(store: Store, export: DataFrame) -> DataFrame:
-    """Write the ledger that `export` holds, keeping its ids. Returns the outcome of every line."""
-    lines = _decide(export)
-    accepted = {table: rows.where(admission.PASSED) for table, rows in lines.items()}
-    rejected = [*lines.values(), admission.reject_unknown_tables(export, "source_table")]
-    quarantine = union_all(
-        rows.where("outcome IS NOT NULL").select("line_id", "source_table", "outcome", "reason", "payload")
-        for rows in rejected
-    )
+def migrate_export(store: Store, export: DataFrame, rebuild: bool = False) -> DataFrame:
+    """Write the ledger that `export` holds, keeping its ids. Returns the outcome of every line.
+
+    A stored ledger that has been added to is only given up with `rebuild`.
+    """
+    with store.commit():
+        start_afresh(store, rebuild)
+        _write(store, *_decide(export))
+        _reconcile(store, export)
+    return store.read(OUTCOMES)
+
+
+def _write(store: Store, accepted: Mapping[Table, DataFrame], quarantine: DataFrame) -> None:
     outcomes = [
         rows.selectExpr(
             "line_id",
@@ -89,15 +91,12 @@ def migrate_export(store: Store, export: DataFrame) -> DataFrame:
         )
         for table, rows in accepted.items()
     ]
-    with store.commit():
-        concurrently(
-            store.spark,
-            lambda: for_each(store.spark, lambda table: write_table(store, table, accepted[table]), LEDGER_TABLES),
-            lambda: store.replace(QUARANTINE, quarantine),
-            lambda: store.replace(OUTCOMES, union_all([*outcomes, quarantine.drop("reason", "payload")])),
-        )
-        _reconcile(store, export)
-    return store.read(OUTCOMES)
+    concurrently(
+        store.spark,
+        lambda: for_each(store.spark, lambda table: write_table(store, table, accepted[table]), LEDGER_TABLES),
+        lambda: store.replace(QUARANTINE, quarantine),
+        lambda: store.replace(OUTCOMES, union_all([*outcomes, quarantine.drop("reason", "payload")])),
+    )
 
 
 def as_export(loose_tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -109,6 +108,7 @@ def as_export(loose_tables: Mapping[str, DataFrame]) -> DataFrame:
     return materialize(lines.select(F.monotonically_increasing_id().alias("line_id"), "*"))
 
 
-def run_migration(spark: SparkSession, source_folder: str, target_folder: str) -> DataFrame:
+def run_migration(spark: SparkSession, source_folder: str, target_folder: str, rebuild: bool = False) -> DataFrame:
     """Migrate the export in `source_folder` to the store at `target_folder`."""
-    return migrate_export(Store(spark, target_folder), Tables.checked(spark, source_folder, [LEGACY_ROWS]).legacy_rows)
+    export = Tables.checked(spark, source_folder, [LEGACY_ROWS]).legacy_rows
+    return migrate_export(Store(spark, target_folder), export, rebuild)

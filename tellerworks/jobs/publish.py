@@ -15,7 +15,7 @@ from tellerworks.analysis import REPORT_VIEWS, Analysis
 from tellerworks.functions.money import TOTAL, total
 from tellerworks.operators import cash_flow, dashboard, reports, savings
 from tellerworks.plans.frames import union_all
-from tellerworks.plans.reuse import checkpoint, for_each
+from tellerworks.plans.reuse import checkpoint, for_each, materialize
 from tellerworks.sources.store import Store, open_ledger
 
 
@@ -77,6 +77,6 @@ def run_reports(spark: SparkSession, ledger_folder: str, output_folder: str, as_
 def run_dashboard(spark: SparkSession, ledger_folder: str, output_folder: str, as_of: datetime) -> DataFrame:
     """Publish the seven dashboard datasets, and open the trend, projection and segment views."""
     analysis = Analysis(open_ledger(spark, ledger_folder), as_of)
-    analysis.scores = checkpoint(analysis.scores)
+    analysis.scores, analysis.account_months = for_each(spark, materialize, (analysis.scores, analysis.account_months))
     analysis.register_views(REPORT_VIEWS)
     return publish(Store(spark, output_folder), analysis, DASHBOARD)

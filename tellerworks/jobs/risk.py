@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerworks.analysis import RISK_VIEWS, Analysis
-from tellerworks.jobs.flags import FLAGS, store_flags
+from tellerworks.errors import MissingTableError
+from tellerworks.jobs.flags import FLAGS, merge_flags
+from tellerworks.jobs.journals import start_afresh
 from tellerworks.jobs.ledger import write_table
 from tellerworks.plans.reuse import concurrently, for_each
 from tellerworks.schema import LEDGER_TABLES
-from tellerworks.sources.store import Store
+from tellerworks.sources.store import Store, open_ledger
 from tellerworks.sources.tables import Tables
 
 SCORES = "credit_scores"
@@ -18,15 +20,24 @@ PROFILES = "customer_profiles"
 
 
 def decide_loans(store: Store, ledger: Tables, as_of: datetime) -> None:
-    """Store fresh flags, scores and decisions in place of earlier ones."""
+    """Store fresh flags, scores and decisions. Stored flags that still hold keep their ids and verdicts."""
     analysis = Analysis(ledger, as_of)
     with store.commit():
-        analysis.flags, analysis.scores = concurrently(
-            store.spark, lambda: store_flags(store, ledger, as_of), lambda: store.replace(SCORES, analysis.scores)
+        _, analysis.scores = concurrently(
+            store.spark, lambda: merge_flags(store, ledger, as_of), lambda: store.replace(SCORES, analysis.scores)
         )
+        analysis.flags = store.read(FLAGS)
         store.replace(DECISIONS, analysis.decisions)
 
 
+def open_analysis(spark: SparkSession, folder: str, as_of: datetime) -> Analysis:
+    """The ledger in a store or input folder as it now stands. Stored flags are read, not worked out again."""
+    analysis, store = Analysis(open_ledger(spark, folder), as_of), Store(spark, folder)
+    if FLAGS in store:
+        analysis.flags = store.read(FLAGS)
+    return analysis
+
+
 def stored_analysis(store: Store, as_of: datetime) -> Analysis:
     """The stored ledger with the results that `decide_loans` left beside it."""
     analysis = Analysis(store.tables(), as_of)
@@ -34,16 +45,37 @@ def stored_analysis(store: Store, as_of: datetime) -> Analysis:
     return analysis
 
 
-def run_risk(spark: SparkSession, input_folder: str, output_folder: str, as_of: datetime) -> DataFrame:
-    """Copy the ledger to a store, decide all loans, and open the credit and risk views. Returns the decisions."""
+def run_risk(
+    spark: SparkSession, input_folder: str, output_folder: str, as_of: datetime, rebuild: bool = False
+) -> DataFrame:
+    """Copy the ledger to a store, decide all loans, and open the credit and risk views. Returns the decisions.
+
+    The copy and its flags take the place of earlier ones. A stored ledger that has been added to is only given
+    up with `rebuild`; `run_rescore` decides loans on it instead.
+    """
     ledger = Tables.checked(spark, input_folder, LEDGER_TABLES)
     store = Store(spark, output_folder)
     with store.commit():
+        start_afresh(store, rebuild)
+        store.drop(FLAGS)
         concurrently(
             spark,
             lambda: for_each(spark, lambda table: write_table(store, table, ledger[table]), LEDGER_TABLES),
             lambda: decide_loans(store, ledger, as_of),
         )
+    return _opened_decisions(store, as_of)
+
+
+def run_rescore(spark: SparkSession, store_folder: str, as_of: datetime) -> DataFrame:
+    """Decide all loans again on a stored ledger, without changing it, and open the credit and risk views."""
+    store = Store(spark, store_folder)
+    if missing := [table.name for table in LEDGER_TABLES if table.name not in store]:
+        raise MissingTableError(f"The store at {store.root} holds no ledger to score: it lacks {', '.join(missing)}.")
+    decide_loans(store, store.tables(), as_of)
+    return _opened_decisions(store, as_of)
+
+
+def _opened_decisions(store: Store, as_of: datetime) -> DataFrame:
     analysis = stored_analysis(store, as_of)
     analysis.register_views(RISK_VIEWS)
     return analysis.decisions

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerworks.jobs.ledger import last_id, last_rebuild, upsert
-from tellerworks.operators.cash_flow import customer_months, monthly_trends, summed_flows
+from tellerworks.operators.cash_flow import account_months, customer_months, monthly_trends, summed_flows
 from tellerworks.plans.frames import with_null_safe_key
 from tellerworks.plans.reuse import for_each, materialize
 from tellerworks.schema import ACCOUNTS, CUSTOMERS, TRANSACTIONS
@@ -24,13 +24,13 @@ _COVERED = "ledger covered by the monthly trends"
 
 def _added_flows(ledger: Tables, covered: dict[str, int], latest: dict[str, int]) -> DataFrame:
     is_new = F.col(TRANSACTIONS.key) > covered[TRANSACTIONS.key]
-    flows = customer_months(ledger.transactions.where(is_new), ledger.accounts)
+    flows = customer_months(account_months(ledger.transactions.where(is_new)), ledger.accounts)
     owner_keys = (ACCOUNTS.key, CUSTOMERS.key)
     if any(latest[key] != covered[key] for key in owner_keys):
         # A new account or customer can take an id that older rows already referred to.
         has_new_id = " OR ".join(f"{key} BETWEEN {covered[key] + 1} AND {latest[key]}" for key in owner_keys)
         flows = flows.unionByName(
-            customer_months(ledger.transactions.where(~is_new), ledger.accounts.where(has_new_id))
+            customer_months(account_months(ledger.transactions.where(~is_new)), ledger.accounts.where(has_new_id))
         )
     return flows
 
@@ -57,8 +57,8 @@ def refresh_trends(store: Store) -> DataFrame:
     with store.commit():
         store.set_mark(_COVERED, latest)
         if covered is None or covered["rebuild"] != latest["rebuild"]:
-            trends = monthly_trends(customer_months(ledger.transactions, ledger.accounts), ledger.customers)
-            written = store.replace(TRENDS, trends.hint("rebalance", "month"), F.col("month"))
+            months = customer_months(account_months(ledger.transactions), ledger.accounts)
+            written = store.replace(TRENDS, monthly_trends(months, ledger.customers), F.col("month"))
             return written.withColumn("action", F.lit("INSERTED"))
         added = materialize(_added_flows(ledger, covered, latest))
         changes = materialize(_changes(store.read(TRENDS), added, ledger.customers))

@@ -1,16 +1,19 @@
-"""Spending that is unusual for its own account, found without labels.
+"""Transactions that are unusual for their own account, found without labels.
 
-A debit gets a surprise for its amount, hour, place and merchant, each minus the logarithm of how likely the
+A transaction gets a surprise for its amount, hour, place and merchant, each minus the logarithm of how likely the
 account was to do that. This puts all accounts on one scale: a new merchant means nothing on an account that
-rarely shops twice in one place, and a lot on one that never goes anywhere else. Where an account's record is
-short, the whole bank's habits stand in. Failed and reversed debits count too, because the attempt is the signal.
+rarely shops twice in one place, and a lot on one that never goes anywhere else. Debits and credits each have
+their own habits. Where an account's record is short, the whole bank's stand in. Failed and reversed transactions
+count too, because the attempt is the signal.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerworks.models.fraud import HAS_TIME_OF_DAY
 from tellerworks.operators.cash_flow import owners
+from tellerworks.operators.timelines import History, Timeline
+from tellerworks.plans.frames import union_all
 from tellerworks.plans.joins import lookup
 from tellerworks.plans.ordering import number_rows
 from tellerworks.plans.reuse import checkpoint, materialize
@@ -19,97 +22,100 @@ PARTS_OF_DAY = 8
 
 # What is compared for each habit. An unknown value is no surprise.
 HABITS = {
-    "hour": f"if({HAS_TIME_OF_DAY}, string(hour(txn_date) * {PARTS_OF_DAY} div 24), NULL)",
+    "hour": f"if({HAS_TIME_OF_DAY}, hour(txn_date) * {PARTS_OF_DAY} div 24, NULL)",
     "place": "upper(trim(merchant_city) || ', ' || trim(ifnull(merchant_country, '')))",
     "merchant": "upper(trim(merchant_name))",
 }
 
-# Every account starts with this many imagined debits of the usual spread.
-_PRIOR_DEBITS = 4
+# Every account and every category starts with this many imagined transactions of the usual spread.
+_PRIOR_ROWS = 4
+# Every place and merchant of an account counts as seen this much more often.
+_SMOOTHING = 0.5
 # Log amounts are taken to vary at least this much, even in a category of fixed prices.
 _LEAST_SPREAD = 0.25
 
+_SHOWN = ("transaction_id", "account_id", "txn_date", "amount", "txn_type")
 
-def learn_habits(debits: DataFrame) -> DataFrame:
-    """The `surprise` of each `value` that an account has shown for each `habit`, where it is above 0.
 
-    A part of the day surprises as far as the account's other debits, smoothed toward the bank's, avoid it. A
-    place or merchant surprises if it occurs only once, and the more so the rarer new ones are on the account.
-    """
-    pairs = ", ".join(f"'{habit}', {habit}" for habit in HABITS)
-    shown = debits.selectExpr("account_id", f"stack({len(HABITS)}, {pairs}) AS (habit, value)").dropna()
-    counts = materialize(shown.groupBy("account_id", "habit", "value").agg(F.count("*").alias("times")))
-    records = counts.groupBy("account_id", "habit").agg(F.sum("times").alias("debits"), F.count("*").alias("variety"))
-    bank_hours = (
-        counts.where("habit = 'hour'")
-        .groupBy("habit", "value")
-        .agg((F.sum("times") / F.sum(F.sum("times")).over(Window.partitionBy("habit"))).alias("bank_share"))
-    )
-    likelihood = (
-        f"CASE WHEN habit = 'hour' THEN {PARTS_OF_DAY} * (times - 1 + variety * bank_share) / (debits - 1 + variety)"
-        " WHEN times = 1 THEN variety / debits END"
+def spending_anomalies(transactions: DataFrame, accounts: DataFrame, flags: DataFrame) -> DataFrame:
+    """Every transaction on a known account that `flags` misses, ranked from the most unusual down."""
+    described = transactions.selectExpr(
+        *_SHOWN,
+        "status",
+        "log1p(abs(amount)) AS log_amount",
+        "ifnull(string(category_id), 'none') AS category",
+        *(f"{sql} AS {habit}" for habit, sql in HABITS.items()),
     )
-    return (
-        lookup(counts, records, ["account_id", "habit"], spread_by="value")
-        .join(F.broadcast(bank_hours), ["habit", "value"], "left")
-        .selectExpr("account_id", "habit", "value", f"-ln({likelihood}) AS surprise")
-        .where("surprise > 0")
+    history = History(_against_the_bank(described), drawn_from=transactions)
+    scored = union_all(map(_with_surprises, history.timelines))
+    owned = lookup(scored, owners(accounts), "account_id", spread_by="transaction_id", busy=history.busy_accounts)
+
+    surprises = {reason: f"{reason}_surprise" for reason in ("amount", *HABITS)}
+    reasons = ", ".join(f"struct({column} AS surprise, '{reason}' AS reason)" for reason, column in surprises.items())
+    missed = owned.join(flags.select("transaction_id").dropna(), "transaction_id", "left_anti").selectExpr(
+        *_SHOWN,
+        "customer_id",
+        *surprises.values(),
+        f"round({' + '.join(surprises.values())}, 4) AS anomaly_score",
+        f"greatest({reasons}).reason AS main_reason",
     )
+    return number_rows(checkpoint(missed), [F.desc("anomaly_score"), "transaction_id"], "anomaly_rank").rows
 
 
-def _with_size(debits: DataFrame) -> DataFrame:
-    """Add `size`: how many standard deviations the log amount lies above the mean of its category."""
-    norms = debits.groupBy("category").agg(
-        F.avg("log_amount").alias("norm"), F.greatest(F.stddev_pop("log_amount"), F.lit(_LEAST_SPREAD)).alias("spread")
+def _against_the_bank(rows: DataFrame) -> DataFrame:
+    """Add `size`, the log amount in standard deviations of its category, and the `bank_share` of the hour."""
+    cells = materialize(
+        rows.groupBy("txn_type", "category", "hour").agg(
+            F.expr("count(*) AS n"), F.expr("sum(log_amount) AS logs"), F.expr("sum(pow(log_amount, 2)) AS squares")
+        )
     )
-    compared = lookup(debits, norms, "category", spread_by="transaction_id", measure=True)
-    return compared.withColumn("size", F.expr("(log_amount - norm) / spread"))
+    count = F.sum("n")
+    mean = F.sum("logs") / count
+    variance = F.greatest(F.sum("squares") / count - mean**2, F.lit(0))
 
+    def steadied(figure: Column) -> Column:
+        return (count * figure + _PRIOR_ROWS * cells.agg(figure).scalar()) / (count + _PRIOR_ROWS)
 
-def _with_amount_surprise(debits: DataFrame, accounts: DataFrame) -> DataFrame:
-    """How far a `size` lies above the account's others, under a Student's t that allows for short records."""
-    sizes = debits.groupBy("account_id").agg(
-        F.expr("count(*) - 1 AS others"), F.avg("size").alias("mean"), F.expr("count(*) * var_pop(size) AS squares")
+    norms = cells.groupBy("txn_type", "category").agg(
+        steadied(mean).alias("norm"), F.greatest(F.sqrt(steadied(variance)), F.lit(_LEAST_SPREAD)).alias("spread")
+    )
+    share = count / F.sum(count).over(Window.partitionBy("txn_type"))
+    hours = cells.dropna(subset="hour").groupBy("txn_type", "hour").agg(share.alias("bank_share"))
+    return (
+        lookup(rows, norms, ["txn_type", "category"], spread_by="transaction_id")
+        .join(F.broadcast(hours), ["txn_type", "hour"], "left")
+        .selectExpr(*_SHOWN, "status", *HABITS, "bank_share", "(log_amount - norm) / spread AS size")
     )
-    own_square = "zeroifnull(try_divide(pow(size - mean, 2) * (others + 1), others))"
-    surprise = f"(others + {_PRIOR_DEBITS}) / 2 * log1p({own_square} / (squares - {own_square} + {_PRIOR_DEBITS}))"
-    compared = lookup(debits, sizes.join(owners(accounts), "account_id"), "account_id", spread_by="transaction_id")
-    return compared.withColumn("amount_surprise", F.expr(f"if(size > mean, round({surprise}, 4), 0)"))
 
 
-def spending_anomalies(transactions: DataFrame, accounts: DataFrame, flags: DataFrame) -> DataFrame:
-    """Every debit on a known account that `flags` misses, ranked from the most unusual down."""
-    debits = transactions.where("txn_type = 'DEBIT'").selectExpr(
-        "transaction_id",
-        "account_id",
-        "txn_date",
-        "amount",
-        "log1p(abs(amount)) AS log_amount",
-        "ifnull(string(category_id), 'none') AS category",
-        *(f"{sql} AS {habit}" for habit, sql in HABITS.items()),
-    )
-    habits = materialize(learn_habits(debits))
-    scored = _with_amount_surprise(_with_size(debits), accounts)
-    for habit in HABITS:
-        learnt = habits.where(f"habit = '{habit}'").selectExpr(
-            "account_id", f"value AS {habit}", f"round(surprise, 4) AS {habit}_surprise"
-        )
-        scored = lookup(scored, learnt, ["account_id", habit], "left", spread_by="transaction_id", drawn_from=debits)
+def _with_surprises(timeline: Timeline) -> DataFrame:
+    surprises = {"amount": _amount_surprise(timeline)}
+    uses = {habit: timeline.totals(F.count(habit), per=["txn_type", habit])[0] for habit in HABITS}
+    timeline = timeline.where()
+    measures = [measure for habit in HABITS for measure in (F.count(habit), F.sum(F.try_divide(F.lit(1), uses[habit])))]
+    totals = timeline.totals(*measures, per=["txn_type"])
+    for (habit, times), known, variety in zip(uses.items(), totals[::2], totals[1::2], strict=True):
+        surprises[habit] = F.when(F.isnotnull(habit), -F.ln(_likelihood(habit, times, known, variety)))
+    rounded = (F.round(F.greatest(value, F.lit(0)), 4).alias(f"{name}_surprise") for name, value in surprises.items())
+    return timeline.rows.select(*_SHOWN, *rounded)
 
-    surprises = {reason: f"{reason}_surprise" for reason in ("amount", *HABITS)}
-    reasons = ", ".join(f"struct({column} AS surprise, '{reason}' AS reason)" for reason, column in surprises.items())
-    missed = (
-        scored.join(flags.select("transaction_id").dropna(), "transaction_id", "left_anti")
-        .fillna(0.0, list(surprises.values()))
-        .selectExpr(
-            "transaction_id",
-            "account_id",
-            "customer_id",
-            "txn_date",
-            "amount",
-            *surprises.values(),
-            f"round({' + '.join(surprises.values())}, 4) AS anomaly_score",
-            f"greatest({reasons}).reason AS main_reason",
-        )
-    )
-    return number_rows(checkpoint(missed), [F.desc("anomaly_score"), "transaction_id"], "anomaly_rank").rows
+
+def _likelihood(habit: str, times: Column, known: Column, variety: Column) -> Column:
+    """The smoothed share of a value among an account's `known` ones, as a multiple of an even share.
+
+    Hours are smoothed toward the bank's. For places and merchants, even means over the account's own `variety`.
+    """
+    if habit == "hour":
+        return PARTS_OF_DAY * (times - 1 + variety * F.col("bank_share")) / (known - 1 + variety)
+    return variety * (times + _SMOOTHING) / (known + variety * _SMOOTHING)
+
+
+def _amount_surprise(timeline: Timeline) -> Column:
+    """How far a `size` lies above the account's others, under a Student's t that allows for short records."""
+    size = F.col("size")
+    count, sizes, squares = timeline.totals(F.count("*"), F.sum(size), F.sum(size**2), per=["txn_type"])
+    # The row itself gives way to an imagined one of the bank's usual size, which is zero.
+    expected = (sizes - size) / count
+    scatter = squares - size**2 - count * expected**2 + _PRIOR_ROWS
+    excess = (size - expected) ** 2 * count / (count + 1)
+    return F.when(size > expected, (count - 1 + _PRIOR_ROWS) / 2 * F.log1p(excess / scatter))

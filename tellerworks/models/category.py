@@ -17,7 +17,7 @@ from tellerworks.errors import MissingTableError
 from tellerworks.functions.dates import moment
 from tellerworks.models.splits import IS_TRAINING, split_by
 from tellerworks.plans.joins import with_presence
-from tellerworks.plans.sizes import in_few_tasks, over_all_cores
+from tellerworks.plans.sizes import in_large_tasks, over_all_cores
 from tellerworks.sources.store import Store
 
 WORD_SLOTS = 2**14
@@ -63,7 +63,7 @@ class CategoryModel:
             return cls(category_ids, None)
         position = F.array_position(_id_list(category_ids), F.col("label")) - 1
         learner = NaiveBayes(smoothing=0.01, probabilityCol="", rawPredictionCol="")
-        return cls(category_ids, learner.fit(_hashed(in_few_tasks(training).withColumn("label", position))))
+        return cls(category_ids, learner.fit(_hashed(in_large_tasks(training).withColumn("label", position))))
 
     def score(self, examples: DataFrame, name: str) -> DataFrame:
         """Replace the `terms` of each example by its most likely category, as the column `name`."""
@@ -78,7 +78,8 @@ class CategoryModel:
         """Store the model under `name`, in place of an earlier one."""
         folder = None
         if self.classifier is not None:
-            self.classifier.save(folder := store.new_folder(name))
+            self.classifier.save(path := store.new_folder(name))
+            folder = store.relative(path)
         with store.commit():
             store.set_mark(name, {"category_ids": list(self.category_ids), "classifier": folder})
 
@@ -88,4 +89,5 @@ class CategoryModel:
         saved = store.mark(name)
         if saved is None:
             raise MissingTableError(f"No model {name} has been saved in the store at {store.root}.")
-        return cls(saved["category_ids"], saved["classifier"] and NaiveBayesModel.load(saved["classifier"]))
+        folder = saved["classifier"]
+        return cls(saved["category_ids"], folder and NaiveBayesModel.load(store.resolved(folder)))

@@ -4,13 +4,24 @@ Rows pass a series of tests. The first that a row fails sets its `outcome` and `
 leave it alone, so a rejected row never blocks a valid one. Both stay null for a row that passes all.
 """
 
+from collections.abc import Iterable, Mapping
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerworks.operators.constraints import ALLOWED, NOT_NULL, TYPE, value_sql, violations_sql, with_members
+from tellerworks.operators.constraints import (
+    ALLOWED,
+    NOT_NULL,
+    TYPE,
+    per_table_sql,
+    value_sql,
+    violations_sql,
+    with_members,
+)
 from tellerworks.plans.joins import lookup, with_presence
+from tellerworks.plans.reuse import materialize_by
 from tellerworks.schema import LEDGER_TABLES, Table
 from tellerworks.sources.tables import Tables
 
@@ -18,6 +29,13 @@ UNREADABLE, INVALID, TOO_LONG, ORPHAN, DUPLICATE = "UNREADABLE", "INVALID", "TOO
 PASSED = "outcome IS NULL"
 
 
+class _Reading(NamedTuple):
+    """How to read a payload as a row of one table: SQL for each of its columns, and for the rules it breaks."""
+
+    values: list[str]
+    violations: str
+
+
 def _first_verdict(rows: DataFrame) -> DataFrame:
     """Turn `is_readable` and `violations` into an outcome and a reason."""
     outcome = (
@@ -28,34 +46,53 @@ def _first_verdict(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("* EXCEPT (is_readable, violations)", f"{outcome} AS outcome", f"{reason} AS reason")
 
 
-def read_inbox_records(records: DataFrame, table: Table, as_of: datetime) -> DataFrame:
-    """Inbox records for `table` as its typed columns, with defaults filled and column rules tested.
-
-    The references come from the record's own id columns, and the row has no id of its own yet.
-    """
-    fields = table.fields[1:]
-    typed = with_members(records).selectExpr(
-        "record_id",
-        "target_table",
-        "payload",
-        *(field.name if field.parent else f"{value_sql(field, as_of)} AS {field.name}" for field in fields),
-        "members IS NOT NULL AS is_readable",
-        f"{violations_sql(fields, typed=table.references)} AS violations",
+def _read_once(
+    rows: DataFrame, row_id: str, table_column: str, readings: Mapping[Table, _Reading]
+) -> tuple[dict[Table, DataFrame], DataFrame]:
+    """Parse all payloads in one pass. Returns the typed rows of each table, and as rejects those of any other."""
+    heading = [row_id, table_column, "payload"]
+    typed = (
+        f"if({table_column} = '{table.name}', struct({', '.join(reading.values)}), NULL) AS {table.name}"
+        for table, reading in readings.items()
     )
-    return _first_verdict(typed)
-
-
-def read_export_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """Export lines of `table` as its typed columns, without defaults, with column rules and lengths tested."""
-    typed = with_members(lines).selectExpr(
-        "line_id",
-        "source_table",
-        "payload",
-        *(f"{value_sql(field)} AS {field.name}" for field in table.fields),
-        "members IS NOT NULL AS is_readable",
-        f"{violations_sql(table.fields, check_length=True)} AS violations",
+    violations = per_table_sql(table_column, {table.name: reading.violations for table, reading in readings.items()})
+    parsed = with_members(rows).selectExpr(
+        *heading, *typed, "members IS NOT NULL AS is_readable", f"{violations} AS violations"
     )
-    return _first_verdict(typed)
+    shares = materialize_by(_first_verdict(parsed), table_column, [table.name for table in readings])
+    known = {table: shares[table.name].select(*heading, f"{table.name}.*", "outcome", "reason") for table in readings}
+    verdict = f"'{UNREADABLE}' AS outcome", "'no ledger table has this name' AS reason"
+    return known, shares[None].selectExpr(*heading, *verdict)
+
+
+def read_inbox(
+    records: DataFrame, tables: Iterable[Table], as_of: datetime
+) -> tuple[dict[Table, DataFrame], DataFrame]:
+    """The records for each of `tables` as its typed columns, with defaults filled and column rules tested.
+
+    The references come from the record's own id columns, and the row has no id of its own yet. The records for
+    other targets are returned beside them, as rejects.
+    """
+
+    def reading(table: Table) -> _Reading:
+        fields = table.fields[1:]
+        values = [field.name if field.parent else f"{value_sql(field, as_of)} AS {field.name}" for field in fields]
+        return _Reading(values, violations_sql(fields, typed=table.references))
+
+    return _read_once(records, "record_id", "target_table", {table: reading(table) for table in tables})
+
+
+def read_export(lines: DataFrame) -> tuple[dict[Table, DataFrame], DataFrame]:
+    """The lines of each ledger table as its typed columns, without defaults, with column rules and lengths tested.
+
+    The lines of unknown tables are returned beside them, as rejects.
+    """
+
+    def reading(table: Table) -> _Reading:
+        values = [f"{value_sql(field)} AS {field.name}" for field in table.fields]
+        return _Reading(values, violations_sql(table.fields, check_length=True))
+
+    return _read_once(lines, "line_id", "source_table", {table: reading(table) for table in LEDGER_TABLES})
 
 
 def read_typed_rows(rows: DataFrame, table: Table) -> DataFrame:
@@ -78,20 +115,12 @@ def _reject(rows: DataFrame, condition: str, outcome: str, reason: str) -> DataF
     )
 
 
-def reject_unknown_tables(rows: DataFrame, table_column: str) -> DataFrame:
-    """The rows that name no ledger table, as rejects."""
-    unknown = rows.where(~F.col(table_column).isin([table.name for table in LEDGER_TABLES]))
-    return unknown.withColumns({"outcome": F.lit(UNREADABLE), "reason": F.lit("no ledger table has this name")})
-
-
-def reject_orphans(
-    rows: DataFrame, table: Table, parents: Tables, row_id: str, drawn_from: DataFrame | None = None
-) -> DataFrame:
+def reject_orphans(rows: DataFrame, table: Table, parents: Tables, row_id: str) -> DataFrame:
     """Reject the rows with a non-null reference that `parents` does not hold."""
-    sample = rows if drawn_from is None else drawn_from
+    offered = rows
     for field in table.references:
         parent = parents[field.parent]
-        checked = with_presence(rows, parent, field.name, "_has_parent", spread_by=row_id, drawn_from=sample)
+        checked = with_presence(rows, parent, field.name, "_has_parent", spread_by=row_id, drawn_from=offered)
         is_orphan = f"{field.name} IS NOT NULL AND NOT _has_parent"
         rows = _reject(checked, is_orphan, ORPHAN, f"{field.name}: not in {field.parent.name}").drop("_has_parent")
     return rows

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tellerworks.functions.labels import first_match
 from tellerworks.functions.money import TOTAL, total
 from tellerworks.operators.cash_flow import COMPLETED
-from tellerworks.plans.frames import with_null_safe_key
-from tellerworks.plans.joins import lookup
+from tellerworks.plans.frames import union_all, with_null_safe_key
+from tellerworks.plans.joins import lookup, sieve
 from tellerworks.plans.ordering import running_totals
 from tellerworks.plans.reuse import materialize
 
@@ -53,13 +53,13 @@ def transfers(transactions: DataFrame) -> DataFrame:
 def duplicate_postings(transactions: DataFrame) -> DataFrame:
     """Transactions that equal one with a lower id in everything but their notes.
 
-    Only a fingerprint of each row is shuffled. The few rows that share one are then compared in full,
+    Only a fingerprint of each row is shuffled. The few rows that seem to share one are then compared in full,
     so a hash collision cannot produce a false duplicate.
     """
     content = [name for name in transactions.columns if name not in ("transaction_id", "market_notes")]
     printed = transactions.withColumn("fingerprint", F.xxhash64(*content))
     shared = printed.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    suspects = materialize(lookup(printed, shared, "fingerprint", "left_semi", spread_by="transaction_id"))
+    suspects = materialize(sieve(printed, shared, "fingerprint"))
     keyed = with_null_safe_key(suspects, content)
     sets = keyed.groupBy("_key").agg(F.min("transaction_id").alias("original_id"), F.count("*").alias("copies"))
     return (
@@ -72,18 +72,26 @@ def duplicate_postings(transactions: DataFrame) -> DataFrame:
 def account_statements(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Numbered statement lines whose running balance ends at the account's stored balance.
 
-    The stored balance is a snapshot, so earlier balances are worked out backwards from it.
+    The stored balance is a snapshot, so earlier balances are worked out backwards from it. It is sorted in
+    among the lines as a header row, which saves a join.
     """
     lines = transactions.where(f"{COMPLETED} AND txn_date IS NOT NULL").selectExpr(
         "transaction_id", "account_id", "txn_date", "if(txn_type = 'CREDIT', amount, -amount) AS signed_amount"
     )
-    known = lookup(lines, accounts.select("account_id", "balance"), "account_id", spread_by="transaction_id")
-    amounts = {"line_number": F.lit(1), "moved": F.col("signed_amount")}
-    return running_totals(known, "account_id", ["txn_date", "transaction_id"], amounts).selectExpr(
+    headers = accounts.select("account_id", "balance")
+    amounts = {
+        "line_number": F.expr("int(transaction_id IS NOT NULL)"),
+        "moved": F.zeroifnull("signed_amount"),
+        "headers": F.expr("int(transaction_id IS NULL)"),
+        "balances": F.expr("int(balance IS NOT NULL)"),
+        "closing": F.zeroifnull("balance"),
+    }
+    totalled = running_totals(union_all([lines, headers]), "account_id", ["txn_date", "transaction_id"], amounts)
+    return totalled.where("transaction_id IS NOT NULL AND headers_total > 0").selectExpr(
         "transaction_id",
         "account_id",
         "line_number",
         "txn_date",
         "signed_amount",
-        f"CAST(balance - (moved_total - moved) AS {TOTAL}) AS balance_after",
+        f"CAST(if(balances_total > 0, closing_total - (moved_total - moved), NULL) AS {TOTAL}) AS balance_after",
     )

@@ -40,9 +40,9 @@ def by_month(transactions: DataFrame, keys: list[str], *measures: Column) -> Dat
     return grouped.withColumn("month", month_text("month"))
 
 
-def account_months(transactions: DataFrame) -> DataFrame:
-    """The flows of each account and month that has a transaction."""
-    return by_month(transactions, ["account_id"], *flow_totals())
+def account_months(transactions: DataFrame, *measures: Column) -> DataFrame:
+    """The flows, and any further `measures`, of each account and month that has a transaction."""
+    return by_month(transactions, ["account_id"], *flow_totals(), *measures)
 
 
 def owners(accounts: DataFrame) -> DataFrame:
@@ -60,10 +60,9 @@ def in_cohort(rows: DataFrame, cohort: DataFrame | None) -> DataFrame:
     return rows if cohort is None else rows.join(cohort.select("customer_id"), "customer_id", "left_semi")
 
 
-def customer_months(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The flows of each account owner and month that has a transaction."""
-    owned = account_months(transactions).join(owners(accounts), "account_id")
-    return owned.groupBy("customer_id", "month").agg(*summed_flows())
+def customer_months(months: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The flows of `account_months`, summed for each account owner and month."""
+    return months.join(owners(accounts), "account_id").groupBy("customer_id", "month").agg(*summed_flows())
 
 
 def portfolio_cash_flow(transactions: DataFrame) -> DataFrame:

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tellerworks.functions.payloads import conversion_sql, members
 from tellerworks.plans.frames import union_all, with_costly_column
-from tellerworks.plans.joins import lookup
+from tellerworks.plans.joins import lookup, with_presence
 from tellerworks.plans.sizes import over_all_cores
 from tellerworks.schema import FRAUD_REVIEWS, LEDGER_TABLES, LOAD_TIME, TRADES, Field, Table
 from tellerworks.sources.tables import Tables
 
-NOT_NULL, TYPE, ALLOWED, LENGTH = "NOT_NULL", "TYPE", "ALLOWED", "LENGTH"
+NOT_NULL, TYPE, ALLOWED, LENGTH, REFERENCE = "NOT_NULL", "TYPE", "ALLOWED", "LENGTH", "REFERENCE"
 
 
 def with_members(records: DataFrame) -> DataFrame:
@@ -77,7 +77,8 @@ def _one_row_per_violation(rows: DataFrame, violations: str, *keys: str) -> Data
     return rows.select(*keys, pairs.alias("column_name", "rule")).where("rule IS NOT NULL")
 
 
-def _per_table_sql(table_column: str, expressions: dict[str, str]) -> str:
+def per_table_sql(table_column: str, expressions: dict[str, str]) -> str:
+    """SQL that picks, for each row, the expression of the table that it names."""
     branches = " ".join(f"WHEN '{name}' THEN {expression}" for name, expression in expressions.items())
     return f"CASE {table_column} {branches} END"
 
@@ -97,10 +98,27 @@ def row_violations(rows: DataFrame, table: Table) -> DataFrame:
     return _one_row_per_violation(rows, violations_sql(table.fields, typed=table.fields), table.key)
 
 
+def stored_violations(rows: DataFrame, table: Table, parents: Tables, heading: Sequence[str]) -> DataFrame:
+    """Every broken rule in stored rows of `table`, references included: `heading`, column, rule and `bad_value`."""
+    checked = rows
+    for field in table.references:
+        found = f"_has_{field.name}"
+        checked = with_presence(checked, parents[field.parent], field.name, found, spread_by=table.key, drawn_from=rows)
+
+    def finding(field: Field) -> str:
+        rule = _broken_rule_sql(field, typed=True, check_length=False) or "string(NULL)"
+        if field.parent:
+            rule = f"if({field.name} IS NULL OR _has_{field.name}, {rule}, '{REFERENCE}')"
+        return f"struct('{field.name}' AS column_name, {rule} AS rule, string({field.name}) AS bad_value)"
+
+    findings = ", ".join(finding(field) for field in table.fields if field.required or field.allowed or field.parent)
+    return checked.selectExpr(*heading, f"inline(array({findings}))").where("rule IS NOT NULL")
+
+
 def inbox_violations(inbox: DataFrame) -> DataFrame:
     """Every missing, mistyped or disallowed value in readable inbox records: one row per record and column."""
     rules = {table.name: violations_sql(table.fields[1:], typed=table.references) for table in LEDGER_TABLES}
-    violations = _per_table_sql("target_table", rules)
+    violations = per_table_sql("target_table", rules)
     return _one_row_per_violation(_readable(inbox), violations, "record_id", "target_table").distinct()
 
 
@@ -125,7 +143,7 @@ def inbox_defaults(inbox: DataFrame, as_of: datetime) -> DataFrame:
     )
     return (
         _readable(inbox.select("record_id", "target_table", "payload").distinct())
-        .selectExpr("record_id", "target_table", f"inline({_per_table_sql('target_table', outcomes)})")
+        .selectExpr("record_id", "target_table", f"inline({per_table_sql('target_table', outcomes)})")
         .selectExpr("record_id", "target_table", "column_name", f"{origin} AS origin", "final_value")
     )
 
@@ -137,7 +155,7 @@ def repeated_keys(export: DataFrame) -> DataFrame:
         fields = (field for field in table.fields if field.unique or field.name == table.key)
         return "map({})".format(", ".join(f"'{field.name}', CAST({value_sql(field)} AS string)" for field in fields))
 
-    held = F.explode(F.expr(_per_table_sql("source_table", {table.name: keys(table) for table in LEDGER_TABLES})))
+    held = F.explode(F.expr(per_table_sql("source_table", {table.name: keys(table) for table in LEDGER_TABLES})))
     return (
         _readable(export)
         .select("source_table", "line_id", held.alias("column_name", "key_value"))

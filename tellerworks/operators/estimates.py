@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerworks.operators.cash_flow import COMPLETED, COMPLETED_DEBIT, by_month, owners
-from tellerworks.plans.joins import lookup
-from tellerworks.plans.sizes import in_few_tasks
+from tellerworks.plans.sizes import in_large_tasks
 
 # 2^16 registers give a standard error of about 0.4%.
 _HLL_PRECISION = 16
@@ -20,7 +19,7 @@ def debit_quantiles(
     """Typical and extreme completed debits per category. Each is a real amount within `rank_error` of its rank."""
     amounts = F.percentile_approx("amount", [pct / 100 for pct in percents], math.ceil(1 / rank_error))
     return (
-        in_few_tasks(transactions.where(COMPLETED_DEBIT))
+        in_large_tasks(transactions.where(COMPLETED_DEBIT))
         .groupBy("category_id")
         .agg(F.count("*").alias("debits"), F.map_from_arrays(F.lit(list(percents)), amounts).alias("quantiles"))
         .select("category_id", "debits", F.explode("quantiles").alias("percent", "amount"))
@@ -31,14 +30,15 @@ def debit_quantiles(
 def active_customers(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct customers with a completed transaction by month and channel, with totals under `ALL`.
 
-    Each transaction updates one sketch. The totals merge those sketches instead of reading the rows again.
+    Transactions are counted per account before they meet its owner, and the totals merge the sketches of the
+    cells instead of reading the rows again.
     """
     dated = transactions.where(f"{COMPLETED} AND txn_date IS NOT NULL").fillna({"channel": "UNKNOWN"})
-    cells = by_month(
-        in_few_tasks(lookup(dated, owners(accounts), "account_id", spread_by="transaction_id")),
-        ["channel"],
-        F.count("*").alias("txn_count"),
-        F.hll_sketch_agg("customer_id", _HLL_PRECISION).alias("customers"),
+    cells = (
+        by_month(dated, ["account_id", "channel"], F.count("*").alias("txn_count"))
+        .join(owners(accounts), "account_id")
+        .groupBy("month", "channel")
+        .agg(F.sum("txn_count").alias("txn_count"), F.hll_sketch_agg("customer_id", _HLL_PRECISION).alias("customers"))
     )
     return (
         cells.cube("month", "channel")
@@ -59,7 +59,7 @@ def top_merchants(transactions: DataFrame, share: float = 0.005, error: float =
     tracked = math.ceil(8 / error)
     reported = math.ceil(1 / (share - error))
     return (
-        in_few_tasks(transactions.where(f"{COMPLETED_DEBIT} AND merchant_name IS NOT NULL"))
+        in_large_tasks(transactions.where(f"{COMPLETED_DEBIT} AND merchant_name IS NOT NULL"))
         .selectExpr(f"approx_top_k(merchant_name, {reported}, {tracked}) AS leaders", "count(*) AS total_debits")
         .select(F.inline("leaders").alias("merchant_name", "estimated_debits"), "total_debits")
         .where(F.col("estimated_debits") >= F.col("total_debits") * (share - error / 2))

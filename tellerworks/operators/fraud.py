@@ -1,7 +1,7 @@
 """The five fraud rules. A rule is a small value that holds its thresholds; history is always per account.
 
 The three rules that set a transaction against its account's timeline share one pass over it. The other
-two need only an aggregate, of the foreign rows or of account months.
+two need only the foreign rows or the account months. Busy accounts are looked for once, for all of them.
 """
 
 from abc import ABC, abstractmethod
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tellerworks.functions.dates import interval, whole_days
 from tellerworks.functions.labels import message
 from tellerworks.functions.money import dollars, percent, ratio
-from tellerworks.operators.cash_flow import COMPLETED, COMPLETED_DEBIT, account_months, owners
-from tellerworks.operators.timelines import Timeline, active_spans, timelines
+from tellerworks.operators.cash_flow import COMPLETED, COMPLETED_DEBIT, owners
+from tellerworks.operators.timelines import History, Timeline
 from tellerworks.plans.frames import union_all
 from tellerworks.plans.joins import lookup
 from tellerworks.schema import HOME_COUNTRY
@@ -33,10 +33,15 @@ def _exact(number: float) -> Column:
 
 
 class Rule(ABC):
-    """A fraud rule. Subclass `TimelineRule` or `AggregateRule` to add one."""
+    """A fraud rule. Subclass `TimelineRule` or `AggregateRule` to add one.
+
+    `columns` are those that it reads beside a transaction's id, account, time and status.
+    """
 
     flag_type: ClassVar[str]
     severity: ClassVar[str]
+    columns: ClassVar[tuple[str, ...]] = ()
+    flags_transactions: ClassVar[bool] = True
 
     def flag(self, description: Column, month: Column | None = None) -> Column:
         """What a hit of this rule says."""
@@ -65,8 +70,8 @@ class AggregateRule(Rule):
     """A rule that finds its hits from an aggregate of its own."""
 
     @abstractmethod
-    def hits(self, transactions: DataFrame) -> DataFrame:
-        """The `transaction_id`, `account_id`, `txn_date` and `flag` of each hit."""
+    def hits(self, history: History) -> DataFrame:
+        """The transactions or months that are hits, with a `transaction_id`, `account_id`, `txn_date` and `flag`."""
 
 
 @dataclass(frozen=True)
@@ -78,6 +83,7 @@ class LargeDebit(TimelineRule):
 
     flag_type = "LARGE_TRANSACTION"
     severity = "HIGH"
+    columns = ("amount", "txn_type")
 
     multiple: float = 3
     with_credits: bool = False
@@ -141,24 +147,23 @@ class NewCountry(AggregateRule):
 
     flag_type = "FOREIGN_TRANSACTION"
     severity = "MEDIUM"
+    columns = ("merchant_country",)
 
     home: str = HOME_COUNTRY
 
-    def abroad(self, transactions: DataFrame) -> DataFrame:
-        """The completed transactions in a country other than `home`, compared exactly."""
-        return transactions.where(COMPLETED).where(F.col("merchant_country") != self.home)
+    def is_abroad(self) -> Column:
+        """Whether a transaction is a completed one in a country other than `home`, compared exactly."""
+        return F.expr(COMPLETED) & (F.col("merchant_country") != self.home)
 
-    def first_visits(self, transactions: DataFrame) -> DataFrame:
-        """The earliest `txn_date` of each account in each foreign country."""
-        visits = self.abroad(transactions).groupBy("account_id", "merchant_country")
-        return visits.agg(F.min("txn_date").alias("txn_date"))
+    def hits(self, history: History) -> DataFrame:
+        def first_visits(abroad: Timeline) -> DataFrame:
+            [first_seen] = abroad.totals(F.min("txn_date"), per=["merchant_country"])
+            is_first = F.isnull("txn_date") | (F.col("txn_date") == first_seen)
+            return abroad.rows.where(is_first).select(history.transactions.columns)
 
-    def hits(self, transactions: DataFrame) -> DataFrame:
-        visit = ["account_id", "merchant_country", "txn_date"]
-        firsts = self.first_visits(transactions).withColumn("is_first", F.lit(True))
-        marked = lookup(self.abroad(transactions), firsts, visit, "left", spread_by="transaction_id")
         description = message("Transaction from unusual country: {country}", country=F.col("merchant_country"))
-        return marked.where("is_first OR txn_date IS NULL").select(*_ROW, self.flag(description).alias("flag"))
+        visits = union_all(first_visits(timeline.where(self.is_abroad())) for timeline in history.timelines)
+        return visits.withColumn("flag", self.flag(description))
 
 
 @dataclass(frozen=True)
@@ -170,6 +175,8 @@ class AccountDrain(AggregateRule):
 
     flag_type = "SPENDING_EXCEEDS_INCOME"
     severity = "HIGH"
+    columns = ("amount", "txn_type")
+    flags_transactions = False
 
     ratio: float = 1.5
 
@@ -177,7 +184,7 @@ class AccountDrain(AggregateRule):
         """Whether a row of `account_months` is a hit."""
         return F.expr("income > 0") & (F.col("expenses") > F.col("income") * _exact(self.ratio))
 
-    def hits(self, transactions: DataFrame) -> DataFrame:
+    def hits(self, history: History) -> DataFrame:
         month, income, expenses = F.col("month"), F.col("income"), F.col("expenses")
         description = message(
             "Month {month}: Debits ({debits}) exceeded credits ({credits}) by {excess}%",
@@ -186,10 +193,9 @@ class AccountDrain(AggregateRule):
             credits=dollars(income),
             excess=percent(expenses - income, income, 1),
         )
-        drained = account_months(transactions.where(COMPLETED)).where(self.is_drained())
-        return drained.select(
+        return history.months.where(self.is_drained()).select(
+            "*",
             F.expr("bigint(NULL) AS transaction_id"),
-            "account_id",
             F.expr("CAST(NULL AS timestamp_ntz) AS txn_date"),
             self.flag(description, month).alias("flag"),
         )
@@ -198,47 +204,42 @@ class AccountDrain(AggregateRule):
 RULES = (LargeDebit(), RapidBurst(), NewCountry(), AccountDrain(), DormantWakeup())
 
 
-def _timeline_hits(
-    transactions: DataFrame, rules: Sequence[TimelineRule], drawn_from: DataFrame | None
-) -> Iterator[DataFrame]:
-    relevant = transactions.where(" OR ".join(f"({rule.reads})" for rule in rules))
-    for timeline in timelines(relevant, transactions if drawn_from is None else drawn_from):
+def columns_read(rules: Sequence[Rule]) -> list[str]:
+    """The columns of a transaction that some rules need."""
+    return list(dict.fromkeys([*_ROW, "status", *(column for rule in rules for column in rule.columns)]))
+
+
+def _timeline_hits(history: History, rules: Sequence[TimelineRule]) -> Iterator[DataFrame]:
+    for whole in history.timelines:
+        timeline = whole.where(" OR ".join(f"({rule.reads})" for rule in rules))
         assessed = [(rule, *rule.assess(timeline)) for rule in rules]
         flags = F.array(*(F.when(is_hit, rule.flag(description)) for rule, is_hit, description in assessed))
         flagged = timeline.rows.where(reduce(or_, (is_hit for _, is_hit, _ in assessed)))
         yield flagged.select(*_ROW, F.explode(flags).alias("flag")).where("flag IS NOT NULL")
 
 
+def _hits(history: History, rules: Sequence[Rule]) -> DataFrame:
+    found = [rule.hits(history).select(*_ROW, "flag") for rule in rules if isinstance(rule, AggregateRule)]
+    if on_timeline := [rule for rule in rules if isinstance(rule, TimelineRule)]:
+        found.extend(_timeline_hits(history, on_timeline))
+    return union_all(found).select(*_ROW, "flag.*")
+
+
 def find_hits(
     transactions: DataFrame, rules: Sequence[Rule] = RULES, drawn_from: DataFrame | None = None
 ) -> DataFrame:
     """One row per hit of each rule. `drawn_from` may name a superset of the rows that is cheaper to sample."""
-    found = [rule.hits(transactions) for rule in rules if isinstance(rule, AggregateRule)]
-    if on_timeline := [rule for rule in rules if isinstance(rule, TimelineRule)]:
-        found.extend(_timeline_hits(transactions, on_timeline, drawn_from))
-    return union_all(found).select(*_ROW, "flag.*")
+    return _hits(History(transactions.select(columns_read(rules)), drawn_from), rules)
 
 
 def apply_rules(
-    transactions: DataFrame, accounts: DataFrame, rules: Sequence[Rule] = RULES, drawn_from: DataFrame | None = None
+    transactions: DataFrame, accounts: DataFrame, rules: Sequence[Rule] = RULES, months: DataFrame | None = None
 ) -> DataFrame:
-    """The hits on known accounts, each with the account's customer."""
-    hits = find_hits(transactions, rules, drawn_from)
-    sample = transactions if drawn_from is None else drawn_from
-    return lookup(hits, owners(accounts), "account_id", spread_by="transaction_id", drawn_from=sample).select(
+    """The hits on known accounts, each with the account's customer. `months` may give the `account_months`."""
+    history = History(transactions.select(columns_read(rules)))
+    if months is not None:
+        history.months = months
+    busy = history.busy_accounts if any(rule.flags_transactions for rule in rules) else {}
+    return lookup(_hits(history, rules), owners(accounts), "account_id", spread_by="transaction_id", busy=busy).select(
         "transaction_id", "account_id", "customer_id", "flag_type", "flag_month", "severity", "description"
     )
-
-
-def history_landmarks(transactions: DataFrame, new_country: NewCountry, wakeup: DormantWakeup) -> DataFrame:
-    """The rows that can matter to the two rules, whatever else arrives later.
-
-    They are the first visits to a country and the two ends of each active span. Both rules give the same
-    hits on the landmarks of any number of batches as on the batches themselves.
-    """
-    completed = transactions.where(COMPLETED).select(*_ROW, "merchant_country", "status")
-    spans = active_spans(completed, wakeup.quiet)
-    ends = spans.selectExpr("account_id", "explode(array(first_seen, last_seen)) AS txn_date")
-    instants = ends.union(new_country.first_visits(completed).select(ends.columns)).distinct()
-    dated = lookup(completed, instants, instants.columns, "left_semi", spread_by="transaction_id")
-    return dated.unionByName(new_country.abroad(completed).where("txn_date IS NULL"))

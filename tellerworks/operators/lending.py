@@ -1,22 +1,30 @@
-"""Following up on scores and decisions: why a loan was not approved, how grades move, and how old arrears are."""
+"""Following up on scores and decisions: their reasons, how grades move, whether they come true, and arrears."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerworks.functions.labels import band
+from tellerworks.functions.dates import day_list_sql
+from tellerworks.functions.labels import band, first_match
 from tellerworks.functions.money import percent, total
-from tellerworks.operators.credit import FACTORS, GOOD_SCORE, HIGHEST_SCORE, LOWEST_SCORE, grade
+from tellerworks.operators.cash_flow import owners
+from tellerworks.operators.credit import FACTORS, GOOD_SCORE, HIGHEST_SCORE, LOWEST_SCORE, credit_score_history, grade
+from tellerworks.operators.reports import PROBLEM_PAYMENT
+from tellerworks.sources.tables import Tables
+
+OUTCOME_DAYS = 90
 
 # Arrears buckets by the fewest days past due that they take.
 ARREARS_BUCKETS = ((90, "90+"), (60, "60-89"), (30, "30-59"), (1, "1-29"))
 
 
 def decision_reasons(scores: DataFrame, decisions: DataFrame) -> DataFrame:
-    """For each customer not approved outright: the points they lack, and the factor that cost them the most.
+    """For each customer not approved outright: whether FRAUD risk, CREDIT or BOTH stood in the way.
 
-    Of two factors that cost the same, the one with the greater weight is named.
+    Where credit did, the points they lack are given with the factor that cost them the most. Of two factors that
+    cost the same, the one with the greater weight is named.
     """
     losses = (
         F.struct(
@@ -27,17 +35,21 @@ def decision_reasons(scores: DataFrame, decisions: DataFrame) -> DataFrame:
         for place, factor in enumerate(FACTORS)
     )
     weakest = scores.select("customer_id", F.greatest(*losses).alias("weakest"))
+    is_short = F.col("credit_score") < GOOD_SCORE
+    is_risky = F.col("fraud_risk_level").isin("CRITICAL RISK", "HIGH RISK")
+    points_lost = F.expr(f"CAST(weakest.lost * {HIGHEST_SCORE - LOWEST_SCORE} * 0.0001 AS decimal(6,3))")
     return (
         decisions.where("loan_decision != 'APPROVED'")
         .join(weakest, "customer_id")
-        .selectExpr(
+        .select(
             "customer_id",
             "loan_decision",
+            first_match((is_short & is_risky, "BOTH"), (is_short, "CREDIT"), otherwise="FRAUD").alias("decided_by"),
             "fraud_risk_level",
             "credit_score",
-            f"greatest({GOOD_SCORE} - credit_score, 0) AS points_short",
-            "if(weakest.lost > 0, weakest.label, NULL) AS weakest_factor",
-            f"CAST(weakest.lost * {HIGHEST_SCORE - LOWEST_SCORE} * 0.0001 AS decimal(6,3)) AS points_lost",
+            F.greatest(GOOD_SCORE - F.col("credit_score"), F.lit(0)).alias("points_short"),
+            F.when(is_short, F.col("weakest.label")).alias("weakest_factor"),
+            F.when(is_short, points_lost).alias("points_lost"),
         )
     )
 
@@ -57,6 +69,48 @@ def grade_migration(history: DataFrame) -> DataFrame:
     return moves.withColumn("pct_of_from_grade", percent(F.col("customers"), starters, 1).cast("decimal(4,1)"))
 
 
+def backtest_scores(ledger: Tables, score_dates: Sequence[date], outcome_days: int = OUTCOME_DAYS) -> DataFrame:
+    """For each date and grade: how many borrowers then paid late or not in full within `outcome_days`.
+
+    A borrower has a settled instalment due in that time. `score_auc` is the chance that a good borrower of the
+    date outscored a bad one, ties counting half. It is read off the histogram of scores, so no pairs are formed.
+    """
+    is_bad = F.bool_or("is_bad").alias("is_bad")
+    outcomes = (
+        ledger.loan_payments.where("status IN ('PAID', 'OVERDUE', 'PARTIAL')")
+        .withColumn("is_bad", F.expr(f"({PROBLEM_PAYMENT}) IS TRUE"))
+        .withColumn("score_date", F.expr(f"explode(array({day_list_sql(score_dates)}))"))
+        .where(F.datediff("due_date", "score_date").between(0, outcome_days - 1))
+        .groupBy("account_id", "score_date")
+        .agg(is_bad)
+        .join(owners(ledger.accounts), "account_id")
+        .groupBy("customer_id", "score_date")
+        .agg(is_bad)
+    )
+    histogram = (
+        credit_score_history(ledger, score_dates)
+        .join(outcomes, ["customer_id", "score_date"])
+        .groupBy("score_date", "credit_grade", "credit_score")
+        .agg(F.count_if(~F.col("is_bad")).alias("good"), F.count_if("is_bad").alias("bad"))
+    )
+    that_day = Window.partitionBy("score_date")
+    beaten = F.sum("bad").over(that_day.orderBy("credit_score")) - F.col("bad") / 2
+    grades = (
+        histogram.withColumn("wins", F.col("good") * beaten)
+        .groupBy("score_date", "credit_grade")
+        .agg(*(F.sum(name).alias(name) for name in ("good", "bad", "wins")))
+    )
+    pairs = F.sum("good").over(that_day).cast("double") * F.sum("bad").over(that_day)
+    return grades.select(
+        "score_date",
+        "credit_grade",
+        F.expr("good + bad AS borrowers"),
+        F.expr("bad AS bad_borrowers"),
+        F.expr("bad / (good + bad) AS bad_rate"),
+        F.try_divide(F.sum("wins").over(that_day), pairs).alias("score_auc"),
+    )
+
+
 def arrears_aging(loan_payments: DataFrame, as_of: datetime) -> DataFrame:
     """Each account that is behind: what it owes on instalments due before the day of `as_of`, and since when.
 

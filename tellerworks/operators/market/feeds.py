@@ -10,7 +10,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerworks.functions.payloads import ISO_INSTANT, conversion_sql, is_object, members, unpack, unpack_part
+from tellerworks.functions.payloads import (
+    ISO_INSTANT,
+    conversion_sql,
+    is_object,
+    members,
+    unpack,
+    unpack_part,
+    with_quotes_kept_escaped,
+)
 from tellerworks.plans.frames import union_all, with_costly_column
 from tellerworks.plans.reuse import checkpoint
 from tellerworks.plans.sizes import over_all_cores
@@ -74,13 +82,16 @@ def _of_feed(responses: DataFrame, feed: str) -> DataFrame:
     return over_all_cores(responses.where(f"feed = '{feed}'"))
 
 
-def _open(responses: DataFrame, feed: str, path: list[str], shape: str) -> DataFrame:
-    """A feed's responses with the `body` found under the member names of `path`, or a `reason` why not."""
+def _open(responses: DataFrame, feed: str, path: list[str], shape: str, is_series: bool = False) -> DataFrame:
+    """A feed's responses with the `body` found under the member names of `path`, or a `reason` why not.
+
+    The items of a series are left as text, which can be read further only for those that are objects.
+    """
     envelope = shape
     for name in reversed(path):
         envelope = f"struct<`{name}`: {envelope}>"
     payload = F.col("payload")
-    body = unpack(payload, envelope)
+    body = unpack(with_quotes_kept_escaped(payload) if is_series else payload, envelope)
     for name in path:
         body = body.getField(name)
     opened = F.when(is_object(payload), F.struct(body.alias("body")))
@@ -134,7 +145,7 @@ def crypto_spot(responses: DataFrame) -> Parsed:
 
 def intraday_bars(responses: DataFrame, interval: str = "60min", bars: int = 20) -> Parsed:
     """The first `bars` bars of each response in document order. A malformed bar keeps its number."""
-    opened = _open(responses, "intraday", [f"Time Series ({interval})"], "map<string,string>")
+    opened = _open(responses, "intraday", [f"Time Series ({interval})"], "map<string,string>", is_series=True)
     items = _leading_items(opened, "map_entries(body)", bars).withColumn("payload", F.col("item.value"))
     read = with_costly_column(items, "bar", unpack_part(F.col("payload"), _strings(BAR_MEMBERS.values())))
     prices = {name: conversion_sql(f"bar.`{member}`", PRICE) for name, member in BAR_MEMBERS.items()}
@@ -144,7 +155,7 @@ def intraday_bars(responses: DataFrame, interval: str = "60min", bars: int = 20)
 
 def crypto_history(responses: DataFrame, points: int = 30) -> Parsed:
     """The first `points` price points of each response in array order. A malformed point keeps its number."""
-    opened = _open(responses, "history", ["data", "prices"], "array<string>")
+    opened = _open(responses, "history", ["data", "prices"], "array<string>", is_series=True)
     items = _leading_items(opened, "body", points).withColumn("payload", F.col("item"))
     read = with_costly_column(items, "point", unpack_part(F.col("payload"), _strings(["time", "price"])))
     values = {"price_time": conversion_sql("point.time", ISO_INSTANT), "price": conversion_sql("point.price", PRICE)}

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tellerworks.functions.labels import first_match
 from tellerworks.operators.credit import FAIR_SCORE, GOOD_SCORE
-
-SEVERITIES = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
+from tellerworks.schema import SEVERITIES
 
 
 def fraud_summary(customers: DataFrame, flags: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tellerworks.functions.dates import moment, whole_days
 from tellerworks.functions.labels import first_match
 from tellerworks.functions.money import percent, ratio
-from tellerworks.operators.cash_flow import COMPLETED, by_month, flow_totals, summed_flows, with_names
+from tellerworks.operators.cash_flow import COMPLETED, COMPLETED_CREDIT, account_months, summed_flows, with_names
 from tellerworks.operators.reports import balance_sheets
 
 CHURN_DAYS = 90
@@ -24,17 +24,16 @@ PLAYBOOK = (
 )
 
 
-def _activity(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+def activity_months(transactions: DataFrame) -> DataFrame:
+    """The `account_months`, each with whether it `has_income` and the time of its `last_txn` that was completed."""
+    has_income = F.expr(f"bool_or({COMPLETED_CREDIT}) AS has_income")
+    return account_months(transactions, has_income, F.expr(f"max(if({COMPLETED}, txn_date, NULL)) AS last_txn"))
+
+
+def _activity(accounts: DataFrame, months: DataFrame) -> DataFrame:
     """Lifetime figures per account holder, rolled up from account months through customer months."""
-    account_months = by_month(
-        transactions.where(COMPLETED),
-        ["account_id"],
-        *flow_totals(),
-        F.expr("bool_or(txn_type = 'CREDIT') AS has_income"),
-        F.max("txn_date").alias("last_txn"),
-    )
     return (
-        accounts.join(account_months, "account_id", "left")
+        accounts.join(months.where("txn_count > 0"), "account_id", "left")
         .groupBy("customer_id", "month")
         .agg(
             *summed_flows(),
@@ -53,15 +52,15 @@ def _activity(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
 
 
 def customer_segments(
-    customers: DataFrame, accounts: DataFrame, transactions: DataFrame, as_of: datetime, fan_out: bool = False
+    customers: DataFrame, accounts: DataFrame, months: DataFrame, as_of: datetime, fan_out: bool = False
 ) -> DataFrame:
-    """Segment every customer who has an account.
+    """Segment every customer who has an account, from `activity_months`.
 
     `fan_out` gives the totals that the established dashboard shows, which overstate the truth: each
     balance counts once per completed transaction of its account, and both assets and transactions count
     once per month with income. They are computed by multiplication; no rows are multiplied.
     """
-    activity = _activity(accounts, transactions)
+    activity = _activity(accounts, months)
     if fan_out:
         repeats = F.expr("greatest(income_months, 1)")
         assets, txns = F.col("assets_per_txn") * repeats, F.col("txn_count") * repeats

@@ -1,22 +1,26 @@
 """Placing each transaction in the history of its account, however busy that account is.
 
-An ordinary account's history fits one task, so all its facts come from a single shuffle, sort and window.
-The few accounts for which that would not hold are found from a sample and never shuffled by account:
-their facts are reduced on the map side to small tables, which their rows then look up. Both ways give the
-same answers, so the sample only decides where the work is done.
+An ordinary account's history fits one task, so all its facts come from a single shuffle and its windows.
+The few accounts for which that would not hold are found from a sample, copied out once, and never shuffled by
+account: their facts are reduced on the map side to small tables, which their rows then look up. Both ways give
+the same answers, so the sample only decides where the work is done.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import timedelta
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerworks.functions.dates import interval, interval_sql, since_year_one, time_cell
 from tellerworks.functions.labels import is_one_of
-from tellerworks.operators.cash_flow import COMPLETED
+from tellerworks.operators.cash_flow import COMPLETED, account_months
 from tellerworks.plans.frames import with_costly_column
 from tellerworks.plans.joins import busy_keys, lookup
+from tellerworks.plans.reuse import materialize
 
 BUSY_ACCOUNT_ROWS = 50_000
 
@@ -26,7 +30,8 @@ _TICK = timedelta(microseconds=1)
 class Timeline(ABC):
     """The transactions of some accounts. Each method adds a fact to `rows` and returns its column.
 
-    Only dated, completed transactions count as activity.
+    Only dated, completed transactions count as activity. A fact that answers a later question too is not
+    worked out again, so ask for the shortest silence and the most neighbours first.
     """
 
     def __init__(self, transactions: DataFrame):
@@ -36,21 +41,48 @@ class Timeline(ABC):
             {"is_activity": is_activity, "_clock": since_year_one(F.col("txn_date"))}
         )
         self.rows = self._plain
+        self._known_totals: dict[str, list[Column]] = {}
+        self._known_gaps: dict[timedelta, Column] = {}
+        self._known_neighbours: dict[timedelta, tuple[int, Column]] = {}
+
+    def where(self, condition: Column | str = "true") -> Self:
+        """A new timeline of some of the rows, in which the facts found so far are ordinary columns."""
+        return type(self)(self.rows.where(condition))
+
+    def totals(self, *aggregates: Column, per: Sequence[str] = ()) -> list[Column]:
+        """Aggregates over the rows that share the row's account and its values of `per`, where those are not null."""
+        question = repr((aggregates, per))
+        if question not in self._known_totals:
+            self._known_totals[question] = self._totals(aggregates, ["account_id", *per])
+        return self._known_totals[question]
+
+    def silence(self, longer_than: timedelta) -> Column:
+        """For activity: the time since the account's last strictly earlier activity, if that is `longer_than`."""
+        if all(longer_than < known for known in self._known_gaps):
+            self._known_gaps[longer_than] = self._gap(longer_than)
+        gap = self._known_gaps[min(self._known_gaps)]
+        return F.when(F.col("is_activity") & (gap > interval(longer_than)), gap)
+
+    def has_nearby(self, others: int, reach: timedelta) -> Column:
+        """For a dated row: whether there are `others` other rows of activity within `reach`, either way."""
+        if reach not in self._known_neighbours or self._known_neighbours[reach][0] < others:
+            self._known_neighbours[reach] = others, self._activity_near(others + 1, reach)
+        return F.isnotnull("_clock") & (self._known_neighbours[reach][1] - F.expr("int(is_activity)") >= others)
 
     def _fresh_name(self) -> str:
         return f"_fact_{len(self.rows.columns)}"
 
     @abstractmethod
-    def totals(self, *aggregates: Column) -> list[Column]:
-        """Aggregates over all rows of the row's account."""
+    def _totals(self, aggregates: Sequence[Column], key: list[str]) -> list[Column]:
+        """Aggregates over the rows with the row's `key`."""
 
     @abstractmethod
-    def silence(self, longer_than: timedelta) -> Column:
-        """For activity: the time since the account's last strictly earlier activity, if that is `longer_than`."""
+    def _gap(self, longer_than: timedelta) -> Column:
+        """The time since the last strictly earlier activity. It may be null unless it is `longer_than`."""
 
     @abstractmethod
-    def has_nearby(self, others: int, reach: timedelta) -> Column:
-        """For a dated row: whether there are `others` other rows of activity within `reach`, either way."""
+    def _activity_near(self, enough: int, reach: timedelta) -> Column:
+        """The rows of activity within `reach`, the row's own included. Counting may stop at `enough`."""
 
 
 class _OrdinaryTimeline(Timeline):
@@ -70,20 +102,18 @@ class _OrdinaryTimeline(Timeline):
         frame = f"RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}"
         return F.expr(f"{aggregate} OVER (PARTITION BY account_id ORDER BY _clock {frame})")
 
-    def totals(self, *aggregates: Column) -> list[Column]:
-        in_order = Window.partitionBy("account_id").orderBy("_clock")
+    def _totals(self, aggregates: Sequence[Column], key: list[str]) -> list[Column]:
+        in_order = Window.partitionBy(key).orderBy("_clock")
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return [self._add(aggregate.over(whole)) for aggregate in aggregates]
 
-    def silence(self, longer_than: timedelta) -> Column:
-        gap = F.col("_clock") - self._add(self._until("max(if(is_activity, _clock, NULL))", -_TICK))
-        return F.when(F.col("is_activity") & (gap > interval(longer_than)), gap)
+    def _gap(self, longer_than: timedelta) -> Column:
+        return F.col("_clock") - self._add(self._until("max(if(is_activity, _clock, NULL))", -_TICK))
 
-    def has_nearby(self, others: int, reach: timedelta) -> Column:
+    def _activity_near(self, enough: int, reach: timedelta) -> Column:
         # A difference of two running counts stays linear in a dense burst, where a sliding frame would not.
-        own = "int(is_activity)"
-        count = self._until(f"sum({own})", reach) - F.zeroifnull(self._until(f"sum({own})", -reach - _TICK))
-        return F.isnotnull("_clock") & (self._add(count) - F.expr(own) >= others)
+        count = "sum(int(is_activity))"
+        return self._add(self._until(count, reach) - F.zeroifnull(self._until(count, -reach - _TICK)))
 
 
 class _BusyTimeline(Timeline):
@@ -94,27 +124,30 @@ class _BusyTimeline(Timeline):
     def _look_up(self, facts: DataFrame, key: list[str]) -> None:
         self.rows = lookup(self.rows, facts, key, "left", spread_by="transaction_id", measure=True)
 
-    def totals(self, *aggregates: Column) -> list[Column]:
+    def _totals(self, aggregates: Sequence[Column], key: list[str]) -> list[Column]:
         name = self._fresh_name()
         facts = F.struct(*(aggregate.alias(f"total_{position}") for position, aggregate in enumerate(aggregates)))
-        self._look_up(self._plain.groupBy("account_id").agg(facts.alias(name)), ["account_id"])
+        self._look_up(self._plain.groupBy(key).agg(facts.alias(name)), key)
         return [F.col(f"{name}.total_{position}") for position in range(len(aggregates))]
 
-    def silence(self, longer_than: timedelta) -> Column:
+    def _gap(self, longer_than: timedelta) -> Column:
+        # No longer gap fits inside a cell of time of that length, so only the ends of the cells matter.
         name = self._fresh_name()
         gap = F.col("first_seen") - F.lag("last_seen").over(Window.partitionBy("account_id").orderBy("cell"))
-        spans = active_spans(self._activity, longer_than)
+        spans = self._activity.groupBy("account_id", time_cell(F.col("txn_date"), longer_than).alias("cell")).agg(
+            F.min("txn_date").alias("first_seen"), F.max("txn_date").alias("last_seen")
+        )
         gaps = spans.select("account_id", F.col("first_seen").alias("txn_date"), gap.alias(name))
         self._look_up(gaps.where(F.col(name) > interval(longer_than)), ["account_id", "txn_date"])
-        return F.when(F.col("is_activity"), F.col(name))
+        return F.col(name)
 
-    def has_nearby(self, others: int, reach: timedelta) -> Column:
+    def _activity_near(self, enough: int, reach: timedelta) -> Column:
         name, clock = self._fresh_name(), F.col("_clock")
         self.rows = self.rows.withColumn("_cell", time_cell(F.col("txn_date"), reach))
-        self._look_up(self._witnesses(others + 1, reach), ["account_id", "_cell"])
+        self._look_up(self._witnesses(enough, reach), ["account_id", "_cell"])
         near = F.filter("_witnesses", lambda witness: F.abs(witness - clock) <= interval(reach))
         self.rows = with_costly_column(self.rows, name, F.array_size(near)).drop("_cell", "_witnesses")
-        return F.col(name) - F.expr("int(is_activity)") >= others
+        return F.zeroifnull(name)
 
     def _witnesses(self, enough: int, reach: timedelta) -> DataFrame:
         """For each time cell one `reach` wide, the few times that show whether a row in it has `enough` nearby.
@@ -138,17 +171,32 @@ class _BusyTimeline(Timeline):
         )
 
 
-def active_spans(activity: DataFrame, length: timedelta) -> DataFrame:
-    """An account's first and last activity in each `cell` of time of some `length`. No longer gap fits inside one."""
-    return activity.groupBy("account_id", time_cell(F.col("txn_date"), length).alias("cell")).agg(
-        F.min("txn_date").alias("first_seen"), F.max("txn_date").alias("last_seen")
-    )
+class History:
+    """Transactions, and what several questions about them share. Each part is worked out on first use.
 
+    `drawn_from` may name a superset of the rows that is cheaper to sample. Assign to `months` to stand a stored
+    result of `account_months` in for its computation.
+    """
 
-def timelines(transactions: DataFrame, drawn_from: DataFrame | None = None) -> list[Timeline]:
-    """Split transactions into those of ordinary accounts and, if there are any, those of very busy ones."""
-    busy = busy_keys(transactions if drawn_from is None else drawn_from, F.col("account_id"), BUSY_ACCOUNT_ROWS)
-    if not busy:
-        return [_OrdinaryTimeline(transactions)]
-    is_busy = is_one_of("account_id", busy)
-    return [_OrdinaryTimeline(transactions.where(~is_busy)), _BusyTimeline(transactions.where(is_busy))]
+    def __init__(self, transactions: DataFrame, drawn_from: DataFrame | None = None):
+        self.transactions = transactions
+        self._drawn_from = transactions if drawn_from is None else drawn_from
+
+    @cached_property
+    def busy_accounts(self) -> dict[int, int]:
+        """The accounts that are too busy for one task, with about how many rows each has."""
+        return busy_keys(self._drawn_from, F.col("account_id"), BUSY_ACCOUNT_ROWS)
+
+    @cached_property
+    def timelines(self) -> list[Timeline]:
+        """The timeline of the ordinary accounts and, if there are any, that of the busy ones."""
+        if not self.busy_accounts:
+            return [_OrdinaryTimeline(self.transactions)]
+        is_busy = is_one_of("account_id", self.busy_accounts)
+        ordinary, busy = self.transactions.where(~is_busy), self.transactions.where(is_busy)
+        return [_OrdinaryTimeline(ordinary), _BusyTimeline(materialize(busy))]
+
+    @cached_property
+    def months(self) -> DataFrame:
+        """The completed flows of each account and month."""
+        return account_months(self.transactions.where(COMPLETED))

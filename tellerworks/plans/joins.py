@@ -12,8 +12,9 @@ from tellerworks.plans.sizes import fits_broadcast, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 ROWS_PER_SALT = 10_000
-# A key outside the busiest 10,000 holds under a ten-thousandth of the rows, and needs no special care.
-MAX_BUSY_KEYS = 10_000
+# A key is busy from this share of one shuffle partition's rows, so there are at most four per partition.
+BUSY_SHARE = 0.25
+SIEVE_WORDS = 2**20
 
 
 def lookup(
@@ -25,6 +26,7 @@ def lookup(
     spread_by: str,
     drawn_from: DataFrame | None = None,
     measure: bool = False,
+    busy: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key, as an inner, left, semi or anti join.
 
@@ -36,7 +38,8 @@ def lookup(
     - Otherwise both are shuffled, and the rows of each busy key, null included, are spread over several
       tasks by the hash of `spread_by`.
 
-    `drawn_from` may name a frame that is cheaper to read than `rows` and holds all of their keys.
+    `drawn_from` may name a frame that is cheaper to read than `rows` and holds all of their keys. For a
+    single integer key, `busy` may give what `busy_keys` found earlier, which saves reading a sample.
     """
     keys = [on] if isinstance(on, str) else list(on)
     source = rows if drawn_from is None else drawn_from
@@ -45,34 +48,59 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     if fits_broadcast(source):
-        wanted = table.join(F.broadcast(source.select(keys)), keys, "left_semi")
+        wanted = table.join(F.broadcast(source.select(keys).coalesce(1).distinct()), keys, "left_semi")
         return rows.join(F.broadcast(wanted), keys, how)
-    busy = busy_keys(source, F.xxhash64(*keys), ROWS_PER_SALT)
-    return _salted_join(rows, table, keys, how, spread_by, busy) if busy else rows.join(table, keys, how)
+    marker = F.col(keys[0])
+    if busy is None:
+        marker = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+        busy = busy_keys(source, marker, ROWS_PER_SALT)
+    if not busy:
+        return rows.join(table, keys, how)
+    spread, repeated = _salted(rows, table, marker, spread_by, busy)
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, spread_by: str, busy: Mapping[int, int]
-) -> DataFrame:
-    """Join on the keys and a salt. Only the table rows of the `busy` key hashes are repeated, once per salt."""
+def _salted(
+    rows: DataFrame, table: DataFrame, marker: Column, spread_by: str, busy: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `_salt`. Only the table rows whose `marker` is `busy` are repeated, once per salt."""
     spark = rows.sparkSession
-    most_salts = 4 * shuffle_partitions(spark)
-    needed = [(key_hash, min(size // ROWS_PER_SALT + 1, most_salts)) for key_hash, size in busy.items()]
-    salts = F.broadcast(literal_rows(spark, needed, "_key_hash bigint, _salts bigint"))
+    rows_per_salt = max(ROWS_PER_SALT, int(sum(busy.values()) * BUSY_SHARE) // shuffle_partitions(spark))
+    needed = [(value, size // rows_per_salt + 1) for value, size in busy.items()]
+    salts = F.broadcast(literal_rows(spark, needed, "_marker bigint, _salts bigint"))
 
-    is_busy = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)) == F.col("_key_hash")
+    is_busy = marker == F.col("_marker")
     ways = F.coalesce("_salts", F.lit(1))
     one_salt, every_salt = F.pmod(F.xxhash64(spread_by), ways), F.explode(F.sequence(F.lit(0), ways - 1))
     spread = rows.join(salts, is_busy, "left").select(*rows.columns, one_salt.alias("_salt"))
     repeated = table.join(salts, is_busy, "left").select(*table.columns, every_salt.alias("_salt"))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return spread, repeated
 
 
 def busy_keys(rows: DataFrame, key: Column, more_rows_than: int) -> dict[Any, int]:
-    """The values of `key` that a sample shows to have `more_rows_than` some number, with their estimated rows."""
+    """Every value of `key` that a sample shows to be busy and to have `more_rows_than` some number, with its rows."""
     estimate = F.round(F.count("*") / SAMPLE_FRACTION).cast("bigint")
     sampled = rows.select(key.alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").agg(estimate.alias("rows"))
-    return dict(sampled.where(F.col("rows") > more_rows_than).orderBy(F.desc("rows")).take(MAX_BUSY_KEYS))
+    per_partition = sampled.agg(F.sum("rows") / shuffle_partitions(rows.sparkSession)).scalar()
+    return dict(sampled.where(F.col("rows") > F.greatest(per_partition * BUSY_SHARE, F.lit(more_rows_than))).collect())
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, fingerprint: str) -> DataFrame:
+    """The rows whose 64-bit `fingerprint` is in `wanted`, and a few others, without shuffling any.
+
+    This is a Bloom filter with two bits in one word per value. At most `SIEVE_WORDS` words are broadcast.
+    """
+    word = F.expr(f"{fingerprint} & {SIEVE_WORDS - 1}")
+    bits = F.expr(f"shiftleft(1L, int({fingerprint} >>> 58)) | shiftleft(1L, int({fingerprint} >>> 52))")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
+def in_id_range(table: DataFrame, of: DataFrame, row_id: str) -> DataFrame:
+    """The rows of `table` between the lowest and highest id `of` some others. Parquet skips the files beyond."""
+    lowest, highest = of.agg(F.min(row_id), F.max(row_id)).first()
+    return table.where(F.col(row_id).between(lowest, highest))
 
 
 def with_presence(
@@ -85,6 +113,6 @@ def with_presence(
 
 
 def not_yet_in(rows: DataFrame, journal: DataFrame, row_id: str, drawn_from: DataFrame | None = None) -> DataFrame:
-    """The rows whose id the journal does not hold. See `lookup`."""
-    new = lookup(rows, journal.select(row_id), row_id, "left_anti", spread_by=row_id, drawn_from=drawn_from)
-    return new.select(rows.columns)
+    """The rows whose id the journal does not hold. Only its part near their ids is read. See `lookup`."""
+    nearby = in_id_range(journal.select(row_id), rows if drawn_from is None else drawn_from, row_id)
+    return lookup(rows, nearby, row_id, "left_anti", spread_by=row_id, drawn_from=drawn_from).select(rows.columns)

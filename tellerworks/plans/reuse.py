@@ -3,15 +3,18 @@
 Results are kept in the cluster's shared folder, never on executors, so losing one loses no work.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tellerworks.plans.frames import literal_rows
 from tellerworks.session import scratch_folder, shared_folder
+from tellerworks.sources.files import Files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -34,6 +37,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_by(rows: DataFrame, column: str, values: Collection[str]) -> dict[str | None, DataFrame]:
+    """Compute `rows` in one pass into a table for each of a few `values`, and one under None for the rest."""
+    spark = rows.sparkSession
+    folder, numbers = scratch_folder(spark, "rows"), {value: number for number, value in enumerate([None, *values])}
+    number = F.zeroifnull(F.array_position(F.lit(list(values)), F.col(column)))
+    rows.withColumn("share", number).write.partitionBy("share").parquet(folder)
+    written = Files(spark, folder).names(folder)
+
+    def read(name: str) -> DataFrame:
+        if name not in written:
+            return literal_rows(spark, [], rows.schema.toNullable())
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    return {value: read(f"share={number}") for value, number in numbers.items()}
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order.
 

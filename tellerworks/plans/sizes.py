@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
+_LARGE_TASK_BYTES = 2**30
+_MOST_PARTITIONS = 2**31 - 1
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -19,24 +21,20 @@ def fits_broadcast(table: DataFrame) -> bool:
     return input_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the inputs of `rows` are too small for Spark to split them over all cores."""
-    return input_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
-
-
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before costly per-row work. A large one has enough splits already."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if is_small(rows) else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
-def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Read any number of splits in about one task per core, without a shuffle.
+def in_large_tasks(rows: DataFrame) -> DataFrame:
+    """Read `rows` in tasks of about a gigabyte of input each, but on all cores, without a shuffle.
 
-    An aggregate with a large buffer, such as a sketch, emits one buffer per task. This keeps the work of
-    merging them in proportion to the cluster instead of the data.
+    An aggregate with a large buffer, such as a sketch, emits one buffer per task. This leaves fewer to merge,
+    while a lost task still redoes only its gigabyte.
     """
-    spark = rows.sparkSession
-    return rows.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+    tasks = max(input_bytes(rows) // _LARGE_TASK_BYTES + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(min(tasks, _MOST_PARTITIONS))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

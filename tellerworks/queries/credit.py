@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerworks.functions.dates import first_of_month
 from tellerworks.operators import credit, lending
 from tellerworks.queries.context import AS_OF, analyse
 from tellerworks.sources.tables import Tables
@@ -44,9 +45,17 @@ def credit_scores(spark: SparkSession, folder: str, as_of: datetime = AS_OF) ->
 
 def credit_score_backfill(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every customer's score at twelve month ends, the last being the end of the month of `as_of`."""
-    next_month = as_of.year * 12 + as_of.month
-    dates = [date(month // 12, month % 12 + 1, 1) for month in range(next_month - 11, next_month + 1)]
-    return credit.credit_score_history(Tables.in_folder(spark, folder), dates)
+    return credit.credit_score_history(Tables.in_folder(spark, folder), _score_dates(as_of))
+
+
+def credit_score_backtest(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How well the scores at past month ends foretold late or missed instalments in the 90 days after."""
+    known = [day for day in _score_dates(as_of) if (as_of.date() - day).days >= lending.OUTCOME_DAYS]
+    return lending.backtest_scores(Tables.in_folder(spark, folder), known)
+
+
+def _score_dates(as_of: datetime) -> list[date]:
+    return [first_of_month(as_of, months_later) for months_later in range(-10, 2)]
 
 
 def grade_migration(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

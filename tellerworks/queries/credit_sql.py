@@ -132,6 +132,22 @@ SELECT *, {rounded("100 * customers", "sum(customers) OVER starters", 1)}::DECIM
 FROM moves WINDOW starters AS (PARTITION BY score_date, from_grade)
 """
 
+CREDIT_SCORE_BACKTEST = f"""
+WITH borrowers AS MATERIALIZED (
+    SELECT score_date, customer_id, credit_score, credit_grade,
+           bool_or(status <> 'PAID' OR coalesce(days_late, 0) > 0) AS is_bad
+    FROM ({CREDIT_SCORE_BACKFILL}) JOIN accounts USING (customer_id) JOIN loan_payments USING (account_id)
+    WHERE score_date <= '2026-04-01' AND due_date BETWEEN score_date AND score_date + 89 AND status <> 'PENDING'
+    GROUP BY ALL
+), contests AS (
+    SELECT score_date, avg((sign(good.credit_score - bad.credit_score) + 1) / 2) AS score_auc
+    FROM borrowers good JOIN borrowers bad USING (score_date) WHERE bad.is_bad AND NOT good.is_bad GROUP BY ALL
+)
+SELECT score_date, credit_grade, count(*) AS borrowers, count(*) FILTER (is_bad) AS bad_borrowers,
+       bad_borrowers / count(*) AS bad_rate, any_value(score_auc) AS score_auc
+FROM borrowers LEFT JOIN contests USING (score_date) GROUP BY score_date, credit_grade
+"""
+
 ARREARS_AGING = f"""
 SELECT account_id, count(*) AS instalments, sum(amount_due - coalesce(amount_paid, 0))::DECIMAL(20,2) AS arrears,
        max(({AS_OF})::DATE - due_date)::INT AS days_past_due,

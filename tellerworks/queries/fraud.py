@@ -1,14 +1,20 @@
 """Fraud and risk queries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tellerworks.jobs.flags import store_flags
+from tellerworks.jobs.ledger import attach_ledger
+from tellerworks.jobs.load import run_load
+from tellerworks.jobs.market import run_market
 from tellerworks.jobs.refresh import run_refresh
-from tellerworks.jobs.risk import run_risk, store_profiles
-from tellerworks.operators import audit, flags, fraud, networks
+from tellerworks.jobs.risk import open_analysis, run_rescore, run_risk, store_profiles
+from tellerworks.operators import audit, flags, fraud, networks, tuning
 from tellerworks.queries.context import AS_OF, analyse, fresh_store
+from tellerworks.schema import INBOX
 from tellerworks.session import scratch_folder
-from tellerworks.sources.tables import Tables
+from tellerworks.sources.store import Store
+from tellerworks.sources.tables import Tables, table_path
 
 
 def _hits(spark: SparkSession, folder: str, rule: fraud.Rule, *extra: str) -> DataFrame:
@@ -63,6 +69,12 @@ def fraud_rule_precision(spark: SparkSession, folder: str) -> DataFrame:
     return flags.rule_precision(analysis.flags, analysis.ledger.transactions, analysis.ledger.fraud_reviews)
 
 
+def fraud_threshold_sweep(spark: SparkSession, folder: str, sweep: tuning.Sweep = tuning.Sweep()) -> DataFrame:
+    """Each rule's flags, precision and recall over a range of thresholds."""
+    ledger = Tables.in_folder(spark, folder)
+    return tuning.threshold_sweep(ledger.transactions, ledger.accounts, ledger.fraud_reviews, sweep)
+
+
 def transfer_rings(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of accounts that chains of transfers connect."""
     return networks.transfer_rings(audit.transfers(Tables.in_folder(spark, folder).transactions))
@@ -80,6 +92,31 @@ def risk_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return run_risk(spark, folder, scratch_folder(spark, "risk"), AS_OF)
 
 
+def risk_rescore(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's decision on a ledger that grew by trades and a load: with the old flags, and once rescored."""
+    root = scratch_folder(spark, "rescore")
+    run_risk(spark, folder, root, AS_OF)
+    attach_ledger(Store(spark, root), folder)
+    run_market(spark, folder, root, AS_OF)
+    run_load(spark, table_path(folder, INBOX), root, AS_OF)
+
+    grown = open_analysis(spark, root, AS_OF)
+    stale = grown.decisions.selectExpr("customer_id", "fraud_flags AS stale_flags", "loan_decision AS stale_decision")
+    per_account = grown.ledger.transactions.groupBy("account_id").count()
+    counts = per_account.join(grown.ledger.accounts, "account_id").groupBy("customer_id").agg(F.sum("count").alias("n"))
+    return (
+        run_rescore(spark, root, AS_OF)
+        .join(stale, "customer_id")
+        .join(counts, "customer_id", "left")
+        .select(
+            "customer_id",
+            F.zeroifnull("n").alias("transactions"),
+            *stale.columns[1:],
+            *("credit_score", "fraud_flags", "fraud_risk_level", "loan_decision"),
+        )
+    )
+
+
 def customer_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The stored record of each customer's score, risk, decision, segment, wealth and arrears."""
     return store_profiles(fresh_store(spark, folder), analyse(spark, folder))

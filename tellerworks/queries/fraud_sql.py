@@ -69,7 +69,9 @@ FRAUD_DORMANT = _flags(
 
 RULE_HITS = stacked(FRAUD_LARGE, FRAUD_VELOCITY, FRAUD_FOREIGN, FRAUD_DRAIN, FRAUD_DORMANT)
 
-FRAUD_SUMMARY = f"""
+
+def _summary(flags: str) -> str:
+    return f"""
 SELECT customer_id, full_name, count(flag_type) AS total_flags,
        count(*) FILTER (severity = 'CRITICAL') AS critical_flags, count(*) FILTER (severity = 'HIGH') AS high_flags,
        count(*) FILTER (severity = 'MEDIUM') AS medium_flags, count(*) FILTER (severity = 'LOW') AS low_flags,
@@ -77,11 +79,13 @@ SELECT customer_id, full_name, count(flag_type) AS total_flags,
        if(total_flags = 0, 'CLEAN',
           if(critical_flags = 0, ['LOW RISK', 'MEDIUM RISK', 'HIGH RISK'][1 + least(high_flags, 2)], 'CRITICAL RISK')
        ) AS risk_level
-FROM customers LEFT JOIN ({RULE_HITS}) USING (customer_id)
+FROM customers LEFT JOIN ({flags}) USING (customer_id)
 GROUP BY customer_id, full_name
 """
 
-RISK_DASHBOARD = f"""
+
+def _decisions(flags: str) -> str:
+    return f"""
 SELECT customer_id, full_name, credit_score, credit_grade, composite_score, risk_level AS fraud_risk_level,
        total_flags AS fraud_flags, critical_flags AS critical_fraud_flags,
        if(total_flags = 0, 'None', flag_types) AS fraud_flag_types,
@@ -91,9 +95,13 @@ SELECT customer_id, full_name, credit_score, credit_grade, composite_score, risk
            ELSE CASE credit_grade WHEN 'POOR' THEN 'DECLINE — POOR CREDIT' WHEN 'FAIR' THEN 'CONDITIONAL APPROVAL'
                                   ELSE 'APPROVED' END
        END AS loan_decision
-FROM ({credit_sql.CREDIT_SCORES}) JOIN ({FRAUD_SUMMARY}) USING (customer_id, full_name)
+FROM ({credit_sql.CREDIT_SCORES}) JOIN ({_summary(flags)}) USING (customer_id, full_name)
 """
 
+
+FRAUD_SUMMARY = _summary(RULE_HITS)
+RISK_DASHBOARD = _decisions(RULE_HITS)
+
 VERDICTS = """
 SELECT DISTINCT ON (transaction_id) transaction_id, account_id AS reviewed_account, is_confirmed_fraud AS verdict
 FROM fraud_reviews JOIN ledger_transactions USING (transaction_id)
@@ -108,6 +116,50 @@ FROM ({RULE_HITS}) LEFT JOIN ({VERDICTS}) USING (transaction_id)
 GROUP BY flag_type
 """
 
+FRAUD_THRESHOLD_SWEEP = f"""
+WITH judged AS MATERIALIZED (
+    SELECT *, epoch_us(txn_date) AS micros, status = 'COMPLETED' AS is_done, is_done AND txn_type = 'DEBIT' AS is_paid
+    FROM ledger_transactions SEMI JOIN accounts USING (account_id) LEFT JOIN ({VERDICTS}) USING (transaction_id)
+), settings(flag_type, threshold, min_others) AS (
+    SELECT 'LARGE_TRANSACTION', unnest([1.5, 2, 3, 4, 5, 7, 10]), NULL::INT
+    UNION ALL SELECT 'SPENDING_EXCEEDS_INCOME', unnest([1, 1.25, 1.5, 2, 3, 5]), NULL
+    UNION ALL SELECT 'DORMANT_ACCOUNT_ACTIVITY', unnest([15, 30, 60, 90, 120, 180]), NULL
+    UNION ALL SELECT 'VELOCITY_FRAUD', unnest([60, 120, 300, 600, 1800, 3600]), n FROM unnest([1, 2, 3, 5]) AS t(n)
+    UNION ALL SELECT 'FOREIGN_TRANSACTION', NULL, NULL
+), neighbours AS (
+    SELECT own.verdict, threshold, count(*) AS n
+    FROM judged own JOIN judged other USING (account_id), (SELECT threshold FROM settings WHERE min_others = 1)
+    WHERE other.is_done AND own.transaction_id <> other.transaction_id
+      AND abs(own.micros - other.micros) <= threshold::BIGINT * 1000000
+    GROUP BY own.transaction_id, own.verdict, threshold
+), facts AS (
+    SELECT *, sum(amount) FILTER (is_paid) OVER own AS paid, count(*) FILTER (is_paid) OVER own AS debits,
+           micros - max(micros) FILTER (is_done) OVER strictly_earlier AS gap
+    FROM judged
+    WINDOW own AS (PARTITION BY account_id),
+           strictly_earlier AS (PARTITION BY account_id ORDER BY micros RANGE UNBOUNDED PRECEDING EXCLUDE GROUP)
+), months AS (
+    SELECT {MONEY_IN} AS money_in, {MONEY_OUT} AS money_out, list(verdict) FILTER (is_paid) AS covered
+    FROM judged GROUP BY account_id, {MONTH}
+), hits AS (
+    SELECT settings, [verdict] AS covered FROM settings, facts
+    WHERE flag_type = 'LARGE_TRANSACTION' AND is_paid AND amount * debits > threshold * paid
+       OR flag_type = 'DORMANT_ACCOUNT_ACTIVITY' AND is_done AND gap > threshold::BIGINT * 86400000000
+    UNION ALL SELECT settings, [verdict] FROM settings JOIN neighbours USING (threshold) WHERE n >= min_others
+    UNION ALL SELECT settings, covered FROM settings, months
+    WHERE flag_type = 'SPENDING_EXCEEDS_INCOME' AND money_in > 0 AND money_out > threshold * money_in
+    UNION ALL SELECT settings, [verdict]
+    FROM settings JOIN ({FRAUD_FOREIGN}) USING (flag_type) JOIN judged USING (transaction_id)
+)
+SELECT flag_type, threshold::DECIMAL(6,2) AS threshold, min_others, count(hits.settings) AS flags,
+       coalesce(sum(list_count(covered)), 0)::BIGINT AS reviewed,
+       coalesce(sum(len([1 FOR verdict IN covered IF verdict])), 0)::BIGINT AS confirmed,
+       confirmed / nullif(reviewed, 0) AS rule_precision,
+       confirmed / (SELECT nullif(count(*), 0) FROM ({VERDICTS}) WHERE verdict) AS rule_recall
+FROM settings tried LEFT JOIN hits ON hits.settings::VARCHAR = tried::VARCHAR
+GROUP BY flag_type, threshold, min_others
+"""
+
 _TRANSFERS = f"""
 SELECT paid.account_id AS payer, received.account_id AS payee, paid.amount
 FROM ({reports_sql.DOUBLE_ENTRY_RECONCILIATION})
@@ -166,3 +218,19 @@ SELECT customer_id, was.credit_score AS score_before, now.credit_score AS score_
 FROM ({over(over(RISK_DASHBOARD, ledger_transactions=_WITH_TRADES), **ledger_sql.LOADED_TABLES)}) now
 LEFT JOIN ({RISK_DASHBOARD}) was USING (customer_id)
 """
+
+_RESCORED = f"""
+SELECT customer_id,
+       (SELECT count(*) FROM ledger_transactions JOIN accounts USING (account_id)
+        WHERE accounts.customer_id = now.customer_id) AS transactions,
+       stale.fraud_flags AS stale_flags, stale.loan_decision AS stale_decision,
+       now.credit_score, now.fraud_flags, now.fraud_risk_level, now.loan_decision
+FROM ({RISK_DASHBOARD}) now JOIN ({_decisions("FROM first_flags")}) stale USING (customer_id)
+"""
+
+RISK_RESCORE = over(
+    over(_RESCORED, **ledger_sql.LOADED_TABLES),
+    first_flags=RULE_HITS,
+    ledger_transactions=_WITH_TRADES,
+    categories=over(ledger_sql.ENSURE_CATEGORIES, ledger_inbox="FROM ledger_inbox LIMIT 0"),
+)

@@ -5,15 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerworks.jobs import market as job
-from tellerworks.operators.market import feeds, notes, prices, trades
+from tellerworks.jobs.ledger import attach_ledger
+from tellerworks.operators.market import feeds, lots, notes, prices, trades
 from tellerworks.plans.reuse import materialize
 from tellerworks.queries.context import AS_OF, fresh_store
 from tellerworks.schema import ACCOUNTS, CATEGORIES, CRYPTO, CUSTOMERS, RUN_LOG, STOCK, TRANSACTIONS
 from tellerworks.sources.store import Store
 from tellerworks.sources.tables import Tables
 
-# The stored tables that a market run reads or changes.
-MARKET_RUN_TABLES = (CUSTOMERS, ACCOUNTS, CATEGORIES, TRANSACTIONS, RUN_LOG)
+
+def market_store(spark: SparkSession, folder: str) -> Store:
+    """A new store with the tables that a market run reads or changes. The run log need not exist yet."""
+    store = fresh_store(spark, folder)
+    attach_ledger(store, folder, (CUSTOMERS, ACCOUNTS, CATEGORIES, TRANSACTIONS))
+    return store
 
 
 def _usable(spark: SparkSession, folder: str, parse: Callable[[DataFrame], feeds.Parsed]) -> DataFrame:
@@ -90,12 +95,21 @@ def _priced(feed: Tables) -> prices.Market:
     return market
 
 
+def _priced_trades(tables: Tables, market: prices.Market) -> DataFrame:
+    return trades.price_trades(tables.trades, market, trades.eligible_accounts(tables.accounts, tables.customers))
+
+
 def trade_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Every account's stock and coin holdings at the latest prices."""
     tables = Tables.in_folder(spark, folder)
     market = _priced(tables)
-    priced = trades.price_trades(tables.trades, market, trades.eligible_accounts(tables.accounts, tables.customers))
-    return trades.positions(priced, market.prices)
+    return trades.positions(_priced_trades(tables, market), market.prices)
+
+
+def realized_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's sales matched to its purchases, first in, first out, with the gains and the lots still open."""
+    tables = Tables.in_folder(spark, folder)
+    return lots.realized_gains(_priced_trades(tables, _priced(tables)))
 
 
 def _noted(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -120,7 +134,7 @@ def enrich_volatility(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger rows that one market run adds or changes."""
-    changed = job.run_market(spark, folder, fresh_store(spark, folder, MARKET_RUN_TABLES).root, AS_OF)
+    changed = job.run_market(spark, folder, market_store(spark, folder).root, AS_OF)
     return changed.select(
         "origin", "source_id", "account_id", "txn_date", "amount", "txn_type", "merchant_name", "market_notes"
     )
@@ -128,7 +142,7 @@ def market_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_run(spark: SparkSession, folder: str) -> DataFrame:
     """The run log after one market run."""
-    root = fresh_store(spark, folder, MARKET_RUN_TABLES).root
+    root = market_store(spark, folder).root
     job.run_market(spark, folder, root, AS_OF)
     return Store(spark, root).read(RUN_LOG.name)
 

@@ -1,6 +1,6 @@
 """DuckDB statements of the market data, trade and enrichment queries."""
 
-from tellerworks.queries.sql_terms import AS_OF, converted, dollars, json_object, stacked
+from tellerworks.queries.sql_terms import AS_OF, converted, dollars, json_object, rounded, stacked
 
 
 def _responses(feed: str) -> str:
@@ -131,6 +131,33 @@ FROM (SELECT *, if(side = 'BUY', 1, -1) AS direction FROM ({_VALUED_TRADES}))
 GROUP BY account_id, symbol, asset_class, price
 """
 
+
+def _share_of(trade: str) -> str:
+    amount = f"{trade}.amount::DECIMAL(20,2) * (shared * 1000000)::DECIMAL(18,0)"
+    return f"{rounded(amount, f'{trade}.quantity::DECIMAL(30,6) * 1000000', 2)}::DECIMAL(12,2)"
+
+
+REALIZED_GAINS = f"""
+WITH laid AS MATERIALIZED (
+    SELECT *, sum(quantity) OVER in_turn AS upto FROM ({_VALUED_TRADES})
+    WINDOW in_turn AS (PARTITION BY account_id, symbol, side ORDER BY trade_time NULLS FIRST, trade_id)
+), matched AS (
+    SELECT b.trade_id AS buy_trade_id, s.trade_id AS sell_trade_id,
+           least(b.upto, s.upto) - greatest(b.upto - b.quantity, s.upto - s.quantity) AS shared
+    FROM laid b JOIN laid s USING (account_id, symbol) WHERE b.side = 'BUY' AND s.side = 'SELL' AND shared > 0
+), rests AS (
+    SELECT if(side = 'BUY', trade_id, NULL), if(side = 'SELL', trade_id, NULL),
+           quantity - (SELECT coalesce(sum(shared), 0) FROM matched WHERE trade_id IN (buy_trade_id, sell_trade_id))
+    FROM laid
+)
+SELECT coalesce(b.account_id, s.account_id) AS account_id, coalesce(b.symbol, s.symbol) AS symbol, buy_trade_id,
+       sell_trade_id, shared::DECIMAL(18,6) AS quantity, {_share_of("b")} AS cost, {_share_of("s")} AS proceeds,
+       (proceeds - cost)::DECIMAL(20,2) AS gain, (s.trade_time::DATE - b.trade_time::DATE)::INT AS holding_days
+FROM (FROM matched UNION ALL FROM rests)
+LEFT JOIN laid b ON b.trade_id = buy_trade_id LEFT JOIN laid s ON s.trade_id = sell_trade_id
+WHERE shared > 0
+"""
+
 _SYMBOLS = "string_agg(symbol, ', ' ORDER BY list_order, symbol)"
 _VOLATILE = f"SELECT {_SYMBOLS} FROM ({LATEST_PRICES}) WHERE abs(change_pct) > 1.5"
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerworks.jobs.balances import run_balance_history
 from tellerworks.jobs.load import load_inbox
 from tellerworks.jobs.publish import run_reports
 from tellerworks.jobs.trends import refresh_trends
-from tellerworks.operators import audit, cash_flow, estimates, reports
+from tellerworks.operators import audit, cash_flow, estimates, recurring, reports
 from tellerworks.queries.context import AS_OF, analyse, fresh_store
 from tellerworks.schema import ACCOUNTS, CATEGORIES, CUSTOMERS, TRANSACTIONS
 from tellerworks.session import scratch_folder
@@ -95,6 +96,18 @@ def account_statements(spark: SparkSession, folder: str) -> DataFrame:
     return audit.account_statements(ledger.transactions, ledger.accounts)
 
 
+def balance_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every account's closing, lowest and average balance in each of the last twelve months, as stored."""
+    return run_balance_history(spark, folder, scratch_folder(spark, "balances"), AS_OF)
+
+
+def recurring_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's subscriptions and standing payments, and whether they stopped or changed their amount."""
+    tables = Tables.in_folder(spark, folder)
+    days = recurring.payment_days(tables.transactions, tables.merchant_charges, AS_OF)
+    return recurring.recurring_payments(days, AS_OF)
+
+
 def approx_debit_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median and high percentiles of debits per category."""
     return estimates.debit_quantiles(Tables.in_folder(spark, folder).transactions)

@@ -1,4 +1,4 @@
-"""The declared shape of every input table: types, defaults, constraints and references."""
+"""The declared shape of every table: types, defaults, constraints and references."""
 
 from dataclasses import dataclass
 
@@ -69,6 +69,7 @@ CATEGORY_TYPES = ("INCOME", "EXPENSE", "TRANSFER")
 CHANNELS = ("ATM", "ONLINE", "POS", "TRANSFER", "DIRECT_DEPOSIT")
 TRANSACTION_STATUSES = ("COMPLETED", "PENDING", "FAILED", "REVERSED")
 PAYMENT_STATUSES = ("PENDING", "PAID", "OVERDUE", "PARTIAL")
+SEVERITIES = ("CRITICAL", "HIGH", "MEDIUM", "LOW")
 HOME_COUNTRY = "US"
 STOCK, CRYPTO = ASSET_CLASSES = ("STOCK", "CRYPTO")
 
@@ -202,5 +203,33 @@ RUN_LOG = _table(
     Field("notes"),
 )
 
+MERCHANT_CHARGES = _table(
+    "merchant_charges",
+    "charge_id",
+    _reference(ACCOUNTS),
+    Field("merchant_name"),
+    Field("charged_at", "timestamp_ntz"),
+    Field("amount", "decimal(12,2)"),
+    Field("status", allowed=TRANSACTION_STATUSES),
+    redelivered=True,
+)
+
+# Not an input: the fraud rules write it, and analysts may add flags of their own.
+FRAUD_FLAGS = _table(
+    "fraud_flags",
+    "flag_id",
+    _reference(TRANSACTIONS),
+    _reference(ACCOUNTS),
+    _reference(CUSTOMERS),
+    Field("flag_type", required=True),
+    Field("flag_month"),
+    Field("severity", required=True, allowed=SEVERITIES),
+    Field("description"),
+    Field("flagged_at", "timestamp_ntz", default=LOAD_TIME),
+    Field("is_reviewed", "boolean", default="false"),
+    Field("is_confirmed_fraud", "boolean", default="false"),
+    Field("run_number", "int"),
+)
+
 MARKET_TABLES = (MARKET_RESPONSES, INSTRUMENTS, TRADES)
-INPUT_TABLES = (*LEDGER_TABLES, INBOX, LEGACY_ROWS, *MARKET_TABLES, FRAUD_REVIEWS, RUN_LOG)
+INPUT_TABLES = (*LEDGER_TABLES, INBOX, LEGACY_ROWS, *MARKET_TABLES, FRAUD_REVIEWS, RUN_LOG, MERCHANT_CHARGES)

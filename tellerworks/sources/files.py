@@ -2,7 +2,13 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def file_of_row() -> Column:
+    """On rows just read from files: the path of each row's file, as `Files.absolute` writes it."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
 
 class Files:
@@ -26,6 +32,10 @@ class Files:
     def names(self, folder: str) -> list[str]:
         return [status.getPath().getName() for status in self._system.listStatus(self._path(folder))]
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -20,11 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tellerworks.errors import ConcurrentWriteError, MissingTableError, SchemaError
-from tellerworks.plans.frames import literal_rows
-from tellerworks.plans.reuse import for_each
-from tellerworks.plans.sizes import is_small
-from tellerworks.schema import LEDGER_TABLES, TRANSACTIONS
+from tellerworks.errors import ConcurrentWriteError, LedgerError, MissingTableError, SchemaError
+from tellerworks.plans.frames import literal_rows, union_all
+from tellerworks.schema import LEDGER_TABLES, TRANSACTIONS, Table
 from tellerworks.sources.files import Files
 from tellerworks.sources.tables import Tables
 
@@ -60,7 +58,7 @@ class Store:
             state = json.loads(self._files.read_text(self._commit_path(self.version)))
             self._marks = state["marks"]
             for name, table in state["tables"].items():
-                folders = {self._resolved(folder): label for folder, label in table["folders"].items()}
+                folders = {self.resolved(folder): label for folder, label in table["folders"].items()}
                 self._listings[name] = _Listing(StructType.fromJson(table["schema"]), folders)
 
     def __contains__(self, name: str) -> bool:
@@ -70,9 +68,9 @@ class Store:
         """The names of the stored tables."""
         return sorted(self._listings)
 
-    def folders(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table, for readers outside this library."""
-        return list(self._listing(self._listings, name).folders)
+    def folders(self, name: str) -> dict[str, str | None]:
+        """The Parquet folders, or single files, that make up a table, each with the part that it holds."""
+        return dict(self._listing(self._listings, name).folders)
 
     def parts(self, name: str) -> Counter[str | None]:
         """The number of folders in each part of a table. None stands for the folders that are not filed."""
@@ -82,6 +80,10 @@ class Store:
         """A table, or with `parts` only its folders that can hold rows of those parts."""
         return self._scan(self._listing(self._listings, name), parts)
 
+    def read_paths(self, name: str, paths: Collection[str]) -> DataFrame:
+        """The rows in some of a table's folders or files."""
+        return self._scan(_Listing(self._listing(self._listings, name).schema, dict.fromkeys(paths)))
+
     def tables(self) -> Tables:
         """The bank's tables as they are now, unaffected by later changes."""
         listings = dict(self._listings)
@@ -126,6 +128,14 @@ class Store:
         """An unused path for one write of `name`."""
         return f"{self.root}/{name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
 
+    def relative(self, folder: str) -> str:
+        """How to record a folder so that the store can be moved. One outside the store stays a full URI."""
+        return folder.removeprefix(f"{self.root}/")
+
+    def resolved(self, recorded: str) -> str:
+        """Where a folder that was recorded with `relative` is now."""
+        return recorded if urlsplit(recorded).scheme else f"{self.root}/{recorded}"
+
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Start a table from existing Parquet files, without copying or ever changing them."""
         self._require_commit()
@@ -154,9 +164,33 @@ class Store:
         self._listings[name] = _Listing(written.schema, {**kept, **written.folders})
         return self._scan(written)
 
-    def append_all(self, frames: Mapping[str, DataFrame]) -> None:
-        """Append to several tables side by side."""
-        for_each(self.spark, lambda name: self.append(name, frames[name]), frames)
+    def unlist(self, name: str, paths: Collection[str]) -> None:
+        """Take some folders or files out of a table. The other files of a folder stay, and are listed singly."""
+        self._require_commit()
+        schema, folders = self._listing(self._listings, name)
+        split = {path.rpartition("/")[0] for path in paths if path not in folders}
+        if unknown := split - set(folders):
+            raise LedgerError(f"Table {name} does not list {min(unknown)}; compact the store first.")
+        listed = {folder: label for folder, label in folders.items() if folder not in split}
+        for folder in sorted(split):
+            data_files = (child for child in Files(self.spark, folder).names(folder) if child[0] not in "_.")
+            listed |= {f"{folder}/{child}": folders[folder] for child in data_files}
+        self._listings[name] = _Listing(schema, {path: label for path, label in listed.items() if path not in paths})
+
+    def drop(self, name: str) -> None:
+        """Stop listing a table, if there is one. Its files stay."""
+        self._require_commit()
+        self._listings.pop(name, None)
+
+    def append_parts(self, name: str, parts: Mapping[str | None, DataFrame]) -> None:
+        """Add rows to several parts of a table, in files of even size. None stands for rows that are not filed."""
+        schema, folders = self._listing(self._listings, name)
+        filed = [rows.withColumn(_PART, F.lit(label)) for label, rows in parts.items() if label is not None]
+        if filed:
+            folders = {**folders, **self._write(name, union_all(filed), F.col(_PART)).folders}
+        if None in parts:
+            folders = {**folders, **self._write(name, parts[None].hint("rebalance"), None).folders}
+        self._listings[name] = _Listing(schema, folders)
 
     def add_column(self, name: str, column: str, data_type: str) -> None:
         """Widen a table by a nullable column, unless it has it. Files written before read it as null."""
@@ -184,25 +218,20 @@ class Store:
         if part is None:
             rows.write.parquet(folder)
             return _Listing(schema, {folder: None})
-        labelled = rows.withColumn(_PART, part_label(part))
-        (labelled.hint("rebalance", _PART) if is_small(rows) else labelled).write.partitionBy(_PART).parquet(folder)
+        rows.withColumn(_PART, part_label(part)).hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder)
         children = [child for child in self._files.names(folder) if child.startswith(f"{_PART}=")]
         return _Listing(schema, {f"{folder}/{child}": unquote(child.partition("=")[2]) for child in sorted(children)})
 
     def _publish(self) -> None:
         tables = {}
         for name, (schema, folders) in self._listings.items():
-            relative = {folder.removeprefix(f"{self.root}/"): label for folder, label in folders.items()}
+            relative = {self.relative(folder): label for folder, label in folders.items()}
             tables[name] = {"schema": schema.jsonValue(), "folders": relative}
         state = json.dumps({"tables": tables, "marks": self._marks})
         if not self._files.create_text(self._commit_path(self.version + 1), state):
             raise ConcurrentWriteError(f"Another job changed the store at {self.root}; nothing was published.")
         self.version += 1
 
-    def _resolved(self, folder: str) -> str:
-        """A store's own folders are listed relative to it, so that it can be moved. Adopted ones are full URIs."""
-        return folder if urlsplit(folder).scheme else f"{self.root}/{folder}"
-
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:08d}.json"
 
@@ -211,12 +240,12 @@ class Store:
             raise RuntimeError("Change a store inside `with store.commit():`.")
 
 
-def open_ledger(spark: SparkSession, folder: str) -> Tables:
-    """The ledger in `folder`, which may be a store or a plain input folder."""
+def open_ledger(spark: SparkSession, folder: str, needed: Collection[Table] = LEDGER_TABLES) -> Tables:
+    """The ledger in `folder`, which may be a store or a plain input folder that holds the `needed` tables."""
     store = Store(spark, folder)
     if any(table.name in store for table in LEDGER_TABLES):
         return store.tables()
-    return Tables.checked(spark, folder, LEDGER_TABLES)
+    return Tables.checked(spark, folder, needed)
 
 
 def _can_hold(label: str | None, parts: Collection[str]) -> bool:

@@ -70,6 +70,7 @@ class Tables:
     trades = _frame_of(schema.TRADES)
     fraud_reviews = _frame_of(schema.FRAUD_REVIEWS)
     run_log = _frame_of(schema.RUN_LOG)
+    merchant_charges = _frame_of(schema.MERCHANT_CHARGES)
 
     def __init__(self, read: Callable[[Table], DataFrame], months_from: Callable[[date], DataFrame] | None = None):
         self._read = cache(read)

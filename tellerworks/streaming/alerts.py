@@ -1,28 +1,31 @@
 """Fraud alerts on arriving transactions. They end up equal to the batch rules, in whatever order rows arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerworks.functions.dates import day_number, interval, time_cell
 from tellerworks.functions.labels import first_match, is_one_of
-from tellerworks.jobs.ledger import ledger_month, upsert
+from tellerworks.jobs.ledger import ledger_month
 from tellerworks.operators import fraud
 from tellerworks.operators.cash_flow import COMPLETED, account_months, owners
 from tellerworks.plans.joins import lookup
-from tellerworks.plans.reuse import materialize
+from tellerworks.plans.reuse import checkpoint
 from tellerworks.sources.store import Store
 from tellerworks.streaming import runner
+from tellerworks.streaming.landmarks import landmark_changes
 
 VELOCITY_ALERTS = "velocity_alerts"
 VELOCITY_HISTORY = "velocity_history"
 ALERT_EVENTS = "history_alert_events"
-LANDMARKS = "history_landmarks"
-ACCOUNT_MONTHS = "account_months"
+MONTH_VERSIONS = "account_month_versions"
 
 _BURST = fraud.RapidBurst()
 _HISTORY_RULES = (fraud.NewCountry(), fraud.DormantWakeup())
 _VELOCITY_ALERT = ["transaction_id", "account_id", "customer_id", "txn_date"]
+_MONTH_KEY = ["account_id", "month"]
 _ALERT_KEY = ["transaction_id", "flag_type"]
 _ALERT_DETAILS = ["account_id", "customer_id", "severity", "description"]
 
@@ -83,24 +86,21 @@ def standing_history_alerts(store: Store) -> DataFrame:
     return standing.select("transaction_id", "account_id", "customer_id", "flag_type", "severity", "description")
 
 
-def _revise_history_alerts(store: Store, accounts: DataFrame, batch: DataFrame) -> None:
-    arrived = store.append(LANDMARKS, fraud.history_landmarks(batch, *_HISTORY_RULES))
-    touched = arrived.select("account_id").distinct()
-
-    def of_touched_accounts(name: str) -> DataFrame:
-        return lookup(store.read(name), touched, "account_id", "left_semi", spread_by="transaction_id")
-
-    due = fraud.apply_rules(of_touched_accounts(LANDMARKS), accounts, _HISTORY_RULES, store.read(LANDMARKS))
-    held = _standing(of_touched_accounts(ALERT_EVENTS)) if ALERT_EVENTS in store else due.limit(0)
-    compared = due.select(*_ALERT_KEY, F.struct(*_ALERT_DETAILS).alias("due")).join(
-        held.select(*_ALERT_KEY, F.struct(*_ALERT_DETAILS).alias("held")), _ALERT_KEY, "full"
+def _revise_history_alerts(store: Store, accounts: DataFrame, changes: DataFrame) -> None:
+    landmarks, key = checkpoint(changes), [*_ALERT_KEY, "account_id"]
+    alert = F.struct("severity", "description")
+    held, due = (
+        fraud.find_hits(landmarks.where(side), _HISTORY_RULES).select(*key, alert.alias(name))
+        for name, side in (("held", "was"), ("due", "is_now"))
     )
+    differences = due.join(held, key, "full").where("due IS DISTINCT FROM held")
     event = first_match((F.isnull("held"), "RAISED"), (F.isnull("due"), "WITHDRAWN"), otherwise="CORRECTED")
-    events = compared.where("due IS DISTINCT FROM held").select(
+    events = differences.join(owners(accounts), "account_id").select(
         F.lit(store.version + 1).alias("store_version"),
         event.alias("event"),
-        *_ALERT_KEY,
-        *(F.coalesce("due", "held")[name].alias(name) for name in _ALERT_DETAILS),
+        *key,
+        "customer_id",
+        F.inline(F.array(F.coalesce("due", "held"))),
     )
     store.append(ALERT_EVENTS, events)
 
@@ -110,20 +110,32 @@ def start_history_alerts(
 ) -> StreamingQuery:
     """Raise, correct and withdraw new-country and dormancy alerts, as events in `history_alert_events`.
 
-    Only the few rows of each batch that can ever matter to the two rules are kept. The rules are run again
-    on those of the accounts in the batch, and only the differences are written.
+    The two rules are run on the landmarks of the batch's accounts, before and after it, and the differences are
+    appended. No earlier transaction or event is read.
     """
-    return runner.start(
-        transactions, store, ALERT_EVENTS, lambda batch: _revise_history_alerts(store, accounts, batch), every
-    )
+    changes = landmark_changes(transactions, *_HISTORY_RULES)
+    return runner.start(changes, store, ALERT_EVENTS, partial(_revise_history_alerts, store, accounts), every)
+
+
+def _latest_totals(versions: DataFrame) -> DataFrame:
+    """Totals only ever gain transactions, so the version with the most is the latest."""
+    figures = F.struct(*(name for name in versions.columns if name not in _MONTH_KEY))
+    latest = versions.groupBy(_MONTH_KEY).agg(F.max_by(figures, "txn_count").alias("figures"))
+    return latest.select(*_MONTH_KEY, "figures.*")
+
+
+def monthly_totals(store: Store) -> DataFrame:
+    """Each account's current totals by month."""
+    return _latest_totals(store.read(MONTH_VERSIONS))
 
 
 def start_account_drain(
     transactions: DataFrame, accounts: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each account's monthly totals in `account_months`, marking the months in which it was drained.
+    """Keep each account's `monthly_totals` current, marking the months in which it was drained.
 
-    Spark's state store holds the totals and hands over only those that a batch changed.
+    Spark's state store holds the totals and hands over only those that a batch changed. They are appended as new
+    versions, and the versions they supersede are dropped when small folders are merged.
     """
     totals = (
         account_months(transactions.where(COMPLETED))
@@ -139,7 +151,7 @@ def start_account_drain(
         )
     )
 
-    def apply(changed: DataFrame) -> None:
-        upsert(store, ACCOUNT_MONTHS, materialize(changed), ("account_id", "month"), "month")
+    def upsert(changed: DataFrame) -> None:
+        store.append(MONTH_VERSIONS, changed, F.col("month"))
 
-    return runner.start(totals, store, ACCOUNT_MONTHS, apply, every, output_mode="update")
+    return runner.start(totals, store, MONTH_VERSIONS, upsert, every, output_mode="update", reduce=_latest_totals)

@@ -52,14 +52,15 @@ class _TradePoster:
     def _current_market(self) -> Market:
         spark = self._store.spark
         feed = Tables.in_folder(spark, self._market_folder)
-        landed = set(feed.market_responses.inputFiles()) - self._files_read
+        present = set(feed.market_responses.inputFiles())
+        landed = present - self._files_read
         if landed or self._market is None:
             responses = feed.market_responses
             if self._files_read:
                 responses = spark.read.schema(responses.schema).parquet(*map(unquote, landed))
             self._market = Market(responses, feed.instruments).compute(self._market)
             set_aside(self._store, REJECTED_RESPONSES, self._market.rejects(), "response_id")
-            self._files_read |= landed
+        self._files_read = present
         return self._market
 
 

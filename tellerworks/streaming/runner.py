@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerworks.errors import LedgerError
+from tellerworks.jobs.compaction import Reduction, merge_small_folders
 from tellerworks.schema import Table
 from tellerworks.sources.files import Files
 from tellerworks.sources.store import Store
@@ -29,10 +30,12 @@ def start(
     apply: Callable[[DataFrame], object],
     every: str | None = None,
     output_mode: str = "append",
+    reduce: Reduction | None = None,
 ) -> StreamingQuery:
     """Apply each batch of `stream` to `store`, resuming from the progress saved there under `name`.
 
-    The query ends once it has caught up, unless `every` gives an interval such as `1 minute` to go on at.
+    The query ends once it has caught up, unless `every` gives an interval such as `1 minute` to go on at. The
+    small folders that batches leave are merged as it goes, through `reduce` if that is given.
     """
     progress, saved_progress = f"last batch of {name}", f"{store.root}/_progress/{name}"
     if store.mark(progress) is not None and not Files(store.spark, store.root).exists(saved_progress):
@@ -44,8 +47,12 @@ def start(
             # Spark saves the state of an aggregation only for a batch that has been read in full.
             batch.write.format("noop").mode("append").save()
             return
+        before = {table: store.folders(table) for table in store.names()}
         with store.commit():
             apply(batch)
+            for table in store.names():
+                if store.folders(table) != before.get(table):
+                    merge_small_folders(store, table, reduce)
             store.set_mark(progress, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", saved_progress)

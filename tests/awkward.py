@@ -118,6 +118,24 @@ def _response(rng: random.Random) -> dict:
     }
 
 
+def _bills(rng: random.Random) -> list[dict]:
+    """A series of charges whose gaps lie on and around the edges of one cadence."""
+    gaps = rng.choice([(6, 7, 8, 9), (11, 12, 16, 16), (27, 30, 34, 35), (0, 85, 97, 97), (358, 372)])
+    name, account = rng.choice([None, " ", "Shop", "Étoile", "支払い"]), rng.choice([None, 999, *range(1, 60)])
+    time = datetime(2026, 6, 30, 18) - timedelta(days=rng.choice([-1, 0, 16, 17, 68, 69]))
+    charges = _rows(
+        rng,
+        rng.randint(2, 9),
+        merchant_name=[name, name and f" {name.upper()}"],
+        amount=["9.99"] * 12 + ["12", "12", "0", "-5", None],
+        status=["COMPLETED"] * 20 + ["FAILED", None],
+    )
+    for charge in charges:
+        charge.update(account_id=account, charged_at=time)
+        time -= timedelta(days=rng.choice(gaps))
+    return charges
+
+
 def _redelivered(rng: random.Random, key: str, rows: list[dict]) -> list[dict]:
     numbered = [{key: 3 * position, **row} for position, row in enumerate(rows, start=1)]
     delivered = numbered + rng.choices(numbered, k=len(rows) // 5)
@@ -210,5 +228,6 @@ def write_awkward_bank(folder: Path, seed: int = 1) -> str:
             rng, 60, transaction_id=[None, 9999, *range(1, 40)], is_confirmed_fraud=[True, False, False, None]
         ),
         "api_run_log": [{"log_id": 4}, {"log_id": 9, "data_source": "Stocks"}],
+        "merchant_charges": _redelivered(rng, "charge_id", [row for _ in range(150) for row in _bills(rng)]),
     }
     return write_folder(folder, tables)

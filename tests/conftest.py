@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tellerworks.operators import timelines
 from tellerworks.session import build_session
 from tellerworks.sources.store import Store
 from tests.awkward import write_awkward_bank
@@ -29,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -62,3 +65,10 @@ def as_if_large(settings):
     """Plan small data the way large data is planned: no automatic broadcasts and no merged partitions."""
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture(params=["ordinary", "busy"])
+def either_path(request, monkeypatch):
+    """Run a test once as usual, and once with every odd account taken for a very busy one."""
+    if request.param == "busy":
+        monkeypatch.setattr(timelines, "busy_keys", lambda *_: dict.fromkeys(range(1, 100, 2), 10**9))

@@ -3,25 +3,18 @@
 import random
 from datetime import datetime, timedelta
 
-import pytest
-
 from tellerworks.jobs import flags
 from tellerworks.operators import timelines
 from tellerworks.operators.fraud import AccountDrain, DormantWakeup, LargeDebit, NewCountry, RapidBurst, find_hits
-from tellerworks.schema import TRANSACTIONS
+from tellerworks.queries.fraud import fraud_threshold_sweep
+from tellerworks.queries.fraud_sql import FRAUD_THRESHOLD_SWEEP
+from tellerworks.schema import FRAUD_FLAGS, TRANSACTIONS
 from tests.awkward import awkward_transactions
-from tests.rows import AS_OF, bag, bank, by_key, final_plan, frame, records, values
+from tests.rows import AS_OF, assert_agrees, bag, bank, by_key, final_plan, frame, records, values
 
 START = datetime(2026, 1, 1)
 
 
-@pytest.fixture(params=["ordinary", "busy"])
-def either_path(request, monkeypatch):
-    """Run a test once as usual, and once with every odd account taken for a very busy one."""
-    if request.param == "busy":
-        monkeypatch.setattr(timelines, "busy_keys", lambda *_: dict.fromkeys(range(1, 100, 2), 10**9))
-
-
 def hits(spark, rule, rows) -> dict:
     return by_key(find_hits(frame(spark, TRANSACTIONS, rows), [rule]), "transaction_id", "description")
 
@@ -55,7 +48,7 @@ def test_every_row_tied_after_a_long_silence_is_flagged(spark, either_path):
     assert hits(spark, DormantWakeup(), rows) == {4: wording(60), 5: wording(60), 8: wording(61)}
 
 
-def test_first_visits_include_ties_and_undated_rows(spark):
+def test_first_visits_include_ties_and_undated_rows(spark, either_path):
     rows = after(1, 5, 5, 9, merchant_country="UK") + after(1, 0, merchant_country="UK", status="FAILED")
     rows += [{"merchant_country": None}, {"merchant_country": "us"}, {"merchant_country": "UK", "txn_date": None}]
     assert set(hits(spark, NewCountry(), rows)) == {1, 2, 6, 7}
@@ -96,7 +89,7 @@ def test_a_flood_at_one_instant_is_never_shuffled_by_account(spark):
     flood = spark.range(90_000).selectExpr(
         "id AS transaction_id", "1L AS account_id", "TIMESTAMP_NTZ '2026-01-01' AS txn_date", "'COMPLETED' AS status"
     )
-    _, busy = timelines.timelines(flood.checkpoint())
+    _, busy = timelines.History(flood.checkpoint()).timelines
     is_hit = busy.has_nearby(2, timedelta(minutes=10))
     flagged = busy.rows.where(is_hit).groupBy().count()
     assert "Partial" in next(line for line in reversed(final_plan(flagged).splitlines()) if "WindowGroupLimit" in line)
@@ -126,3 +119,20 @@ def test_merging_keeps_verdicts_and_is_repeatable(spark, store):
     assert len(set(values(stored, "flag_id"))) == 2
     flags.merge_flags(store, later, AS_OF + timedelta(days=1))
     assert bag(store.read(flags.FLAGS)) == bag(stored)
+
+
+def test_faulty_stored_flags_are_reported_column_by_column(spark, store):
+    sound = {"transaction_id": 1, "account_id": 1, "customer_id": None, "flag_type": "MANUAL", "severity": "LOW"}
+    rows = [sound, {**sound, "flag_type": None, "severity": "low"}, {**sound, "transaction_id": 8, "customer_id": 9}]
+    with store.commit():
+        store.append(flags.FLAGS, frame(spark, FRAUD_FLAGS, rows))
+    assert sorted(values(flags.check_flags(store, bank(spark, [{}], accounts=[{}])))) == [
+        (2, "flag_type", "NOT_NULL", None),
+        (2, "severity", "ALLOWED", "low"),
+        (3, "customer_id", "REFERENCE", "9"),
+        (3, "transaction_id", "REFERENCE", "8"),
+    ]
+
+
+def test_the_sweep_counts_alike_on_both_paths(spark, awkward_bank, either_path):
+    assert assert_agrees(fraud_threshold_sweep(spark, awkward_bank), FRAUD_THRESHOLD_SWEEP, awkward_bank) == 44

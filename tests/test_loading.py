@@ -7,12 +7,14 @@ import pytest
 
 from tellerworks.analysis import Analysis
 from tellerworks.jobs import ledger, load, migrate, trends
+from tellerworks.jobs.compaction import compact
 from tellerworks.operators.constraints import fill_defaults, row_violations
 from tellerworks.plans.frames import literal_rows
+from tellerworks.plans.joins import not_yet_in
 from tellerworks.schema import ACCOUNTS, CATEGORIES, CUSTOMERS, INBOX, LEDGER_TABLES, TRANSACTIONS
 from tellerworks.sources.store import Store
 from tests.feeds import posting
-from tests.rows import AS_OF, bag, bank, by_key, fill, frame, values
+from tests.rows import AS_OF, bag, bank, by_key, fill, final_plan, frame, values
 
 
 def test_every_record_is_loaded_or_quarantined_exactly_once(spark, store, monkeypatch):
@@ -103,7 +105,7 @@ def test_refreshed_trends_equal_a_full_rebuild(spark, store):
     load.load_inbox(
         store, frame(spark, INBOX, [posting(1, txn_date="2026-02-01"), account]), AS_OF, [ACCOUNTS, TRANSACTIONS]
     )
-    ledger.compact(store)
+    compact(store)
     assert by_key(trends.refresh_trends(store), "month", "action") == {
         "2026-01": "UNCHANGED",
         "2026-02": "INSERTED",
@@ -115,3 +117,13 @@ def test_refreshed_trends_equal_a_full_rebuild(spark, store):
     assert bag(store.read(trends.TRENDS)) == bag(Analysis(store.tables(), AS_OF).trends)
     assert store.parts(TRANSACTIONS.name) == dict.fromkeys(("2026-01", "2026-02", "2026-03", "2026-04", "none"), 1)
     assert store.parts(ACCOUNTS.name) == {None: 1}
+
+
+def test_new_rows_are_filed_by_month_and_found_without_reading_the_old_ones(spark, store, as_if_large, settings):
+    settings("spark.sql.maxMetadataStringLength", "1000")
+    fill(store, bank(spark, [{}] * 40, accounts=[{}]))
+    load.load_inbox(store, frame(spark, INBOX, [posting(7), posting(8)]), AS_OF, only=[TRANSACTIONS])
+    assert store.parts(TRANSACTIONS.name) == {"2026-01": 1, "2026-06": 1}
+    assert "GreaterThanOrEqual(transaction_id,41)" in final_plan(load.with_record_ids(store, TRANSACTIONS))
+    unseen = not_yet_in(frame(spark, INBOX, [posting(9)]), store.read(load.OUTCOMES), "record_id")
+    assert "GreaterThanOrEqual(record_id,9)" in unseen._jdf.queryExecution().executedPlan().toString()

@@ -1,14 +1,19 @@
 """Pricing trades, writing notes and the market run. All symbols and responses are made up for the tests."""
 
+import json
+import re
 from decimal import Decimal
 
 import pytest
 
 from tellerworks.errors import LedgerError, MissingTableError
 from tellerworks.jobs import market as job
+from tellerworks.jobs.ledger import attach_tables
 from tellerworks.operators.market import feeds, trades
 from tellerworks.operators.market.prices import Market
-from tellerworks.schema import CRYPTO, MARKET_RESPONSES
+from tellerworks.queries.market import log_run
+from tellerworks.schema import CRYPTO, LEDGER_TABLES, MARKET_RESPONSES, MARKET_TABLES, TRANSACTIONS
+from tellerworks.sources.store import Store
 from tests.feeds import history, quote, spot, trading_bank
 from tests.rows import AS_OF, bag, bank, by_key, fill, frame, values
 
@@ -31,6 +36,23 @@ def test_unusable_quotes_are_set_aside_with_reasons(spark):
     }
 
 
+@pytest.mark.parametrize("quote_mark", [r"\"", r"\u0022"])
+def test_a_string_that_spells_an_item_is_dropped_but_keeps_its_place(spark, quote_mark):
+    point = {"time": "2026-06-01T00:00:00Z", "price": "1", "note": 'a "quote" and a backslash\\'}
+    bar = dict.fromkeys(feeds.BAR_MEMBERS.values(), "1")
+    documents = {
+        "history": {"data": {"prices": [json.dumps(point), [point], point]}},
+        "intraday": {"Time Series (60min)": {"2026-06-01": json.dumps(bar), "2026-06-02": bar}},
+    }
+    rows = [
+        {"feed": feed, "symbol": "XYZ", "payload": re.sub(r'(?<!\\)\\"', lambda _: quote_mark, json.dumps(document))}
+        for feed, document in documents.items()
+    ]
+    responses = frame(spark, MARKET_RESPONSES, rows)
+    assert values(feeds.crypto_history(responses).usable, "point_number") == [3]
+    assert values(feeds.intraday_bars(responses).usable, "bar_number") == [2]
+
+
 def test_a_coin_trade_takes_the_price_in_force(spark):
     first = history(("10T09:30:00", "20"), ("10T09:10:00", "10"), ("12T00:00:00", "n/a"))
     revised = history(("10T09:30:00", "21"), ("10T09:30:00", "22"))
@@ -107,3 +129,33 @@ def test_a_run_needs_a_ledger_with_an_eligible_account(spark, store):
     fill(store, tables)
     with pytest.raises(LedgerError, match="eligible"):
         run(store, tables)
+
+
+def test_a_trade_that_is_posted_later_no_longer_counts_as_skipped(spark, store):
+    orders = [{"symbol": "ABC"}, {"symbol": "DEF"}]
+    fill(store, unpriced := trading_bank(spark, [], orders))
+    run(store, unpriced)
+    run(store, trading_bank(spark, [quote("ABC", "2")], orders))
+    assert [values(store.read(name), "trade_id") for name in (job.POSTED_TRADES, job.SKIPPED_TRADES)] == [[1], [2]]
+
+
+def test_only_the_files_with_due_rows_are_rewritten(spark, store, tmp_path):
+    folder = tmp_path / "50% of a+b"
+    for number, merchant in enumerate(["Shop", "ABC Inc", "DEF Inc"]):
+        rows = frame(spark, TRANSACTIONS, [{"transaction_id": number, "merchant_name": merchant}])
+        rows.coalesce(1).write.mode("append").parquet(str(folder / "ledger_transactions.parquet"))
+    attach_tables(store, str(folder), [TRANSACTIONS])
+    for symbols, untouched in ((["ABC"], 2), (["ABC", "DEF"], 1)):
+        tables = trading_bank(spark, [quote(symbol, "2") for symbol in symbols])
+        prices = Market(tables.market_responses, tables.instruments).compute().prices
+        assert job.fill_notes(store, prices, AS_OF).total == 1
+        assert store.parts(TRANSACTIONS.name) == {None: untouched, "2026-01": 3 - untouched}
+    noted = Store(spark, store.root).tables().transactions.selectExpr("transaction_id", "market_notes IS NOT NULL")
+    assert sorted(values(noted)) == [(0, False), (1, True), (2, True)]
+
+
+def test_a_missing_run_log_starts_at_one(spark, tmp_path):
+    tables = trading_bank(spark, [quote("ABC", "2")], [{"symbol": "ABC"}])
+    for table in (*LEDGER_TABLES, *MARKET_TABLES):
+        tables[table].write.parquet(str(tmp_path / f"{table.name}.parquet"))
+    assert by_key(log_run(spark, str(tmp_path)), "log_id", "records_added") == {1: 1, 2: 0, 3: 0}

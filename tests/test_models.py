@@ -13,7 +13,7 @@ from tellerworks.models.anomalies import spending_anomalies
 from tellerworks.models.clusters import customer_clusters
 from tellerworks.sources.store import Store
 from tellerworks.sources.tables import Tables
-from tests.rows import AS_OF, bag, bank, values
+from tests.rows import AS_OF, bag, bank, by_key, values
 
 
 @pytest.fixture(scope="module")
@@ -136,3 +136,31 @@ def test_a_break_with_each_habit_outranks_the_routine(spark):
     assert {row[:2] for row in found[:4]} == {(1, "amount"), (2, "merchant"), (3, "place"), (4, "hour")}
     assert 5 not in {row[0] for row in found}
     assert [row[2] for row in found] == list(range(1, len(rows) + len(wanderer) + 1))
+
+
+def test_repeated_strange_charges_and_a_huge_credit_outrank_the_routine(spark, either_path):
+    usual = {"amount": 20, "merchant_name": "Grocer", "merchant_city": "Home"}
+    rows = [{**usual, "txn_date": datetime(2026, 1, 1, 13) + timedelta(days=day)} for day in range(60)]
+    for row in rows[57:59]:
+        row.update(merchant_name="Casino", merchant_city="Away")
+    rows[59].update(amount=900_000, txn_type="CREDIT")
+    ledger = bank(spark, rows, accounts=[{}])
+    ranked = spending_anomalies(ledger.transactions, ledger.accounts, ledger.fraud_reviews).orderBy("anomaly_rank")
+    found = values(ranked, "transaction_id", "anomaly_score")
+    assert {number for number, _ in found[:3]} == {58, 59, 60} and found[2][1] > 1 > found[3][1]
+
+
+def test_a_moved_store_keeps_its_category_model(spark, store, tmp_path):
+    ledger = bank(spark, [{"category_id": n, "description": "ab"[n - 1]} for n in (1, 2)], categories=[{}, {}])
+    scored = bag(models.train(store, "category_model", ledger, AS_OF))
+    moved = Store(spark, str((tmp_path / "store").rename(tmp_path / "moved")))
+    assert bag(models.score(moved, "category_model", ledger, AS_OF)) == scored
+
+
+@pytest.mark.parametrize("name", ["fraud_model", "category_model"])
+def test_the_last_three_months_are_held_out(spark, name):
+    rows = [{"txn_date": time, "category_id": 1} for time in ("2026-03-31 23:59:59.999999", "2026-04-01")]
+    reviews = [{"transaction_id": number, "is_confirmed_fraud": True} for number in (1, 2)]
+    ledger = bank(spark, [*rows, {}], accounts=[{}], categories=[{}], fraud_reviews=reviews)
+    examples = models.TASKS[name].examples(ledger, AS_OF)
+    assert by_key(examples, "transaction_id", "split") == {1: "TRAIN", 2: "TEST", 3: "SCORE"}

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tellerworks.errors import LedgerError
 from tellerworks.plans.frames import literal_rows
-from tellerworks.plans.joins import lookup
+from tellerworks.plans.joins import busy_keys, lookup, sieve
 from tellerworks.plans.ordering import number_rows, rank_descending, running_totals
 from tellerworks.plans.reuse import concurrently
+from tellerworks.plans.sizes import in_large_tasks
 from tellerworks.queries import credit, dashboard, fraud, market, reports
 from tellerworks.session import shared_folder
 from tests.rows import bag, by_key, final_plan, values
@@ -52,6 +53,26 @@ def test_a_few_rows_never_shuffle_a_large_table(spark, settings, how):
     assert bag(joined) == bag(rows.join(table, "id", how))
 
 
+def test_a_key_is_busy_by_its_share_of_a_partition(spark, settings):
+    rows = spark.range(1_000_000).selectExpr("if(id % 2 = 0, -1, id % 100) AS key")
+    assert list(busy_keys(rows, F.col("key"), more_rows_than=100)) == [-1]
+    settings("spark.sql.shuffle.partitions", "100")
+    assert len(busy_keys(rows, F.col("key"), more_rows_than=100)) == 51
+
+
+def test_a_sieve_keeps_all_wanted_rows_and_shuffles_none(spark, as_if_large):
+    rows = spark.range(200_000).selectExpr("id", "xxhash64(id) AS fingerprint")
+    sieved = sieve(rows, rows.where("id % 10 = 0"), "fingerprint")
+    assert final_plan(sieved).count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in final_plan(sieved)
+    kept = set(values(sieved, "id"))
+    assert kept >= set(range(0, 200_000, 10)) and len(kept) < 20_100
+
+
+def test_large_tasks_follow_the_size_of_the_input(spark):
+    tasks = [in_large_tasks(spark.range(0, rows, 1, 5_000)).rdd.getNumPartitions() for rows in (10**4, 2**37)]
+    assert tasks == [spark.sparkContext.defaultParallelism, 1_025]
+
+
 @pytest.mark.parametrize("size", [0, 1, 500])
 def test_numbering_has_no_gaps_across_slices(spark, as_if_large, size):
     keys = random.Random(size).sample(range(-(10**15), 10**15), size)
@@ -119,4 +140,5 @@ def test_scoring_reads_only_what_it_needs_of_the_transactions(spark, settings, a
 def test_the_timeline_rules_share_one_shuffle_and_one_window(spark, awkward_bank):
     plan = final_plan(fraud.fraud_summary(spark, awkward_bank))
     assert len(re.findall(r"Exchange hashpartitioning\(account_id#\w+, \d", plan)) == 1
-    assert plan.count("Window [") == 1
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert sorted("merchant_country" in window for window in windows) == [False, True]

@@ -5,11 +5,15 @@ import pytest
 from tellerworks.analysis import RISK_VIEWS
 from tellerworks.cli import main
 from tellerworks.jobs import flags, load, market, publish, risk
+from tellerworks.jobs.journals import JOURNALS
 from tellerworks.jobs.refresh import run_refresh
 from tellerworks.queries.fraud_sql import FULL_REFRESH
+from tellerworks.schema import TRANSACTIONS
 from tellerworks.sources.store import Store
+from tellerworks.sources.tables import Tables
 from tests.awkward import write_folder
-from tests.rows import AS_OF, assert_agrees, bag
+from tests.feeds import INSTRUMENTS, posting, quote
+from tests.rows import AS_OF, assert_agrees, bag, by_key, values
 
 
 def test_a_stopped_refresh_resumes_without_repeating_a_stage(spark, data_dir, tmp_path, monkeypatch):
@@ -48,6 +52,51 @@ def test_the_risk_run_can_be_repeated_and_queried(spark, awkward_bank, tmp_path,
     assert f"|{sizes[0]['customers']} " in capsys.readouterr().out
 
 
+def test_no_sequence_of_runs_loses_or_doubles_a_row(spark, tmp_path, capsys):
+    given = {
+        "customers": [{}],
+        "accounts": [{}],
+        "ledger_transactions": [{"merchant_country": "FR"}],
+        "ledger_inbox": [posting(1, merchant_country="DE")],
+        "instruments": INSTRUMENTS,
+        "market_responses": [quote("ABC", "2")],
+        "trades": [{"symbol": "ABC"}],
+        "fraud_reviews": [{"transaction_id": 1, "is_confirmed_fraud": True}],
+    }
+    folder, root = write_folder(tmp_path, given), str(tmp_path / "store")
+
+    def add_rows() -> None:
+        market.run_market(spark, folder, root, AS_OF)
+        load.run_load(spark, f"{folder}/ledger_inbox.parquet", root, AS_OF)
+        store = Store(spark, root)
+        assert bag(store.tables().transactions, "transaction_id") == {1: 1, 2: 1, 3: 1}
+        assert values(market.posted_trades(store), "transaction_id", "amount") == [(2, 2)]
+        assert values(load.with_record_ids(store, TRANSACTIONS), "transaction_id", "amount") == [(3, 5)]
+
+    risk.run_risk(spark, folder, root, AS_OF)
+    flags.record_verdicts(Store(spark, root), Tables.in_folder(spark, folder).fraud_reviews)
+    add_rows()
+    for command in ("risk", "migrate"):
+        assert main([command, "--input", folder, "--output", root]) == 1
+        assert "would lose them" in capsys.readouterr().err
+
+    assert main(["sql", "--ledger", root, "SELECT 'flags: ' || total_flags FROM v_fraud_summary"]) == 0
+    assert "flags: 1" in capsys.readouterr().out
+    assert values(risk.run_rescore(spark, root, AS_OF), "fraud_flags") == [3]
+    stored = Store(spark, root).read(flags.FLAGS)
+    assert by_key(stored, "transaction_id", "is_confirmed_fraud") == {1: True, 2: False, 3: False}
+    add_rows()
+
+    risk.run_risk(spark, folder, root, AS_OF, rebuild=True)
+    assert not set(JOURNALS) & set(Store(spark, root).names())
+    add_rows()
+
+
+def test_a_store_without_a_ledger_cannot_be_rescored(spark, tmp_path, capsys):
+    assert main(["rescore", "--store", str(tmp_path)]) == 1
+    assert "holds no ledger" in capsys.readouterr().err
+
+
 def test_daily_upkeep_from_the_command_line(spark, awkward_bank, tmp_path):
     def run(command: str) -> Store:
         assert main([*command.split(), "--store", str(tmp_path), "--as-of", AS_OF.isoformat(), "--show", "0"]) == 0

@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tellerworks.jobs import publish
+from tellerworks.jobs.flags import store_flags
 from tellerworks.operators import audit, fraud, timelines
 from tellerworks.schema import TRANSACTIONS
-from tests.rows import frame, values
+from tellerworks.sources.tables import Tables
+from tests.rows import AS_OF, frame, values
 
 ROWS = 240_000
 
@@ -37,7 +40,7 @@ def fingerprint(rows) -> list:
 
 
 def test_the_busy_account_takes_its_own_path_to_the_same_flags(as_if_large, transactions, accounts, monkeypatch):
-    assert len(timelines.timelines(transactions)) == 2
+    assert len(timelines.History(transactions).timelines) == 2
     split = fingerprint(fraud.apply_rules(transactions, accounts))
     monkeypatch.setattr(timelines, "BUSY_ACCOUNT_ROWS", ROWS)
     assert split == fingerprint(fraud.apply_rules(transactions, accounts))
@@ -54,3 +57,30 @@ def test_no_task_gets_the_whole_statement_of_the_busy_account(as_if_large, trans
 def test_huge_sets_of_copies_each_keep_one_original(as_if_large, transactions):
     originals = transactions.drop("transaction_id").distinct().count()
     assert audit.duplicate_postings(transactions).count() == ROWS - originals
+
+
+@pytest.fixture
+def watched(spark, transactions, awkward_bank):
+    """A ledger around the skewed transactions, and a function that tells how many times they have been read."""
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = transactions.mapInArrow(count, transactions.schema)
+    return Tables.in_folder(spark, awkward_bank).replacing(TRANSACTIONS, counted), lambda: rows_read.value / ROWS
+
+
+def test_the_rules_read_the_ledger_at_most_five_times(as_if_large, watched, store):
+    ledger, passes = watched
+    store_flags(store, ledger, AS_OF)
+    assert 0 < passes() <= 5
+
+
+def test_the_dashboard_reads_the_ledger_at_most_seven_times(spark, as_if_large, watched, tmp_path, monkeypatch):
+    ledger, passes = watched
+    monkeypatch.setattr(publish, "open_ledger", lambda *_: ledger)
+    publish.run_dashboard(spark, "ledger", str(tmp_path), AS_OF)
+    assert 0 < passes() <= 7

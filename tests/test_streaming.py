@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tellerworks.errors import LedgerError
-from tellerworks.jobs import load, market
+from tellerworks.jobs import compaction, load, market
 from tellerworks.operators import fraud
 from tellerworks.operators.cash_flow import COMPLETED, account_months
 from tellerworks.schema import INBOX, MARKET_RESPONSES, TRADES, TRANSACTIONS
@@ -69,13 +69,40 @@ def test_history_alerts_are_corrected_and_withdrawn_by_late_rows(in_two_batches)
 
 def test_monthly_totals_count_every_row_once(in_two_batches):
     store, ledger = in_two_batches(alerts.start_account_drain)
-    totals = store.read(alerts.ACCOUNT_MONTHS)
+    totals = alerts.monthly_totals(store)
     expected = account_months(ledger.transactions.where(COMPLETED)).join(ledger.accounts, "account_id", "left_semi")
     assert bag(totals, "account_id", "month", "credits", "debits", "txn_count") == bag(expected)
     drained = fraud.apply_rules(ledger.transactions, ledger.accounts, [fraud.AccountDrain()])
     assert bag(totals.where("is_drain"), "account_id", "month") == bag(drained, "account_id", "flag_month")
 
 
+@pytest.mark.parametrize(
+    ("start", "table", "result"),
+    [
+        (alerts.start_history_alerts, alerts.ALERT_EVENTS, alerts.standing_history_alerts),
+        (alerts.start_account_drain, alerts.MONTH_VERSIONS, alerts.monthly_totals),
+    ],
+)
+def test_a_batch_costs_no_more_as_history_grows(spark, store, tmp_path, settings, monkeypatch, start, table, result):
+    settings("spark.sql.shuffle.partitions", "2")
+    monkeypatch.setattr(compaction, "FOLDERS_PER_MERGE", 4)
+    landing = str(tmp_path / "landing")
+    rows = [{"account_id": number + 1, "merchant_country": "FR"} for number in range(30)]
+    frame(spark, TRANSACTIONS, rows).coalesce(1).write.option("maxRecordsPerFile", 3).parquet(landing)
+    written, listed, append = [], [], store.append
+
+    def watch(*arguments):
+        written.append(append(*arguments).count())
+        listed.append(len(store.folders(table)))
+
+    monkeypatch.setattr(store, "append", watch)
+    monkeypatch.setattr(store, "read", lambda *_: pytest.fail("A batch read a stored table."))
+    accounts = bank(spark, accounts=[{}] * 30).accounts
+    start(read_landing(spark, landing, TRANSACTIONS, files_per_batch=1), accounts, store).awaitTermination()
+    assert written == [3] * 10 and max(listed) == 4
+    assert sorted(values(result(Store(spark, store.root)), "account_id")) == list(range(1, 31))
+
+
 def test_a_stream_without_its_saved_progress_refuses_to_skip_batches(spark, store, deliver):
     with store.commit():
         store.set_mark("last batch of ledger_load", 3)
