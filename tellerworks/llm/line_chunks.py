@@ -20,10 +20,14 @@ _SEVERAL_LINES = r"\S[^\S\n]*+\n\s*+\S"
 
 @dataclass(frozen=True)
 class Chunking:
-    """A chunk ends where the hash of the last `window` lines is a multiple of `mean_lines`."""
+    """A line is marked if the hash of the last `window` lines is a multiple of `divisor`.
+
+    A chunk ends at the first of each run of marked lines, unless that would leave a text's first or last line
+    alone. So only a text of one line has a chunk of one line, and the defaults give four lines on average.
+    """
 
     window: int = 2
-    mean_lines: int = 3
+    divisor: int = 2
 
     def chunks(self, text: Column) -> Column:
         """The chunks of a text, which give the text again when joined by line breaks."""
@@ -42,10 +46,13 @@ class Chunking:
         return F.when(text.isNotNull(), let(F.split(text, "\n"), of_lines))
 
     def _last_lines(self, hashes: Column) -> Column:
-        def ends_chunk(line: Column) -> Column:
+        def is_marked(line: Column) -> Column:
             turned = (_rotated(F.zeroifnull(F.get(hashes, line - age)), age) for age in range(self.window))
-            rolling = reduce(lambda a, b: a.bitwiseXOR(b), turned)
-            return (rolling % self.mean_lines == 0) | (line == F.size(hashes) - 1)
+            return reduce(lambda a, b: a.bitwiseXOR(b), turned) % self.divisor == 0
+
+        def ends_chunk(line: Column) -> Column:
+            last = F.size(hashes) - 1
+            return (line == last) | (line.between(1, last - 2) & is_marked(line) & ~is_marked(line - 1))
 
         return F.filter(_numbers(hashes), ends_chunk)
 

@@ -13,15 +13,15 @@ NOTICE = "\n".join(prose(f"notice {number}", 5) for number in range(30))
 
 
 def chunks_of(text):
-    chunks, before = [[]], 0
-    for line in text.split("\n"):
+    lines, chunks, before, was_marked = text.split("\n"), [[]], 0, True
+    for number, line in enumerate(lines):
         chunks[-1].append(line)
         own = xxh64_intdigest(line.encode(), 42)
-        rolling = own ^ (before << 1 | before >> 63) % 2**64
-        if ((rolling + 2**63) % 2**64 - 2**63) % 3 == 0:
+        is_marked = (own ^ (before << 1 | before >> 63)) % 2 == 0
+        if is_marked and not was_marked and number < len(lines) - 2:
             chunks.append([])
-        before = own
-    return [tuple(chunk) for chunk in chunks if chunk]
+        before, was_marked = own, is_marked
+    return list(map(tuple, chunks))
 
 
 def brute_force(texts):
@@ -48,10 +48,11 @@ def test_only_later_occurrences_of_chunks_go(spark, as_if_large):
 
 
 def test_lines_put_in_front_move_no_later_boundary(spark):
-    texts = [*("\n".join([*map(str, range(shift)), NOTICE]) for shift in range(6))]
+    texts = ["\n".join([*map(str, range(shift)), NOTICE]) for shift in range(6)]
     chunked = values(documents(spark, texts).select(Chunking().chunks(F.col("text"))))
     assert sorted("\n".join(chunks) for chunks in chunked) == sorted(texts)
     assert len({tuple(chunks[-5:]) for chunks in chunked}) == 1
+    assert all("\n" in chunk for chunks in chunked for chunk in chunks)
 
 
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
@@ -63,10 +64,9 @@ def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
 
 
 def test_null_and_repeated_ids_and_other_columns(spark):
-    rest = brute_force([NOTICE, NOTICE])[1][0]
     rows = with_clashes(documents(spark, [(None, NOTICE), (None, NOTICE), (1, NOTICE), (1, NOTICE), (1, "other")]))
     result = remove_repeated_chunks(rows)
-    assert bag(result, "doc_id", "text") == {(None, NOTICE): 2, (1, rest): 2, (1, "other"): 1}
+    assert bag(result, "doc_id", "text") == {(None, NOTICE): 2, (1, ""): 2, (1, "other"): 1}
     assert_clashes_survive(result)
     assert values(remove_repeated_chunks(documents(spark, []))) == []
 
