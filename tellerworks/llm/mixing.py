@@ -53,7 +53,8 @@ def plan_mix(documents: DataFrame, size: Column, weight: Column, recipe: Recipe
     ).withColumn("lot", F.xxhash64("row.doc_id", "size", F.lit(recipe.seed)))
     shard_count = F.ceil(F.count("*") / F.greatest(F.sqrt(F.count("*")), F.lit(SMALLEST_FULL_SHARD)))
     origins = rows.groupBy("origin").agg(shard_count.alias("shards"))
-    sharded = lookup(rows, origins, "origin", spread_by="lot", measure=True).withColumn("shard", F.pmod("lot", "shards"))
+    counted = lookup(rows, origins, "origin", spread_by="lot", measure=True)
+    sharded = counted.withColumn("shard", F.pmod("lot", "shards"))
     shards = materialize(sharded.groupBy("origin", "shard").agg(F.sum("size").alias("shard_size")))
 
     earlier = Window.partitionBy("origin", "shard").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)

@@ -48,7 +48,8 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, hits_pe
         {n: edits for n, item in enumerate(items) if (edits := fewest_edits(item, text)) <= len(item) * 15 // 100}
         for text in texts
     ]
-    assert ProbeIndex(items, Matching(probe_length=40, shortest_item=14, error_rate=0.15, q=4)).search(texts) == expected
+    matching = Matching(probe_length=40, shortest_item=14, error_rate=0.15, q=4)
+    assert ProbeIndex(items, matching).search(texts) == expected
     assert 50 < sum(map(bool, expected)) < 190
 
 

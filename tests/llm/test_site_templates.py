@@ -18,8 +18,8 @@ def extracted(spark, rows):
 
 def unmarked_page(blocks, advert="Buy a kettle today"):
     """A page whose markup gives nothing away."""
-    story = "".join(f"<div>{block}</div>" for block in blocks[1:])
-    return f"<div>The Daily Example</div><div><h1>{blocks[0]}</h1>{story}<div>Tell a friend</div></div><div>{advert}</div>"
+    story = "".join(f"<div>{block}</div>" for block in [*blocks[1:], "Tell a friend"])
+    return f"<div>The Daily Example</div><div><h1>{blocks[0]}</h1>{story}</div><div>{advert}</div>"
 
 
 @pytest.mark.parametrize(
@@ -27,7 +27,7 @@ def unmarked_page(blocks, advert="Buy a kettle today"):
     [
         ("<p>a&amp;b &lt;p&gt;\n &#233;&nbsp;&amp;amp; 1 < 2<br>c<b>d</b>", "a&b <p> é &amp; 1 < 2 cd"),
         ("<title>t</title><script>x='</p><p>y'</script><STYLE>p{}</STYLE><!-- <p>z --><p title='a>b'>text", "text"),
-        ("<p><b>one<p>two</b></i></div><ul><li>three<li>four</ul>five<p>cut <a hre", "one\n\ntwo\n\nthree\n\nfour\n\nfive\n\ncut"),
+        ("<p><b>1<p>2</b></i></div><ul><li>3<li>4</ul>5<p>cut <a hre", "1\n\n2\n\n3\n\n4\n\n5\n\ncut"),
         ("<header><h1>Site</h1></header><nav>m</nav><p>story</p><aside>s</aside><form>f</form><footer>e", "story"),
         ("<div class='Cookie-Bar'>c</div><p>a <span hidden>h</span>b</p><div role=navigation>n</div>", "a b"),
         ("<p>beside</p><article><header><h1>T</h1></header><p>s</p><div class=ad>x</div></article>", "T\n\ns"),
@@ -45,7 +45,7 @@ def test_markup_alone(html, expected):
 
 
 def test_what_recurs_on_a_host_goes_there_and_nowhere_else(spark, as_if_large):
-    stories = [[prose(f"title {n}", 4), prose(n, 40), "A line that a third quote" if n % 3 == 0 else "End " + str(n)] for n in range(30)]
+    stories = [[f"Title {n}", prose(n, 40), f"End {n}" if n % 3 else "A line that a third quote"] for n in range(30)]
     rows = [(f"https://News.example/{n}", unmarked_page(story, f"Advert {n % 6}")) for n, story in enumerate(stories)]
     rows.append(("https://other.example/", unmarked_page(stories[0])))
     elsewhere = ["The Daily Example", *stories[0], "Tell a friend", "Buy a kettle today"]
