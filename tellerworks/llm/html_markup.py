@@ -2,10 +2,10 @@
 
 import re
 
-BLOCKS = frozenset(
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BLOCKS = HEADINGS.union(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
-    "form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot "
-    "th thead tr ul".split()
+    "form header hgroup hr legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 # Tags without content, and those of the page's frame, whose content is treated as if they were not there.
 UNPAIRED = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
@@ -27,10 +27,13 @@ _CHROME_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _CHROME_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
-    "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share "
-    "sharing sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment commentlist comments consent "
+    "cookie cookies foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo related replies share sharing side sidebar social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Names such as `has-sidebar` or `tag-social` tell what an element has or is about, not what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -41,11 +44,13 @@ def part_played(tag: str, attribute_text: str, in_article: bool) -> str | None:
         return CHROME
     attributes, words = {}, ()
     if attribute_text:
-        attributes = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text.lower())}
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
         is_hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
         if is_hidden or attributes.get("role") in _CHROME_ROLES:
             return CHROME
-        words = re.findall("[a-z]+", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+        # A heading's id repeats its text.
+        names = f"{attributes.get('class', '')} {'' if tag in HEADINGS else attributes.get('id', '')}"
+        words = [word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))]
     if not in_article and tag == "header":
         return CHROME
     if tag == "main" or attributes.get("role") == "main":

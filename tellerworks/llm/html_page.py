@@ -10,6 +10,7 @@ from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import accumulate, chain, compress, groupby
+from operator import mul
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -116,7 +117,7 @@ class _Reader:
         for element in chain(*block.open_inlines.values(), [block]):
             self._close(element)
         if block.content and self._open:
-            block.digest = xxh3_64_intdigest("<".join([block.tag, *block.content]).encode()) - 2**63
+            block.digest = _digest([block.tag, *block.content])
             self._open[-1].content.append(str(block.digest))
 
     def _close(self, element: Element) -> None:
@@ -131,47 +132,69 @@ class Page:
         reader = _Reader(html)
         self._pieces, self._elements = reader.pieces, reader.elements
         self._in_headline = self._covered(element for element in self._elements if element.tag == "h1")
-        lengths = [len(piece.text.strip()) for piece in self._pieces]
-        self._chrome = list(self._marked_chrome(lengths))
-        self._lengths = [0 if cut else size for size, cut in zip(lengths, self._covered(self._chrome), strict=True)]
+        self._lengths = [len(piece.text.strip()) for piece in self._pieces]
+        self._chrome = list(self._marked_chrome())
+        self._lengths = self._lengths_without(self._chrome)
 
     def subtrees(self) -> list[Element]:
         """Every block that holds text, inner ones first."""
         return [element for element in self._elements if element.digest is not None]
 
-    def surroundings(self) -> list[Element]:
-        """The outermost subtrees that lie wholly before or after the page's story."""
-        (first, end), outermost = self._story(), []
+    def story_digest(self) -> int:
+        """The same for pages that tell the same story, whatever stands around it."""
+        story = slice(*self._story(self._lengths))
+        return _digest(piece.text for piece in compress(self._pieces[story], self._lengths[story]))
+
+    def surroundings(self, template: Collection[Element] = ()) -> list[Element]:
+        """The outermost subtrees that lie wholly before or after the story, which is sought outside `template`."""
+        (first, end), outermost = self._story(self._lengths_without(template)), []
         for block in reversed(self.subtrees()):
             if (block.end <= first or block.start >= end) and (not outermost or block.end <= outermost[-1].start):
                 outermost.append(block)
         return outermost
 
+    def slots(self, template: Collection[Element]) -> list[Element]:
+        """The surroundings that open with a subtree of the template, such as comments under their usual heading."""
+        if not template:
+            return []
+        text = _Totals(self._lengths)
+        openings = {text.before(block) for block in template if text.within(block)}
+        return [block for block in self.surroundings(template) if text.within(block) and text.before(block) in openings]
+
     def main_text(self, template: Collection[Element] = ()) -> str:
         """The blocks that are left without the subtrees of the `template` and those that markup shows to be chrome.
 
         If the page marks its article or main area, only that counts. Otherwise blocks of mostly links go too.
         """
         kept = [not is_cut for is_cut in self._covered([*template, *self._chrome])]
-        lengths = [length * is_kept for length, is_kept in zip(self._lengths, kept, strict=True)]
+        lengths = self._lengths_without(template)
         wanted = self._marked_content(lengths) or self._outside_link_lists(lengths)
         pieces = compress(self._pieces, map(min, kept, wanted))
         blocks = ("".join(piece.text for piece in block).split() for _, block in groupby(pieces, lambda p: p.block))
         return "\n\n".join(" ".join(words) for words in blocks if words)
 
-    def _story(self) -> tuple[int, int]:
-        """The pieces of the marked content, or else of the smallest container of the headline and most of the text."""
-        if marked := self._marked_content(self._lengths):
+    def _lengths_without(self, elements: Collection[Element]) -> list[int]:
+        if not elements:
+            return self._lengths
+        return [0 if is_cut else size for size, is_cut in zip(self._lengths, self._covered(elements), strict=True)]
+
+    def _story(self, lengths: list[int]) -> tuple[int, int]:
+        """The pieces of the marked content, or else of the smallest container of the headline and much of the text.
+
+        Much is a third, or half if there is no headline to go by.
+        """
+        if marked := self._marked_content(lengths):
             return marked.index(True), len(marked) - marked[::-1].index(True)
-        text, headline = _Totals(self._lengths), _Totals(map(min, self._lengths, self._in_headline))
+        text, headline = _Totals(lengths), _Totals(map(mul, lengths, self._in_headline))
+        enough = headline.all + (text.all - headline.all) / (3 if headline.all else 2)
         for block in self.subtrees():
-            if block.tag != "p" and 2 * text.within(block) > text.all and headline.within(block) == headline.all:
+            if block.tag != "p" and text.within(block) > enough and headline.within(block) == headline.all:
                 return block.start, block.end
         return 0, len(self._pieces)
 
-    def _marked_chrome(self, lengths: list[int]) -> Iterable[Element]:
-        """A form, or a wrapper named like `with-sidebar`, is spared if it holds the main area or most of the story."""
-        text, headline = _Totals(lengths), _Totals(self._in_headline)
+    def _marked_chrome(self) -> Iterable[Element]:
+        """A form, or a wrapper named like `sidebar-left`, is spared if it holds the main area or most of the story."""
+        text, headline = _Totals(self._lengths), _Totals(self._in_headline)
         main = _Totals(self._covered(element for element in self._elements if element.part == MAIN))
         for element in self._elements:
             if element.part == LIKELY_CHROME:
@@ -213,5 +236,12 @@ class _Totals:
         self._running = [0, *accumulate(numbers)]
         self.all = self._running[-1]
 
+    def before(self, element: Element) -> int:
+        return self._running[element.start]
+
     def within(self, element: Element) -> int:
         return self._running[element.end] - self._running[element.start]
+
+
+def _digest(parts: Iterable[str]) -> int:
+    return xxh3_64_intdigest("<".join(parts).encode()) - 2**63

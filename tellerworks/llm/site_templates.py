@@ -1,8 +1,8 @@
 """Extracting the main text of web pages by removing what their site puts on many of them.
 
 Every block of a page is hashed with all that it holds, and Spark counts the hashes per host. Those that recur
-across many pages are the site's template, whatever their markup. Chrome that differs from page to page, such as
-adverts and readers' comments, cannot be counted out and is recognised by its markup instead.
+across many pages are the site's template, whatever their markup. Chrome that is different on every page, such as
+readers' comments, cannot be counted out. It is recognised by a heading from the template, or by its markup.
 """
 
 from collections.abc import Iterator
@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from xxhash import xxh3_64_intdigest
 
 from tellerworks.llm.batches import decoded, slices
 from tellerworks.llm.documents import unpack, whole_row
@@ -102,17 +101,16 @@ def _outlines(htmls: pa.Array) -> pa.Array:
     outlines = []
     for page in _read(htmls):
         digests = (sorted({block.digest for block in blocks}) for blocks in (page.subtrees(), page.surroundings()))
-        outlines.append((xxh3_64_intdigest(page.main_text().encode()) - 2**63, *digests))
+        outlines.append((page.story_digest(), *digests))
     return pa.array(outlines, _OUTLINE)
 
 
 def _extracts(htmls: pa.Array, anywhere: pa.Array, around: pa.Array) -> pa.Array:
     extracts = []
     for page, *zones in zip(_read(htmls), anywhere, around, strict=True):
-        template = set()
-        for blocks, zone in zip((page.subtrees(), page.surroundings()), zones, strict=True):
-            digests = set(zone.values.to_numpy().tolist()) if zone.is_valid else ()
-            template.update(block for block in blocks if block.digest in digests)
+        fixed, rotating = (set(zone.values.to_numpy().tolist()) if zone.is_valid else () for zone in zones)
+        frame = [block for block in page.subtrees() if block.digest in fixed]
+        template = {*frame, *page.slots(frame), *(block for block in page.surroundings() if block.digest in rotating)}
         extracts.append((page.main_text(template), len(template)))
     return pa.array(extracts, _EXTRACT)
 

@@ -32,7 +32,8 @@ def unmarked_page(blocks, advert="Buy a kettle today"):
         ("<div class='Cookie-Bar'>c</div><p>a <span hidden>h</span>b</p><div role=navigation>n</div>", "a b"),
         ("<p>beside</p><article><header><h1>T</h1></header><p>s</p><div class=ad>x</div></article>", "T\n\ns"),
         ("<article><h1>T</h1></article><div id=comments><article>a far longer remark</article></div>", "T"),
-        ("<form><div class=with-sidebar><h1>T</h1><p>story</p><div class=sidebar>s</div></div></form>", "T\n\nstory"),
+        ("<form><div class=sidebar-left><h1>T</h1><p>story</p><div class=sidebar>s</div></div></form>", "T\n\nstory"),
+        ("<div class='tag-ads'><h2 id=social-life>T</h2></div><div id=userComments>c</div>", "T"),
         ("<div><a>Home</a> | <a>News</a></div><p>See <a>this</a> for more.</p>", "See this for more."),
         ("plain &#" + "9" * 5_000 + "; text", "plain � text"),
         ("<div><b>" * 20_000 + "deep" + "</p>" * 20_000, "deep"),
@@ -52,9 +53,16 @@ def test_what_recurs_on_a_host_goes_there_and_nowhere_else(spark, as_if_large):
     assert extracted(spark, rows) == ["\n\n".join(story) for story in [*stories, elsewhere]]
 
 
+def test_unmarked_comments_go_with_their_recurring_heading(spark):
+    stories = [[f"Title {n}", prose(n, 40)] for n in range(6)]
+    comments = [f"<div>\n<h3>Your say</h3><div>{prose(-n, 50)}</div></div>" for n in range(6)]
+    rows = [("http://news.example/", unmarked_page(stories[n]) + comments[n]) for n in range(6)]
+    assert extracted(spark, rows) == ["\n\n".join(story) for story in stories]
+
+
 def test_a_story_under_many_addresses_is_no_template(spark):
-    stories = [["Popular", prose("popular", 40)]] * 40 + [[f"Title {n}", prose(n, 40)] for n in range(4)]
-    rows = [(f"http://news.example/?visitor={n}", unmarked_page(story)) for n, story in enumerate(stories)]
+    stories = [["Popular", prose("popular", 40)]] * 40 + [[f"Title {n}", prose(n, 40)] for n in range(6)]
+    rows = [(f"http://news.example/?{n}", unmarked_page(story, f"Offer {n % 2}")) for n, story in enumerate(stories)]
     assert extracted(spark, rows) == ["\n\n".join(story) for story in stories]
 
 
