@@ -77,10 +77,11 @@ def fill_notes(store: Store, prices: DataFrame, as_of: datetime, kinds: tuple[st
         if not searched.isLocal():
             due = notes.propose_notes(searched.withColumn("file", file_of_row()), prices, as_of).where(is_due)
             per_file = dict(due.groupBy("file").count().collect())
-        proposed = notes.propose_notes(store.read_paths(name, per_file), prices, as_of)
-        if per_file:
+        paths = store.replaceable_paths(name, per_file)
+        proposed = notes.propose_notes(store.read_paths(name, paths), prices, as_of)
+        if paths:
             store.append(name, notes.write_notes(proposed, kinds), ledger_month())
-            store.unlist(name, per_file)
+            store.unlist(name, paths)
     noted = notes.write_notes(proposed.where(is_due).withColumn("symbol", F.col("note.symbol")), kinds)
     return Noted(noted, sum(per_file.values()))
 

@@ -10,7 +10,7 @@ import json
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 from typing import Any, NamedTuple
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tellerworks.errors import ConcurrentWriteError, LedgerError, MissingTableError, SchemaError
+from tellerworks.errors import ConcurrentWriteError, MissingTableError, SchemaError
 from tellerworks.plans.frames import literal_rows, union_all
 from tellerworks.schema import LEDGER_TABLES, TRANSACTIONS, Table
 from tellerworks.sources.files import Files
@@ -164,13 +164,23 @@ class Store:
         self._listings[name] = _Listing(written.schema, {**kept, **written.folders})
         return self._scan(written)
 
+    def replaceable_paths(self, name: str, files: Iterable[str]) -> set[str]:
+        """What `unlist` must take out to remove some files: each itself, or the adopted folder it lies deep in."""
+        listed = self.folders(name)
+
+        def replaceable(file: str) -> str:
+            if file in listed or file.rpartition("/")[0] in listed:
+                return file
+            [folder] = (folder for folder in listed if file.startswith(f"{folder}/"))
+            return folder
+
+        return set(map(replaceable, files))
+
     def unlist(self, name: str, paths: Collection[str]) -> None:
         """Take some folders or files out of a table. The other files of a folder stay, and are listed singly."""
         self._require_commit()
         schema, folders = self._listing(self._listings, name)
         split = {path.rpartition("/")[0] for path in paths if path not in folders}
-        if unknown := split - set(folders):
-            raise LedgerError(f"Table {name} does not list {min(unknown)}; compact the store first.")
         listed = {folder: label for folder, label in folders.items() if folder not in split}
         for folder in sorted(split):
             data_files = (child for child in Files(self.spark, folder).names(folder) if child[0] not in "_.")
