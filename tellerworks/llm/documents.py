@@ -24,8 +24,11 @@ def word_count(text: Column) -> Column:
 
 
 def document_key() -> Column:
-    """What tells documents apart even where ids are null or repeated. It sorts by id, nulls first."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"))
+    """What tells documents apart even where ids are null or repeated. It sorts by id, nulls first.
+
+    Its fields are nullable, as they are once written, or a join with written keys would cast and shuffle again.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, digest: long>")
 
 
 def whole_row(without_text: bool = False) -> Column:
