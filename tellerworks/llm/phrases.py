@@ -20,6 +20,7 @@ from tellerworks.llm.batches import Batches, slices, utf8
 
 TEXT_BYTES_PER_BUCKET = 8 * 2**20
 
+_SLICE_BYTES = 2 * 2**20
 _PACKED = "bucket long, is_settled boolean, doc_ids array<long>, starts array<int>, digests array<int>"
 
 
@@ -33,6 +34,9 @@ class _Places(NamedTuple):
     def take(self, chosen: np.ndarray) -> "_Places":
         return _Places(*(column[chosen] for column in self))
 
+    def report(self) -> pa.RecordBatch:
+        return pa.record_batch({"doc_id": self.doc_ids, "start": self.starts})
+
 
 @dataclass(frozen=True)
 class PhraseSearch:
@@ -48,18 +52,22 @@ class PhraseSearch:
     buckets: int
     digest_bits: int
     report_earliest: bool
+    entries_per_fold: int = 2**20
 
     def run(self, texts: DataFrame) -> DataFrame:
         """From `doc_id`, `text` and `hints`: each `doc_id` that has recurring phrases, with their `starts`."""
-        packed = texts.mapInArrow(self._deal, _PACKED)
-        found = packed.groupBy("bucket").applyInArrow(lambda rows: self._settle(rows), "doc_id long, start int")
+
+        # Spark would take the `self` of a method for a wish to be handed the group's key.
+        def settle(bucket: Batches) -> Batches:
+            return self._settle(bucket)
+
+        found = texts.mapInArrow(self._deal, _PACKED).groupBy("bucket").applyInArrow(settle, "doc_id long, start int")
         return found.groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
 
     def _deal(self, batches: Batches) -> Batches:
         for batch in batches:
-            for rows in slices(batch["text"], TEXT_BYTES_PER_BUCKET):
-                places = self._places(batch[rows].sort_by("doc_id"))
-                recurring, earliest = map(places.take, self._compare(places))
+            for rows in slices(batch["text"], _SLICE_BYTES):
+                recurring, earliest = self._compare(self._places(batch[rows].sort_by("doc_id")))
                 yield _pack(recurring, recurring.doc_ids % self.buckets, 0)
                 yield _pack(earliest, earliest.digests[:, 0] % self.buckets, self.digest_bits // 32)
 
@@ -75,8 +83,8 @@ class PhraseSearch:
         doc_ids = np.repeat(batch["doc_id"].to_numpy(), [len(starts) for starts in chosen])
         return _Places(doc_ids, np.concatenate(chosen), np.frombuffer(digests, np.int32).reshape(-1, 4))
 
-    def _compare(self, places: _Places) -> tuple[np.ndarray, np.ndarray]:
-        """Which places to report, and the earliest place of every phrase."""
+    def _compare(self, places: _Places) -> tuple[_Places, _Places]:
+        """The places to report, and the earliest place of every phrase."""
         digest_type, buffer = pa.binary(4 * places.digests.shape[1]), pa.py_buffer(places.digests)
         digests = pa.Array.from_buffers(digest_type, len(places.starts), [None, buffer])
         phrase = digests.dictionary_encode().indices.to_numpy()
@@ -85,14 +93,25 @@ class PhraseSearch:
         recurs = (places.doc_ids != places.doc_ids[first]) | (places.starts != places.starts[first])
         if self.report_earliest:
             recurs[first[recurs]] = True
-        return recurs, earliest
+        return places.take(recurs), places.take(earliest)
+
+    def _settle(self, bucket: Batches) -> Batches:
+        """Fold a bucket's entries as they arrive, so that memory follows its distinct phrases, not their repeats."""
+        held, unfolded = [], 0
+        for batch in bucket:
+            yield _unpack(batch.filter(batch["is_settled"]), 0).report()
+            held.append(_unpack(batch.filter(pc.invert(batch["is_settled"])), self.digest_bits // 32))
+            unfolded += len(held[-1].starts)
+            if unfolded >= self.entries_per_fold:
+                recurring, earliest = self._compare(_merged(held))
+                yield recurring.report()
+                held, unfolded = [earliest], 0
+        yield self._compare(_merged(held))[0].report()
+
 
-    def _settle(self, bucket: pa.Table) -> pa.Table:
-        settled = _unpack(bucket.filter(pc.field("is_settled")), 0)
-        places = _unpack(bucket.filter(~pc.field("is_settled")), self.digest_bits // 32)
-        places = places.take(np.argsort(places.doc_ids, kind="stable"))
-        found = places.take(self._compare(places)[0])
-        return pa.table({"doc_id": np.r_[settled.doc_ids, found.doc_ids], "start": np.r_[settled.starts, found.starts]})
+def _merged(parts: list[_Places]) -> _Places:
+    places = _Places(*map(np.concatenate, zip(*parts, strict=True)))
+    return places.take(np.argsort(places.doc_ids, kind="stable"))
 
 
 def _pack(places: _Places, bucket: np.ndarray, digest_width: int) -> pa.RecordBatch:
@@ -113,6 +132,6 @@ def _pack(places: _Places, bucket: np.ndarray, digest_width: int) -> pa.RecordBa
     )
 
 
-def _unpack(rows: pa.Table, digest_width: int) -> _Places:
+def _unpack(rows: pa.RecordBatch, digest_width: int) -> _Places:
     doc_ids, starts, digests = (pc.list_flatten(rows[name]).to_numpy() for name in _Places._fields)
     return _Places(doc_ids, starts, digests.reshape(len(starts), digest_width))

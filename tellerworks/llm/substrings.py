@@ -36,7 +36,7 @@ COVERS = {
 }
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
-_RESULT = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": _SPANS})
+_RESULT = pa.struct({"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": _SPANS})
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -61,7 +61,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = WINDOW_WORDS) -
     cut = F.arrow_udf(lambda *columns: _cut_batch(window, *columns), from_arrow_type(_RESULT))
     judged = rows.join(texts, "key").join(repeats, "key", "left")
     results = judged.select("row", cut("content", "starts", is_copy).alias("result"))
-    return unpack(results, **{name: F.col("result")[name] for name in _RESULT.names})
+    fields = {name: F.col("result")[name] for name in _RESULT.names}
+    return unpack(results, **fields | {"text": fields["text"].cast("string")})
 
 
 def _originals(documents: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
+from tellerworks.llm.phrases import PhraseSearch
 from tellerworks.llm.substrings import COVERS, remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, prose, with_clashes
 from tests.rows import bag, by_key, final_plan, values
@@ -53,6 +55,15 @@ def test_copies_hot_passages_loops_and_odd_texts(spark, window):
     assert_matches_brute_force(spark, texts, window)
 
 
+@pytest.mark.parametrize("report_earliest", [False, True])
+def test_a_bucket_that_is_folded_in_steps_gives_the_same_places(spark, settings, report_earliest):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    texts = documents(spark, [f"own{number} hot" for number in range(30)]).selectExpr("*", "array(0) AS hints")
+    search = PhraseSearch(1, lambda positions, _: np.arange(positions), 1, 96, report_earliest, entries_per_fold=3)
+    found = {doc_id: set(starts) for doc_id, starts in values(search.run(texts))}
+    assert found == dict.fromkeys(range(0 if report_earliest else 1, 30), {1})
+
+
 def test_the_rest_keeps_its_white_space_and_the_spans_are_reported(spark):
     result = remove_repeated_passages(documents(spark, ["a b c", " x\n\na  b\tc y\nz a b c", None]), window=3)
     assert by_key(result, "doc_id", "text", "removed") == {
@@ -74,3 +85,4 @@ def test_the_texts_are_shuffled_once(spark, as_if_large, tmp_path):
     documents(spark, [f"{n} {prose(0, 30)}" for n in range(9)]).write.parquet(path := str(tmp_path / "documents"))
     plan = final_plan(remove_repeated_passages(spark.read.parquet(path)))
     assert sum("ReusedExchange" in line and "content#" in line for line in plan.splitlines()) == 2
+    assert "hashpartitioning(cast(" not in plan
