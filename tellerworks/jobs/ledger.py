@@ -88,6 +88,11 @@ def claim_ids(store: Store, table: Table, count: int) -> range:
     return range(first, first + count)
 
 
+def note_last_ids(store: Store, tables: Iterable[Table]) -> None:
+    """Look up the highest ids now, beside other work, so that claiming new ones need not wait for a scan."""
+    for_each(store.spark, lambda table: claim_ids(store, table, 0), tables)
+
+
 def with_new_ids(store: Store, table: Table, rows: DataFrame, order: str) -> Numbered:
     """Give `rows` the next ids of `table` without gaps, in the order of their unique column `order`."""
     numbered, count = number_rows(rows, [order], table.key, start=0)

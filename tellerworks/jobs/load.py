@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tellerworks.jobs.journals import LOAD_OUTCOMES as OUTCOMES
 from tellerworks.jobs.journals import LOAD_QUARANTINE as QUARANTINE
-from tellerworks.jobs.ledger import claim_ids, extend_table
+from tellerworks.jobs.ledger import claim_ids, extend_table, note_last_ids
 from tellerworks.operators import admission
 from tellerworks.plans.frames import union_all
 from tellerworks.plans.joins import in_id_range, not_yet_in
@@ -32,9 +32,9 @@ def _admit(store: Store, stored: Tables, table: Table, records: DataFrame) -> Da
     rows = admission.reject_orphans(records, table, stored, "record_id")
     rows = admission.reject_taken(rows, stored[table], table.unique_columns, "record_id")
     rows = admission.reject_repeats(rows, table.unique_columns, "record_id")
-    passed = F.expr(admission.PASSED)
-    placed = number_rows(admission.without_passed_payloads(rows), [~passed, "record_id"], "place", start=0).rows
-    ids = claim_ids(store, table, placed.where(passed).count())
+    rows, passed = admission.without_passed_payloads(rows), F.expr(admission.PASSED)
+    placed, accepted = number_rows(rows, [~passed, "record_id"], "place", start=0, total_of=admission.PASSED)
+    ids = claim_ids(store, table, accepted)
     decided = placed.withColumn("new_id", F.when(passed, F.col("place") + ids.start))
     if ids:
         extend_table(store, table, decided.where(passed).withColumnRenamed("new_id", table.key))
@@ -53,9 +53,11 @@ def load_inbox(store: Store, inbox: DataFrame, as_of: datetime, only: Sequence[T
         records = records.where(F.col("target_table").isin([table.name for table in only]))
     if OUTCOMES in store:
         records = not_yet_in(records, store.read(OUTCOMES), "record_id", drawn_from=inbox)
-    typed, misaddressed = admission.read_inbox(records, tables, as_of)
 
     with store.commit():
+        (typed, misaddressed), _ = concurrently(
+            store.spark, lambda: admission.read_inbox(records, tables, as_of), lambda: note_last_ids(store, tables)
+        )
         admitted = for_each(store.spark, lambda table: _admit(store, stored, table, typed[table]), tables)
         decided = union_all([*admitted, misaddressed])
         concurrently(

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from tellerworks.errors import LedgerError
 from tellerworks.functions.labels import first_match
 from tellerworks.jobs.journals import POSTED_TRADES, SKIPPED_TRADES
-from tellerworks.jobs.ledger import claim_ids, ensure_categories, extend_table, ledger_month, with_new_ids
+from tellerworks.jobs.ledger import (
+    claim_ids,
+    ensure_categories,
+    extend_table,
+    ledger_month,
+    note_last_ids,
+    with_new_ids,
+)
 from tellerworks.operators.constraints import fill_defaults
 from tellerworks.operators.market import notes
 from tellerworks.operators.market import trades as trading
@@ -23,7 +30,7 @@ from tellerworks.plans.frames import literal_rows
 from tellerworks.plans.joins import in_id_range, lookup, not_yet_in
 from tellerworks.plans.ordering import top
 from tellerworks.plans.reuse import checkpoint, concurrently
-from tellerworks.schema import ASSET_CLASSES, CRYPTO, MARKET_TABLES, RUN_LOG, STOCK, TRANSACTIONS
+from tellerworks.schema import ASSET_CLASSES, CATEGORIES, CRYPTO, MARKET_TABLES, RUN_LOG, STOCK, TRANSACTIONS
 from tellerworks.sources.files import file_of_row
 from tellerworks.sources.store import Store
 from tellerworks.sources.tables import Tables
@@ -104,22 +111,27 @@ def prepare_postings(store: Store, trades: DataFrame, market: Market) -> tuple[D
     return trading.postings(priced).withColumn("category_id", category_id.cast("long")), trading.skipped_trades(priced)
 
 
-def _new_ledger_rows(store: Store, trades: DataFrame, market: Market, as_of: datetime) -> DataFrame:
-    """The postings of `trades` as complete ledger rows, already noted so that they are written only once."""
+def _post(store: Store, trades: DataFrame, market: Market, as_of: datetime) -> DataFrame:
+    """Append and journal the postings of `trades`, already noted so that they are written only once. Returns them."""
     ledger, has_earlier_skips = store.tables(), SKIPPED_TRADES in store
     postings, skipped = prepare_postings(store, trades, market)
     complete = fill_defaults(postings, TRANSACTIONS, as_of)
     noted = notes.write_notes(notes.propose_notes(complete, market.prices, as_of, row_id="trade_id"))
-    numbered, _ = concurrently(
+    (posted, count), _ = concurrently(
         store.spark,
         lambda: with_new_ids(store, TRANSACTIONS, noted, "trade_id"),
         lambda: set_aside(store, SKIPPED_TRADES, skipped, "trade_id"),
     )
-    if not numbered.total and trading.eligible_accounts(ledger.accounts, ledger.customers).isEmpty():
+    if not count and trading.eligible_accounts(ledger.accounts, ledger.customers).isEmpty():
         raise LedgerError("No account is eligible for trades.")
-    if numbered.total and has_earlier_skips:
-        _withdraw_skips(store, numbered.rows.select("trade_id"))
-    return numbered.rows
+    if count and has_earlier_skips:
+        _withdraw_skips(store, posted.select("trade_id"))
+    concurrently(
+        store.spark,
+        lambda: extend_table(store, TRANSACTIONS, posted),
+        lambda: store.append(POSTED_TRADES, posted.select("trade_id", "transaction_id")),
+    )
+    return posted
 
 
 def log_stages(store: Store, stages: Sequence[Stage], as_of: datetime) -> None:
@@ -161,19 +173,13 @@ def post_trades(
 
     They are led by an `origin`, TRADE or LEDGER, and the trade's or transaction's id as `source_id`.
     """
-    spark = store.spark
     with store.commit():
         posted, noted = concurrently(
-            spark,
-            lambda: _new_ledger_rows(store, trades, market, as_of),
+            store.spark,
+            lambda: _post(store, trades, market, as_of),
             lambda: fill_notes(store, market.prices, as_of) if note_stored_rows else None,
         )
-        concurrently(
-            spark,
-            lambda: extend_table(store, TRANSACTIONS, posted),
-            lambda: store.append(POSTED_TRADES, posted.select("trade_id", "transaction_id")),
-            lambda: log_stages(store, _stages(market, posted, noted.total if noted else 0), as_of),
-        )
+        log_stages(store, _stages(market, posted, noted.total if noted else 0), as_of)
     added = posted.selectExpr("'TRADE' AS origin", "trade_id AS source_id", *TRANSACTIONS.columns)
     if not noted:
         return added
@@ -191,8 +197,12 @@ def ingest_market(
     store: Store, feed: Tables, as_of: datetime, asset_classes: Collection[str] = ASSET_CLASSES
 ) -> DataFrame:
     """One market run over the responses and trades of `feed`. See `post_trades` for the result."""
-    market = Market(feed.market_responses, feed.instruments, asset_classes).compute()
     with store.commit():
+        market, _ = concurrently(
+            store.spark,
+            lambda: Market(feed.market_responses, feed.instruments, asset_classes).compute(),
+            lambda: note_last_ids(store, (TRANSACTIONS, CATEGORIES, RUN_LOG)),
+        )
         changed, _ = concurrently(
             store.spark,
             lambda: post_trades(store, feed.trades, market, as_of),

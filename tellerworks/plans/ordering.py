@@ -27,17 +27,21 @@ class Numbered(NamedTuple):
     total: int
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Numbered:
-    """Add `name`, counting up from `start` without gaps. `order` must tell all rows apart."""
+def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1, total_of: str = "true") -> Numbered:
+    """Add `name`, counting up from `start` without gaps. `order` must tell all rows apart.
+
+    The total is that of the rows which meet the condition `total_of`.
+    """
     sliced = checkpoint(
         rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
     )
     slice_number = F.shiftright(name, _POSITION_BITS).cast("int")
-    sizes = dict(sliced.groupBy(slice_number).count().collect())
+    counts = sliced.groupBy(slice_number).agg(F.count("*"), F.count_if(F.expr(total_of))).collect()
+    sizes = {number: size for number, size, _ in counts}
     firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
     shifts = ", ".join(f"{first - (number << _POSITION_BITS)}L" for number, first in enumerate(firsts))
     numbered = sliced.withColumn(name, F.col(name) + F.get(F.expr(f"array({shifts})"), slice_number))
-    return Numbered(numbered, sum(sizes.values()))
+    return Numbered(numbered, sum(counted for _, _, counted in counts))
 
 
 def _slices(rows: DataFrame, order: Order) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerworks.plans.frames import literal_rows
+from tellerworks.plans.sizes import without_tiny_tasks
 from tellerworks.session import scratch_folder, shared_folder
 from tellerworks.sources.files import Files
 
@@ -48,7 +49,7 @@ def materialize_by(rows: DataFrame, column: str, values: Collection[str]) -> dic
     def read(name: str) -> DataFrame:
         if name not in written:
             return literal_rows(spark, [], rows.schema.toNullable())
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+        return without_tiny_tasks(spark.read.schema(rows.schema).parquet(f"{folder}/{name}"))
 
     return {value: read(f"share={number}") for value, number in numbers.items()}
 

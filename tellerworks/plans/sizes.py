@@ -37,6 +37,11 @@ def in_large_tasks(rows: DataFrame) -> DataFrame:
     return rows.coalesce(min(tasks, _MOST_PARTITIONS))
 
 
+def without_tiny_tasks(rows: DataFrame) -> DataFrame:
+    """Let files far below the smallest split share tasks. Spark would give each a core and an output file."""
+    return rows.coalesce(min(input_bytes(rows) // _SMALLEST_SPLIT_BYTES + 1, _MOST_PARTITIONS))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session plans a shuffle for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

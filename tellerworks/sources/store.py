@@ -8,6 +8,7 @@ Nothing is ever overwritten or deleted. One job at a time may write to a store.
 
 import json
 import logging
+import threading
 import uuid
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Mapping
@@ -54,6 +55,7 @@ class Store:
         self._listings: dict[str, _Listing] = {}
         self._marks: dict[str, Any] = {}
         self._committing = False
+        self._relisting = threading.Lock()
         if self.version:
             state = json.loads(self._files.read_text(self._commit_path(self.version)))
             self._marks = state["marks"]
@@ -149,7 +151,7 @@ class Store:
                 raise SchemaError(f"Table {name} has no column {', '.join(sorted(unknown))}; add it first.")
             rows = rows.to(stored.schema)
         written = self._write(name, rows, part)
-        self._listings[name] = _Listing(written.schema, {**(stored.folders if stored else {}), **written.folders})
+        self._list(name, written)
         return self._scan(written)
 
     def replace(
@@ -179,13 +181,14 @@ class Store:
     def unlist(self, name: str, paths: Collection[str]) -> None:
         """Take some folders or files out of a table. The other files of a folder stay, and are listed singly."""
         self._require_commit()
-        schema, folders = self._listing(self._listings, name)
-        split = {path.rpartition("/")[0] for path in paths if path not in folders}
-        listed = {folder: label for folder, label in folders.items() if folder not in split}
-        for folder in sorted(split):
-            data_files = (child for child in Files(self.spark, folder).names(folder) if child[0] not in "_.")
-            listed |= {f"{folder}/{child}": folders[folder] for child in data_files}
-        self._listings[name] = _Listing(schema, {path: label for path, label in listed.items() if path not in paths})
+        with self._relisting:
+            schema, folders = self._listing(self._listings, name)
+            split = {path.rpartition("/")[0] for path in paths if path not in folders}
+            listed = {folder: label for folder, label in folders.items() if folder not in split}
+            for folder in sorted(split):
+                data_files = (child for child in Files(self.spark, folder).names(folder) if child[0] not in "_.")
+                listed |= {f"{folder}/{child}": folders[folder] for child in data_files}
+            self._listings[name] = _Listing(schema, {path: listed[path] for path in listed if path not in paths})
 
     def drop(self, name: str) -> None:
         """Stop listing a table, if there is one. Its files stay."""
@@ -194,13 +197,10 @@ class Store:
 
     def append_parts(self, name: str, parts: Mapping[str | None, DataFrame]) -> None:
         """Add rows to several parts of a table, in files of even size. None stands for rows that are not filed."""
-        schema, folders = self._listing(self._listings, name)
-        filed = [rows.withColumn(_PART, F.lit(label)) for label, rows in parts.items() if label is not None]
-        if filed:
-            folders = {**folders, **self._write(name, union_all(filed), F.col(_PART)).folders}
+        if filed := [rows.withColumn(_PART, F.lit(label)) for label, rows in parts.items() if label is not None]:
+            self._list(name, self._write(name, union_all(filed), F.col(_PART)))
         if None in parts:
-            folders = {**folders, **self._write(name, parts[None].hint("rebalance"), None).folders}
-        self._listings[name] = _Listing(schema, folders)
+            self._list(name, self._write(name, parts[None].hint("rebalance"), None))
 
     def add_column(self, name: str, column: str, data_type: str) -> None:
         """Widen a table by a nullable column, unless it has it. Files written before read it as null."""
@@ -210,6 +210,12 @@ class Store:
             added = StructField(column, DataType.fromDDL(data_type))
             self._listings[name] = _Listing(StructType([*schema.fields, added]), folders)
 
+    def _list(self, name: str, written: _Listing) -> None:
+        """Add written folders to a table. Several threads of one job may do so at once."""
+        with self._relisting:
+            schema, folders = self._listings.get(name, written)
+            self._listings[name] = _Listing(schema, {**folders, **written.folders})
+
     def _listing(self, listings: Mapping[str, _Listing], name: str) -> _Listing:
         if name not in listings:
             raise MissingTableError(f"Table {name} is missing from the store at {self.root}.")

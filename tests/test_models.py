@@ -164,3 +164,18 @@ def test_the_last_three_months_are_held_out(spark, name):
     ledger = bank(spark, [*rows, {}], accounts=[{}], categories=[{}], fraud_reviews=reviews)
     examples = models.TASKS[name].examples(ledger, AS_OF)
     assert by_key(examples, "transaction_id", "split") == {1: "TRAIN", 2: "TEST", 3: "SCORE"}
+
+
+def test_instalments_from_the_new_year_are_held_out(spark):
+    payments = [{"due_date": "2025-12-31"}, {"due_date": "2026-01-01"}, {"status": "PENDING"}]
+    examples = models.TASKS["late_payment_model"].examples(bank(spark, loan_payments=payments), AS_OF)
+    assert by_key(examples, "payment_id", "split") == {1: "TRAIN", 2: "TEST", 3: "SCORE"}
+
+
+def test_churn_is_judged_at_three_cutoffs(spark):
+    times = ("2025-12-31 23:59:59", "2026-01-01", "2026-03-31 23:59:59", "2026-04-01", "2026-06-30")
+    rows = [{"account_id": number, "txn_date": time} for number, time in enumerate(times, start=1)]
+    ledger = bank(spark, rows, customers=[{}] * 5, accounts=[{"customer_id": row["account_id"]} for row in rows])
+    assert sorted(values(models.TASKS["churn_model"].examples(ledger, AS_OF), "customer_id", "split", "label")) == [
+        (1, "TRAIN", True), (2, "TEST", True), (3, "TEST", True), (4, "SCORE", None)
+    ]
