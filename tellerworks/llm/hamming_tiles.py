@@ -21,8 +21,8 @@ from tellerworks.plans.edge_blocks import unite
 from tellerworks.plans.ordering import number_rows
 from tellerworks.plans.reuse import materialize
 
-FINGERPRINTS_PER_TILE = 8_192
-FINGERPRINTS_PER_GROUP = 2**18
+FINGERPRINTS_PER_TILE = 2_048
+FINGERPRINTS_PER_GROUP = 32_768
 
 # This many differences stay in the processor's cache.
 _COMPARISONS_PER_STEP = 2**16
