@@ -61,7 +61,7 @@ class BallTree:
             if not asking.size:
                 continue
             for half in ball.halves:
-                bounds = points[asking] @ half.centre + norms[asking] * half.radius
+                bounds = np.maximum(points[asking] @ half.centre + norms[asking] * half.radius, NO_SCORE)
                 heapq.heappush(waiting, (-bounds.max(), next(arrival), half, asking, bounds))
             if not ball.halves:
                 scores = _inner_products(queries[asking], self._vectors[ball.rows])
@@ -85,6 +85,19 @@ class BallTree:
         return Ball(rows, centre, distances.max() + rounding_allowance, halves)
 
 
+def search_shard(
+    ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, leaders: Leaders
+) -> int:
+    """`BallTree.search` in a tree of the vectors that can win a place.
+
+    Equal vectors tie for every query, so only their `k` smallest ids can, and one more in place of a query's own.
+    """
+    places, order = leaders.ids.shape[1] + 1, np.lexsort((ids, *vectors.T))
+    is_outranked = (vectors[order[places:]] == vectors[order[:-places]]).all(axis=1)
+    rows = np.r_[order[:places], order[places:][~is_outranked]]
+    return BallTree(ids[rows], vectors[rows]).search(query_ids, queries, leaders)
+
+
 def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Exact products of all rows: in doubles while these hold every integer involved, else in Python's integers."""
     a, b = left.astype(float), right.astype(float)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerworks.llm.ball_tree import NO_SCORE, BallTree, Leaders
+from tellerworks.llm.ball_tree import NO_SCORE, Leaders, search_shard
 from tellerworks.llm.batches import as_matrix
 from tellerworks.plans.frames import literal_rows
 from tellerworks.plans.reuse import for_each, materialize
@@ -74,7 +74,7 @@ def top_k(
         )
         hosts = candidates.select("*", home.alias("shard"), _each_below(blocks).alias("block"))
         meetings = visits.groupBy("shard", "block").cogroup(hosts.groupBy("shard", "block"))
-        found = meetings.applyInArrow(partial(_search_shard, k), _MATCHES)
+        found = meetings.applyInArrow(partial(_improvements, k), _MATCHES)
         best = materialize(best.drop("rank").unionByName(found).withColumn("rank", rank).where(F.col("rank") <= k))
         searched = reach
     return best.select("query_id", "rank", "vec_id", "score")
@@ -90,15 +90,15 @@ def _each_below(limit: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(limit - 1)))
 
 
-def _search_shard(k: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
+def _improvements(k: int, queries: pa.Table, shard: pa.Table) -> pa.Table:
     """The matches in one shard that beat the kth match that each query came with."""
     query_ids = queries["vec_id"].to_numpy()
     kth_scores, kth_ids = queries["kth_score"].fill_null(NO_SCORE).to_numpy(), queries["kth_id"].fill_null(0).to_numpy()
     leaders = Leaders(k, kth_scores, kth_ids)
     if len(queries) and len(shard):
         width = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, shard))
-        tree = BallTree(shard["vec_id"].to_numpy(), as_matrix(shard["vector"], width))
-        tree.search(query_ids, as_matrix(queries["vector"], width), leaders)
+        vectors, points = (as_matrix(side["vector"], width) for side in (shard, queries))
+        search_shard(shard["vec_id"].to_numpy(), vectors, query_ids, points, leaders)
     won = (leaders.scores != kth_scores[:, None]) | (leaders.ids != kth_ids[:, None])
     winners = query_ids[np.nonzero(won)[0]]
     return pa.table({"query_id": winners, "vec_id": leaders.ids[won], "score": leaders.scores[won]})

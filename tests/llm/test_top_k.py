@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from tellerworks.llm.ball_tree import NO_SCORE, BallTree, Leaders
+from tellerworks.llm.ball_tree import NO_SCORE, BallTree, Leaders, search_shard
 from tellerworks.llm.top_k import quantize, top_k
 from tellerworks.plans.frames import literal_rows
 from tests.llm.corpus import with_clashes
@@ -45,6 +45,23 @@ def test_the_tree_is_exact_and_a_known_kth_score_spares_most_of_it():
     assert tree.search(ids[:20], points[:20], Leaders(3, leaders.scores[:, -1], leaders.ids[:, -1])) < 20 * 3000 / 3
 
 
+def test_copies_of_a_vector_are_scored_only_as_often_as_they_can_win():
+    points = np.random.default_rng(2).integers(-9, 10, (3000, 8))
+    points[40:] = 9
+    ids = np.random.default_rng(3).permutation(3000)
+    asking = np.r_[0:5, np.argsort(ids)[:15]]
+    leaders = Leaders(3, np.full(20, NO_SCORE), np.zeros(20, np.int64))
+    assert search_shard(ids, points, ids[asking], points[asking], leaders) <= 20 * (40 + 4)
+    rows = list(zip(ids.tolist(), points.tolist(), strict=True))
+    assert leaders.ids.tolist() == [[match[2] for match in brute_force([rows[row]], rows, 3)] for row in asking]
+
+
+def test_a_match_below_the_range_of_scores_is_still_found():
+    leaders = Leaders(2, np.full(1, NO_SCORE), np.zeros(1, np.int64))
+    BallTree(np.arange(1, 5), np.full((4, 1), -(2**40)), leaf_size=1).search(np.zeros(1), np.array([[2**40]]), leaders)
+    assert leaders.ids.tolist() == [[1, 2]]
+
+
 def test_odd_vectors(spark):
     huge = 2**31 + 1
     rows = [(1, [1, 2]), (1, [1, 2]), (2, [3]), (3, []), (4, None), (5, [1, None]), (None, [9, 9]), (6, [huge, 0])]
