@@ -1,6 +1,5 @@
 """Exact token counts without token ids: each distinct pre-token is encoded once for the whole corpus."""
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -8,11 +7,10 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tellerworks.llm.batches import Batches, decoded, slices
 from tellerworks.llm.documents import document_key
-from tellerworks.llm.pre_tokens import PreTokenizer
+from tellerworks.llm.vocabularies import read_vocabulary
 from tellerworks.plans.reuse import materialize
 
 # Together these bound what is broadcast.
@@ -23,26 +21,23 @@ _SLICE_BYTES = 2 * 2**20
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, common_limit: int = COMMON_PRE_TOKENS) -> DataFrame:
-    """Each document's `doc_id`, `n_bytes` and `n_tokens` under the byte-level BPE tokenizer in a JSON file.
+    """Each row's `doc_id`, `n_bytes` and `n_tokens` under the tokenizer in a file; see `read_vocabulary` for which.
 
-    The count is that of the `tokenizers` library with no tokens added, cut or padded; a special token's string in
-    a text is one token. Only the machine that submits the job reads the file.
+    The count is that of the tokenizer's own library with no tokens added, cut or padded, and a special token's
+    string in a text is read as it does by default. Only the machine that submits the job reads the file.
 
     Up to `common_limit` of the most used pre-tokens meet the documents' frequencies in a broadcast join, so no hot
     key is shuffled. All others meet them in a shuffle join.
 
-    A null or empty text has no bytes and no tokens, and a long one is counted whole. Ids may be null or shared;
-    rows that repeat both id and text are one document and give one row. Other columns are ignored.
+    A null or empty text has no bytes and no tokens, and a long one is counted whole. Every row is returned, also a
+    repeated one or one with a null id, so the counts add up to the table's. Other columns are ignored.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    rule, definition = map(documents.sparkSession.sparkContext.broadcast, (PreTokenizer(tokenizer), tokenizer.to_str()))
+    rule, pieces = map(documents.sparkSession.sparkContext.broadcast, read_vocabulary(tokenizer_file))
     texts = documents.select(document_key().alias("key"), "text").select("key.*", "text")
 
     used = texts.select("text").mapInArrow(partial(_corpus_uses, rule), "pre_token string, uses long")
     distinct = used.groupBy("pre_token").agg(F.sum("uses").alias("uses"))
-    vocabulary = materialize(distinct.withColumn("pieces", _pieces(F.col("pre_token"), definition)))
+    vocabulary = materialize(distinct.withColumn("pieces", _pieces(F.col("pre_token"), pieces)))
     is_common = _is_common(vocabulary, common_limit)
     common, rare = (vocabulary.where(side).drop("uses") for side in (is_common, ~is_common))
 
@@ -53,31 +48,23 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, common_limit: int =
         .groupBy("doc_id", "digest", F.when(F.isnull("pieces"), F.col("pre_token")).alias("pending"))
         .agg(
             F.sum(uses * F.coalesce("pieces", F.lit(1))).alias("uses"),
-            F.sum(uses * F.octet_length("pre_token")).alias("bytes"),
             F.count_if(F.col("pre_token") == "").alias("copies"),
         )
     )
     # Rows with nothing pending match nothing. Their stand-in keys keep them from gathering in one task.
     sought = F.coalesce("pending", F.hash("doc_id", "digest").cast("string"))
-    return (
+    counts = (
         partly_counted.join(rare, (sought == F.col("pre_token")) & F.isnotnull("pending"), "left")
         .groupBy("doc_id", "digest")
-        .agg(
-            F.expr("sum(bytes) div sum(copies)").alias("n_bytes"),
-            F.expr("sum(uses * coalesce(pieces, 1)) div sum(copies)").alias("n_tokens"),
-        )
-        .drop("digest")
+        .agg(F.expr("sum(uses * coalesce(pieces, 1)) div sum(copies)").alias("n_tokens"))
     )
+    key = F.struct("doc_id", "digest").alias("key")
+    sizes = texts.select(key, F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes"))
+    return sizes.join(counts.select(key, "n_tokens"), "key").select("key.doc_id", "n_bytes", "n_tokens")
 
 
-def _pieces(pre_token: Column, definition: Broadcast) -> Column:
-    @F.arrow_udf("int")
-    def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = Tokenizer.from_str(definition.value).encode
-        for batch in batches:
-            yield pa.array([len(encode(text, add_special_tokens=False)) for text in batch.to_pylist()], pa.int32())
-
-    return count_pieces(pre_token)
+def _pieces(pre_token: Column, pieces: Broadcast) -> Column:
+    return F.arrow_udf(lambda batch: pa.array(map(pieces.value, batch.to_pylist()), pa.int32()), "int")(pre_token)
 
 
 def _is_common(vocabulary: DataFrame, limit: int) -> Column:
@@ -94,7 +81,7 @@ def _is_common(vocabulary: DataFrame, limit: int) -> Column:
 def _corpus_uses(rule: Broadcast, batches: Batches) -> Batches:
     for batch in batches:
         for rows in slices(batch["text"], _SLICE_BYTES):
-            pre_tokens, uses = rule.value.split(decoded(batch["text"][rows]))[0].value_counts().flatten()
+            pre_tokens, uses = rule.value(decoded(batch["text"][rows]))[0].value_counts().flatten()
             yield pa.record_batch({"pre_token": pre_tokens.cast(pa.string()), "uses": uses})
 
 
@@ -104,7 +91,7 @@ def _document_uses(rule: Broadcast, batches: Batches) -> Batches:
         keys = batch.drop_columns("text")
         yield _uses(keys, pa.repeat("", len(keys)), np.zeros(len(keys), np.int64))
         for rows in slices(batch["text"]):
-            pre_tokens, lengths = rule.value.split(decoded(batch["text"][rows]))
+            pre_tokens, lengths = rule.value(decoded(batch["text"][rows]))
             coded = pre_tokens.dictionary_encode()
             owners = np.repeat(np.arange(rows.start, rows.stop), lengths)
             pairs, uses = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)

@@ -1,14 +1,18 @@
 """Token counts against the tokenizer's own encoding."""
 
 import os
+from collections import Counter
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer, normalizers
 
 from tellerworks.llm.pre_tokens import PreTokenizer
 from tellerworks.llm.token_counts import count_tokens
+from tellerworks.llm.vocabularies import read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.rows import bag, values
 
@@ -52,13 +56,43 @@ def test_counts_are_exact_however_much_is_broadcast(spark, as_if_large, tokenize
         (doc_id, len((text or "").encode()), len(tokenizer.encode(text or "", add_special_tokens=False)))
         for doc_id, text in rows
     ]
-    assert bag(counted) == dict.fromkeys(expected, 1)
+    assert bag(counted) == Counter(expected)
 
 
 def test_no_documents_give_no_rows(spark, tokenizer_file):
     assert values(count_tokens(documents(spark, []), tokenizer_file)) == []
 
 
-def test_a_tokenizer_that_rewrites_the_text_is_refused(spark, tokenizer_dir):
+@pytest.fixture(scope="module", params=["word_bpe_49k.json", "piece_bpe_32k.model"])
+def by_words(request, tokenizer_dir):
+    """The file of a tokenizer that is counted by words, its vocabulary, and its own library's count of a text."""
+    path = os.path.join(tokenizer_dir, request.param)
+    if path.endswith(".model"):
+        encode = SentencePieceProcessor(model_file=path).encode
+    else:
+        encode = partial(Tokenizer.from_file(path).encode, add_special_tokens=False)
+    return path, read_vocabulary(path), lambda text: len(encode(text or ""))
+
+
+@settings(max_examples=600, deadline=None, database=None, derandomize=True)
+@given(text=st.lists(st.sampled_from([*FRAGMENTS, *"   ▁Σİ", "<s>"]) | st.characters(codec="utf-8")).map("".join))
+def test_the_pieces_of_words_add_up_to_those_of_their_text(by_words, text):
+    _, vocabulary, count = by_words
+    assert sum(map(vocabulary.pieces, vocabulary.split([text])[0].to_pylist())) == count(text)
+
+
+def test_counts_by_words_are_exact(spark, by_words):
+    path, _, count = by_words
+    texts = [*(prose(n, 50) for n in range(10)), *ODD_TEXTS, "  It's ▁ <s><|endoftext|>" + " " * 40 + "12\n\n "]
+    counted = count_tokens(documents(spark, texts), path, common_limit=40)
+    assert sorted(values(counted, "doc_id", "n_tokens")) == list(enumerate(map(count, texts)))
+
+
+@pytest.mark.parametrize("change", [{"normalizer": normalizers.Lowercase()}, {"pre_tokenizer": None}])
+def test_a_tokenizer_whose_pre_tokens_are_unknown_is_refused(spark, tokenizer_file, tmp_path, change):
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    for part, value in change.items():
+        setattr(tokenizer, part, value)
+    tokenizer.save(path := str(tmp_path / "changed.json"))
     with pytest.raises(ValueError, match="byte-level"):
-        count_tokens(documents(spark, []), os.path.join(tokenizer_dir, "word_bpe_49k.json"))
+        count_tokens(documents(spark, []), path)
