@@ -46,11 +46,13 @@ def plan_mix(documents: DataFrame, size: Column, weight: Column, recipe: Recipe
 
     - A null source is a source like any other. A null or negative size or weight counts as zero.
     - Every row is a document of its own, also with a null or repeated id.
-    - The result depends on the rows and the recipe alone, not on their order or partitioning.
+    - The draw depends on the recipe and on each row's id, size and `text`, if it has one, not on their order or
+      partitioning. Rows of a source that are equal in all of these are interchangeable.
     """
+    identity = [f"row.{name}" for name in ("doc_id", "text") if name in documents.columns]
     rows = documents.select(
         whole_row(), F.struct("source").alias("origin"), F.greatest(size, F.lit(0)).cast("long").alias("size")
-    ).withColumn("lot", F.xxhash64("row.doc_id", "size", F.lit(recipe.seed)))
+    ).withColumn("lot", F.xxhash64(*identity, "size", F.lit(recipe.seed)))
     shard_count = F.ceil(F.count("*") / F.greatest(F.sqrt(F.count("*")), F.lit(SMALLEST_FULL_SHARD)))
     origins = rows.groupBy("origin").agg(shard_count.alias("shards"))
     counted = lookup(rows, origins, "origin", spread_by="lot", measure=True)
@@ -81,18 +83,22 @@ def mix_documents(documents: DataFrame, weight: Column, recipe: Recipe = Recipe(
     The `text` of a last, partial copy holds only the words taken. Documents without words are left out. See
     `plan_mix` for the weights and for odd rows.
     """
-    carried = documents.select(whole_row(), "doc_id", "source")
-    plan = plan_mix(carried, word_count(F.col("row.text")), weight, recipe).where("taken > 0")
-    drawn = plan.withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))))
-    is_whole, part_size = F.col("copy") <= F.col("copies"), F.col("part_end") - F.col("part_start")
-    words = F.regexp_extract_all("row.text", F.lit(f"{WORD}{SPACE}*"), 0)
+    carried = documents.select(whole_row(without_text=True), "doc_id", "source", "text")
+    plan = plan_mix(carried, word_count(F.col("text")), weight, recipe).where("taken > 0")
+    words = F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0)
+    part_size = F.col("part_end") - F.col("part_start")
     part = F.array_join(F.slice(words, (F.col("part_start") + 1).cast("int"), part_size.cast("int")), "")
-    return unpack(
-        drawn,
-        text=F.when(is_whole, F.col("row.text")).otherwise(part),
-        copy=F.col("copy").cast("int"),
-        n_words=F.when(is_whole, F.col("size")).otherwise(part_size),
-    )
+
+    def drawn(copy: Column) -> Column:
+        whole = F.struct("text", copy.alias("copy"), F.col("size").alias("n_words"))
+        partial = F.struct(part.alias("text"), copy.alias("copy"), part_size.alias("n_words"))
+        return F.when(copy <= F.col("copies"), whole).otherwise(partial)
+
+    copies = F.transform(F.sequence(F.lit(1), F.expr("int(copies) + int(part_start IS NOT NULL)")), drawn)
+    # Unpacked first, because Spark can lose a column when it prunes the fields of a struct beneath a generator.
+    # An inner generator would have the copies computed once more, for a filter that none of them fails.
+    mix = unpack(plan, copy=copies).withColumn("copy", F.explode_outer("copy"))
+    return mix.withColumns({name: F.col("copy")[name] for name in ("text", "copy", "n_words")})
 
 
 def _selections(shards: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:

@@ -71,6 +71,16 @@ def test_only_the_seed_changes_the_draw(sized):
     assert draw(sized.repartition(7), 0) == draw(sized, 0) != draw(sized, 1)
 
 
+def test_texts_that_share_id_and_size_are_drawn_alike_in_any_order(spark):
+    def draw(rows):
+        corpus = literal_rows(spark, rows, "doc_id long, source string, text string").coalesce(1)
+        return bag(mix_documents(corpus, F.lit(1), Recipe(budget=0.3, block_size=10)), "text")
+
+    rows = [(None, "hot", prose(number, 10)) for number in range(40)]
+    drawn = draw(rows)
+    assert drawn.total() == 12 and drawn == draw(rows[::-1])
+
+
 def test_the_mix_holds_whole_copies_and_true_parts_of_odd_rows(spark):
     rows = [(number, "hot" if number % 5 else None, prose(number, 40)) for number in range(50)]
     rows += [rows[0], (None, "hot", prose("no id", 30)), *((60, "hot", text) for text in ODD_TEXTS), (70, "rare", "")]
@@ -82,6 +92,7 @@ def test_the_mix_holds_whole_copies_and_true_parts_of_odd_rows(spark):
         assert 0 < n_words == len(text.encode().split())
         assert any(text in (row[2] or "") for row in rows if row[0] == doc_id)
         words[source] += n_words
+    assert set(values(mix, "doc_id", "source", "key")) <= {(*row[:2], "own key") for row in rows}
     total = sum(len((row[2] or "").encode().split()) for row in rows)
     assert words == {None: 3 * 440, "hot": total - 3 * 440}
     assert values(mix_documents(corpus.where("false"), F.lit(1))) == []
