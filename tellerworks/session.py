@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets a longer method. Spark then generates several short ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.streaming.stateStore.providerClass": (
