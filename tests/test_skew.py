@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tellerworks.jobs import publish
 from tellerworks.jobs.flags import store_flags
+from tellerworks.models.anomalies import spending_anomalies
 from tellerworks.operators import audit, fraud, timelines
 from tellerworks.schema import TRANSACTIONS
 from tellerworks.sources.tables import Tables
@@ -79,6 +80,13 @@ def test_the_rules_read_the_ledger_at_most_five_times(as_if_large, watched, stor
     assert 0 < passes() <= 5
 
 
+def test_anomalies_read_the_ledger_at_most_five_times(spark, as_if_large, watched, accounts):
+    ledger, passes = watched
+    ranked = spending_anomalies(ledger.transactions, accounts, spark.range(10).toDF("transaction_id"))
+    assert ranked.count() == ROWS - 10
+    assert 0 < passes() <= 5
+
+
 def test_the_dashboard_reads_the_ledger_at_most_seven_times(spark, as_if_large, watched, tmp_path, monkeypatch):
     ledger, passes = watched
     monkeypatch.setattr(publish, "open_ledger", lambda *_: ledger)
