@@ -1,77 +1,39 @@
-"""Removing repeated runs of lines by content-defined chunking, in Spark's own functions.
+"""Removing repeated runs of lines by overlapping content-defined chunks, in Spark's own functions.
 
-A rolling hash over the hashes of the last few lines decides after which lines a chunk ends. Since it looks at
-nothing else, a run of lines is cut at the same places wherever it stands. Chunks are first compared by their
-hashes, and only those that seem to recur are shuffled whole and compared byte by byte. Both comparisons are
-aggregates, so a chunk in a third of all documents reaches its reducer once per task.
+A chunk reaches from each line that is not blank to the next such line. Since that depends on nothing around it, a
+run of lines is covered by the same chunks wherever it stands, from its first line to its last. Chunks are first
+compared by their hashes, and only those that seem to recur are shuffled whole and compared byte by byte. Both
+comparisons are aggregates, so a chunk in a third of all documents reaches its reducer once per task.
 """
 
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerworks.llm.documents import let, split_off, unpack
 
-# A line break with something other than white space on both sides of it.
-_SEVERAL_LINES = r"\S[^\S\n]*+\n\s*+\S"
-
-
-@dataclass(frozen=True)
-class Chunking:
-    """A line is marked if the hash of the last `window` lines is a multiple of `divisor`.
-
-    A chunk ends at the first of each run of marked lines, unless that would leave a text's first or last line
-    alone. So only a text of one line has a chunk of one line, and the defaults give four lines on average.
-    """
-
-    window: int = 2
-    divisor: int = 2
-
-    def chunks(self, text: Column) -> Column:
-        """The chunks of a text, which give the text again when joined by line breaks."""
+_NOT_BLANK = r"\S"
 
-        def cut(lines: Column, ends: Column) -> Column:
-            def chunk(end: Column, number: Column) -> Column:
-                first = F.coalesce(F.get(ends, number - 1) + 1, F.lit(0))
-                return F.array_join(F.transform(F.sequence(first, end), lambda line: lines[line]), "\n")
 
-            return F.transform(ends, chunk)
+def chunks(text: Column) -> Column:
+    """The chunks of a text. Each begins with the line that ends the one before."""
+    return let(_cut(text), lambda cut: F.transform(_chunk_numbers(cut), lambda number: _chunk(cut, number)))
 
-        def of_lines(lines: Column) -> Column:
-            ends = let(F.transform(lines, lambda line: F.xxhash64(line)), self._last_lines)
-            return let(ends, lambda bound: cut(lines, bound))
 
-        return F.when(text.isNotNull(), let(F.split(text, "\n"), of_lines))
+def remove_repeated_chunks(documents: DataFrame) -> DataFrame:
+    """Cut from `text` every run of several lines whose very bytes occur as an earlier run of lines.
 
-    def _last_lines(self, hashes: Column) -> Column:
-        def is_marked(line: Column) -> Column:
-            turned = (_rotated(F.zeroifnull(F.get(hashes, line - age)), age) for age in range(self.window))
-            return reduce(lambda a, b: a.bitwiseXOR(b), turned) % self.divisor == 0
-
-        def ends_chunk(line: Column) -> Column:
-            last = F.size(hashes) - 1
-            return (line == last) | (line.between(1, last - 2) & is_marked(line) & ~is_marked(line - 1))
-
-        return F.filter(_numbers(hashes), ends_chunk)
-
-
-def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Cut from `text` every chunk of several lines whose very bytes occur as an earlier chunk.
-
-    Earlier means in a document with a smaller `doc_id`, or further up in the same one, so one occurrence always
-    stays. Lines end at line feeds, and a chunk needs two that are not blank; a single repeated line is left alone.
-    Adds `n_chunks` and `n_removed_chunks`.
+    Earlier means in a document with a smaller `doc_id`, or starting further up in the same one, so the first
+    occurrence of a line with text always stays. Lines end at line feeds, and a run begins and ends with one that is
+    not blank; a single repeated line is left alone. Blank lines around a run stay, unless nothing else does.
+    Adds `n_chunks` and `n_removed_chunks`, which count the overlapping `chunks`.
 
     - Every row is returned, also if nothing is left of its text. A null text stays null and has no chunks.
     - A null id sorts first, and different texts under one id are ordered by their hashes.
     - Rows that repeat both id and text are one document, and get the same result.
     """
-    chunks = chunking.chunks(F.col("text"))
-    rows, chunked = split_off(documents, chunks)
+    rows, chunked = split_off(documents, _cut(F.col("text")))
     content, nothing = F.col("content"), F.array().cast("array<int>")
-    removable = F.filter(_numbers(content), lambda number: content[number].rlike(_SEVERAL_LINES))
+    removable = _chunk_numbers(content)
 
     by_hash = _occurrences(chunked, removable).groupBy(F.xxhash64("chunk"))
     lone = by_hash.agg(F.min("place").alias("place"), F.count("*").alias("times")).where("times = 1")
@@ -83,18 +45,50 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
         "removed", F.array_except("suspects", F.coalesce("earliest", nothing))
     )
 
-    kept = F.transform(F.array_except(_numbers(content), "removed"), lambda number: content[number])
     return unpack(
         rows.join(judged, "key"),
-        text=F.array_join(kept, "\n"),
-        n_chunks=F.zeroifnull(F.array_size(content)),
+        text=_text_without(content, F.col("removed")),
+        n_chunks=F.zeroifnull(F.array_size(removable)),
         n_removed_chunks=F.zeroifnull(F.array_size("removed")),
     )
 
 
+def _cut(text: Column) -> Column:
+    """A text's `lines`, and as `bounds` the numbers of those at which chunks begin and end."""
+
+    def with_bounds(lines: Column) -> Column:
+        bounds = F.filter(_numbers(lines), lambda number: lines[number].rlike(_NOT_BLANK))
+        return F.struct(lines.alias("lines"), bounds.alias("bounds"))
+
+    return let(F.split(text, "\n"), with_bounds)
+
+
+def _chunk_numbers(cut: Column) -> Column:
+    return F.array_remove(_numbers(cut["bounds"]), 0)
+
+
+def _line_numbers(cut: Column, chunk_number: Column) -> Column:
+    return F.sequence(cut["bounds"][chunk_number - 1], cut["bounds"][chunk_number])
+
+
+def _chunk(cut: Column, number: Column) -> Column:
+    return _joined(cut, _line_numbers(cut, number))
+
+
+def _joined(cut: Column, line_numbers: Column) -> Column:
+    return F.concat_ws("\n", F.transform(line_numbers, lambda number: cut["lines"][number]))
+
+
+def _text_without(cut: Column, chunk_numbers: Column) -> Column:
+    covered = F.flatten(F.transform(chunk_numbers, lambda number: _line_numbers(cut, number)))
+    is_emptied = (F.array_size(chunk_numbers) > 0) & (F.array_size(F.array_except(cut["bounds"], covered)) == 0)
+    kept = _joined(cut, F.array_except(_numbers(cut["lines"]), covered))
+    return F.when(is_emptied, "").when(cut["lines"].isNotNull(), kept)
+
+
 def _occurrences(chunked: DataFrame, numbers: Column) -> DataFrame:
     """A row for each of the numbered chunks: the `chunk` and its `place`."""
-    chosen = F.transform(numbers, lambda n: F.struct(n.alias("number"), F.col("content")[n].alias("chunk")))
+    chosen = F.transform(numbers, lambda n: F.struct(n.alias("number"), _chunk(F.col("content"), n).alias("chunk")))
     return chunked.select("key", F.inline(chosen)).select("chunk", F.struct("key", "number").alias("place"))
 
 
@@ -104,7 +98,3 @@ def _by_document(places: DataFrame, name: str) -> DataFrame:
 
 def _numbers(array: Column) -> Column:
     return F.transform(array, lambda _, number: number)
-
-
-def _rotated(bits: Column, steps: int) -> Column:
-    return F.shiftleft(bits, steps).bitwiseOR(F.shiftrightunsigned(bits, -steps % 64))

@@ -1,41 +1,50 @@
 """Line deduplication against a plain reading of the corpus in order."""
 
 import random
+from itertools import pairwise
 
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from tellerworks.llm.line_chunks import Chunking, remove_repeated_chunks
+from tellerworks.llm.line_chunks import chunks, remove_repeated_chunks
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, assert_native, documents, prose, with_clashes
 from tests.rows import bag, by_key, final_plan, values
 
 NOTICE = "\n".join(prose(f"notice {number}", 5) for number in range(30))
 
 
-def chunks_of(text):
-    lines, chunks, before, was_marked = text.split("\n"), [[]], 0, True
-    for number, line in enumerate(lines):
-        chunks[-1].append(line)
-        own = xxh64_intdigest(line.encode(), 42)
-        is_marked = (own ^ (before << 1 | before >> 63)) % 2 == 0
-        if is_marked and not was_marked and number < len(lines) - 2:
-            chunks.append([])
-        before, was_marked = own, is_marked
-    return list(map(tuple, chunks))
-
-
 def brute_force(texts):
     seen, results = set(), {}
     for doc_id, text in enumerate(texts):
-        kept, chunks = [], [] if text is None else chunks_of(text)
-        for chunk in chunks:
-            if chunk not in seen or sum(bool(line.encode().strip()) for line in chunk) < 2:
-                kept.append("\n".join(chunk))
+        lines, gone, repeats = (text or "").split("\n"), set(), 0
+        filled = [number for number, line in enumerate(lines) if line.encode().strip()]
+        for first, last in pairwise(filled):
+            if (chunk := tuple(lines[first : last + 1])) in seen:
+                gone.update(range(first, last + 1))
+                repeats += 1
             seen.add(chunk)
-        results[doc_id] = (text and "\n".join(kept), len(chunks), len(chunks) - len(kept))
+        kept = [] if gone and gone >= set(filled) else [line for n, line in enumerate(lines) if n not in gone]
+        results[doc_id] = (text and "\n".join(kept), len(filled[1:]), repeats)
     return results
 
 
+def test_a_repeated_run_goes_whole_whatever_its_length_and_place(spark):
+    texts, expected = [], []
+    for length in range(1, 9):
+        for case in range(25):
+            run = [f"run {length} {case} {line}" for line in range(length)]
+            first, second = ([f"{name} {length} {case} {line}" for line in range(4)] for name in ("first", "second"))
+            original, quoting = (own[:at] + run + own[at:] for own, at in ((first, case // 5), (second, case % 5)))
+            texts += ["\n".join(original), "\n".join(quoting)]
+            expected += ["\n".join(original), "\n".join(second if length > 1 else quoting)]
+    assert by_key(remove_repeated_chunks(documents(spark, texts)), "doc_id", "text") == dict(enumerate(expected))
+
+
+def test_blank_lines_neither_hide_a_run_nor_make_one(spark):
+    texts = ["\na\n\n \nb\n\n", "\na\n\n \nb\n\n", "c\n\na\n\n \nb\nd", "\na\n\n \ne", "a\nb"]
+    expected = [texts[0], "", "c\n\nd", *texts[3:]]
+    assert by_key(remove_repeated_chunks(documents(spark, texts)), "doc_id", "text") == dict(enumerate(expected))
+
+
 def test_only_later_occurrences_of_chunks_go(spark, as_if_large):
     draw = random.Random(0)
     lines = ["", " ", "a\r", *(prose(number, 3) for number in range(5))]
@@ -49,10 +58,11 @@ def test_only_later_occurrences_of_chunks_go(spark, as_if_large):
 
 def test_lines_put_in_front_move_no_later_boundary(spark):
     texts = ["\n".join([*map(str, range(shift)), NOTICE]) for shift in range(6)]
-    chunked = values(documents(spark, texts).select(Chunking().chunks(F.col("text"))))
-    assert sorted("\n".join(chunks) for chunks in chunked) == sorted(texts)
-    assert len({tuple(chunks[-5:]) for chunks in chunked}) == 1
-    assert all("\n" in chunk for chunks in chunked for chunk in chunks)
+    chunked = values(documents(spark, texts).select(chunks(F.col("text"))))
+    rejoined = ["\n".join([first, *(chunk.partition("\n")[2] for chunk in rest)]) for first, *rest in chunked]
+    assert sorted(rejoined) == sorted(texts)
+    assert len({tuple(found[-29:]) for found in chunked}) == 1
+    assert all("\n" in chunk for found in chunked for chunk in found)
 
 
 def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
