@@ -1,9 +1,10 @@
-"""Finding approximate occurrences of a bounded set of probes in a slice of texts.
+"""Finding approximate occurrences of any window of a bounded set of items in a slice of texts.
 
 By the q-gram lemma, a probe of `n` characters that occurs with at most `k` edits shares at least
 `n - q + 1 - k × q` q-grams with the text, all on `k + 1` neighbouring diagonals. Diagonals are binned, and every
-two adjacent bins form a band, so that bands overlap and no such occurrence falls between them. Only the bands
-that reach the bound are aligned. The filter never loses a match, and the alignment never accepts a wrong one.
+two adjacent bins form a band, so that bands overlap and no such occurrence falls between them. An item's q-grams
+are indexed once, and along each band the bound is applied to the probe at every offset. Only the probes that
+reach it are aligned. The filter never loses a match, and the alignment never accepts a wrong one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,8 +16,8 @@ import numpy as np
 from tellerworks.llm.batches import code_points, ranges
 
 _HITS_PER_STEP = 2**19
-_BANDS_PER_STEP = 2**12
-_BINS_PER_PROBE = 2**34
+_PROBES_PER_STEP = 2**12
+_BINS_PER_ITEM = 2**34
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _MARGIN, _GAP = 0, ord(" ")
 # Unicode has no letters or digits beyond its first four planes.
@@ -27,8 +28,8 @@ _CODE_POINTS = 0x40000
 class Matching:
     """What counts as an occurrence of an item.
 
-    Case is ignored, and every run of characters other than letters and digits is one space. An item is cut into
-    probes of `probe_length` characters that overlap by half, and it occurs if one of them does with at most
+    Case is ignored, and every run of characters other than letters and digits is one space. Any `probe_length`
+    consecutive characters of an item are a probe, and the item occurs if one of them does with at most
     `error_rate` edits per character. A shorter item is one probe. One below `shortest_item` proves nothing, and
     is not searched for.
     """
@@ -53,7 +54,7 @@ class Matching:
 
 
 class ProbeIndex:
-    """The probes of some items, and where each q-gram stands in them."""
+    """Some items, and where each q-gram stands in them."""
 
     def __init__(self, items: Sequence[str], matching: Matching):
         self._q, length = matching.q, matching.probe_length
@@ -63,19 +64,22 @@ class ProbeIndex:
         letters = (character.lower()[0] if character.isalnum() else " " for character in map(chr, range(_CODE_POINTS)))
         self._folding = np.r_[np.uint32(_MARGIN), code_points("".join(letters))[1:]]
 
-        probes = [(number, probe) for number, item in enumerate(items) for probe in self._cut(item, matching)]
-        self._items = np.array([number for number, _ in probes], np.int64)
-        self._lengths = np.array([len(probe) for _, probe in probes], np.int64)
+        folded = [self._fold(item.replace("\0", " ") + " ")[:-1] for item in items]
+        self._sizes = np.array([len(item) for item in folded], np.int64)
+        self._starts = self._sizes.cumsum() - self._sizes
+        self._symbols = np.concatenate([*folded, np.zeros(length, np.uint32)])
+        self._lengths = np.minimum(self._sizes, length)
         self._budgets, self._needed = matching.edits(self._lengths), matching.shared_grams(self._lengths)
-        self._probes = np.zeros((len(probes), length), np.uint32)
-        for row, (_, probe) in zip(self._probes, probes, strict=True):
-            row[: len(probe)] = probe
-
-        # Sixteen slots per q-gram. Two that share a slot only add hits, which the alignment then refutes.
-        self._slot_bits = min(self._probes.size.bit_length() + 4, 24)
-        owner, offset = np.nonzero(np.arange(length) <= self._lengths[:, None] - self._q)
-        slots = self._slots(self._probes)[owner, offset]
-        self._entries = (owner * _BINS_PER_PROBE * self._bin - offset)[np.argsort(slots)]
+
+        # Thirty-two slots per q-gram. Two that share a slot only add hits, which the alignment then refutes.
+        self._slot_bits = min(self._symbols.size.bit_length() + 5, 24)
+        grams = np.where(self._sizes < matching.shortest_item, 0, self._sizes - self._q + 1)
+        owner, offset = np.repeat(np.arange(len(grams)), grams), ranges(np.zeros_like(grams), grams)
+        slots = self._slots(self._symbols)[self._starts[owner] + offset]
+        order = np.argsort(slots)
+        # A diagonal is named by where the item would end in the text, so that none is negative.
+        self._entries = (owner * _BINS_PER_ITEM * self._bin + self._sizes[owner] - offset)[order]
+        self._offsets = offset[order].astype(np.int32)
         used, sizes = np.unique(slots, return_counts=True)
         self._first_entry = np.r_[0, 0, sizes.cumsum()]
         self._gram_in_slot = np.zeros(2**self._slot_bits, np.min_scalar_type(len(used)))
@@ -87,11 +91,13 @@ class ProbeIndex:
         symbols = self._fold(margin.join(["", *(text.replace("\0", " ") for text in texts), ""]))
         borders = np.flatnonzero(symbols == _MARGIN)[self._margin // 2 :: self._margin]
         found: list[dict[int, int]] = [{} for _ in texts]
-        for bands in self._promising_bands(symbols):
-            probes, bins = np.divmod(bands, _BINS_PER_PROBE)
-            edits = self._align(symbols, probes, bins * self._bin - self._drift)
-            owners = np.searchsorted(borders, bins * self._bin + self._lengths[probes] // 2) - 1
-            matches = np.stack([owners, self._items[probes], edits], axis=1)[edits <= self._budgets[probes]]
+        for bands, offsets, shared in self._promising_probes(symbols):
+            items, bins = np.divmod(bands, _BINS_PER_ITEM)
+            places, lengths = bins * self._bin - self._sizes[items] + offsets, self._lengths[items]
+            owners = np.searchsorted(borders, places + lengths // 2) - 1
+            _, firsts, pairs = np.unique(owners * len(self._sizes) + items, return_index=True, return_inverse=True)
+            fewest = self._fewest_edits(symbols, pairs, items, offsets, places, shared)
+            matches = np.stack([owners[firsts], items[firsts], fewest], axis=1)[fewest <= self._budgets[items[firsts]]]
             for text, item, distance in matches.tolist():
                 found[text][item] = min(distance, found[text].get(item, distance))
         return found
@@ -101,13 +107,6 @@ class ProbeIndex:
         is_gap = symbols == _GAP
         return symbols[1:][~(is_gap[1:] & is_gap[:-1])]
 
-    def _cut(self, item: str, matching: Matching) -> list[np.ndarray]:
-        symbols, length = self._fold(item.replace("\0", " ") + " ")[:-1], matching.probe_length
-        if len(symbols) < matching.shortest_item:
-            return []
-        last = max(len(symbols) - length, 0)
-        return [symbols[start : start + length] for start in (*range(0, last, (length + 1) // 2), last)]
-
     def _slots(self, symbols: np.ndarray) -> np.ndarray:
         """The hash slot of the q-gram at each position along the last axis."""
         positions = symbols.shape[-1] - self._q + 1
@@ -117,8 +116,8 @@ class ProbeIndex:
             hashes *= _MULTIPLIER
         return hashes >> (32 - self._slot_bits)
 
-    def _promising_bands(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
-        """The lower bins of the bands with enough hits, a bounded number of hits and bands at a time."""
+    def _promising_probes(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """What `_probes_along` finds in the bands with enough hits, a bounded number of hits at a time."""
         grams = self._gram_in_slot.take(self._slots(symbols))
         positions = np.flatnonzero(grams != 0)
         grams = grams[positions].astype(np.intp)
@@ -128,20 +127,67 @@ class ProbeIndex:
         for start, end in pairwise([*steps, len(positions)]):
             # Read on far enough to see all hits of an occurrence that begins in this step.
             step = slice(start, np.searchsorted(positions, positions[end - 1] + self._margin))
-            entries = self._entries.take(ranges(firsts[step], counts[step]))
-            bins = np.sort((entries + np.repeat(positions[step], counts[step])) // self._bin)
-            last_needed = np.arange(len(bins)) + self._needed[bins // _BINS_PER_PROBE] - 1
+            hits = ranges(firsts[step], counts[step])
+            hit_bins = (self._entries.take(hits) + np.repeat(positions[step], counts[step])) // self._bin
+            bins = np.sort(hit_bins)
+            last_needed = np.arange(len(bins)) + self._needed[bins // _BINS_PER_ITEM] - 1
             in_band = np.r_[bins, bins[-1] + 2].take(last_needed, mode="clip") <= bins + 1
-            bands = np.unique(bins[in_band])
-            yield from (bands[first : first + _BANDS_PER_STEP] for first in range(0, len(bands), _BANDS_PER_STEP))
+            if in_band.any():
+                yield self._probes_along(np.unique(bins[in_band]), hit_bins, hits)
+
+    def _probes_along(self, bands: np.ndarray, hit_bins: np.ndarray, hits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each probe with enough q-grams in a band: the band's lower bin, the probe's offset, and how many it has."""
+        stride, keys = 2 * self._sizes.max(), []
+        for lower_bins in (hit_bins, hit_bins - 1):
+            ranks = np.searchsorted(bands, lower_bins)
+            inside = bands.take(ranks, mode="clip") == lower_bins
+            keys.append(ranks[inside] * stride + self._offsets[hits[inside]])
+        grams = np.unique(np.concatenate(keys))
+        items, origins = bands[grams // stride] // _BINS_PER_ITEM, grams - grams % stride
+        reach = self._lengths[items] - self._q
+
+        # The probes in which a q-gram is the first shared one start after the one before, and reach the last needed.
+        ahead = np.arange(len(grams)) + self._needed[items] - 1
+        last_needed = np.r_[grams, grams[-1] + stride].take(ahead, mode="clip")
+        lowest = np.maximum.reduce([origins, np.r_[0, grams[:-1] + 1], last_needed - reach])
+        highest = np.minimum(grams, origins + self._sizes[items] - self._lengths[items])
+        counts = np.maximum(highest - lowest + 1, 0)
+        probes, firsts = ranges(lowest, counts), np.repeat(np.arange(len(grams)), counts)
+        shared = np.searchsorted(grams, probes + reach[firsts], side="right") - firsts
+        return bands[probes // stride], probes % stride, shared
+
+    def _fewest_edits(
+        self,
+        symbols: np.ndarray,
+        pairs: np.ndarray,
+        items: np.ndarray,
+        offsets: np.ndarray,
+        places: np.ndarray,
+        shared: np.ndarray,
+    ) -> np.ndarray:
+        """For each numbered pair of a text and an item, the edits of the closest of its probes.
+
+        The probe that shares the most q-grams is aligned first, and then all that share enough to be closer.
+        """
+        order = np.lexsort((-shared, pairs))
+        best = order[np.diff(pairs[order], prepend=-1) > 0]
+        at_least = np.maximum((self._lengths[items] - shared) // self._q, 0)
+        fewest = self._budgets[items[best]] + 1
+        for waiting in (best, np.delete(np.arange(len(pairs)), best)):
+            for first in range(0, len(waiting), _PROBES_PER_STEP):
+                step = waiting[first : first + _PROBES_PER_STEP]
+                if len(step := step[at_least[step] < fewest[pairs[step]]]):
+                    np.minimum.at(fewest, pairs[step], self._align(symbols, items[step], offsets[step], places[step]))
+        return fewest
 
-    def _align(self, symbols: np.ndarray, probes: np.ndarray, lowest_diagonals: np.ndarray) -> np.ndarray:
-        """The fewest edits that turn each probe into a piece of the text without leaving its band."""
-        width, lengths = self._bin + 2 * self._drift, self._lengths[probes]
-        text = symbols.take(lowest_diagonals + np.arange(lengths.max() + width)[:, None], mode="clip")
+    def _align(self, symbols: np.ndarray, items: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The fewest edits that turn each probe into a piece of the text without leaving the band at its place."""
+        width, lengths = self._bin + 2 * self._drift, self._lengths[items]
+        text = symbols.take(places - self._drift + np.arange(lengths.max() + width)[:, None], mode="clip")
+        probes = self._symbols.take(self._starts[items] + offsets + np.arange(lengths.max())[:, None])
         insertions = np.arange(width, dtype=np.int32)[:, None]
-        costs, fewest = np.zeros((width, len(probes)), np.int32), np.zeros(len(probes), np.int64)
-        for row, wanted in enumerate(self._probes[probes].T[: lengths.max()]):
+        costs, fewest = np.zeros((width, len(items)), np.int32), np.zeros(len(items), np.int64)
+        for row, wanted in enumerate(probes):
             deletions = costs[1:] + 1
             costs += text[row : row + width] != wanted
             np.minimum(costs[:-1], deletions, out=costs[:-1])

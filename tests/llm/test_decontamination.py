@@ -2,7 +2,9 @@
 
 import random
 
+import numpy as np
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tellerworks.llm import qgram_filter
 from tellerworks.llm.decontamination import drop_contaminated, find_leaks
@@ -21,6 +23,17 @@ def fewest_edits(probe, text):
     return min(costs)
 
 
+def fewest_edits_of_any_window(item, text, length):
+    windows = sliding_window_view(np.array(list(item)), min(length, len(item)))
+    letters, columns = np.array(list(text)), np.arange(len(text) + 1)
+    costs = np.zeros((len(windows), len(columns)), int)
+    for wanted in windows.T:
+        above, costs = costs, costs + 1
+        costs[:, 1:] = np.minimum(costs[:, 1:], above[:, :-1] + (wanted[:, None] != letters))
+        costs = np.minimum.accumulate(costs - columns, axis=1) + columns
+    return costs.min()
+
+
 def edited(text, edits, draw):
     """The text with deliberate typing errors."""
     for _ in range(edits):
@@ -53,6 +66,37 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, hits_pe
     assert 50 < sum(map(bool, expected)) < 190
 
 
+@pytest.mark.parametrize("edits", [0, 10, 11])
+def test_an_excerpt_is_found_at_every_offset_of_its_item(edits):
+    item, texts = "".join(random.Random(0).choices("abcdefghijklmnop", k=233)), []
+    for offset in range(134):
+        # The typing errors are made up for the test, and spaced so that they spoil the most q-grams.
+        excerpt = list(item[offset : offset + 100])
+        excerpt[7 : 8 * edits : 8] = "z" * edits
+        texts.append("y" * (offset % 13) + "".join(excerpt) + "y" * (offset % 3))
+    assert all(fewest_edits_of_any_window(item, text, 100) == edits for text in texts)
+    assert ProbeIndex([item], Matching()).search(texts) == [{0: edits} if edits <= 10 else {}] * len(texts)
+
+
+@pytest.mark.parametrize("per_step", [50, 10**6])
+def test_pieces_of_long_items_agree_with_full_alignment_of_every_window(monkeypatch, per_step):
+    monkeypatch.setattr(qgram_filter, "_HITS_PER_STEP", per_step)
+    monkeypatch.setattr(qgram_filter, "_PROBES_PER_STEP", per_step, raising=False)
+    draw = random.Random(per_step)
+    items, texts = [*("".join(draw.choices("abdé", k=size)) for size in (600, 90, 41, 25)), "ab" * 30], []
+    for n in range(120):
+        item = draw.choice(items)
+        start = draw.randrange(max(len(item) - 38, 1))
+        texts.append("d" * (n % 7) + edited(item[start : start + draw.randint(35, 55)], n % 10, draw))
+    texts.insert(0, items[0][-40:])
+    budgets = [min(len(item), 40) * 15 // 100 for item in items]
+    distances = ([fewest_edits_of_any_window(item, text, 40) for item in items] for text in texts)
+    expected = [{n: edits for n, edits in enumerate(row) if edits <= budgets[n]} for row in distances]
+    matching = Matching(probe_length=40, shortest_item=14, error_rate=0.15, q=4)
+    assert ProbeIndex(items, matching).search(texts) == expected
+    assert 30 < sum(map(bool, expected)) < 115
+
+
 @pytest.mark.parametrize("characters_per_pass", [200, 10**6])
 def test_planted_items_are_found_and_clean_texts_left_alone(spark, characters_per_pass):
     short, long = prose("short", 12), prose("long", 120)
