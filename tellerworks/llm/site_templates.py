@@ -19,6 +19,10 @@ from tellerworks.llm.html_page import Page
 from tellerworks.plans.joins import lookup
 from tellerworks.plans.reuse import materialize
 
+# A template of up to this many digests is handed to each page whole. Results do not depend on it.
+SMALL_TEMPLATE = 2_000
+
+_ZONES = ("anywhere", "around")
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _DIGESTS = pa.list_(pa.int64())
 _OUTLINE = pa.struct({"story": pa.int64(), "anywhere": _DIGESTS, "around": _DIGESTS})
@@ -30,15 +34,15 @@ class Recurrence:
     """A subtree is template if it is on at least so many `pages` of its host, and on this `share` of them."""
 
     pages: int
-    share: float
+    share: float = 0.0
 
     def is_met(self, pages: Column, host_pages: Column) -> Column:
         """The test for a subtree on `pages` of `host_pages`."""
         return (pages >= self.pages) & (pages >= self.share * host_pages)
 
 
-# Menus, adverts and footers rotate through many variants, each of them on few pages.
-AROUND_STORY = Recurrence(pages=3, share=0.005)
+# Menus, adverts and footers rotate through many variants, each of them on few pages, however large the host.
+AROUND_STORY = Recurrence(pages=3)
 # Stories quote one another, so it takes far more to condemn a subtree wherever it stands.
 ANYWHERE = Recurrence(pages=4, share=0.8)
 
@@ -49,11 +53,11 @@ def host_of(url: Column) -> Column:
 
 
 def learn_templates(pages: DataFrame, anywhere: Recurrence = ANYWHERE, around: Recurrence = AROUND_STORY) -> DataFrame:
-    """From `url` and `html`, each `host`'s template: the digests that recur `anywhere`, and those `around` stories.
+    """From `url` and `html`, a row for each `digest` in a `host`'s template, with its `zone`: anywhere or around.
 
     Pages of a host that tell the same story count once, so an article is not mistaken for template because it is
-    served under many addresses. Only digests are shuffled, summed per task, and never by host alone. A template
-    holds at most the subtrees of an average page, divided by the share.
+    served under many addresses. Only digests are shuffled, summed per task, and never by host alone, so a template
+    may be of any size.
     """
     outline = F.arrow_udf(_outlines, from_arrow_type(_OUTLINE))
     hosted = pages.select(host_of(F.col("url")).alias("host"), "html").dropna()
@@ -76,8 +80,7 @@ def learn_templates(pages: DataFrame, anywhere: Recurrence = ANYWHERE, around: R
         zone: (F.col("zone") == zone) & recurrence.is_met(F.col("pages"), F.col("host_pages"))
         for zone, recurrence in (("anywhere", anywhere), ("around", around))
     }
-    digests = (F.collect_list(F.when(test, F.col("digest"))).alias(zone) for zone, test in tests.items())
-    return materialize(counted.where(tests["anywhere"] | tests["around"]).groupBy("host").agg(*digests))
+    return materialize(counted.where(tests["anywhere"] | tests["around"]).select("host", "zone", "digest"))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -92,11 +95,39 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """
     addressed = pages.select(whole_row(), host_of(F.col("url")).alias("host"), F.xxhash64("url", "html").alias("lot"))
     extract = F.arrow_udf(_extracts, from_arrow_type(_EXTRACT))
-    matched = lookup(addressed, templates, "host", "left", spread_by="lot")
+    matched = _with_templates(addressed, templates)
     results = matched.select("row", extract("row.html", "anywhere", "around").alias("result"))
     return unpack(results, **{name: F.col("result")[name] for name in _EXTRACT.names})
 
 
+def _with_templates(addressed: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each page's `row` with the digests of each zone: all of a small template, and of a large one those it holds."""
+    sizes = templates.groupBy("host").agg((F.count("*") > SMALL_TEMPLATE).alias("is_large"))
+    large = materialize(sizes.where("is_large"))
+    small = lookup(templates, large, "host", "left_anti", spread_by="digest").groupBy("host").agg(*_by_zone())
+    by_host = materialize(small.unionByName(large, allowMissingColumns=True))
+    matched = lookup(addressed, by_host, "host", "left", spread_by="lot")
+    served = matched.where(F.isnull("is_large")).select("row", *_ZONES)
+    if large.isEmpty():
+        return served
+
+    waiting = matched.where("is_large").select("row", "host", "lot")
+    subtrees = F.arrow_udf(_subtree_digests, from_arrow_type(_DIGESTS))
+    held = materialize(waiting.select("host", "lot", F.explode(subtrees("row.html")).alias("digest")))
+    zones = templates.groupBy("host", "digest").agg(F.collect_set("zone").alias("zones"))
+    found = lookup(held, zones, ["host", "digest"], spread_by="lot").withColumn("zone", F.explode("zones"))
+    by_page = found.groupBy("host", "lot").agg(*_by_zone())
+    return served.unionByName(waiting.join(by_page, ["host", "lot"], "left").select("row", *_ZONES))
+
+
+def _by_zone() -> list[Column]:
+    return [F.collect_set(F.when(F.col("zone") == zone, F.col("digest"))).alias(zone) for zone in _ZONES]
+
+
+def _subtree_digests(htmls: pa.Array) -> pa.Array:
+    return pa.array([sorted({block.digest for block in page.subtrees()}) for page in _read(htmls)], _DIGESTS)
+
+
 def _outlines(htmls: pa.Array) -> pa.Array:
     outlines = []
     for page in _read(htmls):

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tellerworks.llm import site_templates
 from tellerworks.llm.html_page import Page
 from tellerworks.llm.site_templates import extract_main_text, host_of, learn_templates
 from tellerworks.plans.frames import literal_rows
@@ -53,6 +54,26 @@ def test_what_recurs_on_a_host_goes_there_and_nowhere_else(spark, as_if_large):
     assert extracted(spark, rows) == ["\n\n".join(story) for story in [*stories, elsewhere]]
 
 
+def test_three_pages_condemn_an_advert_however_large_the_host(spark):
+    stories = [[f"Title {n}", prose(n, 20)] for n in range(6_302)]
+    rows = [(f"//news.example/{n}", unmarked_page(story, f"Advert {n // 3}")) for n, story in enumerate(stories)]
+    expected = [*stories[:-2], *([*story, "Advert 2100"] for story in stories[-2:])]
+    assert extracted(spark, rows) == ["\n\n".join(story) for story in expected]
+
+
+def test_large_and_small_templates_give_the_same_rows(spark, as_if_large, monkeypatch):
+    htmls = [unmarked_page([f"Title {n}", prose(n, 40)], f"Advert {n // 3}") for n in range(30)]
+    rows = [("//large.example", html) for html in [*htmls, htmls[0], None, ""]]
+    rows += [*(("//small.example", html) for html in htmls[:5]), (None, htmls[0]), ("//other.example", htmls[0])]
+    pages = with_clashes(literal_rows(spark, rows, "url string, html string"))
+    templates, columns = learn_templates(pages), ("url", "html", "text", "n_template_subtrees")
+    expected = bag(extract_main_text(pages, templates), *columns)
+    monkeypatch.setattr(site_templates, "SMALL_TEMPLATE", 8)
+    result = extract_main_text(pages, templates)
+    assert bag(result, *columns) == expected
+    assert_clashes_survive(result)
+
+
 def test_unmarked_comments_go_with_their_recurring_heading(spark):
     stories = [[f"Title {n}", prose(n, 40)] for n in range(6)]
     comments = [f"<div>\n<h3>Your say</h3><div>{prose(-n, 50)}</div></div>" for n in range(6)]
