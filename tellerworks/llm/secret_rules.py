@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,6 +35,12 @@ RULES = {
 # Every text in which a rule finds something matches this, which Arrow tests many times faster.
 _ANY_RULE = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=]|AKIA|[0-9a-f]{32}"""
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}")
+SHORTEST_VALUE = 8
+# All up to the next white space after an assignment, one field of several such as `a=1&b=2`, and a quoted string.
+_UNQUOTED = re.compile(r"""[:=](?!//)[=>]?+\s*+(?!["'`][^\s"'`]*+["'`](?!\w))["'`]?+(\S{8,})""")
+_FIELD = re.compile(r"""[:=](?!//)[=>]?+\s*+([^\s"'`:=&;,]{8,})""")
+_QUOTED = re.compile(r"""["'`](?=(?<=")([^\s"]{8,}+)"|(?<=')([^\s']{8,}+)'|(?<=`)([^\s`]{8,}+)`)""")
+_CLOSING = "\"'`.,;)]}"
 # A UUID, or words and numbers with separators between them.
 _HARMLESS = re.compile(
     r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
@@ -54,14 +61,28 @@ def rule_spans(texts: list[str]) -> Iterator[list[Span]]:
 
 
 def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:
-    """Every run of 16 or more of the characters that keys are made of, unless it touches a `known` span."""
-    runs = [match.span() for match in _CANDIDATE.finditer(text)]
-    if not known:
-        return runs
-    is_known = bytearray(len(text))
-    for _, start, end in known:
-        is_known[start:end] = b"\1" * (end - start)
-    return [(start, end) for start, end in runs if 1 not in is_known[start:end]]
+    """The strings that may be secrets beyond the `known` spans, sorted by start. They may overlap.
+
+    They are every run of 16 or more of the characters that keys are made of, unless it touches a known span, and
+    every assigned or quoted value of 8 or more characters without white space, unless all of it is known.
+    """
+    runs, values = [match.span() for match in _CANDIDATE.finditer(text)], list(_values(text))
+    if known:
+        is_known = bytearray(len(text))
+        for _, start, end in known:
+            is_known[start:end] = b"\1" * (end - start)
+        runs = [(start, end) for start, end in runs if 1 not in is_known[start:end]]
+        values = [(start, end) for start, end in values if 0 in is_known[start:end]]
+    return sorted({*runs, *values})
+
+
+def _values(text: str) -> Iterator[tuple[int, int]]:
+    """An unquoted value ends before the punctuation that closes its sentence or call, unless it is then too short."""
+    for match in _QUOTED.finditer(text):
+        yield match.span(match.lastindex)
+    for match in chain(_UNQUOTED.finditer(text), _FIELD.finditer(text)):
+        length = len(match[1].rstrip(_CLOSING))
+        yield match.start(1), match.start(1) + length if length >= SHORTEST_VALUE else match.end(1)
 
 
 def is_harmless(value: str) -> bool:

@@ -62,7 +62,20 @@ def _scan(texts: list[str], model: SecretModel) -> list[list[tuple]]:
     for (row, kind, start, end), score, is_secret in zip(spans, scores.tolist(), verdicts.tolist(), strict=True):
         if is_secret or kind != LEARNED:
             found[row].append((kind, start, end, score))
-    return found
+    return [_merged(secrets) for secrets in found]
+
+
+def _merged(secrets: list[tuple]) -> list[tuple]:
+    """Learned spans that overlap become one, with the highest of their scores."""
+    merged, latest = [], None
+    for kind, start, end, score in secrets:
+        if kind == LEARNED and latest is not None and start < merged[latest][2]:
+            _, first, reached, highest = merged[latest]
+            merged[latest] = (kind, first, max(end, reached), max(score, highest))
+        else:
+            latest = len(merged) if kind == LEARNED else latest
+            merged.append((kind, start, end, score))
+    return merged
 
 
 def _excerpts(of_secrets: bool, batches: Batches) -> Batches:
