@@ -97,15 +97,23 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, their number by rule, and a digest of those that rules found."""
+    """Each document's matches as `kind:start:end`, their number by rule, and a digest of those that rules found.
+
+    The match of an assignment runs from its name to the end of its value.
+    """
     documents = read(spark, folder, "documents")
     scanned = find_secrets(documents, fit_secret_model(label_by_rules(documents)))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
+    def entry(secret: Column) -> Column:
+        kind, start = secret["kind"], secret["match_start"]
+        text = F.concat_ws(":", kind, start, secret["end"])
+        return F.struct(start, F.array_position(F.lit([*RULES, LEARNED]), kind), text.alias("text"))
+
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(secrets, entry))["text"], ",")
 
     return scanned.select(
         "doc_id",

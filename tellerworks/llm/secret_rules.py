@@ -48,16 +48,24 @@ _HARMLESS = re.compile(
 )
 
 
-def rule_spans(texts: list[str]) -> Iterator[list[Span]]:
-    """For each text, the leftmost matches of each rule that do not overlap and are long enough, rule by rule."""
+def rule_matches(texts: list[str]) -> Iterator[dict[Span, int]]:
+    """For each text, the leftmost matches of each rule that do not overlap and are long enough, rule by rule.
+
+    Each is given as its secret, and where the match starts: for an assignment, at the name before the secret.
+    """
     worth_a_look = pc.match_substring_regex(pa.array(texts, pa.large_string()), _ANY_RULE).to_pylist()
     for text, is_worth_it in zip(texts, worth_a_look, strict=True):
-        yield [
-            Span(kind, *match.span(pattern.groups))
+        yield {
+            Span(kind, *match.span(pattern.groups)): match.start()
             for kind, (pattern, shortest) in (RULES.items() if is_worth_it else ())
             for match in pattern.finditer(text)
             if len(match[pattern.groups]) >= shortest
-        ]
+        }
+
+
+def rule_spans(texts: list[str]) -> Iterator[list[Span]]:
+    """For each text, just the secrets of its `rule_matches`."""
+    return map(list, rule_matches(texts))
 
 
 def candidates(text: str, known: list[Span]) -> list[tuple[int, int]]:

@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tellerworks.llm import queries, queries_sql
+from tests.llm.corpus import documents
 from tests.rows import bag, by_key, values
 
 
@@ -87,10 +88,23 @@ def test_secrets_are_listed_by_start_and_then_by_rule(spark, folder, texts):
     for doc_id, text in texts.items():
         keys = list(re.finditer('(?i)token = "([0-9a-f]{40})"', text))
         kinds = [(kind, key) for key in keys for kind in ("assign", "hex") if kind == "assign" or key[1].islower()]
-        spans = ",".join(f"{kind}:{key.start(1)}:{key.end(1)}" for kind, key in kinds)
+        spans = ",".join(f"{kind}:{key.start(0 if kind == 'assign' else 1)}:{key.end(1)}" for kind, key in kinds)
         assert found[doc_id] == (spans, sha256(spans.encode()).hexdigest(), len(keys))
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        "😀 API_Key': 'abcd1234' x": "assign:2:21",
+        "token=" + "0" * 32: "assign:0:38,hex:6:38",
+        "AKIA" + "Z" * 8 + "TOKEN=abcdefgh": "access:0:17,assign:12:26",
+        None: "",
+    }
+    documents(spark, expected).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_key(queries.secret_scan(spark, str(tmp_path)), "doc_id", "spans", "base_sha256")
+    assert found == {n: (spans, sha256(spans.encode()).hexdigest()) for n, spans in enumerate(expected.values())}
+
+
 def test_copies_share_a_fingerprint_and_a_component(spark, folder, texts):
     found, first = by_key(queries.simhash_groups(spark, folder), "doc_id", "fingerprint", "component_id"), {}
     for doc_id, text in sorted(texts.items()):
