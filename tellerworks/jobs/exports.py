@@ -7,7 +7,7 @@ from tellerworks.plans.reuse import for_each
 from tellerworks.schema import LEDGER_TABLES, Table
 from tellerworks.sources.files import Files
 from tellerworks.sources.tables import Tables
-from tellerworks.sources.text_exports import read_export, write_export
+from tellerworks.sources.text_exports import COMPRESSION, read_export, write_export
 
 
 def _path(folder: str, table: Table, file_format: str) -> str:
@@ -19,14 +19,19 @@ def open_export(spark: SparkSession, folder: str, file_format: str) -> Tables:
     return Tables(lambda table: read_export(spark, _path(folder, table, file_format), table, file_format))
 
 
-def export_ledger(spark: SparkSession, ledger: Tables, folder: str, file_format: str) -> Tables:
-    """Write the five tables as `csv` or `json`, and stop unless each reads back with all its rows."""
+def export_ledger(
+    spark: SparkSession, ledger: Tables, folder: str, file_format: str, compression: str = COMPRESSION
+) -> Tables:
+    """Write the five tables as `csv` or `json`, and stop unless each reads back with all its rows.
+
+    The files are gzipped, unless `compression` names another of Spark's codecs or is `none`.
+    """
     if any(Files(spark, folder).exists(_path(folder, table, file_format)) for table in LEDGER_TABLES):
         raise LedgerError(f"{folder} already holds a {file_format} export; choose another folder.")
     exported = open_export(spark, folder, file_format)
 
     def export(table: Table) -> None:
-        write_export(ledger[table], _path(folder, table, file_format), file_format)
+        write_export(ledger[table], _path(folder, table, file_format), file_format, compression)
         expected, found = ledger[table].count(), exported[table].count()
         if found != expected:
             raise LedgerError(f"The {file_format} export of {table.name} has {found} rows instead of {expected}.")

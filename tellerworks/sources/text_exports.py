@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerworks.schema import Table
 
 FORMATS = ("csv", "json")
+COMPRESSION = "gzip"
 
-# CSV with line breaks inside values cannot be split, so files are kept small enough for one task each.
+# Neither gzip nor CSV with line breaks inside values can be split, so files are kept small enough for one task each.
 ROWS_PER_FILE = 1_000_000
 
 _TIMES = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -25,9 +26,10 @@ _DIALECTS = {
 }
 
 
-def write_export(rows: DataFrame, path: str, file_format: str) -> None:
+def write_export(rows: DataFrame, path: str, file_format: str, compression: str = COMPRESSION) -> None:
     """Write rows to a new folder. In CSV, a null is an empty field and empty text is `""`."""
     options = {**_DIALECTS[file_format], **_TIMES, "maxRecordsPerFile": ROWS_PER_FILE}
+    options |= {"compression": compression, "zlib.compress.level": "BEST_SPEED"}
     rows.write.format(file_format).options(**options).save(path)
 
 

@@ -1,5 +1,6 @@
 """The store, schema checks and text exports."""
 
+import gzip
 import random
 import shutil
 from pathlib import Path
@@ -128,3 +129,11 @@ def test_every_value_survives_a_text_export(spark, tmp_path: Path, file_format):
         assert list(bag(ledger[table]) - bag(exported[table]))[:3] == []
     with pytest.raises(LedgerError, match="already holds"):
         export_ledger(spark, ledger, str(tmp_path / "export"), file_format)
+
+
+@pytest.mark.parametrize("file_format", FORMATS)
+def test_an_export_takes_a_fraction_of_the_room_of_its_text(spark, tmp_path: Path, file_format):
+    ledger = bank(spark, transactions=[{"description": f"card payment {number}"} for number in range(2000)])
+    export_ledger(spark, ledger, str(tmp_path), file_format)
+    files = [path.read_bytes() for path in tmp_path.glob("ledger_transactions.*/part-*")]
+    assert 0 < 3 * sum(map(len, files)) < sum(len(gzip.decompress(file)) for file in files)
