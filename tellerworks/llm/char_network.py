@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tellerworks.llm.learning import descend, sigmoid
+from tellerworks.llm.learning import descend_over_all, sigmoid
 
 BEFORE, BODY, AFTER = 24, 48, 8
 EMBEDDING, KERNEL, FILTERS = 12, 5, 32
@@ -45,11 +45,11 @@ class CharNetwork(NamedTuple):
         shapes = {(256, EMBEDDING): 0.3, (KERNEL * EMBEDDING, FILTERS): 0.15, FILTERS: 0, 2 * FILTERS: 0.05, 1: 0}
         return cls(*(random.normal(0, spread, shape).astype(np.float32) for shape, spread in shapes.items()))
 
-    def train(self, excerpts: Sequence[Excerpt], labels: np.ndarray, steps: int, random: np.random.Generator) -> None:
-        """Lower the log loss on some labelled excerpts."""
+    def train(self, excerpts: Sequence[Excerpt], labels: np.ndarray, passes: int, random: np.random.Generator) -> None:
+        """Lower the log loss on some labelled excerpts, in several `passes` over all of them."""
         windows, owners = _windows(excerpts)
         targets = labels[owners].astype(np.float32)
-        descend(self, lambda batch: self.gradients(windows[batch], targets[batch]), len(windows), steps, random)
+        descend_over_all(self, lambda rows: self.gradients(windows[rows], targets[rows]), len(windows), passes, random)
 
     def logits(self, excerpts: Sequence[Excerpt]) -> np.ndarray:
         """One logit per excerpt. A long value is read in several windows, and the highest counts."""

@@ -1,6 +1,6 @@
 """What the small NumPy networks share: their optimiser and the calibration of their outputs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
@@ -22,10 +22,26 @@ def descend(
     random: np.random.Generator,
 ) -> None:
     """Improve `weights` in place by Adam. `gradients` gives those of the loss on the examples with some indices."""
+    _adam(weights, (gradients(random.integers(examples, size=BATCH_SIZE)) for _ in range(steps)), steps)
+
+
+def descend_over_all(
+    weights: Sequence[np.ndarray],
+    gradients: Callable[[np.ndarray], Sequence[np.ndarray]],
+    examples: int,
+    passes: int,
+    random: np.random.Generator,
+) -> None:
+    """Like `descend`, but each of the `passes` takes every example exactly once."""
+    per_pass = -(-examples // BATCH_SIZE)
+    batches = [batch for _ in range(passes) for batch in np.array_split(random.permutation(examples), per_pass)]
+    _adam(weights, map(gradients, batches), len(batches))
+
+
+def _adam(weights: Sequence[np.ndarray], slopes_by_step: Iterable[Sequence[np.ndarray]], steps: int) -> None:
     means, squares = ([np.zeros_like(weight) for weight in weights] for _ in range(2))
-    for step in range(1, steps + 1):
+    for step, slopes in enumerate(slopes_by_step, 1):
         rate = LEARNING_RATE * (1 - step / (steps + 1))
-        slopes = gradients(random.integers(examples, size=BATCH_SIZE))
         for weight, slope, mean, square in zip(weights, slopes, means, squares, strict=True):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope**2 - square)
@@ -33,19 +49,21 @@ def descend(
             weight -= rate * (direction + WEIGHT_DECAY * weight)
 
 
-def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
+def fit_temperature(logits: np.ndarray, labels: np.ndarray, counts: np.ndarray | None = None) -> float:
     """The divisor of the logits that gives the lowest log loss on examples that the network has not seen.
 
     Labels are softened by one imagined mistake per class, so that a few cleanly separated examples do not pass
-    for certainty. Without examples of both classes, the logits stay as they are.
+    for certainty. Without examples of both classes, the logits stay as they are. With `counts`, each logit stands
+    for that many examples.
     """
-    positives = np.count_nonzero(labels)
-    if positives in (0, len(labels)):
+    counts = np.ones(len(labels)) if counts is None else counts
+    positives, examples = counts[labels != 0].sum(), counts.sum()
+    if positives in (0, examples):
         return 1.0
-    targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
+    targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (examples - positives + 2))
 
     def loss(temperature: float) -> float:
         scaled = logits / temperature
-        return np.mean(np.logaddexp(0, scaled) - targets * scaled)
+        return np.average(np.logaddexp(0, scaled) - targets * scaled, weights=counts)
 
     return float(min(np.geomspace(0.1, 20, 200), key=loss))
