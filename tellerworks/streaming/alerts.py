@@ -12,10 +12,10 @@ from tellerworks.jobs.ledger import ledger_month
 from tellerworks.operators import fraud
 from tellerworks.operators.cash_flow import COMPLETED, account_months, owners
 from tellerworks.plans.joins import lookup
-from tellerworks.plans.reuse import checkpoint
+from tellerworks.plans.reuse import materialize
 from tellerworks.sources.store import Store
 from tellerworks.streaming import runner
-from tellerworks.streaming.landmarks import landmark_changes
+from tellerworks.streaming.landmarks import ACCOUNT_BUCKETS, landmark_changes
 
 VELOCITY_ALERTS = "velocity_alerts"
 VELOCITY_HISTORY = "velocity_history"
@@ -87,7 +87,7 @@ def standing_history_alerts(store: Store) -> DataFrame:
 
 
 def _revise_history_alerts(store: Store, accounts: DataFrame, changes: DataFrame) -> None:
-    landmarks, key = checkpoint(changes), [*_ALERT_KEY, "account_id"]
+    landmarks, key = materialize(changes), [*_ALERT_KEY, "account_id"]
     alert = F.struct("severity", "description")
     held, due = (
         fraud.find_hits(landmarks.where(side), _HISTORY_RULES).select(*key, alert.alias(name))
@@ -106,14 +106,15 @@ def _revise_history_alerts(store: Store, accounts: DataFrame, changes: DataFrame
 
 
 def start_history_alerts(
-    transactions: DataFrame, accounts: DataFrame, store: Store, every: str | None = None
+    transactions: DataFrame, accounts: DataFrame, store: Store, every: str | None = None, buckets: int = ACCOUNT_BUCKETS
 ) -> StreamingQuery:
     """Raise, correct and withdraw new-country and dormancy alerts, as events in `history_alert_events`.
 
     The two rules are run on the landmarks of the batch's accounts, before and after it, and the differences are
-    appended. No earlier transaction or event is read.
+    appended. No earlier transaction or event is read. The state is kept in `buckets` of accounts, whose number must
+    not change once the stream has run: more suit small batches on very many accounts.
     """
-    changes = landmark_changes(transactions, *_HISTORY_RULES)
+    changes = landmark_changes(transactions, *_HISTORY_RULES, buckets)
     return runner.start(changes, store, ALERT_EVENTS, partial(_revise_history_alerts, store, accounts), every)
 
 

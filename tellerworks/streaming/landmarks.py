@@ -2,90 +2,135 @@
 
 An account's landmarks are its first visit to each foreign country, and its first and last transactions in each
 cell of time as long as the quiet period. No other row can ever matter to the two rules, whatever arrives later.
-The state is keyed by account, so a batch reads and writes only that of its own accounts.
+The state is keyed by buckets of accounts, each worked on as one array, so the calls into Python do not grow with the
+accounts. A batch reads and writes only the buckets of its own accounts.
 """
 
 import sys
+import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
+from datetime import datetime, timedelta
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tellerworks.functions.dates import time_cell
+from tellerworks.functions.dates import interval, moment, since_year_one, time_cell
 from tellerworks.operators.cash_flow import COMPLETED
 from tellerworks.operators.fraud import DormantWakeup, NewCountry
 
 # Ship these functions with the task, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_VISIT = "account_id long, transaction_id long, time string, cell long, merchant_country string"
+ACCOUNT_BUCKETS = 2_048
 
+# Visits are completed transactions. An array of them has a row for each of these numbers, and one for the country.
+_NUMBERS = ("account_id", "time", "transaction_id", "cell")
+_VISIT = "account_id long, time long, transaction_id long, cell long, merchant_country string"
+# This stands for null, with which pandas would turn integers into inexact floats.
+_MISSING = -(2**63)
+_HOME = -1
 
-class _Visit(NamedTuple):
-    """A completed transaction. Its time is text that sorts like the time itself; its country is None at home."""
 
-    account_id: int
-    transaction_id: int
-    time: str | None
-    cell: int
-    merchant_country: str | None
-
-
-def landmark_changes(transactions: DataFrame, new_country: NewCountry, wakeup: DormantWakeup) -> DataFrame:
+def landmark_changes(
+    transactions: DataFrame, new_country: NewCountry, wakeup: DormantWakeup, buckets: int = ACCOUNT_BUCKETS
+) -> DataFrame:
     """For each batch, the landmarks of the accounts that it changes, each with whether it `was` and `is_now` one.
 
     An undated foreign row is always a hit and bears on no other, so it is passed on once and not remembered.
+    A stream must keep its number of `buckets` for life.
     """
-    visits = transactions.where(COMPLETED).select(
+    time, missing = F.col("txn_date"), F.lit(_MISSING)
+    microseconds = (since_year_one(time).cast("decimal(20,6)") * 10**6).cast("long")
+    visits = transactions.where(f"{COMPLETED} AND account_id IS NOT NULL").select(
         "account_id",
-        "transaction_id",
-        F.col("txn_date").cast("string").alias("time"),
-        F.zeroifnull(time_cell(F.col("txn_date"), wakeup.quiet)).alias("cell"),
+        F.coalesce(microseconds, missing).alias("time"),
+        F.coalesce("transaction_id", missing).alias("transaction_id"),
+        F.coalesce(time_cell(time, wakeup.quiet), missing).alias("cell"),
         F.when(new_country.is_abroad(), F.col("merchant_country")).alias("merchant_country"),
     )
-    changed, kept = f"{_VISIT}, was boolean, is_now boolean", f"landmarks array<struct<{_VISIT}>>"
+    changed, kept = f"{_VISIT}, was boolean, is_now boolean", "landmarks binary, countries array<string>"
     return (
         visits.mapInPandas(_thin_out, _VISIT)
-        .groupBy("account_id")
+        .withColumn("bucket", F.pmod(F.xxhash64("account_id"), F.lit(buckets)))
+        .groupBy("bucket")
         .applyInPandasWithState(_remember, changed, kept, "append", GroupStateTimeout.NoTimeout)
-        .selectExpr("* EXCEPT (time, cell)", "CAST(time AS timestamp_ntz) AS txn_date", "'COMPLETED' AS status")
+        .select(
+            "account_id",
+            F.nullif("transaction_id", missing).alias("transaction_id"),
+            *("merchant_country", "was", "is_now"),
+            (moment(datetime.min) + interval(timedelta.resolution) * F.nullif("time", missing)).alias("txn_date"),
+            F.lit("COMPLETED").alias("status"),
+        )
     )
 
 
-def _landmarks(visits: list[_Visit]) -> set[_Visit]:
-    earliest, latest = {}, {}
-    for account, _, time, cell, country in visits:
-        if time is not None:
-            for group in ((account, cell), (account, country)):
-                earliest[group] = min(earliest.get(group, time), time)
-            latest[account, cell] = max(latest.get((account, cell), time), time)
+def _starts(keys: np.ndarray) -> np.ndarray:
+    """Whether each column differs from the one before it."""
+    starts = np.ones(keys.shape[1], bool)
+    starts[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+    return starts
+
+
+def _ties_with_first(time: np.ndarray, *group: np.ndarray) -> np.ndarray:
+    """Whether each time is that of the first visit of its group. A group's visits must be adjacent."""
+    starts = _starts(np.stack(group))
+    return time == time[starts][starts.cumsum() - 1]
+
 
-    def is_landmark(account: int, _: int, time: str | None, cell: int, country: str | None) -> bool:
-        is_first_visit = country is not None and time in (None, earliest.get((account, country)))
-        return is_first_visit or (time is not None and time in (earliest[account, cell], latest[account, cell]))
+def _distinct(visits: np.ndarray) -> np.ndarray:
+    """Where each distinct visit first occurs, in the order of account and time."""
+    order = np.lexsort(visits[::-1])
+    return order[_starts(visits[:, order])]
 
-    return {visit for visit in visits if is_landmark(*visit)}
 
+def _are_landmarks(visits: np.ndarray) -> np.ndarray:
+    """For visits in the order of account and time, whether each is a landmark."""
+    account, time, _, cell, country = visits
+    is_dated, is_abroad = time != _MISSING, country != _HOME
+    ends_cell = _ties_with_first(time, account, cell) | _ties_with_first(time[::-1], account[::-1], cell[::-1])[::-1]
+    found = np.where(is_dated, ends_cell, is_abroad)
+    trips = np.flatnonzero(is_dated & is_abroad)
+    trips = trips[np.argsort(country[trips], kind="stable")]
+    found[trips] |= _ties_with_first(time[trips], account[trips], country[trips])
+    return found
 
-def _visits(rows: pd.DataFrame) -> list[_Visit]:
-    return list(map(_Visit._make, rows.to_numpy(object).tolist()))
+
+def _visits(rows: pd.DataFrame, countries: dict[str, int]) -> np.ndarray:
+    """Rows as an array. Countries get their numbers from `countries`, to which new ones are added."""
+    positions, names = pd.factorize(rows["merchant_country"].to_numpy())
+    numbers = np.array([*(countries.setdefault(name, len(countries)) for name in names), _HOME])
+    return np.stack([*(rows[name].to_numpy(np.int64) for name in _NUMBERS), numbers[positions]])
+
+
+def _rows(visits: np.ndarray, countries: dict[str, int], **more: np.ndarray) -> pd.DataFrame:
+    names = np.array([*countries, None], object)[visits[-1]]
+    return pd.DataFrame({**dict(zip(_NUMBERS, visits[:-1], strict=True)), "merchant_country": names, **more})
 
 
 def _thin_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Reduce rows before they are shuffled, so that a busy account reaches its task as few."""
     for chunk in chunks:
-        yield pd.DataFrame(list(_landmarks(_visits(chunk))), columns=_Visit._fields)
+        countries = {}
+        visits = _visits(chunk, countries)
+        visits = visits[:, _distinct(visits)]
+        yield _rows(visits[:, _are_landmarks(visits)], countries)
 
 
 def _remember(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    was = now = set(map(_Visit._make, state.get[0])) if state.exists else set()
-    for chunk in chunks:
-        now = _landmarks([*now, *_visits(chunk)])
-    if now != was:
-        state.update(([tuple(visit) for visit in now if visit.time is not None],))
-        rows = [(*visit, visit in was, visit in now) for visit in was | now]
-        yield pd.DataFrame(rows, columns=[*_Visit._fields, "was", "is_now"])
+    packed, names = state.get if state.exists else (zlib.compress(b""), [])
+    countries = {name: number for number, name in enumerate(names)}
+    known = np.frombuffer(zlib.decompress(packed), "<i8").reshape(len(_NUMBERS) + 1, -1)
+    visits = np.hstack([known, *(_visits(chunk, countries) for chunk in chunks)])
+    order = _distinct(visits)
+    visits, was = visits[:, order], order < known.shape[1]
+    is_now = _are_landmarks(visits)
+    if (was != is_now).any():
+        account, time = visits[:2]
+        kept = visits[:, is_now & (time != _MISSING)]
+        state.update((zlib.compress(kept.astype("<i8").tobytes(), zlib.Z_BEST_SPEED), list(countries)))
+        shown = (was | is_now) & np.isin(account, account[was != is_now])
+        yield _rows(visits[:, shown], countries, was=was[shown], is_now=is_now[shown])

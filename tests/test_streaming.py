@@ -67,6 +67,19 @@ def test_history_alerts_are_corrected_and_withdrawn_by_late_rows(in_two_batches)
     assert set(values(store.read(alerts.ALERT_EVENTS), "event")) == {"RAISED", "CORRECTED", "WITHDRAWN"}
 
 
+def test_accounts_share_a_few_states_without_mixing_their_alerts(in_two_batches):
+    queries = []
+
+    def start(*arguments):
+        queries.append(alerts.start_history_alerts(*arguments, buckets=3))
+        return queries[-1]
+
+    store, ledger = in_two_batches(start)
+    expected = fraud.apply_rules(ledger.transactions, ledger.accounts, [fraud.NewCountry(), fraud.DormantWakeup()])
+    assert bag(alerts.standing_history_alerts(store)) == bag(expected.drop("flag_month"))
+    assert queries[-1].lastProgress.stateOperators[0].numRowsTotal == 3
+
+
 def test_monthly_totals_count_every_row_once(in_two_batches):
     store, ledger = in_two_batches(alerts.start_account_drain)
     totals = alerts.monthly_totals(store)
