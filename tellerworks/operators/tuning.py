@@ -1,12 +1,12 @@
 """Trying the fraud rules at many thresholds at once, against the analysts' verdicts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerworks.operators import fraud
@@ -19,6 +19,7 @@ from tellerworks.plans.reuse import materialize
 
 _COUNTS = ("flags", "reviewed", "confirmed")
 _TRIALS = "trial int, flag_type string, threshold decimal(6,2), min_others int"
+_TRIALS_PER_WORD = 31
 
 
 class Trial(NamedTuple):
@@ -97,5 +98,24 @@ def _hits(history: History, rules: Sequence[fraud.Rule]) -> Iterator[DataFrame]:
             yield rule.hits(history).select(*carried, F.lit(number).alias("trial"))
     on_timeline = [(number, rule) for number, rule in enumerate(rules) if isinstance(rule, fraud.TimelineRule)]
     for timeline in (whole.where() for whole in history.timelines if on_timeline):
-        passed = F.array(*(F.when(rule.assess(timeline)[0], number) for number, rule in on_timeline))
-        yield timeline.rows.select(*carried, F.explode(passed).alias("trial")).where("trial IS NOT NULL")
+        tests = {number: rule.assess(timeline)[0] for number, rule in on_timeline}
+        yield _once_per_hit(timeline.rows, carried, tests)
+
+
+def _once_per_hit(rows: DataFrame, carried: Sequence[str], tests: Mapping[int, Column]) -> DataFrame:
+    """The `carried` columns, once for each `trial` whose test a row meets.
+
+    The outcomes are packed into bits first: inside a generator, so many tests would run several times slower.
+    """
+    numbers = list(tests)
+    words = {f"word_{at}": numbers[at : at + _TRIALS_PER_WORD] for at in range(0, len(numbers), _TRIALS_PER_WORD)}
+
+    def packed(word: str) -> Column:
+        return sum(F.when(tests[number], 1 << bit).otherwise(0) for bit, number in enumerate(words[word])).alias(word)
+
+    def unpacked(word: str) -> Column:
+        met = F.filter(F.lit(words[word]), lambda _, bit: F.getbit(word, bit) == 1)
+        return F.when(F.col(word) != 0, met).otherwise(F.array())
+
+    trials = F.concat(*map(unpacked, words))
+    return rows.select(*carried, *map(packed, words)).select(*carried, F.explode(trials).alias("trial"))

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 from tellerworks.jobs import flags
 from tellerworks.operators import timelines
 from tellerworks.operators.fraud import AccountDrain, DormantWakeup, LargeDebit, NewCountry, RapidBurst, find_hits
+from tellerworks.plans import joins
 from tellerworks.queries.fraud import fraud_threshold_sweep
 from tellerworks.queries.fraud_sql import FRAUD_THRESHOLD_SWEEP
 from tellerworks.schema import FRAUD_FLAGS, TRANSACTIONS
@@ -96,6 +97,16 @@ def test_a_flood_at_one_instant_is_never_shuffled_by_account(spark):
     assert values(flagged) == [90_000]
 
 
+def test_a_further_question_about_busy_accounts_repeats_no_earlier_join(spark, as_if_large, monkeypatch):
+    sampled = []
+    monkeypatch.setattr(timelines, "busy_keys", lambda *_: {1: 10**9})
+    monkeypatch.setattr(joins, "busy_keys", lambda rows, *_: sampled.append(final_plan(rows)) or {})
+    _, busy = timelines.History(frame(spark, TRANSACTIONS, after(1, 0, 30, 150))).timelines
+    near = [busy.has_nearby(1, timedelta(seconds=reach)).alias(f"within_{reach}") for reach in (60, 120)]
+    assert len(sampled) == 2 and not any("Join" in plan for plan in sampled)
+    assert by_key(busy.rows, "transaction_id", *near) == {1: (True, True), 2: (True, True), 3: (False, True)}
+
+
 def test_a_rule_that_now_finds_nothing_loses_its_flags(spark, store):
     ledger = bank(spark, after(1, 0, 1, 2, merchant_country="FR"), accounts=[{}])
     for _ in range(2):
