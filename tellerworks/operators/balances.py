@@ -9,6 +9,7 @@ from tellerworks.functions.dates import month_text
 from tellerworks.functions.money import TOTAL, percent, ratio, total
 from tellerworks.operators.cash_flow import COMPLETED
 from tellerworks.plans.frames import union_all
+from tellerworks.plans.grouping import reduce_in_bounded_tasks
 from tellerworks.plans.joins import lookup
 from tellerworks.sources.tables import Tables
 
@@ -38,6 +39,10 @@ def balance_history(ledger: Tables, first_day: date, last_day: date) -> DataFram
     return months.join(limits, "account_id", "left").select(*months.columns, used.alias("utilization_pct"))
 
 
+def _per_day(moves: DataFrame) -> DataFrame:
+    return moves.groupBy("account_id", "day").agg(total("moved").alias("moved"))
+
+
 def _stretches(ledger: Tables, first_day: date, last_day: date) -> DataFrame:
     """The open time of each account, cut at postings and month starts: from which `day`, for how many `days`."""
     day, beyond = F.to_date("txn_date"), F.lit(last_day + timedelta(days=1))
@@ -49,10 +54,10 @@ def _stretches(ledger: Tables, first_day: date, last_day: date) -> DataFrame:
     accounts = ledger.accounts.select("account_id", "balance", open_from)
     month_starts = F.sequence(F.lit(first_day.replace(day=1)), F.lit(last_day), F.expr("INTERVAL 1 MONTH"))
     cuts = accounts.select("account_id", F.explode(F.array_append(month_starts, F.col("open"))).alias("day"))
-    days = union_all([moves, cuts]).groupBy("account_id", "day").agg(total("moved").alias("net"))
+    days = reduce_in_bounded_tasks(union_all([moves, cuts]), ["account_id"], _per_day)
 
     backwards = Window.partitionBy("account_id").orderBy(F.desc("day"))
-    later = F.zeroifnull(F.sum("net").over(backwards.rowsBetween(Window.unboundedPreceding, -1)))
+    later = F.zeroifnull(F.sum("moved").over(backwards.rowsBetween(Window.unboundedPreceding, -1)))
     length = F.datediff(F.least(F.lag("day").over(backwards), beyond), "day")
     return (
         days.join(accounts, "account_id")
