@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tellerworks.functions.dates import moment
 from tellerworks.functions.labels import first_match
 from tellerworks.operators.cash_flow import COMPLETED, COMPLETED_DEBIT
+from tellerworks.plans.grouping import reduce_in_bounded_tasks
 
 # The fewest and most days between two payments of each cadence.
 CADENCES = {"WEEKLY": (6, 8), "FORTNIGHTLY": (12, 16), "MONTHLY": (27, 34), "QUARTERLY": (85, 97), "YEARLY": (358, 372)}
@@ -22,14 +23,18 @@ def payment_days(transactions: DataFrame, charges: DataFrame, as_of: datetime) -
     """
     debits = transactions.where(COMPLETED_DEBIT).select("account_id", "merchant_name", "txn_date", "amount")
     collected = charges.where(COMPLETED).withColumnRenamed("charged_at", "txn_date").select(debits.columns)
-    return (
+    payments = (
         debits.union(collected)
         .withColumn("merchant", F.lower(F.trim("merchant_name")))
         .where("amount > 0 AND account_id IS NOT NULL AND merchant != ''")
         .where(F.col("txn_date") <= moment(as_of))
-        .groupBy("account_id", "merchant", F.to_date("txn_date").alias("day"))
-        .agg(F.max("amount").alias("amount"))
+        .select("account_id", "merchant", F.to_date("txn_date").alias("day"), "amount")
     )
+    return reduce_in_bounded_tasks(payments, ["account_id", "merchant"], _largest_per_day)
+
+
+def _largest_per_day(payments: DataFrame) -> DataFrame:
+    return payments.groupBy("account_id", "merchant", "day").agg(F.max("amount").alias("amount"))
 
 
 def recurring_payments(days: DataFrame, as_of: datetime, regular_share: float = REGULAR_SHARE) -> DataFrame:

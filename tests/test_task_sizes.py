@@ -4,11 +4,12 @@ from datetime import date
 
 import pytest
 
+from tellerworks.operators import recurring
 from tellerworks.operators.balances import balance_history
 from tellerworks.plans import grouping, sizes
 from tellerworks.queries import reports_sql
 from tellerworks.sources.tables import Tables
-from tests.rows import assert_agrees, values
+from tests.rows import AS_OF, assert_agrees, values
 
 
 @pytest.fixture
@@ -29,3 +30,11 @@ def test_balances_are_worked_out_in_bounded_tasks(ledger, awkward_bank):
     history = balance_history(ledger, date(2025, 7, 1), date(2026, 6, 30))
     assert_spread(history)
     assert assert_agrees(history, reports_sql.BALANCE_HISTORY, awkward_bank)
+
+
+def test_recurring_payments_are_found_in_bounded_tasks(ledger, awkward_bank):
+    found = recurring.recurring_payments(
+        recurring.payment_days(ledger.transactions, ledger.merchant_charges, AS_OF), AS_OF
+    )
+    assert_spread(found)
+    assert assert_agrees(found, reports_sql.RECURRING_PAYMENTS, awkward_bank)
