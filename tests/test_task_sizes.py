@@ -4,12 +4,12 @@ from datetime import date
 
 import pytest
 
-from tellerworks.operators import recurring
+from tellerworks.operators import fraud, recurring
 from tellerworks.operators.balances import balance_history
 from tellerworks.plans import grouping, sizes
 from tellerworks.queries import reports_sql
 from tellerworks.sources.tables import Tables
-from tests.rows import AS_OF, assert_agrees, values
+from tests.rows import AS_OF, assert_agrees, bag, values
 
 
 @pytest.fixture
@@ -38,3 +38,11 @@ def test_recurring_payments_are_found_in_bounded_tasks(ledger, awkward_bank):
     )
     assert_spread(found)
     assert assert_agrees(found, reports_sql.RECURRING_PAYMENTS, awkward_bank)
+
+
+def test_timelines_are_sorted_in_bounded_tasks(ledger, monkeypatch):
+    rules = [fraud.LargeDebit(), fraud.RapidBurst(), fraud.DormantWakeup()]
+    hits = fraud.find_hits(ledger.transactions, rules)
+    assert_spread(hits)
+    monkeypatch.undo()
+    assert bag(hits) == bag(fraud.find_hits(ledger.transactions, rules))
