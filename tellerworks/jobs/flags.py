@@ -10,6 +10,7 @@ from tellerworks.operators import flags, fraud
 from tellerworks.operators.constraints import stored_violations
 from tellerworks.plans.ordering import number_rows
 from tellerworks.plans.reuse import checkpoint
+from tellerworks.plans.sizes import tasks_needed
 from tellerworks.schema import FRAUD_FLAGS
 from tellerworks.sources.store import Store
 from tellerworks.sources.tables import Tables
@@ -17,6 +18,8 @@ from tellerworks.sources.tables import Tables
 FLAGS = FRAUD_FLAGS.name
 
 _RUNS = "runs of the fraud rules"
+# Most transactions raise no flag.
+_LEDGER_TASKS_PER_WRITER = 4
 
 
 def _next_run(store: Store) -> int:
@@ -30,11 +33,21 @@ def _with_unused_ids(store: Store, rows: DataFrame) -> DataFrame:
     return number_rows(rows, flags.FLAG_KEY, "flag_id", start=highest + 1).rows
 
 
+def _writers(ledger: Tables) -> int:
+    return tasks_needed(ledger.transactions) // _LEDGER_TASKS_PER_WRITER + 1
+
+
+def _file(store: Store, rows: DataFrame, writers: int, flag_types: Sequence[str] | None = None) -> DataFrame:
+    """Store flags in even shares. They compress so well that Spark would leave millions of one rule to one task."""
+    shares = rows.repartition(writers, *flags.FLAG_KEY)
+    return store.replace(FLAGS, shares, F.col("flag_type"), flag_types, rebalance=False)
+
+
 def store_flags(store: Store, ledger: Tables, as_of: datetime, rules: Sequence[fraud.Rule] = fraud.RULES) -> DataFrame:
     """Run the rules and store their hits in place of all earlier flags. Returns the stored table."""
     hits = fraud.apply_rules(ledger.transactions, ledger.accounts, rules)
     with store.commit():
-        return store.replace(FLAGS, flags.new_flags(hits, as_of, _next_run(store)), F.col("flag_type"))
+        return _file(store, flags.new_flags(hits, as_of, _next_run(store)), _writers(ledger))
 
 
 def replace_rule_flags(store: Store, ledger: Tables, as_of: datetime, rule: fraud.Rule) -> DataFrame:

@@ -155,10 +155,18 @@ class Store:
         return self._scan(written)
 
     def replace(
-        self, name: str, rows: DataFrame, part: Column | None = None, parts: Collection[str] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        part: Column | None = None,
+        parts: Collection[str] | None = None,
+        rebalance: bool = True,
     ) -> DataFrame:
-        """Put `rows` in the place of what `read(name, parts)` gives. Returns them as written."""
-        written = self._write(name, rows, part)
+        """Put `rows` in the place of what `read(name, parts)` gives. Returns them as written.
+
+        Without `rebalance`, the rows of a part are not brought together: each task writes its own share of it.
+        """
+        written = self._write(name, rows, part, rebalance)
         kept = {}
         if parts is not None and name in self:
             stored = self._listings[name].folders
@@ -227,14 +235,15 @@ class Store:
             return literal_rows(self.spark, [], listing.schema)
         return self.spark.read.schema(listing.schema).parquet(*folders)
 
-    def _write(self, name: str, rows: DataFrame, part: Column | None) -> _Listing:
+    def _write(self, name: str, rows: DataFrame, part: Column | None, rebalance: bool = True) -> _Listing:
         self._require_commit()
         folder = self.new_folder(name)
         schema = rows.schema.toNullable()
         if part is None:
             rows.write.parquet(folder)
             return _Listing(schema, {folder: None})
-        rows.withColumn(_PART, part_label(part)).hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder)
+        labelled = rows.withColumn(_PART, part_label(part))
+        (labelled.hint("rebalance", _PART) if rebalance else labelled).write.partitionBy(_PART).parquet(folder)
         children = [child for child in self._files.names(folder) if child.startswith(f"{_PART}=")]
         return _Listing(schema, {f"{folder}/{child}": unquote(child.partition("=")[2]) for child in sorted(children)})
 

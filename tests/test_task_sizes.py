@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from tellerworks.jobs import flags
 from tellerworks.operators import fraud, recurring
 from tellerworks.operators.balances import balance_history
 from tellerworks.plans import grouping, sizes
@@ -46,3 +47,14 @@ def test_timelines_are_sorted_in_bounded_tasks(ledger, monkeypatch):
     assert_spread(hits)
     monkeypatch.undo()
     assert bag(hits) == bag(fraud.find_hits(ledger.transactions, rules))
+
+
+def assert_written_in_shares(store) -> None:
+    bursts = store.read(flags.FLAGS, [fraud.RapidBurst.flag_type])
+    assert len(bursts.inputFiles()) > 1 and set(values(bursts, "flag_type")) == {fraud.RapidBurst.flag_type}
+
+
+def test_no_task_writes_all_flags_of_a_rule(ledger, store):
+    stored, hits = flags.store_flags(store, ledger, AS_OF), fraud.apply_rules(ledger.transactions, ledger.accounts)
+    assert_written_in_shares(store)
+    assert bag(stored, *hits.columns) == bag(hits) and set(bag(stored, "flag_id").values()) == {1}
