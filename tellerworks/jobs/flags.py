@@ -61,8 +61,9 @@ def replace_rule_flags(store: Store, ledger: Tables, as_of: datetime, rule: frau
 
 def record_verdicts(store: Store, reviews: DataFrame) -> DataFrame:
     """Copy the analysts' verdicts onto the stored flags. Returns the stored table."""
+    reviewed = flags.apply_verdicts(store.read(FLAGS), reviews)
     with store.commit():
-        return store.replace(FLAGS, flags.apply_verdicts(store.read(FLAGS), reviews), F.col("flag_type"))
+        return _file(store, reviewed, tasks_needed(reviewed))
 
 
 def merge_flags(store: Store, ledger: Tables, as_of: datetime) -> DataFrame:
@@ -77,7 +78,7 @@ def merge_flags(store: Store, ledger: Tables, as_of: datetime) -> DataFrame:
     with store.commit():
         merged = checkpoint(flags.reconcile_flags(store.read(FLAGS), hits, as_of, _next_run(store)))
         raised = _with_unused_ids(store, merged.where(action == flags.NEW))
-        store.replace(FLAGS, merged.where(action == flags.KEPT).unionByName(raised).drop("action"), F.col("flag_type"))
+        _file(store, merged.where(action == flags.KEPT).unionByName(raised).drop("action"), _writers(ledger))
     return merged.where(action != flags.NEW).unionByName(raised)
 
 

@@ -58,3 +58,11 @@ def test_no_task_writes_all_flags_of_a_rule(ledger, store):
     stored, hits = flags.store_flags(store, ledger, AS_OF), fraud.apply_rules(ledger.transactions, ledger.accounts)
     assert_written_in_shares(store)
     assert bag(stored, *hits.columns) == bag(hits) and set(bag(stored, "flag_id").values()) == {1}
+
+
+def test_reviewed_and_merged_flags_are_written_in_shares(ledger, store):
+    flags.store_flags(store, ledger, AS_OF, [fraud.RapidBurst()])
+    flags.record_verdicts(store, ledger.fraud_reviews)
+    assert_written_in_shares(store)
+    flags.merge_flags(store, ledger, AS_OF)
+    assert_written_in_shares(store)
