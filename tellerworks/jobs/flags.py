@@ -55,7 +55,7 @@ def replace_rule_flags(store: Store, ledger: Tables, as_of: datetime, rule: frau
     hits = fraud.apply_rules(ledger.transactions, ledger.accounts, [rule])
     with store.commit():
         fresh = _with_unused_ids(store, flags.new_flags(hits, as_of, _next_run(store)))
-        store.replace(FLAGS, fresh, F.col("flag_type"), parts=[rule.flag_type])
+        _file(store, fresh, _writers(ledger), [rule.flag_type])
     return store.read(FLAGS)
 
 

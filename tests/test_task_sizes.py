@@ -66,3 +66,9 @@ def test_reviewed_and_merged_flags_are_written_in_shares(ledger, store):
     assert_written_in_shares(store)
     flags.merge_flags(store, ledger, AS_OF)
     assert_written_in_shares(store)
+
+
+def test_replaced_flags_are_written_in_shares(ledger, store):
+    flags.store_flags(store, ledger, AS_OF, [fraud.AccountDrain()])
+    flags.replace_rule_flags(store, ledger, AS_OF, fraud.RapidBurst())
+    assert_written_in_shares(store)
