@@ -4,8 +4,9 @@ Everything a run does is published in one commit. Posted trades are journalled b
 posted twice. A skipped trade is tried again by the next run that is offered it; posting it withdraws the skip.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +31,9 @@ from tellerworks.plans.frames import literal_rows
 from tellerworks.plans.joins import in_id_range, lookup, not_yet_in
 from tellerworks.plans.ordering import top
 from tellerworks.plans.reuse import checkpoint, concurrently
+from tellerworks.plans.sizes import tasks_needed
 from tellerworks.schema import ASSET_CLASSES, CATEGORIES, CRYPTO, MARKET_TABLES, RUN_LOG, STOCK, TRANSACTIONS
-from tellerworks.sources.files import file_of_row
+from tellerworks.sources.files import FILE_URI, file_of_row
 from tellerworks.sources.store import Store
 from tellerworks.sources.tables import Tables
 
@@ -41,6 +43,9 @@ REJECTED_RESPONSES = "rejected_responses"
 POSTING_STAGES = {STOCK: "Stocks", CRYPTO: "Crypto"}
 ENRICHMENT_STAGE = "Enrichment"
 
+# Each running write holds its own plan, broadcasts and threads, and a ledger may span hundreds of months.
+_MONTHS_AT_ONCE = 6
+
 
 class Stage(NamedTuple):
     """One line of the run log."""
@@ -72,6 +77,26 @@ def _withdraw_skips(store: Store, posted: DataFrame) -> None:
         store.unlist(SKIPPED_TRADES, files)
 
 
+def _rewrite(store: Store, paths: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace some of the ledger's folders or files by their rows after a `change` that leaves the dates alone.
+
+    A large month is written straight back. Only small months and unfiled rows are shuffled, in one job for all.
+    """
+    name = TRANSACTIONS.name
+    months = {month: held for month, held in store.paths_by_part(name, paths).items() if month is not None}
+    large = {month: held for month, held in months.items() if tasks_needed(store.read_paths(name, held)) > 1}
+    rest = set(paths).difference(*large.values())
+
+    def write(month: str | None) -> None:
+        if month is not None:
+            store.append_to_part(name, change(store.read_paths(name, large[month])), month)
+        elif rest:
+            store.append(name, change(store.read_paths(name, rest)), ledger_month())
+
+    concurrently(store.spark, *(partial(write, month) for month in [None, *large]), at_once=_MONTHS_AT_ONCE)
+    store.unlist(name, paths)
+
+
 def fill_notes(store: Store, prices: DataFrame, as_of: datetime, kinds: tuple[str, ...] = notes.NOTE_KINDS) -> Noted:
     """Write the notes that stored transactions are due, rewriting only the files that hold any.
 
@@ -82,13 +107,12 @@ def fill_notes(store: Store, prices: DataFrame, as_of: datetime, kinds: tuple[st
         store.add_column(name, "market_notes", "string")
         searched, per_file = store.read(name, [f"{as_of:%Y-%m}"] if kinds == (notes.VOLATILITY,) else None), {}
         if not searched.isLocal():
-            due = notes.propose_notes(searched.withColumn("file", file_of_row()), prices, as_of).where(is_due)
-            per_file = dict(due.groupBy("file").count().collect())
+            due = notes.propose_notes(searched.withColumn("file", F.col(FILE_URI)), prices, as_of).where(is_due)
+            per_file = dict(due.groupBy("file").count().select(file_of_row("file"), "count").collect())
         paths = store.replaceable_paths(name, per_file)
         proposed = notes.propose_notes(store.read_paths(name, paths), prices, as_of)
         if paths:
-            store.append(name, notes.write_notes(proposed, kinds), ledger_month())
-            store.unlist(name, paths)
+            _rewrite(store, paths, lambda rows: notes.write_notes(notes.propose_notes(rows, prices, as_of), kinds))
     noted = notes.write_notes(proposed.where(is_due).withColumn("symbol", F.col("note.symbol")), kinds)
     return Noted(noted, sum(per_file.values()))
 

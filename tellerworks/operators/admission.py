@@ -56,9 +56,10 @@ def _read_once(
         for table, reading in readings.items()
     )
     violations = per_table_sql(table_column, {table.name: reading.violations for table, reading in readings.items()})
-    parsed = with_members(rows).selectExpr(
-        *heading, *typed, "members IS NOT NULL AS is_readable", f"{violations} AS violations"
-    )
+    # A projection with a lambda in it is generated as many short methods. Without one, this would be a single
+    # method, too long for the JVM ever to compile.
+    is_readable = "exists(array(members), parsed -> parsed IS NOT NULL) AS is_readable"
+    parsed = with_members(rows).selectExpr(*heading, *typed, is_readable, f"{violations} AS violations")
     shares = materialize_by(_first_verdict(parsed), table_column, [table.name for table in readings])
     known = {table: shares[table.name].select(*heading, f"{table.name}.*", "outcome", "reason") for table in readings}
     verdict = f"'{UNREADABLE}' AS outcome", "'no ledger table has this name' AS reason"
@@ -120,7 +121,9 @@ def reject_orphans(rows: DataFrame, table: Table, parents: Tables, row_id: str)
     offered = rows
     for field in table.references:
         parent = parents[field.parent]
-        checked = with_presence(rows, parent, field.name, "_has_parent", spread_by=row_id, drawn_from=offered)
+        checked = with_presence(
+            rows, parent, field.name, "_has_parent", spread_by=row_id, drawn_from=offered, usually=True
+        )
         is_orphan = f"{field.name} IS NOT NULL AND NOT _has_parent"
         rows = _reject(checked, is_orphan, ORPHAN, f"{field.name}: not in {field.parent.name}").drop("_has_parent")
     return rows
@@ -129,7 +132,8 @@ def reject_orphans(rows: DataFrame, table: Table, parents: Tables, row_id: str)
 def reject_taken(rows: DataFrame, stored: DataFrame, columns: list[str], row_id: str) -> DataFrame:
     """Reject the rows that hold, in any of `columns`, a value that is already stored."""
     for name in columns:
-        checked = with_presence(rows, stored.select(name).distinct(), name, "_is_taken", spread_by=row_id)
+        taken = stored.select(name).distinct()
+        checked = with_presence(rows, taken, name, "_is_taken", spread_by=row_id, usually=False)
         rows = _reject(checked, "_is_taken", DUPLICATE, f"{name}: already stored").drop("_is_taken")
     return rows
 
@@ -142,6 +146,7 @@ def reject_repeats(rows: DataFrame, columns: list[str], row_id: str) -> DataFram
     offered, passed = rows, rows.where(PASSED)
     for name in columns:
         firsts = passed.groupBy(name).agg(F.min(row_id).alias("_first"), F.count("*").alias("_holders"))
-        checked = lookup(rows, firsts.where("_holders > 1"), name, "left", spread_by=row_id, drawn_from=offered)
+        repeated = firsts.where("_holders > 1")
+        checked = lookup(rows, repeated, name, "left", spread_by=row_id, drawn_from=offered, measure=True)
         rows = _reject(checked, f"{row_id} > _first", DUPLICATE, f"{name}: repeats an earlier row").select(rows.columns)
     return rows

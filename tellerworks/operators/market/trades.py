@@ -63,7 +63,9 @@ def price_trades(trades: DataFrame, market: Market, eligible: DataFrame, posted:
     listed = market.instruments.join(market.prices.select("symbol", "price"), "symbol", "left")
     quoted = lookup(valued, listed, "symbol", "left", spread_by="trade_id", drawn_from=trades, measure=True)
     in_scope = quoted.where(F.isnull("asset_class") | F.col("asset_class").isin(market.asset_classes))
-    checked = with_presence(in_scope, eligible, "account_id", "is_eligible", spread_by="trade_id", drawn_from=trades)
+    checked = with_presence(
+        in_scope, eligible, "account_id", "is_eligible", spread_by="trade_id", drawn_from=trades, usually=True
+    )
     skip_reason = first_match(
         (F.expr("NOT is_eligible"), "the account is not eligible"),
         (F.expr("(side IN ('BUY', 'SELL')) IS NOT TRUE"), "the side is neither BUY nor SELL"),

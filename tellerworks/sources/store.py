@@ -186,6 +186,13 @@ class Store:
 
         return set(map(replaceable, files))
 
+    def paths_by_part(self, name: str, paths: Iterable[str]) -> dict[str | None, list[str]]:
+        """Some of a table's folders or files, by the part that they hold. None stands for those that are not filed."""
+        listed, by_part = self.folders(name), {}
+        for path in sorted(paths):
+            by_part.setdefault(listed[path if path in listed else path.rpartition("/")[0]], []).append(path)
+        return by_part
+
     def unlist(self, name: str, paths: Collection[str]) -> None:
         """Take some folders or files out of a table. The other files of a folder stay, and are listed singly."""
         self._require_commit()
@@ -203,6 +210,11 @@ class Store:
         self._require_commit()
         self._listings.pop(name, None)
 
+    def append_to_part(self, name: str, rows: DataFrame, label: str) -> None:
+        """Add rows that all belong to one part of a table. They are neither shuffled nor sorted."""
+        written = self._write(name, rows.to(self._listing(self._listings, name).schema), None)
+        self._list(name, _Listing(written.schema, dict.fromkeys(written.folders, label)))
+
     def append_parts(self, name: str, parts: Mapping[str | None, DataFrame]) -> None:
         """Add rows to several parts of a table, in files of even size. None stands for rows that are not filed."""
         if filed := [rows.withColumn(_PART, F.lit(label)) for label, rows in parts.items() if label is not None]:
