@@ -7,8 +7,10 @@ import pytest
 from tellerworks.jobs import flags
 from tellerworks.operators import fraud, recurring
 from tellerworks.operators.balances import balance_history
-from tellerworks.plans import grouping, sizes
+from tellerworks.operators.constraints import fill_defaults
+from tellerworks.plans import grouping, joins, sizes
 from tellerworks.queries import reports_sql
+from tellerworks.schema import FRAUD_FLAGS
 from tellerworks.sources.tables import Tables
 from tests.rows import AS_OF, assert_agrees, bag, values
 
@@ -72,3 +74,30 @@ def test_replaced_flags_are_written_in_shares(ledger, store):
     flags.store_flags(store, ledger, AS_OF, [fraud.AccountDrain()])
     flags.replace_rule_flags(store, ledger, AS_OF, fraud.RapidBurst())
     assert_written_in_shares(store)
+
+
+@pytest.mark.parametrize("rows_per_salt", [joins.ROWS_PER_SALT, 10])
+def test_stored_flags_are_checked_in_bounded_tasks(spark, store, settings, monkeypatch, rows_per_salt):
+    ids = spark.range(4000).selectExpr("id AS transaction_id", "id AS account_id", "id AS customer_id")
+    parents = Tables(lambda table: ids.select(table.key))
+    stored = spark.range(4001).selectExpr(
+        "id AS flag_id",
+        "if(id % 2 = 0, id, NULL) AS transaction_id",
+        "if(id = 7, -1, id % 3) AS account_id",
+        "if(id = 9, -2, id % 3) AS customer_id",
+        "'MANUAL' AS flag_type",
+        "'LOW' AS severity",
+    )
+    with store.commit():
+        store.append(flags.FLAGS, fill_defaults(stored, FRAUD_FLAGS, AS_OF))
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    share = sizes.input_bytes(ids) // (8 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(sizes, "TASK_INPUT_BYTES", share)
+
+    broken = flags.check_flags(store, parents)
+    assert_spread(broken)
+    assert sorted(values(broken)) == [
+        (7, "account_id", "REFERENCE", "-1"),
+        (9, "customer_id", "REFERENCE", "-2"),
+        (4000, "transaction_id", "REFERENCE", "4000"),
+    ]
