@@ -9,7 +9,7 @@ from tellerworks.analysis import Analysis
 from tellerworks.jobs import load, market, publish, risk
 from tellerworks.jobs.ledger import attach_ledger
 from tellerworks.operators.risk import decision_changes
-from tellerworks.plans.reuse import concurrently
+from tellerworks.plans.reuse import concurrently, materialize
 from tellerworks.schema import INBOX, MARKET_TABLES
 from tellerworks.sources.store import Store
 from tellerworks.sources.tables import Tables
@@ -36,11 +36,16 @@ def run_refresh(spark: SparkSession, input_folder: str, output_folder: str, as_o
             lambda: load.load_inbox(store, feed.inbox, as_of),
         )
 
+    def dashboard_stage() -> None:
+        analysis = risk.stored_analysis(store, as_of)
+        analysis.account_months = materialize(analysis.account_months)
+        publish.publish(store, analysis, publish.DASHBOARD)
+
     stages: dict[str, Callable[[], object]] = {
         "load": load_stage,
         "market": lambda: market.ingest_market(store, feed, as_of),
         "risk": lambda: risk.decide_loans(store, store.tables(), as_of),
-        "dashboard": lambda: publish.publish(store, risk.stored_analysis(store, as_of), publish.DASHBOARD),
+        "dashboard": dashboard_stage,
     }
     for name, stage in stages.items():
         finished_for = f"refresh stage {name}"

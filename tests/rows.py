@@ -124,3 +124,10 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan that was used to compute `rows`."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def scans(rows: DataFrame, table: str) -> int:
+    """How many times the plan of `rows` reads files of the input or stored table of that name."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    on_files = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return sum(any(f"/{table}" in file for file in leaf.relation().inputFiles()) for leaf in on_files)
