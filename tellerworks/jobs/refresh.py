@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerworks.analysis import Analysis
 from tellerworks.jobs import load, market, publish, risk
 from tellerworks.jobs.ledger import attach_ledger
+from tellerworks.operators.fraud import apply_rules
 from tellerworks.operators.risk import decision_changes
 from tellerworks.plans.reuse import concurrently, materialize
 from tellerworks.schema import INBOX, MARKET_TABLES
@@ -17,6 +18,13 @@ from tellerworks.sources.tables import Tables
 EARLIER_DECISIONS = "loan_decisions_before_refresh"
 
 
+def _decisions(ledger: Tables, as_of: datetime) -> DataFrame:
+    """The decisions alone. No report shares their account months, so all rules can share one pass instead."""
+    analysis = Analysis(ledger, as_of)
+    analysis.flags = apply_rules(ledger.transactions, ledger.accounts)
+    return analysis.decisions
+
+
 def run_refresh(spark: SparkSession, input_folder: str, output_folder: str, as_of: datetime) -> DataFrame:
     """Run all stages on the store at `output_folder`, and return how each customer's decision moved.
 
@@ -29,10 +37,10 @@ def run_refresh(spark: SparkSession, input_folder: str, output_folder: str, as_o
     attach_ledger(store, input_folder)
 
     def load_stage() -> None:
-        earlier = Analysis(store.tables(), as_of)
+        earlier = store.tables()
         concurrently(
             spark,
-            lambda: store.replace(EARLIER_DECISIONS, earlier.decisions),
+            lambda: store.replace(EARLIER_DECISIONS, _decisions(earlier, as_of)),
             lambda: load.load_inbox(store, feed.inbox, as_of),
         )
 

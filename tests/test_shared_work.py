@@ -3,6 +3,8 @@
 import pytest
 
 from tellerworks.jobs import publish, refresh, risk
+from tellerworks.operators import fraud
+from tellerworks.queries.context import analyse
 from tellerworks.schema import TRANSACTIONS
 from tellerworks.sources.store import Store
 from tests.awkward import write_folder
@@ -47,9 +49,10 @@ def watch_replaced(patch) -> dict:
 
 @pytest.fixture(scope="module")
 def refreshed(spark, odd_bank, tmp_path_factory):
-    """The store after a refresh, and the plan of each table that the refresh replaced."""
+    """The store after a refresh that took its ledger for large, and the plan of each table that the refresh replaced."""
     root = str(tmp_path_factory.mktemp("refreshed"))
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(fraud, "outgrows_cores", lambda _: True)
         plans = watch_replaced(patch)
         refresh.run_refresh(spark, odd_bank, root, AS_OF)
     return Store(spark, root), plans
@@ -60,3 +63,9 @@ def test_the_datasets_of_a_refresh_share_the_account_months(refreshed, name):
     store, plans = refreshed
     assert bag(store.read(name)) == bag(publish.DASHBOARD[name].build(risk.stored_analysis(store, AS_OF)))
     assert scans(plans[name], TRANSACTIONS.name) == 0
+
+
+def test_the_earlier_decisions_read_the_ledger_once_for_scores_and_once_for_flags(spark, odd_bank, refreshed):
+    store, plans = refreshed
+    assert bag(store.read(refresh.EARLIER_DECISIONS)) == bag(analyse(spark, odd_bank).decisions)
+    assert scans(plans[refresh.EARLIER_DECISIONS], TRANSACTIONS.name) == 2
