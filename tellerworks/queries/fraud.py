@@ -8,7 +8,7 @@ from tellerworks.jobs.ledger import attach_ledger
 from tellerworks.jobs.load import run_load
 from tellerworks.jobs.market import run_market
 from tellerworks.jobs.refresh import run_refresh
-from tellerworks.jobs.risk import open_analysis, run_rescore, run_risk, store_profiles
+from tellerworks.jobs.risk import SCORES, open_analysis, run_rescore, run_risk, store_profiles
 from tellerworks.operators import audit, flags, fraud, networks, tuning
 from tellerworks.queries.context import AS_OF, analyse, fresh_store
 from tellerworks.schema import INBOX
@@ -101,12 +101,14 @@ def risk_rescore(spark: SparkSession, folder: str) -> DataFrame:
     run_load(spark, table_path(folder, INBOX), root, AS_OF)
 
     grown = open_analysis(spark, root, AS_OF)
+    rescored = run_rescore(spark, root, AS_OF)
+    # Rescoring changes no ledger row, so the scores that it stored also go with the old flags.
+    grown.scores = Store(spark, root).read(SCORES)
     stale = grown.decisions.selectExpr("customer_id", "fraud_flags AS stale_flags", "loan_decision AS stale_decision")
     per_account = grown.ledger.transactions.groupBy("account_id").count()
     counts = per_account.join(grown.ledger.accounts, "account_id").groupBy("customer_id").agg(F.sum("count").alias("n"))
     return (
-        run_rescore(spark, root, AS_OF)
-        .join(stale, "customer_id")
+        rescored.join(stale, "customer_id")
         .join(counts, "customer_id", "left")
         .select(
             "customer_id",

@@ -4,8 +4,9 @@ import pytest
 
 from tellerworks.jobs import publish, refresh, risk
 from tellerworks.operators import fraud
+from tellerworks.queries import fraud as fraud_queries
 from tellerworks.queries.context import analyse
-from tellerworks.schema import TRANSACTIONS
+from tellerworks.schema import LOAN_PAYMENTS, TRANSACTIONS
 from tellerworks.sources.store import Store
 from tests.awkward import write_folder
 from tests.feeds import INSTRUMENTS, posting, quote
@@ -69,3 +70,18 @@ def test_the_earlier_decisions_read_the_ledger_once_for_scores_and_once_for_flag
     store, plans = refreshed
     assert bag(store.read(refresh.EARLIER_DECISIONS)) == bag(analyse(spark, odd_bank).decisions)
     assert scans(plans[refresh.EARLIER_DECISIONS], TRANSACTIONS.name) == 2
+
+
+def test_the_stale_decisions_reuse_the_scores_of_the_rescore(spark, odd_bank, monkeypatch):
+    shown_before = set()
+
+    def rescore(*arguments):
+        decisions = risk.open_analysis(*arguments).decisions
+        shown_before.update(bag(decisions, "customer_id", "fraud_flags", "loan_decision"))
+        return risk.run_rescore(*arguments)
+
+    monkeypatch.setattr(fraud_queries, "run_rescore", rescore)
+    result = fraud_queries.risk_rescore(spark, odd_bank)
+    assert set(bag(result, "customer_id", "stale_flags", "stale_decision")) == shown_before
+    assert not result.where("stale_flags != fraud_flags").isEmpty()
+    assert (scans(result, TRANSACTIONS.name), scans(result, LOAN_PAYMENTS.name)) == (1, 0)
