@@ -58,11 +58,9 @@ def run_risk(
     with store.commit():
         start_afresh(store, rebuild)
         store.drop(FLAGS)
-        concurrently(
-            spark,
-            lambda: for_each(spark, lambda table: write_table(store, table, ledger[table]), LEDGER_TABLES),
-            lambda: decide_loans(store, ledger, as_of),
-        )
+        for_each(spark, lambda table: write_table(store, table, ledger[table]), LEDGER_TABLES)
+        # The copy is filed by month, so scoring reads only its recent part.
+        decide_loans(store, store.tables(), as_of)
     return _opened_decisions(store, as_of)
 
 

@@ -1,5 +1,7 @@
 """Whole runs do not work out the same thing twice, and keep their results. All rows are made up for the tests."""
 
+import re
+
 import pytest
 
 from tellerworks.jobs import publish, refresh, risk
@@ -85,3 +87,9 @@ def test_the_stale_decisions_reuse_the_scores_of_the_rescore(spark, odd_bank, mo
     assert set(bag(result, "customer_id", "stale_flags", "stale_decision")) == shown_before
     assert not result.where("stale_flags != fraud_flags").isEmpty()
     assert (scans(result, TRANSACTIONS.name), scans(result, LOAN_PAYMENTS.name)) == (1, 0)
+
+
+def test_the_risk_run_scores_from_the_recent_months_of_its_copy(spark, odd_bank, tmp_path, monkeypatch):
+    plans = watch_replaced(monkeypatch)
+    assert bag(risk.run_risk(spark, odd_bank, str(tmp_path), AS_OF)) == bag(analyse(spark, odd_bank).decisions)
+    assert set(re.findall(r"part=([\d-]+)", " ".join(plans[risk.SCORES].inputFiles()))) == {"2026-06"}
