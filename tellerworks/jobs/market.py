@@ -103,16 +103,17 @@ def fill_notes(store: Store, prices: DataFrame, as_of: datetime, kinds: tuple[st
     A volatility note can only fall on the day of `as_of`, so for that kind alone no other month is read.
     """
     name, is_due = TRANSACTIONS.name, F.col("note.kind").isin(*kinds)
+    propose = partial(notes.propose_notes, prices=prices, as_of=as_of, wording=notes.word_notes(prices))
     with store.commit():
         store.add_column(name, "market_notes", "string")
         searched, per_file = store.read(name, [f"{as_of:%Y-%m}"] if kinds == (notes.VOLATILITY,) else None), {}
         if not searched.isLocal():
-            due = notes.propose_notes(searched.withColumn("file", F.col(FILE_URI)), prices, as_of).where(is_due)
+            due = propose(searched.withColumn("file", F.col(FILE_URI))).where(is_due)
             per_file = dict(due.groupBy("file").count().select(file_of_row("file"), "count").collect())
         paths = store.replaceable_paths(name, per_file)
-        proposed = notes.propose_notes(store.read_paths(name, paths), prices, as_of)
+        proposed = propose(store.read_paths(name, paths))
         if paths:
-            _rewrite(store, paths, lambda rows: notes.write_notes(notes.propose_notes(rows, prices, as_of), kinds))
+            _rewrite(store, paths, lambda rows: notes.write_notes(propose(rows), kinds))
     noted = notes.write_notes(proposed.where(is_due).withColumn("symbol", F.col("note.symbol")), kinds)
     return Noted(noted, sum(per_file.values()))
 

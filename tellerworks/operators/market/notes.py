@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tellerworks.functions.labels import message
 from tellerworks.functions.money import dollars
 from tellerworks.plans.joins import lookup
+from tellerworks.plans.reuse import materialize
 from tellerworks.schema import CRYPTO, STOCK
 
 # The kinds of note, in order of precedence.
@@ -19,6 +21,13 @@ VOLATILE_MOVE_PCT = 1.5
 LARGE_DEBIT = 500
 
 
+class Wording(NamedTuple):
+    """What the notes say at some prices: the note of each merchant, and the volatility warning, which may be null."""
+
+    by_merchant: DataFrame
+    warning: Column
+
+
 def is_volatile(move_pct: float = VOLATILE_MOVE_PCT) -> Column:
     """Whether a row of `latest_prices` is a stock that moved by more than `move_pct`, either way."""
     return F.abs("change_pct") > F.lit(Decimal(str(move_pct)))
@@ -47,6 +56,18 @@ def _merchant_notes(prices: DataFrame) -> DataFrame:
     return prices.groupBy("merchant_name").agg(F.min_by(note, F.struct(~is_stock, "list_order", symbol)).alias("_note"))
 
 
+def _volatility_warning(prices: DataFrame, move_pct: float) -> DataFrame:
+    """One row with the text that lists the stocks that moved sharply, or with null if none did."""
+    template = "High market volatility day — {symbols} moved >{move}%"
+    return prices.select(message(template, symbols=symbol_list(is_volatile(move_pct)), move=move_pct))
+
+
+def word_notes(prices: DataFrame, move_pct: float = VOLATILE_MOVE_PCT) -> Wording:
+    """Word the notes now, so that the plans that use them do not each go through the prices again."""
+    [warning] = _volatility_warning(prices, move_pct).first()
+    return Wording(materialize(_merchant_notes(prices)), F.lit(warning).cast("string"))
+
+
 def propose_notes(
     transactions: DataFrame,
     prices: DataFrame,
@@ -54,21 +75,22 @@ def propose_notes(
     move_pct: float = VOLATILE_MOVE_PCT,
     large_debit: int = LARGE_DEBIT,
     row_id: str = "transaction_id",
+    wording: Wording | None = None,
 ) -> DataFrame:
     """Add `note`, a struct of `kind`, `symbol` and `text`, for each transaction without a note that is due one.
 
     A transaction with a priced company or coin exchange gets that price. Failing that, a large debit on the
-    day of `as_of` gets the list of stocks that moved sharply, if any did.
+    day of `as_of` gets the list of stocks that moved sharply, if any did. `wording` may give what `word_notes` made
+    of the same `prices` and `move_pct` earlier.
     """
-    wording = "High market volatility day — {symbols} moved >{move}%"
-    warning = prices.select(message(wording, symbols=symbol_list(is_volatile(move_pct)), move=move_pct)).scalar()
+    by_merchant, warning = wording or Wording(_merchant_notes(prices), _volatility_warning(prices, move_pct).scalar())
     is_exposed = F.expr(f"txn_type = 'DEBIT' AND amount > {large_debit} AND date(txn_date) = DATE '{as_of.date()}'")
     volatility_note = F.expr(
         f"if(_warning IS NULL, NULL, struct('{VOLATILITY}' AS kind, string(NULL) AS symbol, _warning AS text))"
     )
     note = F.when(F.isnull("market_notes"), F.coalesce("_note", volatility_note))
     return (
-        lookup(transactions, _merchant_notes(prices), "merchant_name", "left", spread_by=row_id)
+        lookup(transactions, by_merchant, "merchant_name", "left", spread_by=row_id)
         .withColumn("_warning", F.when(is_exposed, warning))
         .select(*transactions.columns, note.alias("note"))
     )

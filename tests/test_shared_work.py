@@ -4,15 +4,18 @@ import re
 
 import pytest
 
-from tellerworks.jobs import publish, refresh, risk
+from tellerworks.jobs import market, publish, refresh, risk
 from tellerworks.operators import fraud
+from tellerworks.operators.market import notes
+from tellerworks.operators.market.prices import Market
+from tellerworks.plans import sizes
 from tellerworks.queries import fraud as fraud_queries
 from tellerworks.queries.context import analyse
 from tellerworks.schema import LOAN_PAYMENTS, TRANSACTIONS
 from tellerworks.sources.store import Store
 from tests.awkward import write_folder
-from tests.feeds import INSTRUMENTS, posting, quote
-from tests.rows import AS_OF, bag, scans
+from tests.feeds import INSTRUMENTS, posting, quote, trading_bank
+from tests.rows import AS_OF, bag, fill, scans
 
 
 @pytest.fixture(scope="module")
@@ -93,3 +96,27 @@ def test_the_risk_run_scores_from_the_recent_months_of_its_copy(spark, odd_bank,
     plans = watch_replaced(monkeypatch)
     assert bag(risk.run_risk(spark, odd_bank, str(tmp_path), AS_OF)) == bag(analyse(spark, odd_bank).decisions)
     assert set(re.findall(r"part=([\d-]+)", " ".join(plans[risk.SCORES].inputFiles()))) == {"2026-06"}
+
+
+@pytest.mark.parametrize(("quotes", "noted"), [([], 0), ([quote("ABC", "2")], 6), ([quote("ABC", "2", "9")], 7)])
+def test_the_months_of_a_ledger_share_the_wording_of_their_notes(spark, store, monkeypatch, quotes, noted):
+    rows = [
+        {"transaction_id": 1, "amount": 900, "txn_date": day, "merchant_name": name}
+        for day in ("2026-01-02", "2026-06-30", None)
+        for name in ("ABC Inc", "ABC Inc", None)
+    ]
+    tables = trading_bank(spark, quotes, [], rows)
+    fill(store, tables, [TRANSACTIONS])
+    prices = Market(tables.market_responses, tables.instruments).compute().prices
+    read, append = set(), store.append_to_part
+
+    def watch(name, month, label):
+        read.update(month.inputFiles())
+        append(name, month, label)
+
+    monkeypatch.setattr(sizes, "TASK_INPUT_BYTES", 1000)
+    monkeypatch.setattr(store, "append_to_part", watch)
+    assert market.fill_notes(store, prices, AS_OF).total == noted
+    expected = notes.write_notes(notes.propose_notes(tables.transactions, prices, AS_OF))
+    assert bag(store.tables().transactions) == bag(expected)
+    assert bool(read) == bool(noted) and read.isdisjoint(prices.inputFiles())
