@@ -10,6 +10,7 @@ from tellerworks.operators import admission
 from tellerworks.plans.frames import literal_rows, union_all, with_null_safe_key
 from tellerworks.plans.ordering import Numbered, number_rows
 from tellerworks.plans.reuse import for_each
+from tellerworks.plans.sizes import outgrows_cores
 from tellerworks.schema import CATEGORIES, LEDGER_TABLES, RUN_LOG, TRANSACTIONS, Table
 from tellerworks.sources.store import Store, part_label
 from tellerworks.sources.tables import Tables, check_table, has_table, read_table, table_path
@@ -68,12 +69,27 @@ def last_rebuild(store: Store, table: Table) -> int:
     return store.mark(_rebuilt_mark(table)) or 0
 
 
+def _highest_id(rows: DataFrame, key: str) -> int | None:
+    """A large table is searched only above the highest id of one of its files, so Parquet skips most of the rest."""
+
+    def highest(among: DataFrame) -> int | None:
+        return among.agg(F.max(key)).first()[0]
+
+    if outgrows_cores(rows):
+        last_file = max(rows.inputFiles()).rpartition("/")[2]
+        floor = highest(rows.where(F.col("_metadata.file_name") == last_file))
+        if floor is not None:
+            above = highest(rows.where(F.col(key) > floor))
+            return floor if above is None else above
+    return highest(rows)
+
+
 def last_id(store: Store, table: Table) -> int:
     """The highest id of a stored table, or 0. It is only looked up in the rows if no job has noted it yet."""
     noted = store.mark(_last_id_mark(table))
     if noted is not None or table.name not in store:
         return noted or 0
-    return store.read(table.name).agg(F.max(table.key)).first()[0] or 0
+    return _highest_id(store.read(table.name), table.key) or 0
 
 
 def has_issued_ids(store: Store, table: Table) -> bool:

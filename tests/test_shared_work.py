@@ -1,10 +1,11 @@
 """Whole runs do not work out the same thing twice, and keep their results. All rows are made up for the tests."""
 
 import re
+from pathlib import Path
 
 import pytest
 
-from tellerworks.jobs import market, publish, refresh, risk
+from tellerworks.jobs import ledger, market, publish, refresh, risk
 from tellerworks.operators import fraud
 from tellerworks.operators.market import notes
 from tellerworks.operators.market.prices import Market
@@ -15,7 +16,7 @@ from tellerworks.schema import LOAN_PAYMENTS, TRANSACTIONS
 from tellerworks.sources.store import Store
 from tests.awkward import write_folder
 from tests.feeds import INSTRUMENTS, posting, quote, trading_bank
-from tests.rows import AS_OF, bag, fill, scans
+from tests.rows import AS_OF, bag, fill, frame, scans
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +121,36 @@ def test_the_months_of_a_ledger_share_the_wording_of_their_notes(spark, store, m
     expected = notes.write_notes(notes.propose_notes(tables.transactions, prices, AS_OF))
     assert bag(store.tables().transactions) == bag(expected)
     assert bool(read) == bool(noted) and read.isdisjoint(prices.inputFiles())
+
+
+@pytest.mark.parametrize(
+    ("files", "expected"),
+    [
+        ([[1, 2], [3, 3]], 3),
+        ([[9, None], [3, 4]], 9),
+        ([[5], [None]], 5),
+        ([[5], []], 5),
+        ([[0], [-2]], 0),
+        ([[-7], [-2]], -2),
+        ([[], []], 0),
+    ],
+)
+def test_the_highest_id_of_a_large_table_may_lie_in_any_file(spark, store, monkeypatch, files, expected):
+    monkeypatch.setattr(sizes, "TASK_INPUT_BYTES", 1)
+    for ids in files:
+        with store.commit():
+            rows = frame(spark, TRANSACTIONS, [{"transaction_id": row_id} for row_id in ids])
+            store.append(TRANSACTIONS.name, rows.coalesce(1))
+    assert ledger.last_id(store, TRANSACTIONS) == expected
+
+
+def test_the_search_for_the_highest_id_skips_the_files_below_it(spark, store, monkeypatch):
+    monkeypatch.setattr(sizes, "TASK_INPUT_BYTES", 1)
+    for first in (0, 1000):
+        with store.commit():
+            store.append(TRANSACTIONS.name, spark.range(first, first + 1000, numPartitions=1).toDF(TRANSACTIONS.key))
+    # The damage is made up for the test: it spares the footer, so only reading the file's rows would fail.
+    older = Path(min(store.read(TRANSACTIONS.name).inputFiles()).removeprefix("file://"))
+    older.write_bytes(bytes(100) + older.read_bytes()[100:])
+    older.with_name(f".{older.name}.crc").unlink()
+    assert ledger.last_id(store, TRANSACTIONS) == 1999
