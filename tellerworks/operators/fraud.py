stream_velocity_alerts: search the earlier history once per batch

Symptom: Each batch scanned the stored history four times, and joined its own rows to themselves to find those near it.
Evidence: Three batches of a million transactions read 47,188,028 rows in 53 scans and 128 stages, shuffled 690 MB and took 98 s of JVM CPU.
Fix: Search only the earlier history and keep its near rows for the rule and the check against raised alerts. The batch's days are noted while it is written, and the rule and the owner join share one sample of busy accounts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1386 -> 894 s, shuffle 6.61 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 4.05 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 5750 -> 3617 s, shuffle 41.48 -> 32.75 GB, spill 17.92 -> 17.78 GB, read 36.24 -> 24.24 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 990 -> 906 MB; with hot keys, at 1 GB of input CPU 1379 -> 1252 s, shuffle 6.83 -> 5.55 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 4.37 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -294,10 +294,20 @@ def _array_hits(transactions: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def find_hits(
-    transactions: DataFrame, rules: Sequence[Rule] = RULES, drawn_from: DataFrame | None = None
+    transactions: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    drawn_from: DataFrame | None = None,
+    busy: dict[int, int] | None = None,
 ) -> DataFrame:
-    """One row per hit of each rule. `drawn_from` may name a superset of the rows that is cheaper to sample."""
-    return _hits(History(transactions.select(columns_read(rules)), drawn_from), rules)
+    """One row per hit of each rule.
+
+    `drawn_from` may name a superset of the rows that is cheaper to sample. `busy` may give the busy accounts that a
+    `History` of the rows found earlier, which saves reading a sample.
+    """
+    history = History(transactions.select(columns_read(rules)), drawn_from)
+    if busy is not None:
+        history.busy_accounts = busy
+    return _hits(history, rules)
 
 
 def apply_rules(

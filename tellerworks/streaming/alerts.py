@@ -1,16 +1,18 @@
 """Fraud alerts on arriving transactions. They end up equal to the batch rules, in whatever order rows arrive."""
 
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerworks.functions.dates import day_number, interval, time_cell
+from tellerworks.functions.dates import day_number, interval, month_text, time_cell
 from tellerworks.functions.labels import first_match, is_one_of
 from tellerworks.jobs.ledger import ledger_month
 from tellerworks.operators import fraud
 from tellerworks.operators.cash_flow import COMPLETED, account_months, owners
+from tellerworks.operators.timelines import History
 from tellerworks.plans.joins import lookup
 from tellerworks.plans.reuse import materialize
 from tellerworks.sources.store import Store
@@ -23,6 +25,9 @@ ALERT_EVENTS = "history_alert_events"
 MONTH_VERSIONS = "account_month_versions"
 
 _BURST = fraud.RapidBurst()
+# A new row can alert rows one reach away, and their own neighbours lie one reach further.
+_SPAN = 2 * _BURST.reach
+_BURST_COLUMNS = fraud.columns_read([_BURST])
 _HISTORY_RULES = (fraud.NewCountry(), fraud.DormantWakeup())
 _VELOCITY_ALERT = ["transaction_id", "account_id", "customer_id", "txn_date"]
 _MONTH_KEY = ["account_id", "month"]
@@ -30,30 +35,52 @@ _ALERT_KEY = ["transaction_id", "flag_type"]
 _ALERT_DETAILS = ["account_id", "customer_id", "severity", "description"]
 
 
-def _raise_velocity_alerts(store: Store, accounts: DataFrame, batch: DataFrame) -> None:
-    time = F.col("txn_date")
-    dated = batch.where(time.isNotNull()).select("transaction_id", "account_id", time, "status")
-    # Parquet can skip row groups by a number, but not by a zoneless timestamp.
-    arrived = store.append(VELOCITY_HISTORY, dated.withColumn("day", day_number(time)), ledger_month())
+def _span_ends() -> list[Column]:
+    return [F.col("txn_date") - interval(_SPAN), F.col("txn_date") + interval(_SPAN)]
+
+
+def _days_spanned() -> Column:
+    """Aggregate: the number of each day that lies within the span of a row, with its month."""
+    days = F.array_union(*(F.collect_set(F.to_date(end)) for end in _span_ends()))
+    return F.transform(days, lambda day: F.struct(day_number(day), month_text(day)))
 
-    # A new row can alert rows one reach away, and their own neighbours lie one reach further.
-    span = 2 * _BURST.reach
-    ends = arrived.withColumn("txn_date", F.explode(F.array(time - interval(span), time + interval(span))))
-    month_of_day = dict(ends.select(day_number(time), ledger_month()).distinct().collect())
-    cell = time_cell(time, 2 * span)
+
+def _stored_near(
+    store: Store, earlier: Mapping[str, str | None], arrived: DataFrame, month_of_day: Mapping[int, str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the `earlier` history folders that lie near those that `arrived`, and the alerts raised on them."""
+    months, on_those_days = set(month_of_day.values()), is_one_of("day", month_of_day)
+    cell = time_cell(F.col("txn_date"), 2 * _SPAN)
+    ends = arrived.withColumn("txn_date", F.explode(F.array(*_span_ends())))
     cells = ends.select("account_id", cell.alias("cell")).distinct()
 
-    def on_those_days(name: str) -> DataFrame:
-        return store.read(name, set(month_of_day.values())).where(is_one_of("day", month_of_day))
+    history = store.read_paths(VELOCITY_HISTORY, [folder for folder, month in earlier.items() if month in months])
+    rows = history.where(on_those_days).withColumn("cell", cell)
+    found = lookup(rows, cells, cells.columns, "left_semi", spread_by="transaction_id")
+    near = materialize(found.select(_BURST_COLUMNS))
+    raised = store.read(VELOCITY_ALERTS).where(on_those_days)
+    return near, raised.join(near, ["transaction_id", "account_id", "txn_date"], "left_semi")
 
-    def near_the_batch(name: str) -> DataFrame:
-        rows = on_those_days(name).withColumn("cell", cell)
-        return lookup(rows, cells, cells.columns, "left_semi", spread_by="transaction_id")
 
-    hits = fraud.find_hits(near_the_batch(VELOCITY_HISTORY), [_BURST], drawn_from=on_those_days(VELOCITY_HISTORY))
-    if VELOCITY_ALERTS in store:
-        hits = hits.join(near_the_batch(VELOCITY_ALERTS), "transaction_id", "left_anti")
-    alerts = lookup(hits, owners(accounts), "account_id", spread_by="transaction_id", drawn_from=arrived)
+def _raise_velocity_alerts(store: Store, accounts: DataFrame, batch: DataFrame) -> None:
+    time, spanned = F.col("txn_date"), Observation()
+    earlier = store.folders(VELOCITY_HISTORY) if VELOCITY_HISTORY in store else {}
+    dated = batch.where(time.isNotNull()).select(_BURST_COLUMNS)
+    # Parquet can skip row groups by a number, but not by a zoneless timestamp.
+    filed = dated.withColumn("day", day_number(time)).observe(spanned, _days_spanned().alias("days"))
+    arrived = store.append(VELOCITY_HISTORY, filed, ledger_month())
+
+    # The batch's own rows are all near it, so only what was stored before has to be searched.
+    rows, raised = arrived.where("account_id IS NOT NULL").drop("day"), None
+    if earlier and not arrived.isLocal():
+        near, raised = _stored_near(store, earlier, arrived, dict(spanned.get["days"]))
+        rows = rows.unionByName(near)
+
+    busy = History(rows).busy_accounts
+    hits = fraud.find_hits(rows, [_BURST], busy=busy)
+    if raised is not None:
+        hits = hits.join(raised, "transaction_id", "left_anti")
+    alerts = lookup(hits, owners(accounts), "account_id", spread_by="transaction_id", drawn_from=arrived, busy=busy)
     store.append(VELOCITY_ALERTS, alerts.select(*_VELOCITY_ALERT, day_number(time).alias("day")))
 
 

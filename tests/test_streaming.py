@@ -15,7 +15,7 @@ from tellerworks.streaming import alerts, ingest
 from tellerworks.streaming.runner import read_landing
 from tests.awkward import awkward_transactions
 from tests.feeds import history, posting, quote, spot, trading_bank
-from tests.rows import AS_OF, bag, bank, by_key, fill, frame, records, values
+from tests.rows import AS_OF, bag, bank, by_key, fill, frame, records, scans, values
 
 
 @pytest.fixture
@@ -60,6 +60,38 @@ def test_velocity_alerts_equal_the_batch_rule(in_two_batches):
     )
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_velocity_alerts_on_nulls_repeated_ids_and_empty_batches(
+    spark, deliver, settings, either_path, broadcast_limit
+):
+    def row(transaction_id, account_id, txn_date, **others):
+        return {"transaction_id": transaction_id, "account_id": account_id, "txn_date": txn_date, **others}
+
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    eve, midnight, after = "2026-01-31 23:50", "2026-02-01 00:00", "2026-02-01 00:10"
+    first = [row(1, 1, eve), row(2, 1, midnight), *[row(3, 2, eve)] * 3, *[row(4, 3, eve)] * 3, row(5, None, eve)]
+    late = [row(6, 1, after), row(7, 1, midnight, status=None), row(3, 2, eve), *[row(4, 4, eve)] * 3]
+    unowned = [row(8, None, eve), row(9, 99, eve)] * 3
+    accounts = bank(spark, accounts=[{}] * 4).accounts
+    for batch in (first, [], [row(10, 1, None)], late + unowned):
+        store = deliver(TRANSACTIONS, batch, lambda rows, fresh: alerts.start_velocity_alerts(rows, accounts, fresh))
+    raised = bag(alerts.velocity_alerts(store), "transaction_id", "account_id")
+    assert raised == {(2, 1): 1, (7, 1): 1, (3, 2): 3, (4, 3): 3, (4, 4): 3}
+
+
+def test_the_burst_rule_takes_a_batch_without_joining_it_to_itself(in_two_batches, monkeypatch):
+    reads, append = [], Store.append
+
+    def watch(store, name, rows, *part):
+        if name == alerts.VELOCITY_ALERTS:
+            reads.append(scans(rows, alerts.VELOCITY_HISTORY))
+        return append(store, name, rows, *part)
+
+    monkeypatch.setattr(Store, "append", watch)
+    in_two_batches(alerts.start_velocity_alerts)
+    assert reads == [1, 1]
+
+
 def test_history_alerts_are_corrected_and_withdrawn_by_late_rows(in_two_batches):
     store, ledger = in_two_batches(alerts.start_history_alerts)
     expected = fraud.apply_rules(ledger.transactions, ledger.accounts, [fraud.NewCountry(), fraud.DormantWakeup()])
