@@ -56,7 +56,7 @@ def watch_replaced(patch) -> dict:
 
 @pytest.fixture(scope="module")
 def refreshed(spark, odd_bank, tmp_path_factory):
-    """The store after a refresh that took its ledger for large, and the plan of each table that the refresh replaced."""
+    """The store after a refresh that took its ledger for large, and the plan of each table that it replaced."""
     root = str(tmp_path_factory.mktemp("refreshed"))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(fraud, "outgrows_cores", lambda _: True)
